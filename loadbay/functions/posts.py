@@ -25,3 +25,9 @@ def normal_tag(tag: Column | str) -> Column:
 def landed_before(cutoff: str) -> Column:
     """Whether a row landed before the UTC date or time `cutoff`."""
     return F.col("landed_at") < F.to_timestamp_ntz(F.lit(cutoff))
+
+
+def question_words() -> Column:
+    """The distinct lower-case words of a question's whole `title` and `body`, without the markup."""
+    plain = F.regexp_replace(F.lower(F.concat_ws(" ", "title", "body")), r"</?[a-z][^<>]*+>|&#?\w++;", " ")
+    return F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]++"), 0))

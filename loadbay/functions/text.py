@@ -19,6 +19,11 @@ def occurrences(text: Column | str, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
+def has_quoted_comma(line: Column | str) -> Column:
+    """Whether some comma in `line` has an odd number of double quotes before it."""
+    return F.regexp_like(line, F.lit(r'\A(?:[^"]*+"[^",]*+")*+[^"]*+"[^",]*+,'))
+
+
 def split_literal(text: Column | str, delimiter: str = ",", limit: int = -1) -> Column:
     """Split on a literal delimiter, keeping empty pieces. With `limit`, the last piece holds the rest."""
     return F.split(text, re.escape(delimiter), limit)

@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay import sql_fragments as sql
-from loadbay.functions.text import occurrences
+from loadbay.functions.text import has_quoted_comma, occurrences
 from loadbay.operators.columns import with_source
 from loadbay.sources.datasets import LINE_FIELDS, read_dataset
 
-# Any number of quoted stretches without a comma, then an opening quote that a comma follows.
-_QUOTED_COMMA = r'\A(?:[^"]*+"[^",]*+")*+[^"]*+"[^",]*+,'
-
 
 def line_width_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text file, how many lines a plain comma split would pad, cut or shift."""
@@ -29,7 +26,7 @@ def line_width_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count_if(width < expected AND NOT blank) AS n_short"),
         F.expr("count_if(width = expected) AS n_exact"),
         F.expr("count_if(width > expected) AS n_long"),
-        F.count_if(F.col("line_text").rlike(_QUOTED_COMMA)).alias("n_quoted_comma"),
+        F.count_if(has_quoted_comma("line_text")).alias("n_quoted_comma"),
         F.expr("max(width) AS max_width"),
     )
 
