@@ -101,4 +101,5 @@ def report_files_by_year(spark: SparkSession, data_dir: str, destination: str |
 
 
 REPORT_FILES_BY_YEAR_SQL = rf"""
-SELECT 'scores_' || if(regexp_full_match(year, '\d\d\d\d'), year, 'other') || '.csv' AS file_name, * FROM ({USER_YEAR_SCORES_SQL})"""
+SELECT 'scores_' || if(regexp_full_match(year, '\d\d\d\d'), year, 'other') || '.csv' AS file_name, *
+FROM ({USER_YEAR_SCORES_SQL})"""

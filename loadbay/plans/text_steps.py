@@ -115,7 +115,8 @@ SCRIPT_KEPT_TEXT_SQL = f"""
 SELECT file_name, line_no, array_to_string(fields[:6], ',') AS kept_text FROM {_split("script_lines")}"""
 FIRST_EPISODES_SQL = rf"""
 SELECT * FROM ({SCRIPT_RECORDS_SQL})
-WHERE regexp_full_match(season, '[[:space:]]*\+?0*1[[:space:]]*') AND regexp_full_match(episode, '[[:space:]]*\+?0*1[[:space:]]*')"""
+WHERE regexp_full_match(season, '[[:space:]]*\+?0*1[[:space:]]*')
+  AND regexp_full_match(episode, '[[:space:]]*\+?0*1[[:space:]]*')"""
 OBJECT_SEGMENTS_SQL = """
 SELECT object_name, string_split(object_name, '/')[1] AS first_segment,
        string_split(object_name, '/')[2] AS second_segment

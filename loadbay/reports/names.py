@@ -84,10 +84,11 @@ def names_gender_align(spark: SparkSession, data_dir: str, export_folder: str |
 
 NAMES_TYPED_LOAD_SQL = rf"""
 SELECT state, gender, year::INT AS year, name, number::BIGINT AS number,
-       CASE WHEN regexp_full_match(created_date, '\d\d/\d\d/\d\d\d\d') THEN try_strptime(created_date, '%m/%d/%Y')::DATE END
-           AS created_date
+       CASE WHEN regexp_full_match(created_date, '\d\d/\d\d/\d\d\d\d')
+            THEN try_strptime(created_date, '%m/%d/%Y')::DATE END AS created_date
 FROM (SELECT {sql.UNQUOTED_FIELDS} AS fields, {sql.bound_fields(NAME_FIELDS)} FROM {sql.NAME_LINES_AFTER_HEADER})
-WHERE len(fields) = 6 AND gender IN ('F', 'M') AND regexp_full_match(year, '\d\d\d\d') AND name <> '' AND regexp_full_match(number, '\d{{1,9}}')"""
+WHERE len(fields) = 6 AND gender IN ('F', 'M') AND regexp_full_match(year, '\d\d\d\d')
+  AND name <> '' AND regexp_full_match(number, '\d{{1,9}}')"""
 
 NAMES_TOP_PER_YEAR_SQL = f"""
 SELECT year, gender, row_number() OVER (PARTITION BY year, gender ORDER BY sum(number) DESC, name)::INT AS place,

@@ -35,4 +35,6 @@ SELECT file_name, trim(fields[2], ' ')::INT AS season, trim(fields[3], ' ')::INT
        sum(len(regexp_extract_all(array_to_string(fields[6:], ','), '[^ ]+')))::BIGINT AS n_words,
        count(*) FILTER (len(fields) > 6) AS n_cut
 FROM (SELECT file_name, string_split({sql.LINE}, ',') AS fields FROM script_lines)
-WHERE len(fields) >= 6 AND regexp_full_match(fields[2], ' *\d{{1,9}} *') AND regexp_full_match(fields[3], ' *\d{{1,9}} *') GROUP BY ALL"""
+WHERE len(fields) >= 6
+  AND regexp_full_match(fields[2], ' *\d{{1,9}} *') AND regexp_full_match(fields[3], ' *\d{{1,9}} *')
+GROUP BY ALL"""

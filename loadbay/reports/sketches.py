@@ -61,7 +61,8 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
         values.dropna()
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS summary"), F.expr("count(*) AS n"))
-        .selectExpr(f"approx_top_k_combine(summary, {tracked}) AS summary", "sum(n) AS n")
+        .groupBy(F.lit("all"))  # unlike a global aggregate, this never has to combine no summaries at all
+        .agg(F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"), F.expr("sum(n) AS n"))
     )
     estimates = merged.selectExpr("n", f"inline(approx_top_k_estimate(summary, {k})) AS (value, approx_rows)")
     return estimates.where(F.col("approx_rows") >= 0.75 * share * F.col("n")).drop("n")

@@ -12,10 +12,11 @@ from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from loadbay import storage
 from loadbay.operators.tasks import flat_map
+from loadbay.schemas import quoted
 from loadbay.session import qualify, work_folder
 from loadbay.sinks.commits import commit, last_commit
 
@@ -26,11 +27,26 @@ _OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
-    "timeZone": "UTC",
     "compression": "none",
 }
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Left to itself, Spark would write decimals with exponents and cut times to milliseconds."""
+    in_utc = "TIMESTAMP_NTZ '1970-01-01' + unix_micros({}) * INTERVAL '0.000001' SECOND"
+    spellings = {
+        "decimal": "try_cast({} AS string)",
+        "timestamp": f"replace(string({in_utc}), ' ', 'T') || 'Z'",
+        "timestamp_ntz": "replace(string({}), ' ', 'T') || 'Z'",
+    }
+    spelled = {
+        field.name: F.expr(spellings[field.dataType.typeName()].format(quoted(field.name)))
+        for field in rows.schema
+        if field.dataType.typeName() in spellings
+    }
+    return rows.withColumns(spelled).write.options(**_OPTIONS)
+
+
 def export_csv(rows: DataFrame, folder: str) -> str:
     """Export `rows` as one file per task, and return the new subfolder of `folder` that holds the files.
 
@@ -38,7 +54,7 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     """
     folder = qualify(rows.sparkSession, folder)
     with storage.fresh_folder(folder, "export-", keep=True) as export:
-        rows.write.options(**_OPTIONS).csv(export, mode="append", header=True)
+        _writer(rows).csv(export, mode="append", header=True)
     commit(folder, {"export": posixpath.basename(export)})
     return export
 
@@ -82,7 +98,7 @@ def export_csv_file(rows: DataFrame, path: str) -> None:
     spark = rows.sparkSession
     path = qualify(spark, path)
     with work_folder(spark) as parts:
-        rows.write.options(**_OPTIONS).csv(parts, mode="append")
+        _writer(rows).csv(parts, mode="append")
         _assemble(spark, {posixpath.basename(path): parts}, _header(rows.columns), storage.parent(path))
 
 
@@ -94,7 +110,7 @@ def export_csv_files(rows: DataFrame, folder: str) -> str:
     spark = rows.sparkSession
     folder = qualify(spark, folder)
     with work_folder(spark) as parts, storage.fresh_folder(folder, "export-", keep=True) as export:
-        rows.write.options(**_OPTIONS).partitionBy("file_name").csv(parts, mode="append")
+        _writer(rows).partitionBy("file_name").csv(parts, mode="append")
         parts_by_name = {
             unquote(entry.base_name.removeprefix("file_name=")): f"{parts}/{entry.base_name}"
             for entry in storage.entries(parts)

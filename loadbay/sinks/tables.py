@@ -8,6 +8,7 @@ import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,7 +22,7 @@ logger = logging.getLogger(__name__)
 def _database_folder(spark: SparkSession, database: str) -> str:
     """Create `database` unless it exists, and say where it keeps its files."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    return spark.catalog.getDatabase(quoted(database)).locationUri.rstrip("/")
+    return unquote(spark.catalog.getDatabase(quoted(database)).locationUri).rstrip("/")
 
 
 def _unique_name(database: str, role: str) -> str:

@@ -91,7 +91,8 @@ def watch_files(spark: SparkSession, root: str, files_per_batch: int = 100_000)
     notifications instead.
     """
     root = qualify(spark, root)
-    reader = spark.readStream.format("binaryFile").schema("path string, length bigint")
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema)
     files = reader.load(root, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     spelled_by_spark = re.sub("^file:/+", "file:/", root)
     object_name = F.substr("path", F.lit(len(spelled_by_spark) + 2)).alias("object_name")

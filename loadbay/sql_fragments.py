@@ -84,11 +84,13 @@ UPLOADED_FIELDS = r"""(
                 WHEN len(fields) > len(declared) THEN 'too_many_fields' END AS record_fault,
            CASE WHEN content IS NULL THEN if(declared[field_no].mode = 'REQUIRED', 'missing_required', NULL)
                 WHEN NOT CASE declared[field_no].type
-                    WHEN 'INTEGER' THEN regexp_full_match(content, '[+-]?\d+') AND try_cast(content AS BIGINT) IS NOT NULL
+                    WHEN 'INTEGER' THEN regexp_full_match(content, '[+-]?\d+')
+                                        AND try_cast(content AS BIGINT) IS NOT NULL
                     WHEN 'FLOAT' THEN regexp_full_match(content, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                     WHEN 'NUMERIC' THEN regexp_full_match(content, '[+-]?(0*\d{1,29}(\.\d{0,9}0*)?|\.\d{1,9}0*)')
                     WHEN 'BOOLEAN' THEN lower(content) IN ('true', 'false')
-                    WHEN 'DATE' THEN regexp_full_match(content, '\d{4}-\d\d-\d\d') AND try_cast(content AS DATE) IS NOT NULL
+                    WHEN 'DATE' THEN regexp_full_match(content, '\d{4}-\d\d-\d\d')
+                                     AND try_cast(content AS DATE) IS NOT NULL
                     WHEN 'TIMESTAMP' THEN regexp_full_match(content, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ')
                                           AND try_strptime(content, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL
                     END THEN 'bad_value' END AS field_fault

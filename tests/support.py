@@ -1,6 +1,8 @@
 """Helpers for comparing results and for building small datasets."""
 
+import contextlib
 import functools
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -48,7 +50,7 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 
 def _order(row: tuple) -> list:
-    return [f"{value + 0.0:.6f}".replace("-0.000000", "0.000000") if isinstance(value, float) else repr(value) for value in row]
+    return [f"{value:z.6f}" if isinstance(value, float) else repr(value) for value in row]
 
 
 def _alike(left, right) -> bool:
@@ -87,6 +89,22 @@ def write_datasets(folder: Path, **datasets: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def answer(id, owner="u", date="2019-01-01T00:00:00Z", score="1", parent=None, landed="2019-06-01", body=""):
+    return id, owner, date, parent, score, body, datetime.fromisoformat(landed)
+
+
+def question(id, owner="u", date="2019-01-01T00:00:00Z", score="1", closed=None, landed="2019-06-01", text=("", "")):
+    return id, owner, date, closed, score, *text, datetime.fromisoformat(landed)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run `frame`, and give the physical plan that it ended up with."""
+    frame.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def write_files(root: Path, files: Mapping[str, str | bytes]) -> str:
     root.mkdir(parents=True, exist_ok=True)
     for name, content in files.items():
@@ -97,3 +115,7 @@ def write_files(root: Path, files: Mapping[str, str | bytes]) -> str:
 
 def read_files(root: Path) -> dict[str, bytes]:
     return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+
+
+def table_names(spark: SparkSession, database: str) -> list[str]:
+    return sorted(row.tableName for row in spark.sql(f"SHOW TABLES IN {database}").collect())
