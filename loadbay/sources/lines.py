@@ -67,15 +67,16 @@ def read_lines(
     Blank and repeated lines are kept. One trailing CR is dropped unless `keep_cr` is set.
     `skip_header` drops the first line of every file, whatever it holds.
 
-    Raises `FileNotFoundError` if there is no such file.
+    Raises `FileNotFoundError` if the file or folder does not exist, or no file matches the pattern.
     """
+    options = _reader_options(pattern)
     try:
-        scan = spark.read.options(**_reader_options(pattern)).text(pattern)
+        scan = spark.read.options(**options).text(pattern)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         scan = None
-    if scan is None or (scan.isEmpty() and not scan.inputFiles()):
+    if scan is None or ("pathGlobFilter" in options and scan.isEmpty() and not scan.inputFiles()):
         raise FileNotFoundError(f"no file matches {pattern}")
     return _lines(scan, skip_header, keep_cr)
 
