@@ -2,7 +2,7 @@
 
 Spark's CSV reader guesses its way past broken quoting, rewrites line ends inside quotes and does not
 say where or why a record failed. Loads that must be exact or explain themselves use these instead.
-All repetitions are possessive, so matching takes linear time and no stack however long a field is.
+Groups repeat possessively, so matching takes linear time and no stack however long a field is.
 """
 
 from pyspark.sql import Column
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.text import drop_byte_order_mark
 
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))++'
-_FIELD_AND_COMMA = r'\G((?:"[^"]*+")++|[^",]*+),'
+_FIELD_AND_COMMA = r'\G((?:"[^"]*")++|[^",]*),'
 
 
 def split_records(text: Column | str) -> Column:

@@ -30,4 +30,4 @@ def landed_before(cutoff: str) -> Column:
 def question_words() -> Column:
     """The distinct lower-case words of a question's whole `title` and `body`, without the markup."""
     plain = F.regexp_replace(F.lower(F.concat_ws(" ", "title", "body")), r"</?[a-z][^<>]*+>|&#?\w++;", " ")
-    return F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]++"), 0))
+    return F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0))

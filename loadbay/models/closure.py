@@ -6,8 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.posts import is_given, landed_before, question_words
-from loadbay.operators.versions import earliest
+from loadbay.operators.posts import first_seen_questions
 from loadbay.session import materialize
 from loadbay.sources.datasets import read_dataset
 
@@ -32,12 +31,6 @@ def closure_probabilities(training: DataFrame, new: DataFrame) -> DataFrame:
 
 def question_closure_model(spark: SparkSession, data_dir: str, cutoff: str = "2019-01-01") -> DataFrame:
     """Learn from the questions that first landed before `cutoff`, and score the later ones as first seen."""
-    first_seen = earliest(read_dataset(spark, data_dir, "questions")).select(
-        "id",
-        is_given(F.col("closeddate")).alias("closed"),
-        question_words().alias("words"),
-        landed_before(cutoff).alias("trains"),
-    )
-    questions = materialize(first_seen)
+    questions = materialize(first_seen_questions(read_dataset(spark, data_dir, "questions"), cutoff))
     scored = closure_probabilities(questions.where("trains"), questions.where("NOT trains"))
     return scored.select("id", "closed", "probability")

@@ -73,9 +73,10 @@ def _shape(piece: str) -> Column:
 
 def _pieces(lines: DataFrame) -> DataFrame:
     """One row per `position` and `piece` of each `line`; quotes around a piece protect its commas."""
-    split = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_PIECE_AND_COMMA), 1)
+    minding_quotes = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_PIECE_AND_COMMA), 1)
+    split = F.when(F.col("line").contains('"'), minding_quotes).otherwise(F.split("line", ","))
     pieces = lines.select("*", F.posexplode(split).alias("position", "piece")).drop("line")
-    return pieces.withColumn("piece", F.regexp_replace("piece", r'(?s)\A"(.*)"\z', "$1"))
+    return pieces.withColumn("piece", F.expr("""if(piece LIKE '"%"', substr(piece, 2, length(piece) - 2), piece)"""))
 
 
 def _diagnose(lines: DataFrame, width: int) -> DataFrame:

@@ -1,18 +1,23 @@
 """Suggesting tags for new questions from the words of tagged ones.
 
 A tag starts from its share of the training questions, and each word that goes with it more often than
-chance adds the difference it makes to that share. The model is a table and is applied by a join, so
-neither the vocabulary nor the number of tags has to fit on one machine.
+chance adds the difference it makes to that share. Spark counts and tests the words. Tasks then rank
+the tags for their questions with NumPy, which spares a shuffle of one row per question, word and tag.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.posts import landed_before, question_words
+from loadbay.operators.columns import union_all
 from loadbay.operators.joins import skew_join
-from loadbay.operators.posts import normal_tags
+from loadbay.operators.posts import first_seen_questions, normal_tags
 from loadbay.operators.ranking import top_per_group
-from loadbay.operators.versions import earliest
 from loadbay.session import materialize
 from loadbay.sources.datasets import read_dataset
 
@@ -20,45 +25,70 @@ from loadbay.sources.datasets import read_dataset
 SIGNIFICANCE = 3.0
 # Imagined further questions with the word and no tendency, which damp the evidence of rare words.
 SMOOTHING = 10
-# Scores are summed as decimals, so that ties break the same way in whichever order the rows come.
-_SCORE = "decimal(18,12)"
+# A larger model is sent to the tasks in several parts, each with some of the tags.
+MAX_MODEL_ROWS = 2_000_000
+MAX_SCORES_AT_ONCE = 1 << 20
+
 
+def learn_tags(training: DataFrame, tags: DataFrame) -> DataFrame:
+    """The `gain` that each `word` brings a `tag`; a row without a word holds the tag's share.
 
-def _word_evidence(training: DataFrame, labelled: DataFrame, shares: DataFrame) -> DataFrame:
-    """The `gain` that each significant `word` brings a `tag`, beside that tag's `share`."""
+    Only the `tags` (`id`, `tag`) of the `training` questions (`id`, `words`) are looked at.
+    """
+    labelled = skew_join(tags, training.select("id", "words"), ["id"])
+    shares = labelled.groupBy("tag").agg((F.count("*") / max(training.count(), 1)).alias("share"))
     together = labelled.select("tag", F.explode("words").alias("word")).groupBy("word", "tag").count()
     uses = training.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n_uses"))
-    pairs = skew_join(skew_join(together.where("count > 1"), uses, ["word"]), shares, ["tag"])
-    significant = pairs.where(f"2 * (sqrt(count) - sqrt(n_uses * share)) >= {SIGNIFICANCE}")
-    gain = f"cast((count - n_uses * double(share)) / (n_uses + {SMOOTHING}) AS {_SCORE}) AS gain"
-    return significant.selectExpr("word", "tag", "share", gain)
+    gains = (
+        skew_join(skew_join(together.where("count > 1"), uses, ["word"]), shares, ["tag"])
+        .where(f"2 * (sqrt(count) - sqrt(n_uses * share)) >= {SIGNIFICANCE}")
+        .selectExpr("word", "tag", f"(count - n_uses * share) / (n_uses + {SMOOTHING}) AS gain")
+    )
+    return materialize(union_all([gains, shares.withColumnRenamed("share", "gain")]))
 
 
-def suggest_tags(training: DataFrame, tags: DataFrame, new: DataFrame, k: int = 3) -> DataFrame:
-    """The `k` likeliest tags, by `place`, for each `id` in `new`. Questions have `id` and `words`.
+def _best_tags(model: pa.Table, questions: DataFrame, k: int) -> DataFrame:
+    """Each question's `k` best tags of `model`, whose words are hashed and sorted, with their `score`."""
+    tags = pc.unique(model["tag"]).sort()
+    model_words, gains = model["word"].to_numpy(), model["gain"].to_numpy()
+    tag_numbers = pc.index_in(model["tag"], tags).to_numpy()
+    step = max(1, MAX_SCORES_AT_ONCE // max(len(tags), 1))
 
-    Only the `tags` (`id`, `tag`) of training questions are looked at. Words can only raise a score, so
-    a tag that no word speaks for can win only if it is among the `k` commonest, and the ranking is exact.
-    """
-    labelled = skew_join(tags, training.select("id", "words"), ["id"])
-    share = F.expr(f"cast(count(*) / {max(training.count(), 1)} AS {_SCORE}) AS share")
-    shares = materialize(labelled.groupBy("tag").agg(share))
-    commonest = shares.orderBy(F.desc("share"), "tag").take(k)
+    def score(words: pa.ListArray) -> np.ndarray:
+        first, stop = (np.searchsorted(model_words, words.flatten().to_numpy(), side) for side in ("left", "right"))
+        lengths = stop - first
+        rows = np.arange(lengths.sum()) + np.repeat(stop - lengths.cumsum(), lengths)
+        owners = np.repeat(np.arange(len(words)), pc.list_value_length(words).to_numpy()).repeat(lengths)
+        totals = np.bincount(owners * len(tags) + tag_numbers[rows], gains[rows], len(words) * len(tags))
+        return totals.reshape(len(words), len(tags))
 
-    words = new.select("id", F.explode("words").alias("word"))
-    candidates = skew_join(words, materialize(_word_evidence(training, labelled, shares)), ["word"]).drop("word")
-    if commonest:
-        defaults = F.array(*(F.struct(F.lit(tag), F.lit(share).cast(_SCORE)) for tag, share in commonest))
-        candidates = candidates.union(new.select("id", F.inline(defaults), F.lit(0)))
-    scores = candidates.groupBy("id", "tag").agg(F.expr("max(share) + sum(gain) AS score"))
-    return top_per_group(scores, ["id"], [F.desc("score"), "tag"], k).select("id", "place", "tag")
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            scores = score(some["words"])
+            for _ in range(min(k, len(tags))):
+                best = np.arange(len(some)), scores.argmax(axis=1)
+                yield pa.record_batch({"id": some["id"], "tag": tags.take(best[1]), "score": scores[best]})
+                scores[best] = -np.inf
+
+    hashed = questions.selectExpr("id", "transform(array_append(words, NULL), word -> xxhash64(word)) AS words")
+    return hashed.mapInArrow(rank, "id bigint, tag string, score double")
+
+
+def suggest_tags(model: DataFrame, questions: DataFrame, k: int = 3, max_model_rows: int = MAX_MODEL_ROWS) -> DataFrame:
+    """The `k` likeliest of all the tags in `model`, by `place`, for each of the `questions` (`id`, `words`)."""
+    n_parts = max(1, math.ceil(model.count() / max_model_rows))
+
+    def best_of(part: int) -> DataFrame:
+        rows = model.where(f"pmod(hash(tag), {n_parts}) = {part}").withColumn("word", F.xxhash64("word"))
+        best = _best_tags(rows.toArrow().sort_by("word"), questions, k)
+        return materialize(best) if n_parts > 1 else best
+
+    candidates = union_all(map(best_of, range(n_parts)))
+    return top_per_group(candidates, ["id"], [F.desc("score"), "tag"], k).select("id", "place", "tag")
 
 
 def question_tag_suggestions(spark: SparkSession, data_dir: str, cutoff: str = "2019-01-01") -> DataFrame:
     """Learn from the questions that first landed before `cutoff`, and suggest three tags for each later one."""
-    first_seen = earliest(read_dataset(spark, data_dir, "questions"))
-    questions = materialize(
-        first_seen.select("id", question_words().alias("words"), landed_before(cutoff).alias("trains"))
-    )
+    questions = materialize(first_seen_questions(read_dataset(spark, data_dir, "questions"), cutoff))
     tags = normal_tags(read_dataset(spark, data_dir, "question_tags")).withColumnRenamed("questionid", "id")
-    return suggest_tags(questions.where("trains"), tags, questions.where("NOT trains"))
+    return suggest_tags(learn_tags(questions.where("trains"), tags), questions.where("NOT trains"))

@@ -32,9 +32,9 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 
     Adaptive execution splits oversized join partitions, but only if both inputs come straight from a
     shuffle and nothing later relies on the join's partitioning. It therefore skips the usual case, a
-    lookup that was just grouped by the key. Joining on a struct of the keys gives the join shuffles of
-    its own, so that it always qualifies. It also makes null keys match one another.
+    lookup that was just grouped by the key. Null-safe equality gives the join shuffles of its own, so
+    that it qualifies. It also means that null keys match one another.
     """
-    join_key = F.struct(*keys)
-    keyed = lookup.withColumn("_join_key", join_key).drop(*keys)
-    return facts.withColumn("_join_key", join_key).join(keyed, "_join_key", how).drop("_join_key")
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return facts.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

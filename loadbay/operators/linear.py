@@ -7,7 +7,7 @@ A vector is a DataFrame of `node` and `value`. A linear step is a DataFrame of t
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import skew_join
@@ -15,6 +15,8 @@ from loadbay.session import materialize, work_folder
 
 HISTORY = 8
 MAX_PASSES = 500
+# Changes this small are floating-point noise, which no further pass can reduce.
+NOISE = 1e-13
 
 
 def apply_terms(terms: DataFrame, vector: DataFrame) -> DataFrame:
@@ -33,12 +35,24 @@ def _measure_changes(history: DataFrame, size: int) -> tuple[float, np.ndarray]:
     return greatest or 0.0, np.array(sums, dtype=float).reshape(size, size)
 
 
-def _mixing_weights(products: np.ndarray) -> list[float]:
-    """The weights, adding up to 1, under which the recent changes cancel one another best."""
+def _best_mix(products: np.ndarray) -> Column:
+    """The weighted mean of the recent results under which their changes cancel one another best."""
     norms = np.sqrt(np.diag(products))
     correlations = products / np.outer(norms, norms) + 1e-13 * np.eye(len(norms))
     weights = np.linalg.solve(correlations, 1 / norms) / norms
-    return (weights / weights.sum()).tolist()
+    return F.expr(" + ".join(f"{w!r}D * results[{i}]" for i, w in enumerate((weights / weights.sum()).tolist())))
+
+
+def _one_pass(steps: Sequence[DataFrame], history: DataFrame) -> DataFrame:
+    """Apply the steps to each node's `value`, and put the result and the change in front of its history."""
+    vector = history.select("node", "value")
+    for terms in steps:
+        vector = apply_terms(terms, vector)
+    return history.join(vector.toDF("node", "result"), "node").selectExpr(
+        "node",
+        f"slice(array(result) || results, 1, {HISTORY}) AS results",
+        f"slice(array(result - value) || changes, 1, {HISTORY}) AS changes",
+    )
 
 
 def fixed_point(steps: Sequence[DataFrame], start: DataFrame, tolerance: float = 1e-8) -> DataFrame:
@@ -46,27 +60,23 @@ def fixed_point(steps: Sequence[DataFrame], start: DataFrame, tolerance: float =
 
     Plain repetition crawls when the data has closed circles or giant groups. So each pass starts from
     the best mix of the latest results (Anderson acceleration), which cancels such slow directions.
-    Only a few inner products per pass leave the cluster. The loop ends when no value moves by more
-    than `tolerance`, relative to values beyond 1, and fails rather than return an unfinished result.
+    Only a few inner products per pass leave the executors. The loop ends when neither the steps nor the
+    mixing move any value by more than `tolerance`, relative to values beyond 1. It fails rather than
+    return an unfinished result.
     """
     history = start.selectExpr("node", "value", "array() AS results", "array() AS changes")
+    still_moving = f"abs(value - results[0]) > {tolerance!r}D * greatest(1, abs(results[0]))"
     with work_folder(start.sparkSession) as folder:
         for n_passes in range(1, MAX_PASSES + 1):
-            vector = history.select("node", "value")
-            for terms in steps:
-                vector = apply_terms(terms, vector)
-            extended = history.join(vector.toDF("node", "result"), "node").selectExpr(
-                "node",
-                f"slice(array(result) || results, 1, {HISTORY}) AS results",
-                f"slice(array(result - value) || changes, 1, {HISTORY}) AS changes",
-            )
-            history = materialize(extended, folder)
-
+            history = materialize(_one_pass(steps, history), folder)
             greatest_change, products = _measure_changes(history, min(n_passes, HISTORY))
-            if greatest_change <= tolerance:
-                return materialize(history.selectExpr("node", "results[0] AS value"))
             if not np.isfinite(greatest_change):
                 raise ArithmeticError("the system holds values that are not finite")
-            mix = " + ".join(f"{weight!r}D * results[{i}]" for i, weight in enumerate(_mixing_weights(products)))
-            history = history.withColumn("value", F.expr(mix))
-    raise ArithmeticError(f"no convergence in {MAX_PASSES} passes")
+            if greatest_change <= NOISE:
+                break
+            history = history.withColumn("value", _best_mix(products))
+            if greatest_change <= tolerance and history.where(still_moving).isEmpty():
+                break
+        else:
+            raise ArithmeticError(f"no convergence in {MAX_PASSES} passes")
+        return materialize(history.selectExpr("node", "results[0] AS value"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.casts import to_float64
 from loadbay.functions.dates import calendar_year, utc_time
-from loadbay.functions.posts import normal_tag, real_user
+from loadbay.functions.posts import is_given, landed_before, normal_tag, question_words, real_user
 from loadbay.operators.columns import with_source
-from loadbay.operators.versions import latest
+from loadbay.operators.versions import earliest, latest
 
 
 def all_posts(answers: DataFrame, questions: DataFrame) -> DataFrame:
@@ -32,7 +32,17 @@ def typed_posts(posts: DataFrame) -> DataFrame:
 
 def current_posts(posts: DataFrame) -> DataFrame:
     """`typed_posts` for the version of each post that landed last."""
-    return latest(typed_posts(posts), [name for name in ("source", "id") if name in posts.columns])
+    return latest(typed_posts(posts), [name for name in ("id", "source") if name in posts.columns])
+
+
+def first_seen_questions(questions: DataFrame, cutoff: str) -> DataFrame:
+    """Each question as it first landed: `id`, `closed`, `words`, and `trains` if that was before `cutoff`."""
+    return earliest(questions).select(
+        "id",
+        is_given(F.col("closeddate")).alias("closed"),
+        question_words().alias("words"),
+        landed_before(cutoff).alias("trains"),
+    )
 
 
 def normal_tags(question_tags: DataFrame) -> DataFrame:

@@ -38,13 +38,13 @@ def _value(position: int, data_type: DataType) -> str:
 
 
 def _text_fault() -> Column:
-    """The faults that need no schema. Broken quoting shows in fields that do not add up to the record."""
-    broken = "octet_length(array_join(fields, ',')) < octet_length(record)"
-    return F.coalesce(
+    """The faults that need no schema. All of them show in fields that do not add up to the record."""
+    cause = F.coalesce(
         _fault_if("NOT is_valid_utf8(record)", "bad_encoding"),
-        _fault_if(f"""{broken} AND regexp_count(record, '"') % 2 = 1""", "open_quote"),
-        _fault_if(broken, "stray_quote"),
+        _fault_if("""regexp_count(record, '"') % 2 = 1""", "open_quote"),
+        _fault_if("true", "stray_quote"),
     )
+    return F.when(F.expr("array_join(fields, ',') <> record"), cause)
 
 
 def _schema_fault(schema: StructType) -> Column:

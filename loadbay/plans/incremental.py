@@ -21,7 +21,7 @@ from loadbay.reports.scores import (
     report_inputs,
     report_key,
 )
-from loadbay.session import materialize, scratch_folder, work_folder
+from loadbay.session import scratch_folder
 from loadbay.sinks.state import StoredTables, Table
 from loadbay.sources.datasets import SCHEMAS, read_dataset, read_posts
 
@@ -31,7 +31,7 @@ BATCH_CUTOFFS = ("2020-01-01", "2020-07-01")
 
 def _newer_versions(store: StoredTables, name: str, key: Sequence[str], batch: DataFrame) -> DataFrame:
     """The batch's latest row per key, where that beats the stored row, which is added as `old`."""
-    stored = store.lookup(name, batch.select(*key).distinct()).select(*key, F.struct("*").alias("old"))
+    stored = store.lookup(name, batch.select(*key).distinct()).select(*key, F.struct(*batch.columns).alias("old"))
     return latest(batch, key).join(stored, list(key), "left").where("old IS NULL OR landed_at > old.landed_at")
 
 
@@ -59,11 +59,12 @@ class IncrementalScoreReport:
     pile up, and one huge score would ruin a mean even after it was corrected.
     """
 
-    _POST_KEY = ("source", "id")
+    _POST_KEY = ("id", "source")
     _TALLY_KEY = ("userid", "year", "source", "score")
     _TABLES = {
         "posts": Table(
-            "source string, id bigint, landed_at timestamp_ntz, userid string, year string, score double",
+            "source string, id bigint, landed_at timestamp_ntz, userid string, year string, score double,"
+            " old struct<userid: string, year: string, score: double>",
             _POST_KEY,
         ),
         "tallies": Table("userid string, year string, source string, score double, n bigint", _TALLY_KEY),
@@ -76,9 +77,8 @@ class IncrementalScoreReport:
     def update(self, answers: DataFrame, questions: DataFrame) -> None:
         """Apply a batch. A later version withdraws the earlier one, even if its own score is invalid."""
         batch = report_inputs(answers, questions).select("id", "landed_at", *self._TALLY_KEY)
-        with work_folder(batch.sparkSession) as folder, self._store.transaction():
-            changes = materialize(_newer_versions(self._store, "posts", self._POST_KEY, batch), folder)
-            self._store.write("posts", changes)
+        with self._store.transaction():
+            changes = self._store.write("posts", _newer_versions(self._store, "posts", self._POST_KEY, batch))
             tallies = self._store.write("tallies", self._touched_tallies(changes), delete_if="n = 0")
             vanished = f"{ANSWER_MEAN} IS NULL AND {QUESTION_MEAN} IS NULL"
             self._store.write("report", self._means(tallies), delete_if=vanished)

@@ -22,8 +22,8 @@ threads AS (
     SELECT * FROM (SELECT DISTINCT id AS questionid FROM {database}.questions) LEFT JOIN replies USING (questionid)),
 tags AS (SELECT DISTINCT questionid, lower(trim(tag)) AS tag FROM {database}.question_tags WHERE trim(tag) <> '')
 SELECT tag, count(*) AS n_questions, sum(zeroifnull(n)) AS n_answers, count_if(n IS NULL) AS n_unanswered
--- Joining on a struct lets adaptive execution split a question with very many tags.
-FROM tags JOIN threads ON struct(tags.questionid) = struct(threads.questionid)
+-- Null-safe equality lets adaptive execution split a question with very many tags.
+FROM tags JOIN threads ON tags.questionid <=> threads.questionid
 GROUP BY tag"""
 
 SAMPLE_SEED = 7

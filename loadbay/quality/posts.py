@@ -101,7 +101,7 @@ def orphan_post_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after their creation posts first landed, to decide how long a year's report stays open."""
-    first_seen = earliest(typed_posts(all_posts(*read_posts(spark, data_dir))), ["source", "id"])
+    first_seen = earliest(typed_posts(all_posts(*read_posts(spark, data_dir))), ["id", "source"])
     landed_at = F.col("landed_at")
     delays = first_seen.withColumn("delay", seconds_between(F.col("posted_at"), landed_at))
     return delays.groupBy("source", F.substring(iso_date(landed_at), 1, 7).alias("landed_month")).agg(

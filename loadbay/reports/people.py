@@ -8,6 +8,7 @@ from loadbay.functions.casts import to_count
 from loadbay.functions.text import drop_trailing_cr
 from loadbay.operators.joins import skew_join
 from loadbay.operators.lines import to_records
+from loadbay.session import materialize
 from loadbay.sources.datasets import PEOPLE_FIELDS, read_dataset
 
 
@@ -15,7 +16,7 @@ def people_coffee_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location and coffee: how many people, their share of the location, and their mean age."""
     lines = read_dataset(spark, data_dir, "people_lines").select(drop_trailing_cr("line_text").alias("value"))
     people = to_records(lines, PEOPLE_FIELDS, strip_quotes=False)
-    choices = (
+    choices = materialize(
         people.selectExpr("trim(location) AS location", "lower(trim(coffee)) AS coffee", "age")
         .where("location <> '' AND coffee <> ''")
         .groupBy("location", "coffee")

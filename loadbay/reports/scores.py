@@ -82,7 +82,7 @@ def report_change_diff(spark: SparkSession, data_dir: str, previous_cutoff: str
     version = F.struct("userid", "year", "score")
     states = (
         report_inputs(*read_posts(spark, data_dir))
-        .groupBy("source", "id")
+        .groupBy("id", "source")
         .agg(
             F.max_by(version, F.when(landed_before(previous_cutoff), F.col("landed_at"))).alias("old"),
             F.max_by(version, "landed_at").alias("new"),

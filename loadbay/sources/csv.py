@@ -26,7 +26,7 @@ from loadbay.session import qualify
 from loadbay.sources.listing import list_files, task_count
 
 MIN_RANGE_BYTES = 4 << 20
-MAX_RANGE_BYTES = 64 << 20
+MAX_RANGE_BYTES = 16 << 20
 LOOKAHEAD_BYTES = 64 << 10
 MAX_RECORD_BYTES = 1 << 30
 RECORDS_PER_BATCH = 10_000

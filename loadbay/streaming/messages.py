@@ -10,20 +10,16 @@ from loadbay.operators.lines import to_json_lines
 from loadbay.sinks.state import StoredTables, Table
 from loadbay.sinks.topics import publisher
 from loadbay.sources.datasets import PEOPLE_FIELDS
+from loadbay.streaming.copies import first_arrivals
 from loadbay.streaming.runner import into_tables
 
 DOCUMENTS = "message_id bigint, published_at timestamp_ntz, value string"
 _HOURS = "hour_start timestamp_ntz, n_deliveries bigint, n_messages bigint, n_bytes bigint, n_malformed bigint"
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message once, however late it comes again. The state holds nothing but the ids."""
-    return messages.dropDuplicates(["message_id"])
-
-
 def forward_as_json(messages: DataFrame, topic: str) -> DataStreamWriter:
     """Publish each message once to a second topic, with its people line as a JSON document in `value`."""
-    documents = to_json_lines(first_deliveries(messages), PEOPLE_FIELDS, column="payload")
+    documents = to_json_lines(first_arrivals(messages, ["message_id"]), PEOPLE_FIELDS, column="payload")
     return publisher(documents.withColumnRenamed("json_text", "value"), topic)
 
 
@@ -43,7 +39,8 @@ def track_hourly_volume(messages: DataFrame, folder: str) -> DataStreamWriter:
         F.octet_length("payload").alias("size"),
         (occurrences("payload", ",") != len(PEOPLE_FIELDS) - 1).alias("malformed"),
     )
-    events = union_all([timed.selectExpr("hour_start", "true AS delivered"), first_deliveries(measured)])
+    deliveries = timed.selectExpr("hour_start", "true AS delivered")
+    events = union_all([deliveries, first_arrivals(measured, ["message_id"])])
     hours = events.groupBy("hour_start").agg(
         F.expr("count(delivered) AS n_deliveries"),
         F.expr("count(message_id) AS n_messages"),

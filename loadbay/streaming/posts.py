@@ -10,9 +10,11 @@ from loadbay.operators.sessions import merge_spans
 from loadbay.reports.scores import STORED_REPORT, report_inputs, score_totals
 from loadbay.session import materialize, work_folder
 from loadbay.sinks.state import StoredTables, Table
+from loadbay.streaming.copies import first_arrivals
 from loadbay.streaming.runner import into_tables
 
 FAST_ANSWERS = "questionid bigint, answerid bigint, delay_seconds bigint"
+_WEEK = 7 * 86_400
 _SESSION_KEY = ["userid", "started_at"]
 _SESSIONS = Table("userid string, started_at timestamp_ntz, ended_at timestamp_ntz, n_events bigint", _SESSION_KEY)
 
@@ -35,28 +37,21 @@ def fast_answers(
     """Each distinct `questionid`, `answerid` and `delay_seconds` of an answer that came soon enough.
 
     Either side may arrive first, and every version of a post can match. The join key also holds the
-    period of the answer and a salt from its id. A question is stored under the two periods that it can
-    reach and under all salts, so the answers of a huge thread are spread over many state partitions.
+    week of the answer and a salt from its id. A question is stored under the weeks that it can reach
+    and under all salts, so the answers of a huge thread are spread over many state partitions.
     """
     seconds = "bigint(posted_at - TIMESTAMP_NTZ '0001-01-01')"
-    period = max_delay_seconds + 1
-    replies = (
-        typed_posts(answers)
-        .selectExpr("parentid AS questionid", "id AS answerid", f"{seconds} AS answered")
-        .dropna()
-        .distinct()
-        .selectExpr("*", f"answered DIV {period} AS period", f"pmod(hash(answerid), {n_salts}) AS salt")
+    answered = typed_posts(answers).selectExpr("parentid AS questionid", "id AS answerid", f"{seconds} AS answered")
+    replies = first_arrivals(answered.dropna()).selectExpr(
+        "*", f"answered DIV {_WEEK} AS week", f"pmod(hash(answerid), {n_salts}) AS salt"
     )
     asked = (
-        typed_posts(questions)
-        .selectExpr("id AS questionid", f"{seconds} AS asked")
-        .dropna()
-        .distinct()
-        .selectExpr("*", f"explode(array(asked DIV {period}, asked DIV {period} + 1)) AS period")
+        first_arrivals(typed_posts(questions).selectExpr("id AS questionid", f"{seconds} AS asked").dropna())
+        .selectExpr("*", f"explode(sequence(asked DIV {_WEEK}, (asked + {max_delay_seconds}) DIV {_WEEK})) AS week")
         .selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS salt")
     )
     return (
-        replies.join(asked, ["questionid", "period", "salt"])
+        replies.join(asked, ["questionid", "week", "salt"])
         .selectExpr("questionid", "answerid", "answered - asked AS delay_seconds")
         .where(f"delay_seconds BETWEEN 0 AND {max_delay_seconds}")
         .distinct()
@@ -97,5 +92,5 @@ def track_sessions(answers: DataFrame, folder: str, gap_seconds: int = 1800) ->
             after = merge_spans(before.unionByName(spans), ["userid"], gap_seconds)
             tables.write("sessions", _session_changes(before, after), delete_if="n_events IS NULL")
 
-    events = typed_posts(answers).select("userid", "id", "posted_at").dropna().distinct()
+    events = first_arrivals(typed_posts(answers).select("userid", "id", "posted_at").dropna())
     return into_tables(events, tables, extend)

@@ -1,5 +1,6 @@
 """Starting streams, and writing them to stored tables exactly once."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +15,28 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings as it starts, so streams take turns at changing them.
+_STARTING = threading.Lock()
 
 
-def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start `job` and leave it running. It keeps its progress in the shared folder `checkpoint`."""
-    with using_settings(spark, STATE_SETTINGS):
+def start(
+    spark: SparkSession, job: DataStreamWriter, checkpoint: str, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start `job` and leave it running. It keeps its progress in the shared folder `checkpoint`.
+
+    Every state partition costs a commit in every batch, so by default there is one per core. Their
+    number is fixed by the first start; name a larger one if the cluster is going to grow.
+    """
+    n_partitions = state_partitions or spark.sparkContext.defaultParallelism
+    with _STARTING, using_settings(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(n_partitions)}):
         return job.option("checkpointLocation", checkpoint).start()
 
 
-def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
+def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> None:
     """Let `job` process all that has arrived since it last ran, and stop. A failure is raised."""
-    query = start(spark, job.trigger(availableNow=True), checkpoint)
+    query = start(spark, job.trigger(availableNow=True), checkpoint, state_partitions)
     try:
         query.awaitTermination()
     finally:

@@ -87,6 +87,14 @@ def test_only_training_tags_are_suggested_even_for_a_question_without_text(spark
     assert_rows(tagging.question_tag_suggestions(spark, data_dir), [(2, 1, "x"), (2, 2, "y")])
 
 
+def test_a_tag_model_that_is_sent_in_parts_ranks_all_tags_exactly(spark):
+    gains = [(None, tag, 0.01 * number) for number, tag in enumerate("abcdef")] + [("x", "a", 0.5), ("y", "b", 0.035)]
+    model = frame_of(spark, gains, "word string, tag string, gain double")
+    questions = frame_of(spark, [(1, ["y", "unknown", "x"]), (2, [])], "id bigint, words array<string>")
+    expected = [(id, *ranked) for id, tags in [(1, "afb"), (2, "fed")] for ranked in enumerate(tags, 1)]
+    assert_rows(tagging.suggest_tags(model, questions, max_model_rows=3), expected)
+
+
 def test_planted_themes_are_recovered(spark, tmp_path):
     generator = random.Random(7)
 

@@ -6,7 +6,6 @@ import pytest
 
 from loadbay.reports.scores import REPORT_COLUMNS
 from loadbay.schemas import from_pairs
-from loadbay.session import using_settings
 from loadbay.sinks.topics import read_topic
 from loadbay.sources.datasets import SCHEMAS
 from loadbay.sources.listing import watch_files
@@ -29,7 +28,7 @@ class Rig:
         write_files(self.folder / "in box", new_files or {})
         for name, rows in datasets.items():
             frame_of(self.spark, rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{self.folder}/{name}", mode="append")
-        catch_up(self.spark, job(), f"{self.folder}/checkpoint")
+        catch_up(self.spark, job(), f"{self.folder}/checkpoint", state_partitions=2)
 
     def crash_before_last_commit(self):
         """Leave the checkpoint as if the stream had died after writing its last batch's output."""
@@ -41,8 +40,7 @@ class Rig:
 
 @pytest.fixture
 def rig(spark, tmp_path):
-    with using_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield Rig(spark, tmp_path)
+    return Rig(spark, tmp_path)
 
 
 def test_lines_are_published_exactly_once(spark, rig):
