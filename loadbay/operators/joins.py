@@ -33,7 +33,7 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     Adaptive execution splits oversized join partitions, but only if both inputs come straight from a
     shuffle and nothing later relies on the join's partitioning. It therefore skips the usual case, a
     lookup that was just grouped by the key. Null-safe equality gives the join shuffles of its own, so
-    that it qualifies. It also means that null keys match one another.
+    that it qualifies, and so does a plain join that follows on the same key. Null keys match one another.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from loadbay import sql_fragments as sql
 from loadbay.functions.casts import has_digit, is_number
 from loadbay.functions.dates import calendar_year, iso_date, seconds_between
-from loadbay.functions.posts import PLACEHOLDER, is_given
-from loadbay.operators.columns import with_source
+from loadbay.functions.posts import is_given
 from loadbay.operators.joins import skew_join
 from loadbay.operators.posts import all_posts, current_posts, typed_posts
 from loadbay.operators.versions import earliest
+from loadbay.session import materialize
 from loadbay.sources.datasets import read_dataset, read_posts
 
 LATE_AFTER_SECONDS = 86_400
+REPORTED_FIELDS = ("owneruserid", "creationdate", "score")
 
 
 def score_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,43 +45,6 @@ def report_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def text_cells(table: DataFrame) -> DataFrame:
-    """One row of `column_name` and `value` for each cell of the string columns of `table`."""
-    texts = [F.col(name).alias(name.lower()) for name, kind in table.dtypes if kind == "string"]
-    return table.unpivot([], texts, "column_name", "value")
-
-
-def profile_cells(cells: DataFrame) -> DataFrame:
-    """Counts that describe each `source` and `column_name` of `text_cells`.
-
-    Counting distinct values exactly takes a shuffle by value. Long texts go through it as their
-    SHA-256, which keeps that shuffle a small fraction of the input.
-    """
-    described = cells.selectExpr(
-        "source",
-        "column_name",
-        "if(octet_length(value) < 32, binary(value), unhex(sha2(value, 256))) AS identity",
-        "length(value) AS n_chars",
-        r"contains(value, '\n') OR contains(value, '\r') AS multiline",
-    )
-    values = described.groupBy(*described.columns).count()
-    return values.groupBy("source", "column_name").agg(
-        F.expr("sum(count) AS n_rows"),
-        F.expr("sum(if(identity IS NULL, count, 0)) AS n_null"),
-        F.expr("sum(if(n_chars = 0, count, 0)) AS n_empty"),
-        F.expr(f"sum(if(identity = binary('{PLACEHOLDER}'), count, 0)) AS n_placeholder"),
-        F.expr("sum(if(multiline, count, 0)) AS n_multiline"),
-        F.expr("count(identity) AS n_distinct"),
-        F.expr("max(n_chars) AS max_chars"),
-    )
-
-
-def post_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the text columns of the three dumps, to help choose their types and modes."""
-    names = ("answers", "questions", "question_tags")
-    return profile_cells(with_source({name: text_cells(read_dataset(spark, data_dir, name)) for name in names}))
-
-
 def orphan_post_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers and tags that have no question, and answers that are older than their question."""
     answers, questions = map(current_posts, read_posts(spark, data_dir))
@@ -113,6 +77,38 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def post_correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each field that the score report uses, how many posts now differ from how they first landed.
+
+    `max_seconds` is the longest time between the first and the last landing of such a post.
+    """
+    changed = (
+        F.expr(f"NOT (min_by({name}, landed_at) <=> max_by({name}, landed_at)) AS {name}") for name in REPORTED_FIELDS
+    )
+    lifetime = seconds_between(F.min("landed_at"), F.max("landed_at")).alias("seconds")
+    posts = all_posts(*read_posts(spark, data_dir)).groupBy("id", "source").agg(lifetime, *changed)
+    fields = posts.unpivot(["source", "seconds"], list(REPORTED_FIELDS), "field_name", "changed")
+    return fields.groupBy("source", "field_name").agg(
+        F.expr("count(*) AS n_posts"),
+        F.expr("count_if(changed) AS n_changed"),
+        F.expr("max(seconds) FILTER (WHERE changed) AS max_seconds"),
+    )
+
+
+def owner_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner ids such as ``' 123'`` and ``123.0``, which the score report takes for users of their own.
+
+    `userid` is the plain spelling, and `n_plain_rows` counts the rows that use it.
+    """
+    posts = all_posts(*read_posts(spark, data_dir))
+    spellings = materialize(posts.groupBy("owneruserid").agg(F.count("*").alias("n_rows")))
+    plain = F.regexp_extract("owneruserid", r"\A\s*+0*(\d++)(?:\.0*+)?\s*+\z", 1)
+    variants = spellings.withColumn("userid", plain).where("userid NOT IN ('', owneruserid)")
+    return skew_join(variants, spellings.toDF("userid", "n_plain_rows"), ["userid"], "left").selectExpr(
+        "userid", "owneruserid AS spelling", "n_rows", "zeroifnull(n_plain_rows) AS n_plain_rows"
+    )
+
+
 SCORE_CAST_FAILURES_SQL = f"""
 SELECT source, id, score, landed_at FROM {sql.POSTS}
 WHERE regexp_matches(score, '[0-9]') AND NOT {sql.IS_VALID_SCORE}"""
@@ -126,19 +122,6 @@ SELECT source, coalesce({sql.YEAR}, 'other') AS year, count(*) AS n_rows,
        count(*) FILTER ({sql.USER} IS NULL) AS n_no_user, count(*) - count(DISTINCT id) AS n_repeats
 FROM {sql.POSTS} GROUP BY ALL"""
 
-POST_COLUMN_PROFILE_SQL = r"""
-WITH cells AS (
-    SELECT 'answers' AS source, column_name, cell FROM answers
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (owneruserid, creationdate, score, body))
-    UNION ALL SELECT 'questions', column_name, cell FROM questions
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (owneruserid, creationdate, closeddate, score, title, body))
-    UNION ALL SELECT 'question_tags', 'tag', tag FROM question_tags)
-SELECT source, column_name, count(*) AS n_rows, count(*) FILTER (cell IS NULL) AS n_null,
-       count(*) FILTER (cell = '') AS n_empty, count(*) FILTER (cell = 'NA') AS n_placeholder,
-       count(*) FILTER (regexp_matches(cell, '[\r\n]')) AS n_multiline,
-       count(DISTINCT cell) AS n_distinct, max(length(cell))::INT AS max_chars
-FROM cells GROUP BY ALL"""
-
 ORPHAN_POST_CHECK_SQL = f"""
 WITH a AS {sql.CURRENT_ANSWERS}, q AS {sql.CURRENT_QUESTIONS}
 SELECT 'no_parent' AS problem, id, parentid AS questionid FROM a WHERE parentid IS NULL
@@ -156,3 +139,21 @@ SELECT source, strftime(landed_at, '%Y-%m') AS landed_month, count(*) AS n_posts
        count(*) FILTER (posted_at IS NULL) AS n_untimed, count(*) FILTER (delay > 86400) AS n_late,
        count(*) FILTER (year(posted_at) < year(landed_at)) AS n_earlier_year, max(delay) AS max_delay_seconds
 FROM first_seen GROUP BY ALL"""
+
+POST_CORRECTION_REPORT_SQL = f"""
+WITH histories AS (
+    SELECT source, field_name, list(content ORDER BY landed_at) AS contents,
+           floor(epoch(max(landed_at) - min(landed_at)))::BIGINT AS seconds
+    FROM {sql.POSTS} UNPIVOT INCLUDE NULLS (content FOR field_name IN (owneruserid, creationdate, score))
+    GROUP BY source, field_name, id)
+SELECT source, field_name, count(*) AS n_posts, count(*) FILTER (changed) AS n_changed,
+       max(seconds) FILTER (changed) AS max_seconds
+FROM (SELECT *, contents[1] IS DISTINCT FROM contents[-1] AS changed FROM histories) GROUP BY ALL"""
+
+OWNER_SPELLING_VARIANTS_SQL = rf"""
+WITH spellings AS (SELECT owneruserid AS spelling, count(*) AS n_rows FROM {sql.POSTS} GROUP BY ALL),
+numbers AS (
+    SELECT regexp_extract(spelling, '0*(\d+)', 1) AS userid, * FROM spellings
+    WHERE regexp_full_match(spelling, '[[:space:]]*\d+(\.0*)?[[:space:]]*'))
+SELECT *, sum(if(spelling = userid, n_rows, 0)) OVER (PARTITION BY userid)::BIGINT AS n_plain_rows
+FROM numbers QUALIFY spelling <> userid"""

@@ -31,7 +31,7 @@ def tag_year_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         for measure in ("n", "total")
         for source in ("questions", "answers")
     ]
-    totals = skew_join(threads, tags, ["questionid"]).groupBy("tag", "year").agg(*sums)
+    totals = threads.join(tags, "questionid").groupBy("tag", "year").agg(*sums)
     return totals.selectExpr(
         "tag",
         "year",

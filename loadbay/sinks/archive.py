@@ -24,7 +24,8 @@ def archive_by_date(rows: DataFrame, folder: str) -> None:
 
     dates = (entry.base_name for entry in storage.entries(folder) if not entry.is_file)
     written = {date: run for date in dates if storage.entries(f"{folder}/{date}/run={run}")}
-    commit(folder, {"schema": rows.schema.jsonValue(), "runs": last_commit(folder).get("runs", {}) | written})
+    runs = dict(live.split("/run=") for live in last_commit(folder).get("live", [])) | written
+    commit(folder, map("/run=".join, runs.items()), schema=rows.schema.jsonValue())
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,5 +35,5 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     if not state:
         raise FileNotFoundError(f"there is no archive at {folder}")
     schema = StructType.fromJson(state["schema"])
-    current = [f"{folder}/{date}/run={run}" for date, run in state["runs"].items()]
+    current = [f"{folder}/{live}" for live in state["live"]]
     return spark.read.schema(schema).option("basePath", folder).parquet(*current).select(*schema.names)

@@ -6,6 +6,7 @@ a time.
 """
 
 import json
+from collections.abc import Iterable
 
 from loadbay import storage
 
@@ -23,8 +24,9 @@ def last_commit(folder: str) -> dict:
     return json.loads(b"".join(storage.read_chunks(f"{folder}/_commits/{max(numbers):010d}.json")))
 
 
-def commit(folder: str, record: dict) -> None:
-    """Make `record` the current state of `folder`."""
+def commit(folder: str, live: Iterable[str], **details: object) -> None:
+    """Make the subfolders in `live` the current data of `folder`, with whatever its readers need to know."""
+    record = {"live": sorted(live), **details}
     name = f"{max(_numbers(folder), default=0) + 1:010d}.json"
     with storage.fresh_folder(f"{folder}/_commits", ".incoming-") as staging:
         storage.write_file(f"{folder}/_commits/{name}", [json.dumps(record, indent=1).encode()], staging)

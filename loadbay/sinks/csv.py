@@ -56,7 +56,7 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     folder = qualify(rows.sparkSession, folder)
     with storage.fresh_folder(folder, "export-", keep=True) as export:
         _writer(rows).csv(export, mode="append", header=True)
-    commit(folder, {"export": posixpath.basename(export)})
+    commit(folder, [posixpath.basename(export)])
     return export
 
 
@@ -66,7 +66,7 @@ def current_export(spark: SparkSession, folder: str) -> str:
     state = last_commit(folder)
     if not state:
         raise FileNotFoundError(f"nothing has been exported to {folder}")
-    return f"{folder}/{state['export']}"
+    return f"{folder}/{state['live'][0]}"
 
 
 def _header(columns: Sequence[str]) -> bytes:
@@ -121,5 +121,5 @@ def export_csv_files(rows: DataFrame, folder: str) -> str:
             raise ValueError("a file name must not contain '/'")
         if parts_by_name:
             _assemble(spark, parts_by_name, _header(rows.drop("file_name").columns), export)
-    commit(folder, {"export": posixpath.basename(export)})
+    commit(folder, [posixpath.basename(export)])
     return export

@@ -5,7 +5,6 @@ current together. In a table with a key, the row in the newest folder counts. Fo
 and then, so that reading stays cheap.
 """
 
-import posixpath
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
@@ -80,8 +79,10 @@ class StoredTables:
                 yield
                 for name in self._tables:
                     self._merge_layers(name)
-            self._batch_id = self._batch_id if batch_id is None else batch_id
-            commit(self._folder, {"batch_id": self._batch_id, "layers": self._layers})
+            batch_id = self._batch_id if batch_id is None else batch_id
+            live = (layer["folder"] for layers in self._layers.values() for layer in layers)
+            commit(self._folder, live, batch_id=batch_id, layers=self._layers)
+            self._batch_id = batch_id
         except BaseException:
             self._layers = before
             raise
@@ -107,7 +108,7 @@ class StoredTables:
         folder = self._new_folders.enter_context(fresh)
         rows.withColumn("_layer", F.lit(number)).to(self._schema(name)).write.parquet(folder, mode="append")
         n_bytes = sum(entry.size or 0 for entry in storage.entries(folder))
-        return {"number": number, "folder": posixpath.basename(folder), "n_bytes": n_bytes}
+        return {"number": number, "folder": folder.removeprefix(f"{self._folder}/"), "n_bytes": n_bytes}
 
     def _merge_layers(self, name: str) -> None:
         """Once there are too many folders, merge the newest ones; a much larger old one is left alone."""
@@ -127,7 +128,7 @@ class StoredTables:
         return StructType.fromDDL(f"{self._tables[name].schema}, _deleted boolean, _layer bigint")
 
     def _scan(self, name: str, layers: Sequence[dict]) -> DataFrame:
-        folders = [f"{self._folder}/{name}/{layer['folder']}" for layer in layers]
+        folders = [f"{self._folder}/{layer['folder']}" for layer in layers]
         rows = self._spark.read.schema(self._schema(name)).parquet(*folders)
         return rows if folders else rows.limit(0)
 

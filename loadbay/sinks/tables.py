@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from loadbay import storage
 from loadbay.schemas import conform, quoted
 
+VERSIONS_SUFFIX = ".versions"
+
 logger = logging.getLogger(__name__)
 
 
@@ -68,7 +70,7 @@ def replace_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
 
-    versions = f"{_database_folder(spark, database)}/{table.lower()}.versions"
+    versions = f"{_database_folder(spark, database)}/{table.lower()}{VERSIONS_SUFFIX}"
     with storage.fresh_folder(versions, "version-", keep=True) as folder:
         try:
             writer.saveAsTable(staging, mode="append", path=folder)

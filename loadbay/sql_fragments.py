@@ -62,11 +62,23 @@ def score_report(posts: str = POSTS) -> str:
     FULL JOIN (FROM means WHERE source = 'questions') q USING (userid, year))"""
 
 
+# Whether the text `content` spells a value of the declared `type`; null for STRING.
+FITS_TYPE = r"""
+    CASE type
+        WHEN 'INTEGER' THEN regexp_full_match(content, '[+-]?\d+') AND try_cast(content AS BIGINT) IS NOT NULL
+        WHEN 'FLOAT' THEN regexp_full_match(content, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+        WHEN 'NUMERIC' THEN regexp_full_match(content, '[+-]?(0*\d{1,29}(\.\d{0,9}0*)?|\.\d{1,9}0*)')
+        WHEN 'BOOLEAN' THEN lower(content) IN ('true', 'false')
+        WHEN 'DATE' THEN regexp_full_match(content, '\d{4}-\d\d-\d\d') AND try_cast(content AS DATE) IS NOT NULL
+        WHEN 'TIMESTAMP' THEN regexp_full_match(content, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ')
+                              AND try_strptime(content, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL
+    END"""
+
 # One row per field of each data record in csv_uploads, beside what the manifest declares for it.
-UPLOADED_FIELDS = r"""(
+UPLOADED_FIELDS = rf"""(
     WITH files AS (
         SELECT file_path, table_name,
-               from_json(fields_json, '[{"name": "VARCHAR", "type": "VARCHAR", "mode": "VARCHAR"}]') AS declared,
+               from_json(fields_json, '[{{"name": "VARCHAR", "type": "VARCHAR", "mode": "VARCHAR"}}]') AS declared,
                regexp_extract_all(csv_text, '("[^"]*("|$)|[^"\r\n])+') AS records
         FROM csv_uploads JOIN load_manifest USING (table_name)),
     records AS (
@@ -77,23 +89,14 @@ UPLOADED_FIELDS = r"""(
         FROM records WHERE record_no > 0),
     numbered AS (SELECT *, generate_subscripts(declared, 1) AS field_no FROM split)
     SELECT file_path, table_name, record_no, field_no, declared[field_no].name AS field_name,
+           declared[field_no].type AS type,
            CASE WHEN starts_with(fields[field_no], '"') THEN replace(fields[field_no][2:-2], '""', '"')
                 ELSE nullif(fields[field_no], '') END AS content,
            CASE WHEN len(regexp_extract_all(record, '"')) % 2 = 1 THEN 'open_quote'
                 WHEN len(fields) < len(declared) THEN 'too_few_fields'
                 WHEN len(fields) > len(declared) THEN 'too_many_fields' END AS record_fault,
            CASE WHEN content IS NULL THEN if(declared[field_no].mode = 'REQUIRED', 'missing_required', NULL)
-                WHEN NOT CASE declared[field_no].type
-                    WHEN 'INTEGER' THEN regexp_full_match(content, '[+-]?\d+')
-                                        AND try_cast(content AS BIGINT) IS NOT NULL
-                    WHEN 'FLOAT' THEN regexp_full_match(content, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-                    WHEN 'NUMERIC' THEN regexp_full_match(content, '[+-]?(0*\d{1,29}(\.\d{0,9}0*)?|\.\d{1,9}0*)')
-                    WHEN 'BOOLEAN' THEN lower(content) IN ('true', 'false')
-                    WHEN 'DATE' THEN regexp_full_match(content, '\d{4}-\d\d-\d\d')
-                                     AND try_cast(content AS DATE) IS NOT NULL
-                    WHEN 'TIMESTAMP' THEN regexp_full_match(content, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ')
-                                          AND try_strptime(content, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL
-                    END THEN 'bad_value' END AS field_fault
+                WHEN NOT {FITS_TYPE} THEN 'bad_value' END AS field_fault
     FROM numbered)"""
 UPLOADED_RECORDS = f"""(
     SELECT file_path, record_no,

@@ -3,6 +3,7 @@
 import pytest
 
 from loadbay.plans import conversions, incremental, report_run, report_steps, tables, text_steps, uploads
+from loadbay.quality import columns as column_checks
 from loadbay.quality import lines as line_checks
 from loadbay.quality import posts as post_checks
 from loadbay.quality import reconciliation
@@ -32,9 +33,12 @@ STATED_RESULTS = {
     scripts.script_speaker_stats: scripts.SCRIPT_SPEAKER_STATS_SQL,
     post_checks.score_cast_failures: post_checks.SCORE_CAST_FAILURES_SQL,
     post_checks.report_input_audit: post_checks.REPORT_INPUT_AUDIT_SQL,
-    post_checks.post_column_profile: post_checks.POST_COLUMN_PROFILE_SQL,
+    column_checks.post_column_profile: column_checks.POST_COLUMN_PROFILE_SQL,
     post_checks.orphan_post_check: post_checks.ORPHAN_POST_CHECK_SQL,
     post_checks.late_arrival_report: post_checks.LATE_ARRIVAL_REPORT_SQL,
+    column_checks.column_type_suggestions: column_checks.COLUMN_TYPE_SUGGESTIONS_SQL,
+    post_checks.post_correction_report: post_checks.POST_CORRECTION_REPORT_SQL,
+    post_checks.owner_spelling_variants: post_checks.OWNER_SPELLING_VARIANTS_SQL,
     upload_checks.csv_file_validation: upload_checks.CSV_FILE_VALIDATION_SQL,
     upload_checks.csv_header_drift: upload_checks.CSV_HEADER_DRIFT_SQL,
     line_checks.line_width_audit: line_checks.LINE_WIDTH_AUDIT_SQL,

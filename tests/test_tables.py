@@ -5,6 +5,7 @@ from loadbay.plans.uploads import csv_bad_record_quarantine, load_uploads
 from loadbay.reports.names import names_typed_load
 from loadbay.schemas import from_fields
 from loadbay.sinks.archive import archive_by_date, read_archive
+from loadbay.sinks.retention import superseded_files, superseded_table_files
 from loadbay.sinks.tables import replace_table, staged, store_query
 from tests.support import assert_rows, frame_of, run_sql, table_names, write_files
 
@@ -55,6 +56,20 @@ def test_an_archive_rerun_replaces_only_its_own_dates(spark, tmp_path):
     assert len(list(tmp_path.glob("date_stamp=*"))) == 3
 
 
+def test_only_replaced_files_are_listed_as_superseded(spark, tmp_path, database):
+    def data_files(paths):
+        return {path.rpartition("/")[2] for path in paths if path.endswith(".parquet")}
+
+    rows, table = spark.range(1).selectExpr("id", "'20200101' AS date_stamp"), f"{database}.t"
+    old_table = replace_table(rows, table, partition_by=["date_stamp"]).inputFiles()
+    replace_table(rows, table, partition_by=["date_stamp"])
+    archive_by_date(rows, tmp_path)
+    old_archive = read_archive(spark, tmp_path).inputFiles()
+    archive_by_date(rows, tmp_path)
+    assert data_files(row.path for row in superseded_table_files(spark, table).collect()) == data_files(old_table)
+    assert data_files(row.path for row in superseded_files(spark, tmp_path).collect()) == data_files(old_archive)
+
+
 def test_uploads_load_whole_or_not_at_all(spark, tmp_path, database):
     folder = write_files(tmp_path, {"a/sound.csv": "id\n1\n1\n", "a/faulty.csv": "id\n2\nx\n3,4\n", "empty.csv": ""})
     assert_rows(load_uploads(spark, folder, REQUIRED_ID, f"{database}.t"), [("a/sound.csv", 1)] * 2)
