@@ -1,21 +1,32 @@
 """Command line for the batch jobs, for a scheduler to call. A failed job ends with a non-zero status."""
 
 import argparse
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.operators.objects import DATA_PREFIX
 from loadbay.plans import delivery, report_run, text_files, uploads
 from loadbay.schemas import Manifest, manifest_from_json
 from loadbay.session import get_session
+from loadbay.sinks.tables import replace_table
+from loadbay.streaming.files import publish_lines
+from loadbay.streaming.runner import catch_up
 
 
 def _manifest_file(path: str) -> Manifest:
     return manifest_from_json(Path(path).read_text(encoding="utf-8"))
 
 
+def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"loadbay.{name}")
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from error
+
+
 def _run_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the CSV dumps, export the result of a query over them, and deliver dumps and export."""
     query = args.query.read_text(encoding="utf-8") if args.query else report_run.mean_scores
@@ -36,7 +47,10 @@ def _text_to_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _text_to_topic(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish every line of the matching files as one message."""
-    text_files.text_to_topic(spark, args.input, args.topic)
+    if args.checkpoint:
+        catch_up(spark, publish_lines(spark, args.input, args.topic), args.checkpoint)
+    else:
+        text_files.text_to_topic(spark, args.input, args.topic)
 
 
 def _lines_to_json(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -54,6 +68,15 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{outcome}: {n_files}")
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query over the landed datasets, and store its result or show the first rows."""
+    result = args.name(spark, args.data_dir)
+    if args.table:
+        print(f"stored {replace_table(result, args.table).count()} rows")
+    else:
+        result.show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loadbay", description=__doc__)
     jobs = parser.add_subparsers(required=True, metavar="JOB")
@@ -87,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     command = job("text-to-topic", _text_to_topic)
     command.add_argument("--input", **text_input)
     command.add_argument("--topic", required=True, help="kafka://host:port/name, or a folder")
+    command.add_argument("--checkpoint", help="keep progress in this folder, and publish only files not yet seen")
 
     command = job("lines-to-json", _lines_to_json)
     command.add_argument("--input", **text_input)
@@ -97,6 +121,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--prefix", default=DATA_PREFIX, help="default: %(default)s")
     command.add_argument("--destination", required=True)
     command.add_argument("--audit-only", action="store_true", help="compare the two sides and write nothing")
+
+    command = job("query", _query)
+    command.add_argument("name", type=_ready_made_query, help="for example reports.scores.user_year_scores")
+    command.add_argument("--data-dir", required=True)
+    command.add_argument("--table", help="replace this table with the result")
     return parser
 
 

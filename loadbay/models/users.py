@@ -52,9 +52,14 @@ def user_adjusted_scores(spark: SparkSession, data_dir: str, penalty: float = 5.
     return users.join(adjusted, "userid")
 
 
+def _signed_log(column: str) -> str:
+    """SQL for a logarithmic scale that keeps the sign, and that stays finite for overflowing scores."""
+    return f"nanvl(signum({column}), 0) * log1p(least(abs({column}), 1e18))"
+
+
 def _tamed(tallies: DataFrame) -> DataFrame:
     """Pull outlying scores in to a limit, so that one runaway answer does not set a user's level."""
-    logs = tallies.selectExpr("n", "signum(score) * log1p(least(abs(score), 1e18)) AS x")
+    logs = tallies.selectExpr("n", f"{_signed_log('score')} AS x")
     mean, mean_square = logs.selectExpr("sum(n * x) / sum(n)", "sum(n * x * x) / sum(n)").fillna(0.0).first()
     reach = OUTLIER_DEVIATIONS * math.sqrt(max(mean_square - mean**2, 0.0))
     low, high = (math.copysign(math.expm1(abs(x)), x) for x in (mean - reach, mean + reach))
@@ -110,7 +115,7 @@ def user_segments(spark: SparkSession, data_dir: str, n_segments: int = 5, seed:
     )
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
-    point = F.array(*(F.expr(f"signum({name}) * log1p(abs({name}))") for name in SEGMENT_FEATURES))
+    point = F.array(*(F.expr(_signed_log(name)) for name in SEGMENT_FEATURES))
     points = users.withColumn("features", array_to_vector(point))
     model = KMeans(k=n_segments, predictionCol="segment", seed=seed, maxIter=100, tol=5e-3).fit(points)
     return model.transform(points).drop("features")

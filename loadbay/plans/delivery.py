@@ -51,9 +51,8 @@ def audit_destination(spark: SparkSession, root: str, prefix: str, destination:
     There is one row per `file_name` on either side. Its `status` is ``equal``, ``missing``,
     ``truncated``, ``different`` or ``unexpected``.
     """
-    objects, remote = run_concurrently(
-        spark, lambda where: list_files(spark, *where), [(root, prefix, True), (destination, "", False)]
-    )
+    sides = [{"root": root, "prefix": prefix}, {"root": destination, "recursive": False, "missing_ok": True}]
+    objects, remote = run_concurrently(spark, lambda side: list_files(spark, **side), sides)
     sources = select_csv_objects(objects, prefix).withColumnRenamed("n_bytes", "source_bytes")
     copies = remote.selectExpr("object_name AS file_name", "path AS remote_path", "n_bytes")
     work = spread_files(align(sources, copies, ["file_name"])).drop("n_bytes")

@@ -12,13 +12,13 @@ from loadbay.operators.lines import to_json_lines, to_records
 from loadbay.schemas import from_pairs
 from loadbay.sinks.tables import replace_table
 from loadbay.sinks.topics import publish
-from loadbay.sources.datasets import NAME_FIELDS, PEOPLE_FIELDS, SCRIPT_FIELDS
+from loadbay.sources.datasets import PEOPLE_FIELDS, SCRIPT_FIELDS
 from loadbay.sources.lines import literal_pattern, read_lines
 from loadbay.sources.listing import find_file
 
-# Where birth-name files are loaded unless the caller says otherwise; every field stays text.
+# The default table for birth-name files, and its declared fields, which all stay text.
 NAMES_TABLE = "lake.usa_names"
-NAMES_SCHEMA = ",".join(f"{name}:STRING" for name in NAME_FIELDS)
+NAMES_SCHEMA = "state:STRING,gender:STRING,year:STRING,name:STRING,number:STRING,created_date:STRING"
 
 
 def text_to_table(

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.posts import all_posts, typed_posts
@@ -12,16 +12,21 @@ from loadbay.sources.datasets import read_dataset, read_posts
 
 # 2^14 registers count distinct values with a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 5_000
-# Frequent-item summaries are merged in this many groups first, so that no task receives one per input split.
+# A KLL sketch of this size misses a quantile's rank by less than 0.04% in 99 cases of 100.
+KLL_SIZE = 8192
 MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    """Summaries are first merged in groups of input splits, so that no task receives one from every split."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("part")
+
+
 def user_sketches(posts: DataFrame) -> DataFrame:
     """One HyperLogLog `sketch` of the posting users per source and year of `typed_posts`."""
-    sketch = F.hll_sketch_agg("userid", HLL_LOG_REGISTERS).alias("sketch")
-    return posts.dropna(subset=["userid", "year"]).groupBy("source", "year").agg(sketch)
+    parts = posts.select("source", "year", "userid", _merge_group()).dropna().groupBy("source", "year", "part")
+    sketches = parts.agg(F.hll_sketch_agg("userid", HLL_LOG_REGISTERS).alias("sketch"))
+    return sketches.groupBy("source", "year").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def estimate_users(sketches: DataFrame) -> DataFrame:
@@ -39,13 +44,16 @@ def approx_active_users(spark: SparkSession, data_dir: str, database: str | None
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of all valid scores per source and year."""
-    groups = typed_posts(all_posts(*read_posts(spark, data_dir))).groupBy("source", "year")
-    summaries = groups.agg(
-        F.count("score").alias("n_scores"),
-        F.percentile_approx("score", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("p"),
-    )
-    return summaries.where("year IS NOT NULL AND n_scores > 0").selectExpr(
-        "source", "year", "n_scores", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99"
+    posts = typed_posts(all_posts(*read_posts(spark, data_dir)))
+    quantiles = f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch, {KLL_SIZE}), array(0.5D, 0.9D, 0.99D))"
+    return (
+        posts.select("source", "year", "score", _merge_group())
+        .dropna()
+        .groupBy("source", "year", "part")
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("score", KLL_SIZE).alias("sketch"))
+        .groupBy("source", "year")
+        .agg(F.sum("n").alias("n_scores"), F.expr(quantiles).alias("p"))
+        .selectExpr("source", "year", "n_scores", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
     )
 
 
@@ -56,7 +64,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     error to stay below a quarter of the share, so cutting at three quarters satisfies both bounds.
     """
     k, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    values = rows.select(F.col(column).alias("value"), (F.spark_partition_id() % MERGE_GROUPS).alias("part"))
+    values = rows.select(F.col(column).alias("value"), _merge_group())
     merged = (
         values.dropna()
         .groupBy("part")

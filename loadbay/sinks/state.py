@@ -1,8 +1,9 @@
 """Parquet tables that are changed batch by batch, at the cost of the batch.
 
-A batch adds one folder per table with just the rows that it changes, and one commit makes all of them
-current together. In a table with a key, the row in the newest folder counts. Folders are merged now
-and then, so that reading stays cheap.
+This is the usual base-and-deltas pattern for a lake without a table format. A batch adds one folder
+(a layer) per table with just the rows that it changes, and one commit makes all of them current
+together. In a table with a key, the row in the newest layer counts. Layers are merged now and then, so
+that reading stays cheap.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -29,6 +30,17 @@ class Table(NamedTuple):
     key: Sequence[str] = ()
 
 
+class _Layer(NamedTuple):
+    number: int
+    folder: str
+    n_bytes: int
+
+
+class _Transaction(NamedTuple):
+    layers: dict[str, list[_Layer]]
+    new_folders: ExitStack
+
+
 class StoredTables:
     """A few tables in one folder that always change together. There is one writer at a time."""
 
@@ -36,58 +48,56 @@ class StoredTables:
         self._spark = spark
         self._folder = qualify(spark, folder)
         self._tables = tables
-        self._new_folders: ExitStack | None = None
-        state = last_commit(self._folder)
-        self._batch_id = state.get("batch_id")
-        self._layers = {name: state.get("layers", {}).get(name, []) for name in tables}
+        self._open: _Transaction | None = None
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether this batch of a stream is already committed, as after a restart that replays it."""
-        return self._batch_id is not None and batch_id <= self._batch_id
+        """Whether this batch of a stream is already committed, as after a restart that replays it.
+
+        Only the last batch is ever replayed. An earlier one means that the stream has lost its checkpoint.
+        """
+        last = last_commit(self._folder).get("batch_id")
+        if last is not None and batch_id < last:
+            raise ValueError(f"{self._folder} is at batch {last}, not {batch_id}; it belongs to another checkpoint")
+        return batch_id == last
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now; later changes do not affect the result.
 
-        The oldest folder usually holds most rows. It is only joined with the keys that have changed
+        The oldest layer usually holds most rows. It is only joined with the keys that have changed
         since, and is not shuffled while those are few.
         """
-        layers, key = self._layers[name], self._tables[name].key
-        rows = self._scan(name, layers[:1] if key else layers)
-        if key and len(layers) > 1:
-            changes = self._scan(name, layers[1:])
-            unchanged = skew_join(rows, changes.select(*key), key, "anti")
-            rows = unchanged.unionByName(latest(changes, key, "_layer") if len(layers) > 2 else changes)
-        return self._live(rows)
+        layers, key = self._layers(name), self._tables[name].key
+        if not key or len(layers) < 2:
+            return self._live(self._scan(name, layers))
+        unchanged = skew_join(self._scan(name, layers[:1]), self._scan(name, layers[1:]).select(*key), key, "anti")
+        changed = self._newest(name, self._scan(name, layers[1:]), len(layers) - 1)
+        return self._live(unchanged.unionByName(changed))
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows that match `keys` in its columns, which must be part of the table's key.
 
         Null matches null. Only the matching rows are shuffled, unless the keys are too many to broadcast.
         """
-        layers = self._layers[name]
+        layers = self._layers(name)
         rows = self._scan(name, layers)
         if layers:
             rows = skew_join(rows, broadcast_if_small(keys), keys.columns, "semi")
-        return self._live(latest(rows, self._tables[name].key, "_layer") if len(layers) > 1 else rows)
+        return self._live(self._newest(name, rows, len(layers)))
 
     @contextmanager
     def transaction(self, batch_id: int | None = None) -> Iterator[None]:
         """Commit the writes of a block together. If it fails, the tables stay as they were."""
-        before = dict(self._layers)
-        try:
-            with ExitStack() as self._new_folders:
+        layers = {name: self._layers(name) for name in self._tables}
+        with ExitStack() as new_folders:
+            self._open = _Transaction(layers, new_folders)
+            try:
                 yield
                 for name in self._tables:
-                    self._merge_layers(name)
-            batch_id = self._batch_id if batch_id is None else batch_id
-            live = (layer["folder"] for layers in self._layers.values() for layer in layers)
-            commit(self._folder, live, batch_id=batch_id, layers=self._layers)
-            self._batch_id = batch_id
-        except BaseException:
-            self._layers = before
-            raise
-        finally:
-            self._new_folders = None
+                    layers[name] = self._merged_layers(name)
+            finally:
+                self._open = None
+        live = (layer.folder for table in layers.values() for layer in table)
+        commit(self._folder, live, batch_id=batch_id, layers=layers)
 
     def write(self, name: str, rows: DataFrame, delete_if: str = "false") -> DataFrame:
         """Within a transaction, add `rows` to a table, and return them as read back from storage.
@@ -95,43 +105,47 @@ class StoredTables:
         In a table with a key, `rows` hold each key once and replace the stored row; those that meet the
         SQL condition `delete_if` remove it instead.
         """
-        columns = StructType.fromDDL(self._tables[name].schema).names
-        layer = self._write_layer(name, rows.select(*columns, F.expr(delete_if).alias("_deleted")))
-        self._layers[name] = [*self._layers[name], layer]
-        return self._scan(name, [layer]).select(*columns)
-
-    def _write_layer(self, name: str, rows: DataFrame) -> dict:
-        if self._new_folders is None:
+        if self._open is None:
             raise RuntimeError("tables can be written only within a transaction")
-        number = max((layer["number"] for layer in self._layers[name]), default=0) + 1
+        layer = self._write_layer(name, rows.withColumn("_deleted", F.expr(delete_if)))
+        self._open.layers[name].append(layer)
+        return self._scan(name, [layer]).drop("_deleted", "_layer")
+
+    def _layers(self, name: str) -> list[_Layer]:
+        if self._open is not None:
+            return self._open.layers[name]
+        return [_Layer(*layer) for layer in last_commit(self._folder).get("layers", {}).get(name, [])]
+
+    def _write_layer(self, name: str, rows: DataFrame) -> _Layer:
+        number = max((layer.number for layer in self._layers(name)), default=0) + 1
         fresh = storage.fresh_folder(f"{self._folder}/{name}", f"{number:08d}-", keep=True)
-        folder = self._new_folders.enter_context(fresh)
+        folder = self._open.new_folders.enter_context(fresh)
         rows.withColumn("_layer", F.lit(number)).to(self._schema(name)).write.parquet(folder, mode="append")
         n_bytes = sum(entry.size or 0 for entry in storage.entries(folder))
-        return {"number": number, "folder": folder.removeprefix(f"{self._folder}/"), "n_bytes": n_bytes}
+        return _Layer(number, folder.removeprefix(f"{self._folder}/"), n_bytes)
 
-    def _merge_layers(self, name: str) -> None:
-        """Once there are too many folders, merge the newest ones; a much larger old one is left alone."""
-        layers, key = self._layers[name], self._tables[name].key
+    def _merged_layers(self, name: str) -> list[_Layer]:
+        """Once there are too many layers, merge the newest ones; a much larger old one is left alone."""
+        layers = self._layers(name)
         if len(layers) <= MAX_LAYERS:
-            return
-        sizes = [layer["n_bytes"] for layer in layers]
+            return layers
+        sizes = [layer.n_bytes for layer in layers]
         first = next((i for i in range(len(sizes)) if sizes[i] <= sum(sizes[i + 1 :])), len(sizes) - 2)
-        rows = self._scan(name, layers[first:])
-        if key:
-            rows = latest(rows, key, "_layer")
-        if first == 0:
-            rows = rows.where("NOT _deleted")
-        self._layers[name] = [*layers[:first], self._write_layer(name, rows)]
+        rows = self._newest(name, self._scan(name, layers[first:]), len(layers) - first)
+        return [*layers[:first], self._write_layer(name, rows if first else rows.where("NOT _deleted"))]
 
     def _schema(self, name: str) -> StructType:
         return StructType.fromDDL(f"{self._tables[name].schema}, _deleted boolean, _layer bigint")
 
-    def _scan(self, name: str, layers: Sequence[dict]) -> DataFrame:
-        folders = [f"{self._folder}/{layer['folder']}" for layer in layers]
+    def _scan(self, name: str, layers: Sequence[_Layer]) -> DataFrame:
+        folders = [f"{self._folder}/{layer.folder}" for layer in layers]
         rows = self._spark.read.schema(self._schema(name)).parquet(*folders)
         return rows if folders else rows.limit(0)
 
+    def _newest(self, name: str, rows: DataFrame, n_layers: int) -> DataFrame:
+        key = self._tables[name].key
+        return latest(rows, key, "_layer") if key and n_layers > 1 else rows
+
     @staticmethod
     def _live(rows: DataFrame) -> DataFrame:
         return rows.where("NOT _deleted").drop("_deleted", "_layer")

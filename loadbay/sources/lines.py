@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import drop_trailing_cr
+from loadbay.sources.listing import ANY_FILE_AGE
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
@@ -85,5 +86,5 @@ def stream_lines(
     spark: SparkSession, pattern: str, skip_header: bool = False, files_per_batch: int = 10_000
 ) -> DataFrame:
     """`read_lines` as a stream that picks up files as they arrive. Files must arrive whole."""
-    reader = spark.readStream.options(**_reader_options(pattern), maxFilesPerTrigger=files_per_batch)
-    return _lines(reader.text(pattern), skip_header, keep_cr=False)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return _lines(reader.options(**_reader_options(pattern)).text(pattern), skip_header, keep_cr=False)

@@ -22,6 +22,8 @@ BYTES_PER_TASK = 128 << 20
 # Opening a file costs about as much as reading this many bytes.
 OPEN_COST_BYTES = 64 << 10
 MAX_TASKS = 200_000
+# By default a file stream ignores a file that arrives dated over a week before the newest one.
+ANY_FILE_AGE = "36500d"
 
 _ENTRIES = "object_name string, n_bytes bigint"
 
@@ -43,14 +45,19 @@ def _open_folders(entries: DataFrame, root: str, prefix: str, descend: bool) ->
     return flat_map(entries, expand, _ENTRIES)
 
 
-def list_files(spark: SparkSession, root: str, prefix: str = "", recursive: bool = True) -> DataFrame:
+def list_files(
+    spark: SparkSession, root: str, prefix: str = "", recursive: bool = True, missing_ok: bool = False
+) -> DataFrame:
     """The files below `root` whose relative name starts with `prefix`; no content is read.
 
     As in an object store, the prefix is plain text: ``data`` also matches ``data2/x`` and ``data_x``.
     Folders that cannot match are not opened. The listing is taken once and kept, so later steps and
-    retried tasks all see the same files.
+    retried tasks all see the same files. Raises `FileNotFoundError` if `root` is no folder, unless
+    `missing_ok` is set.
     """
     root = qualify(spark, root)
+    if not missing_ok and storage.describe(root).type != FileType.Directory:
+        raise FileNotFoundError(f"there is no folder at {root}")
     top = spark.range(1, numPartitions=1).selectExpr("'' AS object_name", "bigint(NULL) AS n_bytes")
     entries = _open_folders(top, root, prefix, descend=False)
     for depth in range(1, FAN_OUT_DEPTH + 1) if recursive else ():
@@ -93,7 +100,7 @@ def watch_files(spark: SparkSession, root: str, files_per_batch: int = 100_000)
     root = qualify(spark, root)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     reader = spark.readStream.format("binaryFile").schema(schema)
-    files = reader.load(root, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    files = reader.load(root, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     spelled_by_spark = re.sub("^file:/+", "file:/", root)
     object_name = F.substr("path", F.lit(len(spelled_by_spark) + 2)).alias("object_name")
     return files.select(object_name, F.col("length").alias("n_bytes"), "path")

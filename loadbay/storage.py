@@ -3,6 +3,7 @@
 Locations are URIs spelled the way Spark spells them (``s3a://bucket/a b.csv``, not percent-encoded).
 `loadbay.session.qualify` makes one from a plain path. Everything here also works inside tasks.
 Credentials come from the environment of the process and are never passed as arguments.
+``sftp://`` locations need the optional packages fsspec and paramiko.
 """
 
 import posixpath
@@ -17,8 +18,17 @@ from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
 CHUNK_BYTES = 8 << 20
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]+):(?://(?P<authority>[^/]*))?(?P<path>/.*|)", re.DOTALL)
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_connections: dict[str, tuple[FileSystem, str]] = {}
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "sftp": "fsspec+sftp"}
+
+
+class _Connections(dict[str, tuple[FileSystem, str]]):
+    """Open filesystems by service. When this module travels with a task, they stay behind."""
+
+    def __reduce__(self):
+        return dict, ()
+
+
+_connections = _Connections()
 
 
 def is_uri(path: str) -> bool:

@@ -14,26 +14,13 @@ from loadbay.schemas import from_fields, from_pairs
 from loadbay.sinks.csv import current_export, export_csv, export_csv_file, export_csv_files
 from loadbay.sources import csv as csv_source
 from loadbay.sources.csv import csv_files, read_csv, scan_records
+from tests.brute_force import records_by_hand
 from tests.odd_rows import AWKWARD_TEXTS
 from tests.support import assert_rows, frame_of, read_files, rows_of, write_files
 
 NOTES = from_fields([{"name": "id", "type": "INTEGER", "mode": "REQUIRED"}, {"name": "note", "type": "STRING"}])
 
 
-def records_by_hand(text: str) -> list[str]:
-    """The records of a file, found one character at a time."""
-    records, inside = [""], False
-    for character in text.removeprefix("\ufeff"):
-        inside ^= character == '"'
-        if character == "\n" and not inside:
-            records[-1:] = [records[-1].removesuffix("\r"), ""]
-        else:
-            records[-1] += character
-    if not inside:
-        records[-1] = records[-1].removesuffix("\r")
-    return [record for record in records if record]
-
-
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text('ñ,"\r\n\n\ufeff', max_size=40), min_size=60, max_size=60, unique=True), st.integers(1, 7))
 def test_records_do_not_depend_on_where_a_file_is_cut(spark, tmp_path_factory, texts, range_bytes):

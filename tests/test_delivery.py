@@ -35,6 +35,12 @@ def test_a_listing_has_every_file_with_the_prefix(spark, root, prefix):
     assert_rows(list_files(spark, root, prefix).select("object_name", "n_bytes"), expected)
 
 
+def test_a_missing_bucket_is_an_error_but_a_missing_destination_is_empty(spark, root, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        deliver_csv_files(spark, tmp_path / "mistyped", "data", tmp_path / "out")
+    assert_rows(audit_destination(spark, root, "data2", tmp_path / "out").select("status"), [("missing",)])
+
+
 def test_the_plan_explains_each_object(spark, root):
     others = {
         "data/a.csv": "overwritten",

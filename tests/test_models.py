@@ -9,7 +9,9 @@ import pytest
 
 from loadbay import sql_fragments as sql
 from loadbay.models import closure, repair, tagging, themes, users
+from loadbay.reports import threads
 from loadbay.sources.datasets import NAME_FIELDS, SCHEMAS
+from tests.brute_force import exact_page_rank
 from tests.support import answer, assert_rows, data_folder, frame_of, question, rows_of, run_sql, write_datasets
 
 
@@ -30,6 +32,12 @@ def test_adjusted_scores_equal_the_least_squares_solution(spark, tmp_path):
         assert figures == pytest.approx([len(own), own.mean(), scores.mean() + effects[int(user)]], rel=1e-7)
 
 
+def test_authority_solves_its_equations_on_the_generated_links(spark):
+    data_dir = data_folder("sf0.001")
+    exact = exact_page_rank(run_sql(data_dir, threads.ANSWER_LINKS_SQL))
+    assert dict(rows_of(threads.user_authority_rank(spark, data_dir))) == pytest.approx(exact, rel=1e-7)
+
+
 def test_forecasts_beat_the_overall_mean(spark):
     data_dir = data_folder("sf0.1")
     past = f"SELECT avg(score) FROM {sql.CURRENT_ANSWERS} WHERE year < '2020' AND userid IS NOT NULL"

@@ -5,12 +5,12 @@ import random
 import statistics
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from loadbay.operators.graphs import connected_components, page_rank
 from loadbay.operators.medians import exact_medians
 from loadbay.operators.pairs import repeated_pairs
+from tests.brute_force import exact_page_rank
 from tests.support import assert_rows, frame_of, rows_of
 
 
@@ -47,15 +47,10 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 
 
 def test_page_rank_solves_its_equations_with_dead_ends_and_closed_circles(spark):
-    generator, n = random.Random(5), 30
+    generator = random.Random(5)
     weights = {tuple(generator.sample(range(20), 2)): generator.randint(1, 5) for _ in range(60)}
     weights |= dict.fromkeys([(0, 20), (20, 21), (21, 20), (22, 23), (23, 24), (24, 22)], 1)
     weights |= {(node, 25 + node % 5): 1 for node in range(20)}
-    moves = np.zeros((n, n))
-    for (node, target), weight in weights.items():
-        moves[target, node] = weight
-    moves[:, moves.sum(axis=0) == 0] = 1
-    exact = np.linalg.solve(np.eye(n) - 0.85 * moves / moves.sum(axis=0), np.full(n, 0.15 / n))
-
-    edges = frame_of(spark, [(*edge, weight) for edge, weight in weights.items()], "node int, target int, weight int")
-    assert dict(rows_of(page_rank(edges))) == pytest.approx(dict(enumerate(exact)), rel=1e-7)
+    edges = [(*edge, weight) for edge, weight in weights.items()]
+    ranks = page_rank(frame_of(spark, edges, "node int, target int, weight int"))
+    assert dict(rows_of(ranks)) == pytest.approx(exact_page_rank(edges), rel=1e-7)

@@ -1,6 +1,8 @@
 """Each stream is stopped and restarted between arrivals, and made to replay its last batch."""
 
+import os
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -49,7 +51,8 @@ def test_lines_are_published_exactly_once(spark, rig):
 
     rig.arrive(job, {"1.csv": "h\r\n\na\n", "1.txt": "x\n"})
     rig.crash_before_last_commit()
-    rig.arrive(job, {"2.csv": "h\nb"})
+    os.utime(write_files(Path(rig.inbox), {"dated long ago.csv": "h\nb"}) + "/dated long ago.csv", (0, 0))
+    rig.arrive(job)
     rig.arrive(job)
     assert_rows(read_topic(spark, rig.out), zip(["h", "", "a", "h", "b"]))
 

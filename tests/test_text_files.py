@@ -1,3 +1,4 @@
+import gzip
 from datetime import UTC, datetime
 
 import pytest
@@ -65,6 +66,11 @@ def test_one_header_is_skipped_per_file_however_files_are_split_or_packed(spark,
         assert_rows(lines.where("value LIKE '2-%'"), [("2-1",)])
 
 
+def test_compressed_files_are_read_too(spark, tmp_path):
+    write_files(tmp_path, {"a.csv.gz": gzip.compress(b"h\nx\r\n")})
+    assert_rows(read_lines(spark, f"{tmp_path}/*.gz", skip_header=True), [("x",)])
+
+
 def test_publishing_appends_every_line(spark, tmp_path):
     pattern, topic = write_files(tmp_path / "in", FILES) + "/file-*.csv", f"{tmp_path}/topic"
     text_files.text_to_topic(spark, pattern, topic)
