@@ -24,6 +24,8 @@ SURPLUS_PIECE = math.log(0.005)
 COMMA_IN_VALUE = math.log(0.005)
 # What follows a comma within a value need not look like a whole value, so its misfit is limited.
 WORST_CONTINUATION = math.log(0.05)
+# Any column is expected to hold this share of values that look nothing like the rest.
+ODD_VALUE_SHARE = 0.001
 # Delimiters that some senders use instead of the comma.
 OTHER_DELIMITERS = ";\t|"
 
@@ -94,19 +96,21 @@ def _diagnose(lines: DataFrame, width: int) -> DataFrame:
 
 
 def _score_pieces(pieces: DataFrame, sound_pieces: DataFrame, width: int) -> DataFrame:
-    """Add `fits`: per column, how usual the piece's shape is there and whether its value prefers another."""
+    """Add `fits`: per column, how usual the piece's shape is there and whether its value prefers another.
+
+    Well-formed lines have no commas in their values, so a quoted piece is judged by what precedes its first.
+    """
     columns = range(width)
-    values = materialize(
-        sound_pieces.groupBy("piece").agg(*(F.expr(f"count_if(position = {i}) AS value_{i}") for i in columns))
-    )
-    shapes = values.groupBy(_shape("piece").alias("shape")).agg(
-        *(F.expr(f"sum(value_{i}) AS shape_{i}") for i in columns)
-    )
-    n_lines = values.selectExpr("zeroifnull(sum(value_0))").first()[0]
-    counted = skew_join(pieces, values, ["piece"], "left").withColumn("shape", _shape("piece"))
-    counted = skew_join(counted, shapes, ["shape"], "left").fillna(0)
+    value_counts = (F.expr(f"count_if(position = {i}) AS value_{i}") for i in columns)
+    values = materialize(sound_pieces.groupBy(F.col("piece").alias("value")).agg(*value_counts))
+    shape_counts = (F.expr(f"sum(value_{i}) AS shape_{i}") for i in columns)
+    shapes = values.groupBy(_shape("value").alias("shape")).agg(*shape_counts)
+    n_lines = values.selectExpr("nvl(sum(value_0), 1)").first()[0]
+
+    judged = pieces.withColumn("value", F.substring_index("piece", ",", 1)).withColumn("shape", _shape("value"))
+    counted = skew_join(skew_join(judged, values, ["value"], "left"), shapes, ["shape"], "left").fillna(0)
     most = f"greatest(0, {', '.join(f'value_{i}' for i in columns)})"
-    fits = (f"ln((shape_{i} + 0.01) / {n_lines + 1}) + ln((value_{i} + 0.1) / ({most} + 0.1))" for i in columns)
+    fits = (f"ln(shape_{i} / {n_lines} + {ODD_VALUE_SHARE}) + ln((value_{i} + 0.1) / ({most} + 0.1))" for i in columns)
     return counted.selectExpr(*pieces.columns, f"array({', '.join(fits)}) AS fits")
 
 

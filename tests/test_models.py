@@ -116,32 +116,31 @@ def test_planted_themes_are_recovered(spark, tmp_path):
     assert found == [("x", "2019", 100, 0.0), ("y", "2019", 100, 1.0), ("z", "2019", 100, 2.0)]
 
 
-def test_held_out_lines_are_restored_after_damage(spark):
-    data_dir = data_folder("sf0.01")
+def damaged(line: str, kind: int) -> tuple[str, tuple]:
+    """A birth-name line with one of 13 kinds of made-up damage, and the fields and surplus it stands for."""
+    fields, surplus = line.split(","), "revised,again" if kind in (10, 11) else None
+    if kind < 6:
+        fields[kind] = None
+    elif kind in (6, 7):
+        fields[3] += ", Jr"
+    elif kind in (8, 9):
+        fields[4] = "1,204"
+    elif kind == 10:
+        fields[3] = "?#?"
+    written = [f'"{field}"' if kind in (7, 9) and "," in field else field for field in fields if field]
+    return (";" if kind == 12 else ",").join(written + [surplus] * bool(surplus)), (*fields, surplus)
+
+
+def test_held_out_lines_are_restored_after_every_kind_of_damage(spark):
     shape = r"[A-Z]{2},[FM],\d{4},[A-Z][a-z]+,\d{1,3},\d\d/\d\d/\d{4}"
-    lines = [line for _, _, line in run_sql(data_dir, "FROM name_lines") if re.fullmatch(shape, line)]
-    held_out, expected = lines[:120], {}
-    # The damage is made up for the test.
-    for number, line in enumerate(held_out):
-        fields, surplus = line.split(","), None
-        match number % 10:
-            case 6:
-                fields[3] += ", Jr"
-            case 7:
-                fields[4] = "1,204"
-            case 8:
-                surplus = "revised,again"
-            case 9:
-                pass
-            case lost:
-                fields[lost] = None
-        lines[number] = (";" if number % 10 == 9 else ",").join(filter(None, [*fields, surplus]))
-        expected[number] = (*fields, surplus)
+    lines = [line for _, _, line in run_sql(data_folder("sf0.01"), "FROM name_lines") if re.fullmatch(shape, line)]
+    lines[:260], expected = zip(*(damaged(line, number % 13) for number, line in enumerate(lines[:260])))
 
     table = frame_of(spark, [("f", number, line) for number, line in enumerate(lines)], SCHEMAS["name_lines"])
     repaired = {row[1]: row[3:] for row in rows_of(repair.repair_lines(table, NAME_FIELDS))}
-    assert repaired.keys() == expected.keys()
-    assert sum(repaired[number] == expected[number] for number in expected) >= 0.97 * len(expected)
+    assert set(repaired) == set(range(260))
+    mistakes_by_kind = Counter(number % 13 for number, fields in enumerate(expected) if repaired[number] != fields)
+    assert max(mistakes_by_kind.values(), default=0) <= 1 and mistakes_by_kind.total() <= 0.03 * 260
 
 
 def test_every_user_with_a_valid_score_gets_a_segment(spark, odd_dir):
