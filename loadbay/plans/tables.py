@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from loadbay import sql_fragments as sql
 from loadbay.functions.posts import is_given
 from loadbay.operators.posts import all_posts
-from loadbay.session import run_concurrently, scratch_database
-from loadbay.sinks.tables import replace_table, store_query
+from loadbay.session import scratch_database
+from loadbay.sinks.tables import replace_tables, store_query
 from loadbay.sources.datasets import read_dataset
 
 # Spark SQL: questions, answers and unanswered questions per tag, each post as its latest version.
@@ -31,9 +31,7 @@ SAMPLE_SEED = 7
 
 def store_datasets(spark: SparkSession, data_dir: str, names: Iterable[str], database: str) -> None:
     """Replace one table in `database` for each named dataset."""
-    run_concurrently(
-        spark, lambda name: replace_table(read_dataset(spark, data_dir, name), f"{database}.{name}"), names
-    )
+    replace_tables(spark, database, {name: read_dataset(spark, data_dir, name) for name in names})
 
 
 def query_to_table(
@@ -67,11 +65,8 @@ def user_sample_extract(
     """
     database = database or scratch_database(spark, "sample")
     chosen = is_sampled(F.col("owneruserid"), fraction)
-
-    def extract(name: str) -> DataFrame:
-        return replace_table(read_dataset(spark, data_dir, name).where(chosen), f"{database}.{name}_sample")
-
-    sample = all_posts(*run_concurrently(spark, extract, ["answers", "questions"]))
+    rows = {f"{name}_sample": read_dataset(spark, data_dir, name).where(chosen) for name in ("answers", "questions")}
+    sample = all_posts(*replace_tables(spark, database, rows).values())
     return sample.select("source", "id", "owneruserid", "creationdate", "score")
 
 

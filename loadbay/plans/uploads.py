@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay import sql_fragments as sql
+from loadbay.operators.headers import records_by_header
 from loadbay.operators.records import bad_records, check_records, good_rows, records_of_texts, typed_records
-from loadbay.session import run_concurrently, scratch_database
-from loadbay.sinks.tables import replace_table
+from loadbay.schemas import Manifest
+from loadbay.session import scratch_database
+from loadbay.sinks.tables import replace_table, replace_tables
 from loadbay.sources.csv import scan_records
 from loadbay.sources.datasets import read_uploads
 from loadbay.sources.listing import list_files
@@ -42,24 +44,33 @@ def load_uploads(spark: SparkSession, folder: str, schema: StructType, table: st
     return replace_table(accepted_rows(files, rejected, schema), table)
 
 
-def csv_bad_record_quarantine(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Load the good records of all uploads into one typed table per manifest entry.
+def load_good_records(records: DataFrame, manifest: Manifest, database: str) -> dict[str, DataFrame]:
+    """Replace one typed table per manifest entry with the records of its `table_name` that fit.
 
-    Every other record goes to the table ``quarantined_records`` with its raw text. Returns where and
-    why each of those failed.
+    Every other record goes to ``quarantined_records`` with its text, position and reason. Returns all
+    these tables by name.
     """
-    database = database or scratch_database(spark, "uploads")
-    uploads, manifest = read_uploads(spark, data_dir)
-    checked = check_records(records_of_texts(uploads), manifest)
+    checked = check_records(records, manifest)
     outputs = {
         name: good_rows(checked.where(F.col("table_name") == name), schema, keep=["file_path"])
         for name, schema in manifest.items()
     }
-    outputs[QUARANTINE_TABLE] = bad_records(checked)
-    *_, quarantine = run_concurrently(
-        spark, lambda name: replace_table(outputs[name], f"{database}.{name}"), outputs
-    )
-    return quarantine.select("file_path", "record_no", "reason", "field_name")
+    return replace_tables(records.sparkSession, database, outputs | {QUARANTINE_TABLE: bad_records(checked)})
+
+
+def csv_bad_record_quarantine(
+    spark: SparkSession, data_dir: str, database: str | None = None, by_header: bool = False
+) -> DataFrame:
+    """Run `load_good_records` on all uploads, and return where and why each quarantined record failed."""
+    uploads, manifest = read_uploads(spark, data_dir)
+    records = records_by_header(uploads, manifest) if by_header else records_of_texts(uploads)
+    tables = load_good_records(records, manifest, database or scratch_database(spark, "uploads"))
+    return tables[QUARANTINE_TABLE].select("file_path", "record_no", "reason", "field_name")
+
+
+def csv_load_by_header(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """`csv_bad_record_quarantine` with fields bound by name, which rescues reordered and widened files."""
+    return csv_bad_record_quarantine(spark, data_dir, database, by_header=True)
 
 
 CSV_BAD_RECORD_QUARANTINE_SQL = f"SELECT * FROM {sql.UPLOADED_RECORDS} WHERE reason IS NOT NULL"

@@ -1,13 +1,11 @@
 """Checks on uploaded CSV files before they are loaded."""
 
-import string
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay import sql_fragments as sql
-from loadbay.functions.text import drop_byte_order_mark, drop_trailing_cr, split_literal, strip_quotes
 from loadbay.operators.columns import union_all
+from loadbay.operators.headers import comparable_name, with_field_names
 from loadbay.operators.records import check_records, records_of_texts
 from loadbay.sources.datasets import read_uploads
 
@@ -25,25 +23,17 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ascii_lower(name: str) -> Column:
-    return F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions at which a file's header and its manifest entry disagree, ASCII case aside.
 
     Loads bind fields by position, so such a file could fill the wrong columns without any error.
     """
     uploads, manifest = read_uploads(spark, data_dir)
-    names_by_table = F.map_from_arrays(F.lit(list(manifest)), F.lit([s.names for s in manifest.values()]))
-    declared = names_by_table.cast("map<string,array<string>>")[F.col("table_name")]
-    header = drop_trailing_cr(drop_byte_order_mark(F.substring_index("csv_text", "\n", 1)))
-    pairs = F.arrays_zip(declared.alias("declared_name"), split_literal(strip_quotes(header)).alias("found_name"))
     return (
-        uploads.where("csv_text <> ''")
-        .select("file_path", F.posexplode(pairs))
-        .selectExpr("file_path", "pos + 1 AS field_no", "col.*")
-        .where(~F.equal_null(_ascii_lower("declared_name"), _ascii_lower("found_name")))
+        with_field_names(uploads.where("csv_text <> ''"), manifest)
+        .selectExpr("file_path", "posexplode(arrays_zip(declared, found)) AS (i, names)")
+        .selectExpr("file_path", "i + 1 AS field_no", "names.declared AS declared_name", "names.found AS found_name")
+        .where(~F.equal_null(comparable_name("declared_name"), comparable_name("found_name")))
     )
 
 

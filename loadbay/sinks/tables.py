@@ -6,7 +6,7 @@ nothing, and a table cannot be computed from itself.
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from loadbay import storage
 from loadbay.schemas import conform, quoted
+from loadbay.session import run_concurrently
 
 VERSIONS_SUFFIX = ".versions"
 
@@ -60,6 +61,7 @@ def replace_table(
 
     With `schema`, the rows are brought to it and its REQUIRED fields are enforced. The rows may be
     computed from the table itself. If anything fails, the old table stays and no staging table is left.
+    The switch is two renames, between which the name is briefly unknown to new readers.
     """
     spark = rows.sparkSession
     database, _, table = name.rpartition(".")
@@ -83,6 +85,12 @@ def replace_table(
     return spark.table(target)
 
 
+def replace_tables(spark: SparkSession, database: str, rows: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """`replace_table` for each name in `rows`, side by side; each succeeds or fails by itself."""
+    stored = run_concurrently(spark, lambda name: replace_table(rows[name], f"{database}.{name}"), rows)
+    return dict(zip(rows, stored))
+
+
 def store_query(spark: SparkSession, query: str, destination: str) -> DataFrame:
     """Run Spark SQL text and replace the table `destination` with its result."""
     return replace_table(spark.sql(query), destination)

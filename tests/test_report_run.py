@@ -83,6 +83,14 @@ def test_a_missing_dump_is_refused_before_any_load(spark, root, database):
     assert table_names(spark, database) == []
 
 
+def test_a_rerun_replaces_the_yearly_files(spark, tmp_path):
+    for mean in (1.0, 2.0):
+        report = frame_of(spark, [("2019", mean), (None, mean)], "year string, mean double")
+        report_run.deliver_by_year(report, tmp_path / "export", tmp_path / "out")
+    expected = {"scores_2019.csv": b"year,mean\n2019,2.0\n", "scores_other.csv": b"year,mean\n,2.0\n"}
+    assert read_files(tmp_path / "out") == expected
+
+
 def test_a_strict_report_skips_placeholders_but_not_misspelled_numbers(spark):
     def report(*scores):
         posts = frame_of(spark, [answer(1, score=score) for score in scores], SCHEMAS["answers"])

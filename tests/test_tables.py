@@ -1,13 +1,14 @@
 import pytest
 
 from loadbay import sql_fragments as sql
-from loadbay.plans.uploads import csv_bad_record_quarantine, load_uploads
+from loadbay.plans.uploads import csv_bad_record_quarantine, csv_load_by_header, load_uploads
 from loadbay.reports.names import names_typed_load
 from loadbay.schemas import from_fields
 from loadbay.sinks.archive import archive_by_date, read_archive
 from loadbay.sinks.retention import superseded_files, superseded_table_files
 from loadbay.sinks.tables import replace_table, staged, store_query
-from tests.support import assert_rows, frame_of, run_sql, table_names, write_files
+from tests.odd_rows import ODD_ROWS
+from tests.support import assert_rows, frame_of, run_sql, table_names, write_datasets, write_files
 
 REQUIRED_ID = from_fields([{"name": "id", "type": "INTEGER", "mode": "REQUIRED"}])
 
@@ -32,6 +33,22 @@ def test_a_failed_replacement_changes_nothing(spark, tmp_path):
     assert len(list((tmp_path / "a b" / "t.versions").iterdir())) == 1
 
 
+def test_a_switch_that_fails_halfway_puts_the_old_table_back(spark, database, monkeypatch):
+    replace_table(spark.range(1), f"{database}.t")
+    run_statement = spark.sql
+
+    def refuse_second_rename(statement):
+        if statement.startswith(f"ALTER TABLE `{database}`.staging_"):
+            raise ConnectionError
+        return run_statement(statement)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(spark, "sql", refuse_second_rename)
+        replace_table(spark.range(2), f"{database}.t")
+    assert_rows(spark.table(f"{database}.t"), [(0,)])
+    assert table_names(spark, database) == ["t"]
+
+
 def test_replacing_a_managed_table_deletes_none_of_its_files(spark, database):
     spark.range(2).write.saveAsTable(f"{database}.t")
     assert_rows(replace_table(spark.range(1), f"{database}.t"), [(0,)])
@@ -85,6 +102,21 @@ def test_every_uploaded_record_is_either_loaded_or_quarantined(spark, odd_dir, d
     assert_rows(quarantined.select("record"), [("1",), ("2,b,",), ('4,"cut\n',)])
 
 
+def test_loading_by_header_rescues_only_what_the_header_settles(spark, tmp_path, database):
+    texts = {
+        "swapped.csv": '\ufeff"TAG",questionid\r\n"a,""b",1\r\n"",2\r\nshort\r\n',
+        "wider.csv": "QuestionId,Note,Tag\n3,dropped,\n",
+        "renamed.csv": "QuestionId,Label\n4,by position\n",
+        "ambiguous.csv": "Tag,Tag,QuestionId\na,b,5\n",
+    }
+    uploads = [(name, "Tags", text) for name, text in texts.items()]
+    data_dir = write_datasets(tmp_path, csv_uploads=uploads, load_manifest=ODD_ROWS["load_manifest"])
+    quarantined = [("swapped.csv", 3, "too_few_fields", None), ("ambiguous.csv", 1, "too_many_fields", None)]
+    assert_rows(csv_load_by_header(spark, data_dir, database), quarantined)
+    loaded = [(1, 'a,"b'), (2, ""), (3, None), (4, "by position")]
+    assert_rows(spark.table(f"{database}.tags").drop("file_path"), loaded)
+
+
 def test_every_name_line_is_either_stored_or_quarantined(spark, odd_dir, database):
     stored = names_typed_load(spark, odd_dir, database)
     n_lines = stored.count() + spark.table(f"{database}.names_quarantine").count()
