@@ -25,3 +25,8 @@ def flat_map(work: DataFrame, action: Callable[..., Iterable[tuple]], schema: st
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
 
     return work.mapInArrow(run, schema)
+
+
+def for_each(work: DataFrame, action: Callable[..., None]) -> None:
+    """`flat_map` for an `action` that gives nothing back. It runs at once."""
+    flat_map(work, lambda **row: action(**row) or (), "nothing int").collect()

@@ -15,9 +15,13 @@ SUGGESTED_TYPES = ("BOOLEAN", "INTEGER", "FLOAT", "DATE", "TIMESTAMP")
 
 
 def text_cells(table: DataFrame) -> DataFrame:
-    """One row of `column_name` and `value` for each cell of the string columns of `table`."""
-    texts = [F.col(name).alias(name.lower()) for name, kind in table.dtypes if kind == "string"]
-    return table.unpivot([], texts, "column_name", "value")
+    """One row of `column_name` and `value` for each cell of the string columns of `table`, with `n` = 1.
+
+    Each column also gets one null row with `n` = 0, so that an empty table still shows its columns.
+    """
+    names = [name.lower() for name, kind in table.dtypes if kind == "string"]
+    cells = table.unpivot([], names, "column_name", "value").withColumn("n", F.lit(1))
+    return cells.union(table.sparkSession.sql("SELECT explode(?), NULL, 0", args=[F.lit(names)]))
 
 
 def _dumped_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,17 +38,18 @@ def post_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     described = _dumped_cells(spark, data_dir).selectExpr(
         "source",
         "column_name",
+        "n",
         "if(octet_length(value) < 64, value, sha2(value, 256)) AS identity",
         "length(value) AS n_chars",
         r"contains(value, '\n') OR contains(value, '\r') AS multiline",
     )
-    values = described.groupBy(*described.columns).count()
+    values = described.groupBy(*described.drop("n").columns).agg(F.sum("n").alias("n"))
     return values.groupBy("source", "column_name").agg(
-        F.expr("sum(count) AS n_rows"),
-        F.expr("sum(if(identity IS NULL, count, 0)) AS n_null"),
-        F.expr("sum(if(identity = '', count, 0)) AS n_empty"),
-        F.expr(f"sum(if(identity = '{PLACEHOLDER}', count, 0)) AS n_placeholder"),
-        F.expr("sum(if(multiline, count, 0)) AS n_multiline"),
+        F.expr("sum(n) AS n_rows"),
+        F.expr("sum(if(identity IS NULL, n, 0)) AS n_null"),
+        F.expr("sum(if(identity = '', n, 0)) AS n_empty"),
+        F.expr(f"sum(if(identity = '{PLACEHOLDER}', n, 0)) AS n_placeholder"),
+        F.expr("sum(if(multiline, n, 0)) AS n_multiline"),
         F.expr("count(identity) AS n_distinct"),
         F.expr("max(n_chars) AS max_chars"),
     )
@@ -59,7 +64,7 @@ def column_type_suggestions(spark: SparkSession, data_dir: str, min_share: float
     value = F.col("value")
     fitting = (F.count(parse(value, TYPES[name])) for name in SUGGESTED_TYPES)
     counts = _dumped_cells(spark, data_dir).groupBy("source", "column_name").agg(
-        F.count("*").alias("n_rows"), F.count_if(is_given(value)).alias("n_values"), F.array(*fitting).alias("n_fit")
+        F.sum("n").alias("n_rows"), F.count_if(is_given(value)).alias("n_values"), F.array(*fitting).alias("n_fit")
     )
     most = F.array_max("n_fit")
     convincing = (most > 0) & (most >= min_share * F.col("n_values"))
@@ -75,23 +80,28 @@ def column_type_suggestions(spark: SparkSession, data_dir: str, min_share: float
 
 
 _CELLS = """(
+    SELECT table_name AS source, column_name FROM information_schema.columns
+    WHERE table_name IN ('answers', 'questions', 'question_tags') AND data_type = 'VARCHAR')
+LEFT JOIN (
     SELECT 'answers' AS source, column_name, content FROM answers
     UNPIVOT INCLUDE NULLS (content FOR column_name IN (owneruserid, creationdate, score, body))
     UNION ALL SELECT 'questions', column_name, content FROM questions
     UNPIVOT INCLUDE NULLS (content FOR column_name IN (owneruserid, creationdate, closeddate, score, title, body))
-    UNION ALL SELECT 'question_tags', 'tag', tag FROM question_tags)"""
+    UNION ALL SELECT 'question_tags', 'tag', tag FROM question_tags) cells USING (source, column_name)"""
 
 POST_COLUMN_PROFILE_SQL = rf"""
-SELECT source, column_name, count(*) AS n_rows, count(*) FILTER (content IS NULL) AS n_null,
+SELECT source, column_name, count(cells.source) AS n_rows, n_rows - count(content) AS n_null,
        count(*) FILTER (content = '') AS n_empty, count(*) FILTER (content = 'NA') AS n_placeholder,
        count(*) FILTER (regexp_matches(content, '[\r\n]')) AS n_multiline,
        count(DISTINCT content) AS n_distinct, max(length(content))::INT AS max_chars
 FROM {_CELLS} GROUP BY ALL"""
 
 COLUMN_TYPE_SUGGESTIONS_SQL = f"""
-WITH trials AS (SELECT *, unnest({list(SUGGESTED_TYPES)}) AS type, unnest(range(5)) AS preference FROM {_CELLS}),
+WITH trials AS (
+    SELECT *, cells.source AS cell, unnest({list(SUGGESTED_TYPES)}) AS type, unnest(range(5)) AS preference
+    FROM {_CELLS}),
 counts AS (
-    SELECT source, column_name, type, preference, count(*) AS n_rows,
+    SELECT source, column_name, type, preference, count(cell) AS n_rows,
            count(*) FILTER (content NOT IN ('', 'NA')) AS n_values, count(*) FILTER ({sql.FITS_TYPE}) AS n_fit
     FROM trials GROUP BY ALL)
 SELECT source, column_name, if(n_fit > 0 AND n_fit >= 0.95 * n_values, type, 'STRING') AS suggested_type,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadbay import sql_fragments as sql
 from loadbay.functions.text import drop_trailing_cr
 from loadbay.operators.columns import with_source
-from loadbay.operators.joins import align
+from loadbay.operators.joins import align, broadcast_if_small
 from loadbay.operators.objects import select_csv_objects
 from loadbay.session import materialize
 from loadbay.sources.datasets import read_dataset
@@ -43,7 +43,7 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     unequal = materialize(align(sources, copies, ["file_name"]).where("NOT (digest <=> remote_digest)"))
 
     is_shorter = F.expr("(remote_bytes < source_bytes) IS TRUE")
-    shorter = objects.join(unequal.where(is_shorter), "object_name")
+    shorter = objects.join(broadcast_if_small(unequal.where(is_shorter)), "object_name")
     beginnings = shorter.withColumn("digest", F.expr("sha2(substring(file_bytes, 1, remote_bytes), 256)"))
     compared = unequal.where(~is_shorter).unionByName(beginnings.select(*unequal.columns))
     status = copy_status(F.expr("digest = remote_digest")).alias("status")

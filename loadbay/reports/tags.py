@@ -17,21 +17,20 @@ def tag_year_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Posts are totalled per thread and year before they meet the tags, so a huge thread is a few rows.
     """
-    answers, questions = read_posts(spark, data_dir)
-    existing = questions.selectExpr("id AS questionid").distinct()
-    tags = skew_join(normal_tags(read_dataset(spark, data_dir, "question_tags")), existing, ["questionid"])
+    tags = normal_tags(read_dataset(spark, data_dir, "question_tags"))
     threads = (
-        current_posts(all_posts(answers, questions))
-        .dropna(subset=["year", "score"])
+        current_posts(all_posts(*read_posts(spark, data_dir)))
         .groupBy(F.expr("if(source = 'answers', parentid, id) AS questionid"), "source", "year")
-        .agg(F.count("*").alias("n"), F.sum("score").alias("total"))
+        .agg(F.count("score").alias("n"), F.sum("score").alias("total"))
+        .withColumn("question_exists", F.expr("any(source = 'questions') OVER (PARTITION BY questionid)"))
+        .where("question_exists AND year IS NOT NULL AND n > 0")
     )
     sums = [
         F.expr(f"sum(if(source = '{source}', {measure}, 0)) AS {measure}_{source}")
         for measure in ("n", "total")
         for source in ("questions", "answers")
     ]
-    totals = threads.join(tags, "questionid").groupBy("tag", "year").agg(*sums)
+    totals = skew_join(tags, threads, ["questionid"]).groupBy("tag", "year").agg(*sums)
     return totals.selectExpr(
         "tag",
         "year",

@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs of many steps and streams reuse generated code only if sessions share it and the cache holds it.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -27,9 +26,6 @@ SETTINGS = {
 }
 MAX_CONCURRENT_JOBS = 8
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library works with any other session too."""
@@ -99,7 +95,7 @@ def work_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return storage.fresh_folder(shared_folder(spark), "work-")
 
 
-def run_concurrently(
+def run_concurrently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit `job` for all items side by side. A failure is raised once every job has ended."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay import storage
-from loadbay.operators.tasks import flat_map
+from loadbay.operators.tasks import for_each
 from loadbay.schemas import quoted
 from loadbay.session import qualify, work_folder
 from loadbay.sinks.commits import commit, last_commit
@@ -80,14 +80,12 @@ def _assemble(spark: SparkSession, parts_by_name: Mapping[str, str], header: byt
     work = pa.table({"name": list(parts_by_name), "parts": list(parts_by_name.values())})
     with storage.fresh_folder(folder, ".incoming-") as staging:
 
-        def chain(name: str, parts: str) -> list[tuple]:
+        def chain(name: str, parts: str) -> None:
             names = sorted(e.base_name for e in storage.entries(parts) if e.base_name.startswith("part-"))
             chunks = (chunk for part in names for chunk in storage.read_chunks(f"{parts}/{part}"))
             storage.write_file(f"{folder}/{name}", itertools.chain([header], chunks), staging)
-            return [(name,)]
 
-        files = spark.createDataFrame(work).repartition(len(parts_by_name))
-        flat_map(files, chain, "name string").collect()
+        for_each(spark.createDataFrame(work).repartition(len(parts_by_name)), chain)
 
 
 def export_csv_file(rows: DataFrame, path: str) -> None:

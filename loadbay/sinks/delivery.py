@@ -5,11 +5,12 @@ memory, so neither the size nor the number of files is limited by one machine.
 """
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from loadbay import storage
-from loadbay.operators.tasks import flat_map
+from loadbay.operators.tasks import flat_map, for_each
 from loadbay.session import materialize, qualify
 from loadbay.sources.listing import spread_files
 
@@ -28,6 +29,24 @@ def fingerprint(path: str, max_bytes: int | None = None) -> tuple[int, str]:
     return n_bytes, digest.hexdigest()
 
 
+def stage_file(staging: str, file_name: str, object_name: str, path: str) -> list[tuple]:
+    """Copy one file into the folder `staging`, and make its receipt from the bytes that arrived there."""
+    if "/" in file_name:
+        raise ValueError(f"{file_name!r} is not a plain file name")
+    storage.write_file(f"{staging}/{file_name}", storage.read_chunks(path), staging)
+    return [(file_name, object_name, *fingerprint(f"{staging}/{file_name}"))]
+
+
+def reveal_file(staging: str, file_name: str) -> None:
+    """Move a staged file up to its final name, unless an earlier attempt of the same task has done so."""
+    final = f"{storage.parent(staging)}/{file_name}"
+    try:
+        storage.move(f"{staging}/{file_name}", final)
+    except FileNotFoundError:
+        if not storage.describe(final).is_file:
+            raise
+
+
 def deliver(files: DataFrame, destination: str) -> DataFrame:
     """Copy each file of a listing to `destination` under its `file_name`, which must be unique.
 
@@ -37,22 +56,7 @@ def deliver(files: DataFrame, destination: str) -> DataFrame:
     """
     destination = qualify(files.sparkSession, destination)
     with storage.fresh_folder(destination, ".incoming-") as staging:
-
-        def copy(file_name: str, object_name: str, path: str) -> list[tuple]:
-            if "/" in file_name:
-                raise ValueError(f"{file_name!r} is not a plain file name")
-            storage.write_file(f"{staging}/{file_name}", storage.read_chunks(path), staging)
-            return [(file_name, object_name, *fingerprint(f"{staging}/{file_name}"))]
-
-        def reveal(file_name: str) -> list[tuple]:
-            try:
-                storage.move(f"{staging}/{file_name}", f"{destination}/{file_name}")
-            except FileNotFoundError:
-                if not storage.describe(f"{destination}/{file_name}").is_file:
-                    raise  # otherwise an earlier attempt of this task has moved it
-            return []
-
         work = spread_files(files).select("file_name", "object_name", "path")
-        receipts = materialize(flat_map(work, copy, RECEIPTS))
-        flat_map(receipts.select("file_name"), reveal, "file_name string").collect()
+        receipts = materialize(flat_map(work, partial(stage_file, staging), RECEIPTS))
+        for_each(receipts.select("file_name"), partial(reveal_file, staging))
     return receipts

@@ -163,5 +163,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str =
 
     The header is skipped and fields bind by position, untrimmed. An empty field is null, or ``''`` if it
     is quoted. Any record that does not fit fails the job with its file, position and reason.
+    Store the rows before joining them: Spark knows only the size of the listing, and might broadcast them.
     """
     return typed_records(scan_records(csv_files(spark, path), encoding), schema)

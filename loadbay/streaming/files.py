@@ -37,7 +37,8 @@ def upload_tables(spark: SparkSession, folder: str, schema: StructType) -> Store
 def load_uploads(arrivals: DataFrame, schema: StructType, folder: str) -> DataStreamWriter:
     """Append each arriving CSV file to `upload_tables`, whole or not at all. A faulty file stops nothing.
 
-    `arrivals` is a stream of listing rows, from `watch_files` or from a bucket's notifications.
+    `arrivals` is a stream of listing rows, from `watch_files` or from a bucket's notifications. It must
+    announce each file once.
     """
     tables = upload_tables(arrivals.sparkSession, folder, schema)
 

@@ -1,3 +1,5 @@
+"""All inputs, the broken ones too, are made up for the tests."""
+
 import csv
 import io
 from datetime import UTC, date, datetime

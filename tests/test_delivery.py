@@ -4,7 +4,7 @@ import pytest
 
 from loadbay import storage
 from loadbay.plans.delivery import audit_destination, deliver_csv_files, plan_delivery, resume_delivery
-from loadbay.sinks.delivery import deliver, fingerprint
+from loadbay.sinks.delivery import deliver, fingerprint, reveal_file, stage_file
 from loadbay.sources.listing import list_files
 from tests.odd_rows import BUCKET, REMOTE
 from tests.support import assert_rows, read_files, write_files
@@ -69,6 +69,16 @@ def test_a_failed_copy_leaves_the_destination_as_it_was(spark, tmp_path):
     assert read_files(tmp_path / "out") == {"a.csv": b"old"}
 
 
+def test_both_steps_of_a_copy_can_be_retried(tmp_path):
+    base = "file://" + write_files(tmp_path, {"source": "x", "out/staging/attempt-of-a-lost-task": ""})
+    receipts = [stage_file(f"{base}/out/staging", "a.csv", "source", f"{base}/source") for _ in range(2)]
+    for _ in range(2):
+        reveal_file(f"{base}/out/staging", "a.csv")
+    assert receipts[0] == receipts[1] and (tmp_path / "out" / "a.csv").read_text() == "x"
+    with pytest.raises(FileNotFoundError):
+        reveal_file(f"{base}/out/staging", "never staged.csv")
+
+
 def test_a_resumed_delivery_writes_only_what_is_due(spark, root, tmp_path):
     out = tmp_path / "out"
     destination = write_files(out, REMOTE)

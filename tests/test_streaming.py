@@ -1,4 +1,7 @@
-"""Each stream is stopped and restarted between arrivals, and made to replay its last batch."""
+"""Each stream is stopped and restarted between arrivals, and made to replay its last batch.
+
+All inputs, the broken ones too, are made up for the tests.
+"""
 
 import os
 from datetime import datetime

@@ -1,3 +1,5 @@
+"""All inputs, the broken ones too, are made up for the tests."""
+
 import pytest
 
 from loadbay import sql_fragments as sql
