@@ -13,7 +13,7 @@ from loadbay.operators.tasks import flat_map
 from loadbay.quality.reconciliation import copy_status
 from loadbay.session import materialize, run_concurrently
 from loadbay.sinks.delivery import deliver, fingerprint
-from loadbay.sources.listing import list_files, spread_files
+from loadbay.sources.listing import list_files, workload
 
 _COMPARISON = (
     "file_name string, object_name string, path string, source_bytes bigint, remote_bytes bigint,"
@@ -27,9 +27,11 @@ def plan_delivery(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     return outcomes.select("object_name", "file_name", "n_bytes", "outcome")
 
 
-def deliver_csv_files(spark: SparkSession, root: str, prefix: str, destination: str) -> DataFrame:
+def deliver_csv_files(
+    spark: SparkSession, root: str, prefix: str, destination: str, hash_large_files: bool = True
+) -> DataFrame:
     """Copy the selected objects under `prefix` to the flat folder `destination`; return the receipts."""
-    return deliver(select_csv_objects(list_files(spark, root, prefix), prefix), destination)
+    return deliver(select_csv_objects(list_files(spark, root, prefix), prefix), destination, hash_large_files)
 
 
 def deliver_folder(spark: SparkSession, folder: str, destination: str) -> DataFrame:
@@ -38,7 +40,9 @@ def deliver_folder(spark: SparkSession, folder: str, destination: str) -> DataFr
     return deliver(files.withColumn("file_name", F.col("object_name")), destination)
 
 
-def _compare(file_name, object_name, path, source_bytes, remote_path) -> list[tuple]:
+def _compare(
+    file_name: str, object_name: str | None, path: str | None, source_bytes: int | None, remote_path: str | None
+) -> list[tuple]:
     remote_bytes, remote_sha256 = remote = fingerprint(remote_path) if remote_path else (None, None)
     comparable = path is not None and remote_path is not None and remote_bytes <= source_bytes
     starts_alike = comparable and fingerprint(path, remote_bytes) == remote
@@ -55,7 +59,8 @@ def audit_destination(spark: SparkSession, root: str, prefix: str, destination:
     objects, remote = run_concurrently(spark, lambda side: list_files(spark, **side), sides)
     sources = select_csv_objects(objects, prefix).withColumnRenamed("n_bytes", "source_bytes")
     copies = remote.selectExpr("object_name AS file_name", "path AS remote_path", "n_bytes")
-    work = spread_files(align(sources, copies, ["file_name"])).drop("n_bytes")
+    pairs = align(sources, copies, ["file_name"])
+    work = pairs.drop("n_bytes").repartition(workload(pairs).n_tasks(spark))
     compared = materialize(flat_map(work, _compare, _COMPARISON))
     return compared.withColumn("status", copy_status(F.col("starts_alike"))).drop("starts_alike")
 

@@ -75,13 +75,14 @@ def load_query_export(
 
     `query` is Spark SQL over ``<database>.<name>``, or a function of the loaded tables. The run stops
     at its first failure, so nothing stale or partial is delivered, and it leaves no staging table
-    behind either way. To recover, run it again. Returns the delivery receipts.
+    behind either way. To recover, run it again. Returns the delivery receipts, which for a large dump
+    have no digest.
     """
     tables = load_tables(spark, root, database, manifest)
     result = spark.sql(query) if isinstance(query, str) else query(tables)
     with staged(result, database) as report:
         export_csv_file(report, f"{root}/{DATA_PREFIX}/{EXPORT_NAME}")
-    return deliver_csv_files(spark, root, DATA_PREFIX, destination)
+    return deliver_csv_files(spark, root, DATA_PREFIX, destination, hash_large_files=False)
 
 
 def deliver_by_year(report: DataFrame, export_folder: str, destination: str) -> DataFrame:

@@ -6,9 +6,8 @@ Files are UTF-8 with one header. Nothing is trimmed, quotes are doubled, null is
 
 import csv
 import io
-import itertools
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -16,9 +15,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay import storage
-from loadbay.operators.tasks import for_each
 from loadbay.schemas import quoted
 from loadbay.session import qualify, work_folder
+from loadbay.sinks import copying
 from loadbay.sinks.commits import commit, last_commit
 
 _OPTIONS = {
@@ -75,30 +74,37 @@ def _header(columns: Sequence[str]) -> bytes:
     return line.getvalue().encode()
 
 
-def _assemble(spark: SparkSession, parts_by_name: Mapping[str, str], header: bytes, folder: str) -> None:
-    """Chain each folder of finished parts into one named file in `folder`, one task per file."""
-    work = pa.table({"name": list(parts_by_name), "parts": list(parts_by_name.values())})
-    with storage.fresh_folder(folder, ".incoming-") as staging:
+def _pieces(name: str, header: str, parts: str) -> Iterator[dict]:
+    """Where the header file and each file in the folder `parts` belong in the file `name`."""
+    sizes = {f"{parts}/{e.base_name}": e.size for e in storage.entries(parts) if e.base_name.startswith("part-")}
+    offset = 0
+    for path, n_bytes in [(header, storage.describe(header).size), *sorted(sizes.items())]:
+        yield {"name": name, "offset": offset, "path": path, "n_bytes": n_bytes}
+        offset += n_bytes
 
-        def chain(name: str, parts: str) -> None:
-            names = sorted(e.base_name for e in storage.entries(parts) if e.base_name.startswith("part-"))
-            chunks = (chunk for part in names for chunk in storage.read_chunks(f"{parts}/{part}"))
-            storage.write_file(f"{folder}/{name}", itertools.chain([header], chunks), staging)
 
-        for_each(spark.createDataFrame(work).repartition(len(parts_by_name)), chain)
+def _assemble(spark: SparkSession, parts_by_name: Mapping[str, str], columns: Sequence[str], folder: str) -> None:
+    """Turn each folder of finished parts into one named file with a header in `folder`."""
+    with work_folder(spark) as work, storage.fresh_folder(folder, ".incoming-") as staging:
+        storage.write_file(f"{work}/header", [_header(columns)], work)
+        pieces = [piece for name, parts in parts_by_name.items() for piece in _pieces(name, f"{work}/header", parts)]
+        n_tasks = len(parts_by_name) + sum(piece["n_bytes"] for piece in pieces) // copying.RANGE_BYTES
+        copying.join_pieces(spark.createDataFrame(pa.Table.from_pylist(pieces)), staging, n_tasks)
+        for name in parts_by_name:
+            storage.move(f"{staging}/{name}", f"{folder}/{name}")
 
 
 def export_csv_file(rows: DataFrame, path: str) -> None:
     """Export `rows` as the one file `path`, which is replaced only when the new one is complete.
 
-    The rows are computed and formatted in parallel; only the finished bytes are then copied in
-    sequence. Prefer `export_csv` or `export_csv_files` when the recipient can take several files.
+    The rows are computed and formatted in parallel, and the finished bytes are then copied together.
+    `export_csv` saves that copy, where the recipient can take several files.
     """
     spark = rows.sparkSession
     path = qualify(spark, path)
     with work_folder(spark) as parts:
         _writer(rows).csv(parts, mode="append")
-        _assemble(spark, {posixpath.basename(path): parts}, _header(rows.columns), storage.parent(path))
+        _assemble(spark, {posixpath.basename(path): parts}, rows.columns, storage.parent(path))
 
 
 def export_csv_files(rows: DataFrame, folder: str) -> str:
@@ -118,6 +124,6 @@ def export_csv_files(rows: DataFrame, folder: str) -> str:
         if any("/" in name for name in parts_by_name):
             raise ValueError("a file name must not contain '/'")
         if parts_by_name:
-            _assemble(spark, parts_by_name, _header(rows.drop("file_name").columns), export)
+            _assemble(spark, parts_by_name, rows.drop("file_name").columns, export)
     commit(folder, [posixpath.basename(export)])
     return export

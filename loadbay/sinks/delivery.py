@@ -1,7 +1,7 @@
 """Copying files, byte for byte, to a flat destination folder.
 
-Only names travel through Spark. Each task streams its files from source to destination in bounded
-memory, so neither the size nor the number of files is limited by one machine.
+Only names travel through Spark. Tasks stream the bytes from source to destination in bounded memory:
+small files several to a task, and large ones in ranges.
 """
 
 import hashlib
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from loadbay import storage
 from loadbay.operators.tasks import flat_map, for_each
 from loadbay.session import materialize, qualify
-from loadbay.sources.listing import spread_files
+from loadbay.sinks import copying
+from loadbay.sources.listing import workload
 
 RECEIPTS = "file_name string, object_name string, n_bytes bigint, sha256 string"
 
@@ -20,21 +21,22 @@ RECEIPTS = "file_name string, object_name string, n_bytes bigint, sha256 string"
 def fingerprint(path: str, max_bytes: int | None = None) -> tuple[int, str]:
     """The size and SHA-256 of a file, or of its first `max_bytes` bytes."""
     digest, n_bytes = hashlib.sha256(), 0
-    for chunk in storage.read_chunks(path):
-        wanted = chunk if max_bytes is None else chunk[: max_bytes - n_bytes]
-        digest.update(wanted)
-        n_bytes += len(wanted)
-        if n_bytes == max_bytes:
-            break
+    for chunk in storage.read_chunks(path, stop=max_bytes):
+        digest.update(chunk)
+        n_bytes += len(chunk)
     return n_bytes, digest.hexdigest()
 
 
-def stage_file(staging: str, file_name: str, object_name: str, path: str) -> list[tuple]:
-    """Copy one file into the folder `staging`, and make its receipt from the bytes that arrived there."""
-    if "/" in file_name:
-        raise ValueError(f"{file_name!r} is not a plain file name")
-    storage.write_file(f"{staging}/{file_name}", storage.read_chunks(path), staging)
-    return [(file_name, object_name, *fingerprint(f"{staging}/{file_name}"))]
+def stage_file(staging: str, file_name: str, object_name: str, path: str | None, hashed: bool) -> list[tuple]:
+    """Copy one file into the folder `staging`, and make its receipt from the bytes that arrived there.
+
+    A file without a `path` is there already.
+    """
+    staged = f"{staging}/{file_name}"
+    if path is not None:
+        storage.write_file(staged, storage.read_chunks(path), staging)
+    n_bytes, sha256 = fingerprint(staged) if hashed else (storage.describe(staged).size, None)
+    return [(file_name, object_name, n_bytes, sha256)]
 
 
 def reveal_file(staging: str, file_name: str) -> None:
@@ -47,16 +49,29 @@ def reveal_file(staging: str, file_name: str) -> None:
             raise
 
 
-def deliver(files: DataFrame, destination: str) -> DataFrame:
+def deliver(files: DataFrame, destination: str, hash_large_files: bool = True) -> DataFrame:
     """Copy each file of a listing to `destination` under its `file_name`, which must be unique.
 
-    All files are first copied to a hidden folder there and read back, and only then given their final
-    names. So no half-written file is ever visible, and a failed copy leaves the destination as it was.
-    Returns one receipt per file; using the receipts copies nothing again.
+    All files are first copied to a hidden folder there, and only then given their final names. So no
+    half-written file is ever visible, and a failed copy leaves the destination as it was.
+
+    Returns one receipt per file; using the receipts copies nothing again. A SHA-256 can only be computed
+    from start to end by one task, so `hash_large_files` lets a caller do without it for large files.
     """
-    destination = qualify(files.sparkSession, destination)
-    with storage.fresh_folder(destination, ".incoming-") as staging:
-        work = spread_files(files).select("file_name", "object_name", "path")
-        receipts = materialize(flat_map(work, partial(stage_file, staging), RECEIPTS))
+    spark = files.sparkSession
+    plain_name = "if(contains(file_name, '/'), raise_error('not a plain file name: ' || file_name), true)"
+    files, is_large = files.where(plain_name), f"n_bytes > {copying.RANGE_BYTES}"
+    work = workload(files)
+    with storage.fresh_folder(qualify(spark, destination), ".incoming-") as staging:
+        if work.largest > copying.RANGE_BYTES:
+            pieces = files.where(is_large).selectExpr("file_name AS name", "0L AS offset", "path", "n_bytes")
+            copying.join_pieces(pieces, staging, work.n_tasks(spark, copying.RANGE_BYTES))
+        remaining = files.repartition(work.n_tasks(spark)).selectExpr(
+            "file_name",
+            "object_name",
+            f"if({is_large}, NULL, path) AS path",
+            f"if({is_large}, {hash_large_files}, true) AS hashed",
+        )
+        receipts = materialize(flat_map(remaining, partial(stage_file, staging), RECEIPTS))
         for_each(receipts.select("file_name"), partial(reveal_file, staging))
     return receipts

@@ -23,7 +23,7 @@ from loadbay.functions.text import BYTE_ORDER_MARK
 from loadbay.operators.records import typed_records
 from loadbay.operators.tasks import flat_map
 from loadbay.session import qualify
-from loadbay.sources.listing import list_files, task_count
+from loadbay.sources.listing import byte_ranges, list_files, workload
 
 MIN_RANGE_BYTES = 4 << 20
 MAX_RANGE_BYTES = 16 << 20
@@ -120,19 +120,14 @@ def scan_records(files: DataFrame, encoding: str = "UTF-8", range_bytes: int | N
     keep all cores busy.
     """
     spark = files.sparkSession
-    files = files.where("n_bytes > 0")
-    n_files, n_bytes, largest = files.selectExpr(
-        "count(*)", "zeroifnull(sum(n_bytes))", "zeroifnull(max(n_bytes))"
-    ).first()
+    work = workload(files)
     if range_bytes is None:
-        even_share = math.ceil(n_bytes / spark.sparkContext.defaultParallelism)
+        even_share = math.ceil(work.n_bytes / spark.sparkContext.defaultParallelism)
         range_bytes = min(max(even_share, MIN_RANGE_BYTES), MAX_RANGE_BYTES)
-    n_tasks = task_count(spark, n_files + n_bytes // range_bytes, n_bytes)
+    n_tasks = work.n_tasks(spark, range_bytes)
 
-    ranges = files.selectExpr("*", f"explode(sequence(0L, n_bytes - 1, {range_bytes})) AS start").selectExpr(
-        "object_name AS file_path", "path", "start", f"least(start + {range_bytes}, n_bytes) AS stop", "n_bytes"
-    )
-    if largest > range_bytes:
+    ranges = byte_ranges(files.selectExpr("object_name AS file_path", "path", "n_bytes"), range_bytes)
+    if work.largest > range_bytes:
         ranges = _with_start_state(ranges.repartition(n_tasks))
     else:
         ranges = ranges.selectExpr("*", "0 AS inside", "0 AS n_before")

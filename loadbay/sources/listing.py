@@ -7,6 +7,7 @@ holds the whole listing in one process. Here tasks do the listing and every file
 import math
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
@@ -78,16 +79,29 @@ def find_file(spark: SparkSession, root: str, name_part: str) -> str | None:
     return candidates.agg(F.min("path")).first()[0]
 
 
-def task_count(spark: SparkSession, n_pieces: int, n_bytes: int) -> int:
-    """How many tasks should share `n_pieces` files or byte ranges that hold `n_bytes` in all."""
-    by_size = math.ceil((n_bytes + n_pieces * OPEN_COST_BYTES) / BYTES_PER_TASK)
-    return max(1, min(n_pieces, MAX_TASKS, max(by_size, spark.sparkContext.defaultParallelism)))
+class Workload(NamedTuple):
+    """The amount of I/O that a listing stands for, which Spark cannot see from its rows."""
 
+    n_files: int
+    n_bytes: int
+    largest: int
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Deal a listing out to tasks by the bytes it stands for, which Spark cannot see from its rows."""
-    n_files, n_bytes = files.agg(F.count("*"), F.sum("n_bytes")).first()
-    return files.repartition(task_count(files.sparkSession, n_files, n_bytes or 0))
+    def n_tasks(self, spark: SparkSession, range_bytes: int | None = None) -> int:
+        """How many tasks should share it, as whole files or cut into ranges of `range_bytes`."""
+        n_pieces = self.n_files + (self.n_bytes // range_bytes if range_bytes else 0)
+        by_size = math.ceil((self.n_bytes + n_pieces * OPEN_COST_BYTES) / BYTES_PER_TASK)
+        return max(1, min(n_pieces, MAX_TASKS, max(by_size, spark.sparkContext.defaultParallelism)))
+
+
+def workload(files: DataFrame) -> Workload:
+    """Measure a listing."""
+    return Workload(*files.selectExpr("count(*)", "nvl(sum(n_bytes), 0)", "nvl(max(n_bytes), 0)").first())
+
+
+def byte_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
+    """Cut each file of a listing into rows from byte `start` up to `stop`; an empty file gives none."""
+    starts = files.where("n_bytes > 0").selectExpr("*", f"explode(sequence(0L, n_bytes - 1, {range_bytes})) AS start")
+    return starts.selectExpr("*", f"least(start + {range_bytes}, n_bytes) AS stop")
 
 
 def watch_files(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:

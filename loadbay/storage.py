@@ -6,6 +6,7 @@ Credentials come from the environment of the process and are never passed as arg
 ``sftp://`` locations need the optional packages fsspec and paramiko.
 """
 
+import os
 import posixpath
 import re
 import uuid
@@ -68,11 +69,12 @@ def open_file(uri: str) -> NativeFile:
     return filesystem.open_input_file(path)
 
 
-def read_chunks(uri: str) -> Iterator[bytes]:
-    """The bytes of a file in pieces of `CHUNK_BYTES`, so that memory does not depend on its size."""
+def read_chunks(uri: str, start: int = 0, stop: int | None = None) -> Iterator[bytes]:
+    """The bytes of a file, or of a range of it, in pieces so that memory does not depend on its size."""
     with open_file(uri) as file:
-        for start in range(0, file.size(), CHUNK_BYTES):
-            yield file.read_at(min(CHUNK_BYTES, file.size() - start), start)
+        stop = file.size() if stop is None else min(stop, file.size())
+        for position in range(start, stop, CHUNK_BYTES):
+            yield file.read_at(min(CHUNK_BYTES, stop - position), position)
 
 
 def make_folder(uri: str) -> None:
@@ -101,6 +103,18 @@ def write_file(uri: str, chunks: Iterable[bytes], staging: str) -> None:
     move(attempt, uri)
 
 
+def is_mounted(uri: str) -> bool:
+    """Whether `uri` is on a filesystem of the operating system, such as a share that all machines mount."""
+    return uri.startswith("file:")
+
+
+def write_at(uri: str, position: int, chunks: Iterable[bytes]) -> None:
+    """Write into a mounted file from `position` on, creating it if need be; its other bytes stay."""
+    with open(os.open(locate(uri)[1], os.O_WRONLY | os.O_CREAT, 0o666), "wb") as output:
+        output.seek(position)
+        output.writelines(chunks)
+
+
 def parent(uri: str) -> str:
     """The folder that holds `uri`."""
     return posixpath.dirname(uri)

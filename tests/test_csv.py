@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from loadbay import storage
 from loadbay.operators.records import bad_records, check_records, records_of_texts
 from loadbay.schemas import from_fields, from_pairs
+from loadbay.sinks import copying
 from loadbay.sinks.csv import current_export, export_csv, export_csv_file, export_csv_files
 from loadbay.sources import csv as csv_source
 from loadbay.sources.csv import csv_files, read_csv, scan_records
@@ -81,6 +82,14 @@ def test_an_export_loads_back_unchanged_with_either_reader(spark, tmp_path):
     assert sorted(records) == sorted([str(number), note or ""] for number, note in rows)
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_one_file_keeps_the_order_of_its_parts_on_any_filesystem(spark, tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr(copying, "RANGE_BYTES", 500)
+    monkeypatch.setattr(storage, "is_mounted", lambda uri: mounted)
+    export_csv_file(spark.range(1000, numPartitions=3), f"{tmp_path}/ids.csv")
+    assert (tmp_path / "ids.csv").read_text().split("\n") == ["id", *map(str, range(1000)), ""]
+
+
 def test_every_declared_type_survives_an_export(spark, tmp_path):
     schema = from_pairs("i:INTEGER,f:FLOAT,n:NUMERIC,b:BOOLEAN,d:DATE,t:TIMESTAMP")
     values = [

@@ -1,9 +1,11 @@
 import hashlib
+import random
 
 import pytest
 
 from loadbay import storage
 from loadbay.plans.delivery import audit_destination, deliver_csv_files, plan_delivery, resume_delivery
+from loadbay.sinks import copying
 from loadbay.sinks.delivery import deliver, fingerprint, reveal_file, stage_file
 from loadbay.sources.listing import list_files
 from tests.odd_rows import BUCKET, REMOTE
@@ -60,6 +62,16 @@ def test_files_arrive_byte_for_byte_and_nothing_else_is_left(spark, root, tmp_pa
     assert read_files(tmp_path / "bucket") == BUCKET
 
 
+@pytest.mark.parametrize("hashed", [True, False])
+def test_a_large_file_is_copied_in_ranges(spark, tmp_path, monkeypatch, hashed):
+    monkeypatch.setattr(copying, "RANGE_BYTES", 1000)
+    large = random.Random(8).randbytes(20_001)
+    root = write_files(tmp_path / "in", {"data/large.csv": large, "data/small.csv": b"x"})
+    receipts = deliver_csv_files(spark, root, "data", tmp_path / "out", hash_large_files=hashed)
+    assert read_files(tmp_path / "out") == {"large.csv": large, "small.csv": b"x"}
+    assert_rows(receipts.select("n_bytes", "sha256"), [measures(large) if hashed else (20_001, None), measures(b"x")])
+
+
 def test_a_failed_copy_leaves_the_destination_as_it_was(spark, tmp_path):
     destination = write_files(tmp_path / "out", {"a.csv": "old"})
     files = list_files(spark, write_files(tmp_path / "in", {"a.csv": "new", "b.csv": "new"}))
@@ -71,7 +83,7 @@ def test_a_failed_copy_leaves_the_destination_as_it_was(spark, tmp_path):
 
 def test_both_steps_of_a_copy_can_be_retried(tmp_path):
     base = "file://" + write_files(tmp_path, {"source": "x", "out/staging/attempt-of-a-lost-task": ""})
-    receipts = [stage_file(f"{base}/out/staging", "a.csv", "source", f"{base}/source") for _ in range(2)]
+    receipts = [stage_file(f"{base}/out/staging", "a.csv", "source", f"{base}/source", hashed=True) for _ in range(2)]
     for _ in range(2):
         reveal_file(f"{base}/out/staging", "a.csv")
     assert receipts[0] == receipts[1] and (tmp_path / "out" / "a.csv").read_text() == "x"
