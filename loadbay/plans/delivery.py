@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import align
-from loadbay.operators.objects import delivery_outcomes, select_csv_objects
+from loadbay.operators.objects import copy_status, delivery_outcomes, select_csv_objects
 from loadbay.operators.tasks import flat_map
-from loadbay.quality.reconciliation import copy_status
 from loadbay.session import materialize, run_concurrently
 from loadbay.sinks.delivery import deliver, fingerprint
 from loadbay.sources.listing import list_files, workload

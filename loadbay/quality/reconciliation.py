@@ -1,30 +1,17 @@
 """Comparing what should have been sent with what arrived."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay import sql_fragments as sql
 from loadbay.functions.text import drop_trailing_cr
 from loadbay.operators.columns import with_source
 from loadbay.operators.joins import align, broadcast_if_small
-from loadbay.operators.objects import select_csv_objects
+from loadbay.operators.objects import copy_status, select_csv_objects
 from loadbay.session import materialize
 from loadbay.sources.datasets import read_dataset
 
 
-def copy_status(starts_alike: Column) -> Column:
-    """How a remote file of `remote_bytes` relates to its source of `source_bytes`.
-
-    `starts_alike` says whether the source begins with all of the remote file's bytes.
-    """
-    return (
-        F.when(F.isnull("remote_bytes"), "missing")
-        .when(F.isnull("source_bytes"), "unexpected")
-        .when(starts_alike, F.expr("if(remote_bytes < source_bytes, 'truncated', 'equal')"))
-        .otherwise("different")
-    )
-
-
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that are missing, cut short, different or unexpected at the destination.
 
