@@ -21,6 +21,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
 
     A node without outgoing edges spreads its rank evenly. As that only scales the solution, it is
     enough to solve ``x = 1 + damping * inflow(x)`` and to normalise once at the end.
+    `edges` is read several times, so it should be stored or materialized.
     """
     outflow = edges.groupBy("node").agg(F.sum("weight").alias("outflow"))
     inflows = skew_join(edges, outflow, ["node"]).selectExpr(

@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.operators.sketches import frequent_values
+
 MAX_BROADCAST_BYTES = 128 << 20
 # What a row costs in a broadcast hash table on top of its values.
 ROW_OVERHEAD_BYTES = 48
+# A key is salted if it holds this share of the rows, which at most 400 keys can appear to do.
+HOT_KEY_SHARE = 0.005
+MIN_ROWS_PER_SALT = 1_000
 
 
 def align(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,3 +43,25 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return facts.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, all_keys: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals the `facts` of a hot key out to all tasks by their `spread_by`.
+
+    Unlike `skew_join`, this needs no adaptive execution, but it costs a pass over `all_keys`: one cheap
+    column that is distributed like the facts' key. A sketch of it finds the hot keys, and only their
+    `lookup` rows are repeated. Null keys match nothing, and are spread as well.
+    """
+    max_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = frequent_values(all_keys.toDF(key), key, HOT_KEY_SHARE).selectExpr(
+        f"value AS {key}", f"least(ceil(approx_rows / {MIN_ROWS_PER_SALT}), {max_salts}) AS _n_salts"
+    )
+
+    def with_salt(rows: DataFrame, salt: str) -> DataFrame:
+        return rows.join(F.broadcast(hot), key, "left").withColumn("_salt", F.expr(salt)).drop("_n_salts")
+
+    dealt = with_salt(facts, f"pmod(xxhash64({spread_by}), if({key} IS NULL, {max_salts}, nvl(_n_salts, 1)))")
+    repeated = with_salt(lookup, "explode(sequence(0L, nvl(_n_salts, 1) - 1))")
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -10,6 +10,7 @@ from loadbay.functions.casts import to_float64
 from loadbay.functions.dates import calendar_year, utc_time
 from loadbay.functions.posts import is_given, landed_before, normal_tag, question_words, real_user
 from loadbay.operators.columns import with_source
+from loadbay.operators.joins import salted_join
 from loadbay.operators.versions import earliest, latest
 
 
@@ -35,6 +36,15 @@ def current_posts(posts: DataFrame) -> DataFrame:
     return latest(typed_posts(posts), [name for name in ("id", "source") if name in posts.columns])
 
 
+def join_threads(answers: DataFrame, per_question: DataFrame, how: str = "inner") -> DataFrame:
+    """The `current_posts` of the dumped `answers`, joined to rows about their parent by `questionid`.
+
+    One thread may hold a large share of all answers, so the join is salted.
+    """
+    current = current_posts(answers).withColumnRenamed("parentid", "questionid")
+    return salted_join(current, per_question, "questionid", "id", answers.select("parentid"), how)
+
+
 def first_seen_questions(questions: DataFrame, cutoff: str) -> DataFrame:
     """Each question as it first landed: `id`, `closed`, `words`, and `trains` if that was before `cutoff`."""
     return earliest(questions).select(

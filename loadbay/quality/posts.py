@@ -8,7 +8,7 @@ from loadbay.functions.casts import has_digit, is_number
 from loadbay.functions.dates import calendar_year, iso_date, seconds_between
 from loadbay.functions.posts import is_given
 from loadbay.operators.joins import skew_join
-from loadbay.operators.posts import all_posts, current_posts, typed_posts
+from loadbay.operators.posts import all_posts, current_posts, join_threads, typed_posts
 from loadbay.operators.versions import earliest
 from loadbay.session import materialize
 from loadbay.sources.datasets import read_dataset, read_posts
@@ -47,16 +47,14 @@ def report_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_post_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers and tags that have no question, and answers that are older than their question."""
-    answers, questions = map(current_posts, read_posts(spark, data_dir))
-    asked = questions.selectExpr("id AS questionid", "posted_at AS asked_at", "true AS known")
+    answers, questions = read_posts(spark, data_dir)
+    asked = current_posts(questions).selectExpr("id AS questionid", "posted_at AS asked_at", "true AS known")
     problem = """
         CASE WHEN questionid IS NULL THEN 'no_parent'
              WHEN known IS NULL THEN 'unknown_parent'
              WHEN posted_at < asked_at THEN 'before_question' END AS problem"""
     stray_answers = (
-        skew_join(answers.withColumnRenamed("parentid", "questionid"), asked, ["questionid"], "left")
-        .selectExpr(problem, "id", "questionid")
-        .where("problem IS NOT NULL")
+        join_threads(answers, asked, "left").selectExpr(problem, "id", "questionid").where("problem IS NOT NULL")
     )
     tagged = read_dataset(spark, data_dir, "question_tags").select("questionid").distinct()
     stray_tags = tagged.join(asked, "questionid", "anti")

@@ -1,11 +1,10 @@
 """Quick estimates from small summaries. Each reads its posts once and shuffles only the summaries."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.posts import all_posts, typed_posts
+from loadbay.operators.sketches import frequent_values, merge_group
 from loadbay.session import scratch_database
 from loadbay.sinks.tables import replace_table
 from loadbay.sources.datasets import read_dataset, read_posts
@@ -14,17 +13,11 @@ from loadbay.sources.datasets import read_dataset, read_posts
 HLL_LOG_REGISTERS = 14
 # A KLL sketch of this size misses a quantile's rank by less than 0.04% in 99 cases of 100.
 KLL_SIZE = 8192
-MERGE_GROUPS = 256
-
-
-def _merge_group() -> Column:
-    """Summaries are first merged in groups of input splits, so that no task receives one from every split."""
-    return (F.spark_partition_id() % MERGE_GROUPS).alias("part")
 
 
 def user_sketches(posts: DataFrame) -> DataFrame:
     """One HyperLogLog `sketch` of the posting users per source and year of `typed_posts`."""
-    parts = posts.select("source", "year", "userid", _merge_group()).dropna().groupBy("source", "year", "part")
+    parts = posts.select("source", "year", "userid", merge_group()).dropna().groupBy("source", "year", "part")
     sketches = parts.agg(F.hll_sketch_agg("userid", HLL_LOG_REGISTERS).alias("sketch"))
     return sketches.groupBy("source", "year").agg(F.hll_union_agg("sketch").alias("sketch"))
 
@@ -47,7 +40,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = typed_posts(all_posts(*read_posts(spark, data_dir)))
     quantiles = f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch, {KLL_SIZE}), array(0.5D, 0.9D, 0.99D))"
     return (
-        posts.select("source", "year", "score", _merge_group())
+        posts.select("source", "year", "score", merge_group())
         .dropna()
         .groupBy("source", "year", "part")
         .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("score", KLL_SIZE).alias("sketch"))
@@ -57,25 +50,6 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """Each `value` on at least `share` of the rows that have one, with its `approx_rows`.
-
-    A value on less than half that share never appears. The summaries track enough values for their
-    error to stay below a quarter of the share, so cutting at three quarters satisfies both bounds.
-    """
-    k, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    values = rows.select(F.col(column).alias("value"), _merge_group())
-    merged = (
-        values.dropna()
-        .groupBy("part")
-        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS summary"), F.expr("count(*) AS n"))
-        .groupBy(F.lit("all"))  # unlike a global aggregate, this never has to combine no summaries at all
-        .agg(F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"), F.expr("sum(n) AS n"))
-    )
-    estimates = merged.selectExpr("n", f"inline(approx_top_k_estimate(summary, {k})) AS (value, approx_rows)")
-    return estimates.where(F.col("approx_rows") >= 0.75 * share * F.col("n")).drop("n")
-
-
 def approx_hot_owners(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
     """The owners, placeholders included, who account for at least `share` of all answer rows."""
     owners = frequent_values(read_dataset(spark, data_dir, "answers"), "owneruserid", share)

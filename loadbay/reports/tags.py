@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadbay import sql_fragments as sql
 from loadbay.operators.joins import skew_join
 from loadbay.operators.pairs import repeated_pairs
-from loadbay.operators.posts import all_posts, current_posts, normal_tags
+from loadbay.operators.posts import all_posts, current_posts, join_threads, normal_tags
 from loadbay.operators.ranking import top_per_group
 from loadbay.session import materialize
 from loadbay.sources.datasets import read_dataset, read_posts
@@ -43,13 +43,10 @@ def tag_year_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_top_answerers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The `k` users who earned the most answer score under each tag."""
-    answers = (
-        current_posts(read_dataset(spark, data_dir, "answers"))
-        .selectExpr("parentid AS questionid", "userid", "score")
-        .dropna()
-    )
+    tags = normal_tags(read_dataset(spark, data_dir, "question_tags"))
     earned = (
-        skew_join(answers, normal_tags(read_dataset(spark, data_dir, "question_tags")), ["questionid"])
+        join_threads(read_dataset(spark, data_dir, "answers"), tags)
+        .dropna(subset=["userid", "score"])
         .groupBy("tag", "userid")
         .agg(F.sum("score").alias("total_score"), F.count("*").alias("n_answers"))
     )

@@ -10,7 +10,8 @@ from loadbay import sql_fragments as sql
 from loadbay.operators.columns import union_all
 from loadbay.operators.graphs import connected_components, page_rank
 from loadbay.operators.joins import skew_join
-from loadbay.operators.posts import all_posts, current_posts
+from loadbay.operators.posts import all_posts, current_posts, join_threads
+from loadbay.session import materialize
 from loadbay.sources.datasets import read_posts
 
 
@@ -20,9 +21,9 @@ def question_answer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Questions enter the aggregation as rows without an answer. An outer join from questions to answers
     would do the same, but could not split a huge thread over several tasks.
     """
-    answers, questions = map(current_posts, read_posts(spark, data_dir))
-    asked = questions.selectExpr("id AS questionid", "posted_at AS asked_at")
-    replies = skew_join(answers.withColumnRenamed("parentid", "questionid"), asked, ["questionid"]).selectExpr(
+    answers, questions = read_posts(spark, data_dir)
+    asked = current_posts(questions).selectExpr("id AS questionid", "posted_at AS asked_at")
+    replies = join_threads(answers, asked).selectExpr(
         "questionid", "id", "score", "bigint(posted_at - asked_at) AS wait"
     )
     threads = union_all([replies, asked.select("questionid")]).groupBy("questionid")
@@ -38,15 +39,14 @@ def question_answer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_links(answers: DataFrame, questions: DataFrame) -> DataFrame:
     """Edges from an asker (`node`) to another user who answered (`target`); `weight` counts the answers."""
-    askers = current_posts(questions).selectExpr("id AS parentid", "userid AS node").dropna()
-    answerers = current_posts(answers).selectExpr("parentid", "userid AS target").dropna()
-    links = skew_join(answerers, askers, ["parentid"]).where("node <> target")
+    askers = current_posts(questions).selectExpr("id AS questionid", "userid AS node")
+    links = join_threads(answers, askers).selectExpr("node", "userid AS target").where("node <> target")
     return links.groupBy("node", "target").agg(F.count("*").alias("weight"))
 
 
 def user_authority_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank over `answer_links`, so that answering well-regarded users counts for more."""
-    return page_rank(answer_links(*read_posts(spark, data_dir))).toDF("userid", "authority")
+    return page_rank(materialize(answer_links(*read_posts(spark, data_dir)))).toDF("userid", "authority")
 
 
 def user_communities(spark: SparkSession, data_dir: str) -> DataFrame:

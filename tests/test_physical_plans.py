@@ -1,14 +1,16 @@
 """Properties of the plans that decide whether a job scales."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import broadcast_if_small, skew_join
+from loadbay.operators.joins import broadcast_if_small, salted_join, skew_join
 from loadbay.plans import text_steps
 from loadbay.reports import scores, users
 from loadbay.session import using_settings
 from loadbay.sources.lines import read_lines
-from tests.support import data_folder, final_plan, write_files
+from tests.support import assert_rows, data_folder, final_plan, rows_of, write_files
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -52,6 +54,16 @@ def test_a_hot_key_is_split_where_a_plain_join_would_leave_it_whole(spark):
         assert "skew=true" in final_plan(skew_join(facts, lookup, ["k"]).groupBy("k").agg(*totals))
 
 
+def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(spark):
+    facts = spark.range(60_000).selectExpr("id", "decode(id % 3, 0, 7L, 1, NULL, id) AS k")
+    lookup = spark.range(2000).selectExpr("id % 1000 AS k", "id AS v")
+    with using_settings(spark, NO_AUTOMATIC_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(facts, lookup, "k", "id", facts.select("k"), "left")
+        assert_rows(joined, rows_of(facts.join(lookup, "k", "left")))
+        rows_per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert max(rows_per_task.values()) < rows_per_task.total() / 4
+
+
 def test_a_side_is_broadcast_only_below_its_measured_limit(spark):
     with using_settings(spark, NO_AUTOMATIC_BROADCAST):
         small, large = (spark.range(9).join(broadcast_if_small(spark.range(n), 1000), "id") for n in (10, 100))
