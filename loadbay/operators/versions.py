@@ -4,24 +4,25 @@ Both operators are aggregations and not windows, so each task reduces its own ro
 however many copies of one key there are, and columns that nobody uses are never read.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.schemas import quoted
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: str, pick: Callable[[str, str], Column]
-) -> DataFrame:
-    picked = [pick(name, order).alias(name) for name in rows.drop(*keys).columns]
-    return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: str, pick: str) -> DataFrame:
+    others = map(quoted, rows.drop(*keys).columns)
+    picked = (F.expr(f"{pick}({name}, {quoted(order)}) AS {name}") for name in others)
+    return rows.groupBy(*keys).agg(*picked).selectExpr(*map(quoted, rows.columns))
 
 
 def latest(rows: DataFrame, keys: Sequence[str] = ("id",), order: str = "landed_at") -> DataFrame:
     """Each key's row with the greatest `order`, nulls included. Rows that tie must be copies."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, "max_by")
 
 
 def earliest(rows: DataFrame, keys: Sequence[str] = ("id",), order: str = "landed_at") -> DataFrame:
     """Each key's row with the smallest `order`, nulls included. Rows that tie must be copies."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, order, "min_by")

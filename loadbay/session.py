@@ -35,7 +35,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@functools.cache
+@functools.lru_cache(maxsize=8)
 def _default_filesystem(spark: SparkSession) -> str:
     return spark.sql("SET fs.defaultFS").first().value
 

@@ -49,14 +49,17 @@ def reveal_file(staging: str, file_name: str) -> None:
             raise
 
 
-def deliver(files: DataFrame, destination: str, hash_large_files: bool = True) -> DataFrame:
+def deliver(
+    files: DataFrame, destination: str, hash_large_files: bool = True, receipts_folder: str | None = None
+) -> DataFrame:
     """Copy each file of a listing to `destination` under its `file_name`, which must be unique.
 
     All files are first copied to a hidden folder there, and only then given their final names. So no
     half-written file is ever visible, and a failed copy leaves the destination as it was.
 
-    Returns one receipt per file; using the receipts copies nothing again. A SHA-256 can only be computed
-    from start to end by one task, so `hash_large_files` lets a caller do without it for large files.
+    Returns one receipt per file. They are kept in `receipts_folder` or the shared folder, so using them
+    copies nothing again. A SHA-256 can only be computed from start to end by one task, so
+    `hash_large_files` lets a caller do without it for large files.
     """
     spark = files.sparkSession
     plain_name = "if(contains(file_name, '/'), raise_error('not a plain file name: ' || file_name), true)"
@@ -72,6 +75,6 @@ def deliver(files: DataFrame, destination: str, hash_large_files: bool = True) -
             f"if({is_large}, NULL, path) AS path",
             f"if({is_large}, {hash_large_files}, true) AS hashed",
         )
-        receipts = materialize(flat_map(remaining, partial(stage_file, staging), RECEIPTS))
+        receipts = materialize(flat_map(remaining, partial(stage_file, staging), RECEIPTS), receipts_folder)
         for_each(receipts.select("file_name"), partial(reveal_file, staging))
     return receipts

@@ -77,8 +77,9 @@ def read_lines(
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         scan = None
-    if scan is None or ("pathGlobFilter" in options and scan.isEmpty() and not scan.inputFiles()):
-        raise FileNotFoundError(f"no file matches {pattern}")
+    may_select_nothing = "pathGlobFilter" in options or posixpath.basename(pattern).startswith(("_", "."))
+    if scan is None or (may_select_nothing and scan.isEmpty() and not scan.inputFiles()):
+        raise FileNotFoundError(f"no data file matches {pattern}")
     return _lines(scan, skip_header, keep_cr)
 
 

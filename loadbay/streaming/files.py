@@ -9,6 +9,7 @@ from loadbay.operators.objects import select_csv_objects
 from loadbay.plans.text_files import NAMES_SCHEMA
 from loadbay.plans.uploads import REJECTED_FILES, accepted_rows, rejected_files
 from loadbay.schemas import conform, from_pairs
+from loadbay.session import work_folder
 from loadbay.sinks.delivery import RECEIPTS, deliver
 from loadbay.sinks.state import StoredTables, Table
 from loadbay.sinks.topics import publisher
@@ -66,6 +67,8 @@ def deliver_arrivals(arrivals: DataFrame, prefix: str, destination: str, folder:
         winners = select_csv_objects(objects, prefix)
         sent = tables.lookup("receipts", winners.select("file_name"))
         rivals = winners.join(sent.selectExpr("file_name", "object_name AS sent"), "file_name", "left")
-        tables.write("receipts", deliver(rivals.where("sent IS NULL OR object_name >= sent"), destination))
+        due = rivals.where("sent IS NULL OR object_name >= sent")
+        with work_folder(objects.sparkSession) as work:
+            tables.write("receipts", deliver(due, destination, receipts_folder=work))
 
     return into_tables(arrivals, tables, send)

@@ -13,7 +13,13 @@ from loadbay.sources.datasets import NAME_FIELDS, PEOPLE_FIELDS
 from loadbay.sources.lines import read_lines
 from tests.support import assert_rows, frame_of, write_files
 
-FILES = {"file-1.csv": "h\na\n\nh\n", "file-2.csv": "h\r\nb\rc", "file-3.csv/inner": "x\n", "other.txt": "x\n"}
+FILES = {
+    "file-1.csv": "h\na\n\nh\n",
+    "file-2.csv": "h\r\nb\rc",
+    "file-3.csv/inner": "x\n",
+    "other.txt": "x\n",
+    "_log.csv": "x\n",
+}
 
 
 def lines_of(spark, lines):
@@ -80,7 +86,7 @@ def test_publishing_appends_every_line(spark, tmp_path):
     assert_rows(read_topic(spark, topic), zip(["h", "a", "", "h", "h", "b\rc"] * 2))
 
 
-@pytest.mark.parametrize("pattern", ["missing-*.csv", "file-3.*", "missing.csv"])
+@pytest.mark.parametrize("pattern", ["missing-*.csv", "file-3.*", "missing.csv", "_log.csv"])
 def test_a_pattern_must_match_a_file(spark, tmp_path, pattern):
     with pytest.raises(FileNotFoundError):
         text_files.text_to_topic(spark, f"{write_files(tmp_path, FILES)}/{pattern}", f"{tmp_path}/topic")
