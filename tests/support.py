@@ -5,13 +5,15 @@ import functools
 import io
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,8 +25,23 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-@functools.cache
+def run_side_by_side(request, spark: SparkSession, test: Callable, check: Callable) -> dict[object, Future]:
+    """Run `check` for the parameter of each selected case of `test`. Small jobs mostly wait, so they overlap well."""
+    cases = [item.callspec.params for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            value: pool.submit(inheritable_thread_target(spark)(check), value)
+            for case in cases
+            for value in case.values()
+        }
+
+
 def _connection(data_dir: str):
+    return _database(data_dir).cursor()
+
+
+@functools.cache
+def _database(data_dir: str):
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"

@@ -9,8 +9,7 @@ from loadbay.quality import posts as post_checks
 from loadbay.quality import reconciliation
 from loadbay.quality import uploads as upload_checks
 from loadbay.reports import names, people, scores, scripts, tags, threads, users
-from loadbay.session import run_concurrently
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, run_side_by_side
 
 STATED_RESULTS = {
     scores.user_year_scores: scores.USER_YEAR_SCORES_SQL,
@@ -82,9 +81,15 @@ STATED_RESULTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, odd_dir, query):
-    def compare(data_dir: str) -> None:
-        assert_matches_sql(query(spark, data_dir), data_dir, STATED_RESULTS[query])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir):
+    def compare(query) -> None:
+        for data_dir in (odd_dir, data_folder("sf0.001")):
+            assert_matches_sql(query(spark, data_dir), data_dir, STATED_RESULTS[query])
+
+    return run_side_by_side(request, spark, test_query_matches_its_sql, compare)
 
-    run_concurrently(spark, compare, [odd_dir, data_folder("sf0.001")])
+
+@pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
