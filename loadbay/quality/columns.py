@@ -58,24 +58,26 @@ def post_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_type_suggestions(spark: SparkSession, data_dir: str, min_share: float = 0.95) -> DataFrame:
     """A manifest type and mode for each text column, and how many values would have to be cleaned for it.
 
-    The type is the one that fits most values, placeholders aside, if that is at least `min_share` of
-    them, and otherwise STRING. The mode is REQUIRED if every row has a value.
+    The type is the narrowest that fits at least `min_share` of the values, placeholders aside. The mode
+    is REQUIRED if every row has a value.
     """
     value = F.col("value")
-    fitting = (F.count(parse(value, TYPES[name])) for name in SUGGESTED_TYPES)
-    counts = _dumped_cells(spark, data_dir).groupBy("source", "column_name").agg(
-        F.sum("n").alias("n_rows"), F.count_if(is_given(value)).alias("n_values"), F.array(*fitting).alias("n_fit")
-    )
-    most = F.array_max("n_fit")
-    convincing = (most > 0) & (most >= min_share * F.col("n_values"))
-    best = F.element_at(F.lit(list(SUGGESTED_TYPES)), F.array_position("n_fit", most).cast("int"))
-    return counts.select(
+    n_values = F.count_if(is_given(value))
+
+    def verdict(type_name: str, n_fit: Column) -> Column:
+        return F.struct(F.lit(type_name).alias("type"), (n_values - n_fit).alias("n_unfit"))
+
+    fits = {name: F.count(parse(value, TYPES[name])) for name in SUGGESTED_TYPES}
+    convincing = (F.when((n > 0) & (n >= min_share * n_values), verdict(name, n)) for name, n in fits.items())
+    best = F.coalesce(*convincing, verdict("STRING", n_values))
+    columns = _dumped_cells(spark, data_dir).groupBy("source", "column_name")
+    return columns.agg(F.sum("n").alias("n_rows"), n_values.alias("n_values"), best.alias("best")).selectExpr(
         "source",
         "column_name",
-        F.when(convincing, best).otherwise("STRING").alias("suggested_type"),
-        F.expr("if(n_values = n_rows, 'REQUIRED', 'NULLABLE') AS suggested_mode"),
+        "best.type AS suggested_type",
+        "if(n_values = n_rows, 'REQUIRED', 'NULLABLE') AS suggested_mode",
         "n_values",
-        F.when(convincing, F.col("n_values") - most).otherwise(0).alias("n_unfit"),
+        "best.n_unfit",
     )
 
 
@@ -107,4 +109,5 @@ counts AS (
 SELECT source, column_name, if(n_fit > 0 AND n_fit >= 0.95 * n_values, type, 'STRING') AS suggested_type,
        if(n_values = n_rows, 'REQUIRED', 'NULLABLE') AS suggested_mode, n_values,
        if(suggested_type = 'STRING', 0, n_values - n_fit) AS n_unfit
-FROM counts QUALIFY row_number() OVER (PARTITION BY source, column_name ORDER BY n_fit DESC, preference) = 1"""
+FROM counts
+QUALIFY row_number() OVER (PARTITION BY source, column_name ORDER BY suggested_type = 'STRING', preference) = 1"""
