@@ -15,7 +15,7 @@ from loadbay.sinks.topics import read_topic
 from loadbay.sources.datasets import SCHEMAS
 from loadbay.sources.listing import watch_files
 from loadbay.streaming import files, messages, posts
-from loadbay.streaming.runner import catch_up
+from loadbay.streaming.runner import MAX_RESTARTS, catch_up
 from tests.support import answer, assert_rows, frame_of, question, read_files, write_files
 
 
@@ -48,6 +48,19 @@ def rig(spark, tmp_path):
     return Rig(spark, tmp_path)
 
 
+@pytest.mark.parametrize(("message", "n_attempts"), [("CANNOT_LOAD_STATE_STORE", MAX_RESTARTS + 1), ("other", 1)])
+def test_only_state_store_failures_restart_a_stream_and_not_forever(rig, message, n_attempts):
+    attempts = []
+
+    def fail(batch, batch_id):
+        attempts.append(batch_id)
+        raise OSError(message)
+
+    with pytest.raises(Exception, match=message):
+        rig.arrive(lambda: rig.stream("answers").writeStream.foreachBatch(fail), answers=[answer(1)])
+    assert attempts == [0] * n_attempts
+
+
 def test_lines_are_published_exactly_once(spark, rig):
     def job():
         return files.publish_lines(spark, f"{rig.inbox}/*.csv", rig.out)
