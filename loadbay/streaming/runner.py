@@ -1,31 +1,25 @@
 """Starting streams, and writing them to stored tables exactly once."""
 
-import itertools
-import logging
 import threading
 from collections.abc import Callable
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loadbay.session import using_settings
 from loadbay.sinks.state import StoredTables
 
-# State lives on the executors' disks rather than their heaps; each batch checkpoints only its changes.
+# State lives on the executors' disks rather than their heaps. Changelog checkpointing stays off: with it,
+# an interrupted task can leave a state store that no retry on the same executor is able to load.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-MAX_RESTARTS = 3
 # A stream copies the session's settings as it starts, so streams take turns at changing them.
 _STARTING = threading.Lock()
 
-logger = logging.getLogger(__name__)
-
 
 def start(
     spark: SparkSession, job: DataStreamWriter, checkpoint: str, state_partitions: int | None = None
@@ -41,22 +35,12 @@ def start(
 
 
 def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> None:
-    """Let `job` process all that has arrived since it last ran, and stop. A failure is raised.
-
-    An interrupted task can leave its executor's copy of a state store unusable, so that every retry
-    there fails. The checkpoint is not affected, so in that case the stream is restarted from it.
-    """
-    for n_restarts in itertools.count():
-        query = start(spark, job.trigger(availableNow=True), checkpoint, state_partitions)
-        try:
-            query.awaitTermination()
-            return
-        except StreamingQueryException as error:
-            if "CANNOT_LOAD_STATE_STORE" not in str(error) or n_restarts == MAX_RESTARTS:
-                raise
-            logger.warning("A state store did not load; restarting the stream from %s", checkpoint)
-        finally:
-            query.stop()
+    """Let `job` process all that has arrived since it last ran, and stop. A failure is raised."""
+    query = start(spark, job.trigger(availableNow=True), checkpoint, state_partitions)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def into_tables(
