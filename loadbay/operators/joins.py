@@ -32,6 +32,16 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if (n_bytes or 0) <= max_bytes else rows
 
 
+def of_unknown_size(rows: DataFrame) -> DataFrame:
+    """`rows` without a size estimate, for a short list of files that tasks will expand into their contents.
+
+    Spark would take the contents to be as small as the list, and broadcast them. A union with a source that
+    has neither rows nor statistics costs nothing, and leaves the choice to the sizes seen at run time.
+    """
+    spark = rows.sparkSession
+    return rows.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema))
+
+
 def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a hot key of `facts` is split over many tasks.
 

@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +23,9 @@ from loadbay.sources.datasets import SCHEMAS
 
 
 def data_folder(scale: str) -> str:
+    """The shared datasets of one scale. Without them, the tests that need them are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -89,20 +93,20 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(frame, run_sql(data_dir, sql))
 
 
-def _arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
 
 
 def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(_arrow_table(rows, schema), StructType.fromDDL(schema))
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
 
 
 def write_datasets(folder: Path, **datasets: Iterable[tuple]) -> str:
     """A data folder with the given rows, in which every other dataset is empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(_arrow_table(datasets.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(datasets.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
