@@ -12,6 +12,7 @@ from loadbay.plans import delivery, report_run, text_files, uploads
 from loadbay.schemas import Manifest, manifest_from_json
 from loadbay.session import get_session
 from loadbay.sinks.tables import replace_table
+from loadbay.sources.inbox import Inbox
 from loadbay.streaming.files import publish_lines
 from loadbay.streaming.runner import catch_up
 
@@ -48,7 +49,8 @@ def _text_to_table(spark: SparkSession, args: argparse.Namespace) -> None:
 def _text_to_topic(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish every line of the matching files as one message."""
     if args.checkpoint:
-        catch_up(spark, publish_lines(spark, args.input, args.topic), args.checkpoint)
+        inbox = Inbox(spark, args.input, f"{args.checkpoint}/announced")
+        catch_up(spark, publish_lines(inbox.arrivals(), args.topic), args.checkpoint)
     else:
         text_files.text_to_topic(spark, args.input, args.topic)
 

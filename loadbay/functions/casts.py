@@ -15,9 +15,16 @@ DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 UTC_INSTANT = DATE + r"T\d\d:\d\d:\d\dZ"
 
 
-def spelling(data_type: T.DataType) -> str:
-    """The pattern of the text that may stand for a value of `data_type` in a file."""
+def spelling(data_type: T.DataType, exported: bool = False) -> str:
+    """The pattern of the text that may stand for a value of `data_type` in a file.
+
+    An `exported` file may also hold what no upload may: infinities, NaN and fractions of a second.
+    """
     match data_type:
+        case T.DoubleType() if exported:
+            return f"{NUMBER}|-?Infinity|NaN"
+        case T.TimestampType() | T.TimestampNTZType() if exported:
+            return UTC_INSTANT.removesuffix("Z") + r"(?:\.\d{1,6})?Z"
         case T.LongType() | T.IntegerType():
             return r"[+-]?\d++"
         case T.DoubleType():

@@ -31,8 +31,9 @@ def with_field_names(files: DataFrame, manifest: Manifest) -> DataFrame:
 def records_by_header(files: DataFrame, manifest: Manifest) -> DataFrame:
     """`records_of_texts`, with the fields put in declared order and undeclared ones dropped.
 
-    That needs a header that has each declared name exactly once, and a record as wide as that header.
-    All other records stay as they are written.
+    Nothing is ever bound by position. If the header lacks a declared name or has it twice, every record of
+    the file gets the `fault` ``bad_header``. A record that is not as wide as its header gets
+    ``too_few_fields`` or ``too_many_fields``. Faulty records stay as they are written.
     """
     seen = F.transform("found", comparable_name)
 
@@ -41,10 +42,16 @@ def records_by_header(files: DataFrame, manifest: Manifest) -> DataFrame:
         return F.when(is_unique, F.array_position(seen, comparable_name(name)) - 1)
 
     located = with_field_names(files, manifest).select(
-        *files.columns, F.transform("declared", position).alias("positions"), F.size("found").alias("width")
+        *files.columns, "declared", F.transform("declared", position).alias("positions"), F.size("found").alias("width")
     )
+    fault = """
+        CASE WHEN exists(positions, i -> i IS NULL)
+             THEN array('bad_header', filter(declared, (name, i) -> positions[i] IS NULL)[0])
+             WHEN size(fields) < width THEN array('too_few_fields', NULL)
+             WHEN size(fields) > width THEN array('too_many_fields', NULL) END"""
     reordered = """
-        CASE WHEN forall(positions, i -> i IS NOT NULL) AND size(fields) = width AND array_join(fields, ',') = record
+        CASE WHEN fault IS NULL AND array_join(fields, ',') = record
              THEN array_join(transform(positions, i -> fields[i]), ',') ELSE record END"""
     records = records_of_texts(located).withColumn("fields", split_fields(F.col("record")))
-    return records.withColumn("record", F.expr(reordered)).drop("positions", "width", "fields")
+    judged = records.withColumn("fault", F.expr(fault)).withColumn("record", F.expr(reordered))
+    return judged.drop("declared", "positions", "width", "fields")

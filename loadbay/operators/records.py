@@ -2,6 +2,7 @@
 
 Records are rows of `file_path`, `record_no` and `record`. The reasons, in the order they are tested:
 
+``too_long``          the record is too long to be read; its text is null
 ``bad_encoding``      the record is not well-formed text
 ``open_quote``        it ends inside quotes
 ``stray_quote``       it has a quote in the middle of a field
@@ -38,16 +39,16 @@ def _value(position: int, data_type: DataType) -> str:
 
 
 def _text_fault() -> Column:
-    """The faults that need no schema. All of them show in fields that do not add up to the record."""
+    """The faults that need no schema. In a record that was read, they show in fields that do not add up to it."""
     cause = F.coalesce(
         _fault_if("NOT is_valid_utf8(record)", "bad_encoding"),
         _fault_if("""regexp_count(record, '"') % 2 = 1""", "open_quote"),
         _fault_if("true", "stray_quote"),
     )
-    return F.when(F.expr("array_join(fields, ',') <> record"), cause)
+    return _fault_if("record IS NULL", "too_long").when(F.expr("array_join(fields, ',') <> record"), cause)
 
 
-def _schema_fault(schema: StructType) -> Column:
+def _schema_fault(schema: StructType, exported: bool) -> Column:
     faults = [
         _fault_if(f"size(fields) < {len(schema)}", "too_few_fields"),
         _fault_if(f"size(fields) > {len(schema)}", "too_many_fields"),
@@ -57,27 +58,31 @@ def _schema_fault(schema: StructType) -> Column:
         if not field.nullable:
             faults.append(_fault_if(f"{written} = ''", "missing_required", field.name))
         if field.dataType != StringType():
-            well_spelled = rf"""{written} RLIKE r'\A("?)(?:{spelling(field.dataType)})\1\z'"""
+            well_spelled = rf"""{written} RLIKE r'\A("?)(?:{spelling(field.dataType, exported)})\1\z'"""
             fits = f"{well_spelled} AND {_value(position, field.dataType)} IS NOT NULL"
             faults.append(_fault_if(f"{written} <> '' AND NOT ({fits})", "bad_value", field.name))
     return F.coalesce(*faults)
 
 
-def check_records(records: DataFrame, declared: StructType | Manifest) -> DataFrame:
+def check_records(records: DataFrame, declared: StructType | Manifest, exported: bool = False) -> DataFrame:
     """Add each record's written `fields`, and the `reason` and `field_name` of its first fault, if any.
 
-    With a manifest, each record is held to the schema of its `table_name`, all in one pass.
+    With a manifest, each record is held to the schema of its `table_name`, all in one pass. A `fault` that
+    the records already have, as an array of reason and field name, goes before those against the schema.
     """
     if isinstance(declared, StructType):
-        faults = [_schema_fault(declared)]
+        faults = [_schema_fault(declared, exported)]
     else:
-        faults = [F.when(F.col("table_name") == name, _schema_fault(s)) for name, s in declared.items()]
+        faults = [F.when(F.col("table_name") == name, _schema_fault(s, exported)) for name, s in declared.items()]
+    if "fault" in records.columns:
+        faults.insert(0, F.col("fault"))
     split = compute_once(records, "fields", split_fields(F.col("record")))
     checked = compute_once(split, "fault", F.coalesce(_text_fault(), *faults))
     return checked.selectExpr("* EXCEPT (fault)", "fault[0] AS reason", "fault[1] AS field_name")
 
 
-def _typed_fields(schema: StructType) -> list[Column]:
+def typed_fields(schema: StructType) -> list[Column]:
+    """The values that the `fields` of a checked record stand for, under their declared names."""
     values = (
         field_text(F.get("fields", i)) if field.dataType == StringType() else F.expr(_value(i, field.dataType))
         for i, field in enumerate(schema)
@@ -87,7 +92,7 @@ def _typed_fields(schema: StructType) -> list[Column]:
 
 def good_rows(checked: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The typed fields of the checked records that fit, after the columns in `keep`."""
-    return checked.where("reason IS NULL").select(*keep, *_typed_fields(schema))
+    return checked.where("reason IS NULL").select(*keep, *typed_fields(schema))
 
 
 def bad_records(checked: DataFrame) -> DataFrame:
@@ -95,8 +100,10 @@ def bad_records(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").drop("fields")
 
 
-def typed_records(records: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+def typed_records(
+    records: DataFrame, schema: StructType, keep: Sequence[str] = (), exported: bool = False
+) -> DataFrame:
     """The typed fields of all records. One that does not fit fails the job, whichever columns are used."""
     message = "concat_ws(' ', file_path, 'record', record_no || ':', reason, field_name)"
-    checked = check_records(records, schema).where(f"if(reason IS NULL, true, raise_error({message}))")
-    return checked.select(*keep, *_typed_fields(schema))
+    checked = check_records(records, schema, exported).where(f"if(reason IS NULL, true, raise_error({message}))")
+    return checked.select(*keep, *typed_fields(schema))

@@ -2,12 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.dates import seconds_between
 
 
+def _slot(time: str, gap_seconds: int) -> Column:
+    return F.floor(seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col(time)) / gap_seconds)
+
+
+def spans_near(spans: DataFrame, events: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
+    """The distinct `spans` that one of the `events` may extend: those in its gap-long slot or next to it."""
+    reach = F.sequence(_slot("started_at", gap_seconds) - 1, _slot("ended_at", gap_seconds) + 1)
+    busy = events.select(*keys, _slot("started_at", gap_seconds).alias("slot")).distinct()
+    near = spans.withColumn("slot", F.explode(reach)).join(busy, [*keys, "slot"], "semi")
+    return near.select(*spans.columns).distinct()
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
     """Merge each key's spans (`started_at`, `ended_at`, `n_events`) that are at most a gap apart.
 
@@ -21,11 +33,10 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap_seconds: int) -> Data
         F.sum("n_events").alias("n_events"),
     ]
     start = F.col("started_at")
-    slot = F.floor(seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), start) / gap_seconds)
     in_order = Window.partitionBy(*keys).orderBy("started_at")
     active_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.groupBy(*keys, slot.alias("slot"))
+        spans.groupBy(*keys, _slot("started_at", gap_seconds).alias("slot"))
         .agg(*totals)
         .withColumn("after_pause", seconds_between(active_until, start) > gap_seconds)
         .withColumn("session", F.count_if("after_pause").over(in_order))

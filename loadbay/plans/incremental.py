@@ -1,7 +1,8 @@
 """Keeping stored results current from newly landed dumps, instead of rebuilding them.
 
 Batches may come in any order and more than once: a row counts only if it landed later than the stored
-version of its post. An update scans the stored keys, but shuffles and writes only what the batch touches.
+version of its post. An update reads only the parts of the stored tables that its keys fall into, and
+shuffles and writes only what it touches.
 """
 
 import itertools

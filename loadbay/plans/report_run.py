@@ -13,10 +13,12 @@ from loadbay.operators.records import typed_records
 from loadbay.plans.delivery import deliver_csv_files, deliver_folder
 from loadbay.reports.scores import REPORT_SCHEMA, USER_YEAR_SCORES_SQL, score_report, user_year_scores
 from loadbay.schemas import Manifest, quoted
-from loadbay.session import run_concurrently, scratch_folder
+from loadbay.session import qualify, run_concurrently, scratch_folder
 from loadbay.sinks.csv import export_csv_file, export_csv_files
+from loadbay.sinks.replacing import set_aside
 from loadbay.sinks.tables import replace_table, staged
 from loadbay.sources.csv import csv_files, scan_records
+from loadbay.sources.listing import list_files, with_paths
 
 # The name under which recipients expect the report.
 EXPORT_NAME = "archivo_final_agrupado.csv"
@@ -75,29 +77,36 @@ def load_query_export(
 
     `query` is Spark SQL over ``<database>.<name>``, or a function of the loaded tables. The run stops
     at its first failure, so nothing stale or partial is delivered, and it leaves no staging table
-    behind either way. To recover, run it again. Returns the delivery receipts, which for a large dump
-    have no digest.
+    behind either way. To recover, run it again. Returns the delivery receipts.
     """
     tables = load_tables(spark, root, database, manifest)
     result = spark.sql(query) if isinstance(query, str) else query(tables)
     with staged(result, database) as report:
         export_csv_file(report, f"{root}/{DATA_PREFIX}/{EXPORT_NAME}")
-    return deliver_csv_files(spark, root, DATA_PREFIX, destination, hash_large_files=False)
+    return deliver_csv_files(spark, root, DATA_PREFIX, destination)
 
 
 def deliver_by_year(report: DataFrame, export_folder: str, destination: str) -> DataFrame:
-    """Export `report` as ``scores_YYYY.csv`` files and deliver them; odd years share ``scores_other.csv``."""
+    """Export `report` as ``scores_YYYY.csv`` files and deliver them; odd years share ``scores_other.csv``.
+
+    The file of a year that has left the report is set aside at the destination. Returns the receipts.
+    """
+    spark = report.sparkSession
     part = F.when(matches("year", r"\d{4}"), F.col("year")).otherwise("other")
     named = report.withColumn("file_name", F.concat(F.lit("scores_"), part, F.lit(".csv")))
-    return deliver_folder(report.sparkSession, export_csv_files(named, export_folder), destination)
+    receipts = deliver_folder(spark, export_csv_files(named, export_folder), destination)
+    present = list_files(spark, destination, "scores_", recursive=False)
+    yearly = present.where(matches("object_name", r"scores_(\d{4}|other)\.csv"))
+    set_aside(yearly.join(receipts, "object_name", "anti"), qualify(spark, destination))
+    return receipts
 
 
 def report_files_by_year(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Deliver the score report as one file per year, and read back what `destination` then holds."""
+    """Deliver the score report as one file per year, and read the delivered files back."""
     destination = destination or scratch_folder(spark, "destination")
-    deliver_by_year(user_year_scores(spark, data_dir), scratch_folder(spark, "scores"), destination)
-    records = scan_records(csv_files(spark, destination))
-    delivered = typed_records(records, StructType.fromDDL(REPORT_SCHEMA), keep=["file_path"])
+    receipts = deliver_by_year(user_year_scores(spark, data_dir), scratch_folder(spark, "scores"), destination)
+    records = scan_records(with_paths(receipts, destination))
+    delivered = typed_records(records, StructType.fromDDL(REPORT_SCHEMA), keep=["file_path"], exported=True)
     return delivered.withColumnRenamed("file_path", "file_name")
 
 

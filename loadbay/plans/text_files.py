@@ -13,8 +13,9 @@ from loadbay.schemas import from_pairs
 from loadbay.sinks.tables import replace_table
 from loadbay.sinks.topics import publish
 from loadbay.sources.datasets import PEOPLE_FIELDS, SCRIPT_FIELDS
-from loadbay.sources.lines import literal_pattern, read_lines
+from loadbay.sources.lines import read_lines
 from loadbay.sources.listing import find_file
+from loadbay.sources.patterns import literal_pattern
 
 # The default table for birth-name files, and its declared fields, which all stay text.
 NAMES_TABLE = "lake.usa_names"

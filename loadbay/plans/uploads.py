@@ -1,14 +1,18 @@
 """Loading uploaded CSV files, some of which are faulty: file by file, or record by record."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay import sql_fragments as sql
 from loadbay.operators.headers import records_by_header
-from loadbay.operators.records import bad_records, check_records, good_rows, records_of_texts, typed_records
+from loadbay.operators.joins import broadcast_if_small
+from loadbay.operators.records import bad_records, check_records, good_rows, records_of_texts, typed_fields
 from loadbay.schemas import Manifest
-from loadbay.session import scratch_database
+from loadbay.session import materialize, scratch_database, work_folder
 from loadbay.sinks.tables import replace_table, replace_tables
 from loadbay.sources.csv import scan_records
 from loadbay.sources.datasets import read_uploads
@@ -18,20 +22,21 @@ REJECTED_FILES = "file_path string, n_bad bigint, record_no bigint, reason strin
 QUARANTINE_TABLE = "quarantined_records"
 
 
-def rejected_files(files: DataFrame, schema: StructType) -> DataFrame:
-    """The files of a listing that have a bad record: how many, and where and why the first one fails."""
-    faults = bad_records(check_records(scan_records(files), schema)).groupBy("file_path")
-    first = F.min(F.struct("record_no", "reason", "field_name")).alias("first")
-    return faults.agg(F.count("*").alias("n_bad"), first).select("file_path", "n_bad", "first.*")
-
-
-def accepted_rows(files: DataFrame, rejected: DataFrame, schema: StructType) -> DataFrame:
-    """The rows of all files but the `rejected`, each with its `file_path`.
+@contextmanager
+def sorted_out(files: DataFrame, schema: StructType) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For the length of a block: the rows of a listing's sound files with their `file_path`, and the other files.
 
-    Files are taken out of the listing and the rest read again, so that no record is ever shuffled.
+    A rejected file has the number of its bad records, and where and why the first one fails. Every record
+    is parsed and checked once. Rows are shuffled only if the rejected files are too many to broadcast.
     """
-    sound = files.join(rejected.selectExpr("file_path AS object_name"), "object_name", "anti")
-    return typed_records(scan_records(sound), schema, keep=["file_path"])
+    fault = F.when(F.col("reason").isNotNull(), F.struct("record_no", "reason", "field_name")).alias("fault")
+    row = F.when(F.col("reason").isNull(), F.struct(*typed_fields(schema))).alias("row")
+    with work_folder(files.sparkSession) as folder:
+        checked = materialize(check_records(scan_records(files), schema).select("file_path", fault, row), folder)
+        faulty = checked.where("fault IS NOT NULL").groupBy("file_path")
+        rejected = materialize(faulty.agg(F.count("*").alias("n_bad"), F.min("fault").alias("first")), folder)
+        accepted = checked.join(broadcast_if_small(rejected.select("file_path")), "file_path", "anti")
+        yield accepted.select("file_path", "row.*"), rejected.select("file_path", "n_bad", "first.*")
 
 
 def load_uploads(spark: SparkSession, folder: str, schema: StructType, table: str) -> DataFrame:
@@ -39,23 +44,25 @@ def load_uploads(spark: SparkSession, folder: str, schema: StructType, table: st
 
     The files that were left out are listed in ``<table>_rejected``. Returns the stored table.
     """
-    files = list_files(spark, folder)
-    rejected = replace_table(rejected_files(files, schema), f"{table}_rejected")
-    return replace_table(accepted_rows(files, rejected, schema), table)
+    with sorted_out(list_files(spark, folder), schema) as (rows, rejected):
+        replace_table(rejected, f"{table}_rejected")
+        return replace_table(rows, table)
 
 
 def load_good_records(records: DataFrame, manifest: Manifest, database: str) -> dict[str, DataFrame]:
     """Replace one typed table per manifest entry with the records of its `table_name` that fit.
 
-    Every other record goes to ``quarantined_records`` with its text, position and reason. Returns all
-    these tables by name.
+    Every other record goes to ``quarantined_records`` with its text, position and reason. The records are
+    read and checked once for all tables, which are returned by name.
     """
-    checked = check_records(records, manifest)
-    outputs = {
-        name: good_rows(checked.where(F.col("table_name") == name), schema, keep=["file_path"])
-        for name, schema in manifest.items()
-    }
-    return replace_tables(records.sparkSession, database, outputs | {QUARANTINE_TABLE: bad_records(checked)})
+    text_once = {"record": F.expr("if(reason IS NULL, NULL, record)"), "fields": F.expr("nvl2(reason, NULL, fields)")}
+    with work_folder(records.sparkSession) as folder:
+        checked = materialize(check_records(records, manifest).withColumns(text_once), folder, ["table_name"])
+        outputs = {
+            name: good_rows(checked.where(F.col("table_name") == name), schema, keep=["file_path"])
+            for name, schema in manifest.items()
+        }
+        return replace_tables(records.sparkSession, database, outputs | {QUARANTINE_TABLE: bad_records(checked)})
 
 
 def csv_bad_record_quarantine(

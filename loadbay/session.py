@@ -4,7 +4,7 @@ import functools
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
@@ -56,13 +56,15 @@ def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the folder named by ``spark.checkpoint.dir``, which outlives executors.
 
-    Only a local session may leave that unset; it then gets a temporary folder.
+    Only a local session may leave that unset; it then gets a temporary folder. On a cluster, a folder of the
+    machines' own filesystem must be spelled ``file:///...``, to confirm that all of them mount it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not context.master.startswith("local"):
+        if folder is None or (not storage.is_uri(folder) and storage.is_mounted(qualify(spark, folder))):
+            raise RuntimeError("set spark.checkpoint.dir to the URI of a folder that all executors can reach")
     if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="loadbay-")
         context.setCheckpointDir(folder)
     return f"{qualify(spark, folder)}/loadbay-{context.applicationId}"
@@ -80,7 +82,7 @@ def scratch_database(spark: SparkSession, label: str) -> str:
     return name
 
 
-def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, within: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` now and keep them as Parquet in the shared folder, or in the folder `within`.
 
     That cuts their lineage and survives the loss of executors. It also tells the planner their true
@@ -88,8 +90,9 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{within or shared_folder(spark)}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def work_folder(spark: SparkSession) -> AbstractContextManager[str]:

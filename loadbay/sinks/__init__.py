@@ -1,5 +1,5 @@
 """Writers for tables, exports, archives, topics and delivery destinations.
 
-Replacing never deletes. New data goes to a new folder, and a catalog entry or a commit file is then
-switched over to it. A failed write thus changes nothing, and readers of the old data can finish.
+Replacing never deletes. New data goes to a new folder first, so a failed write changes nothing. Then a
+catalog entry or a commit file is switched over to it, or the earlier files are set aside for it.
 """

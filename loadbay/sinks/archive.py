@@ -1,7 +1,5 @@
 """An archive with one folder per date, in which a rerun replaces only the dates that it brings."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,31 +7,37 @@ from pyspark.sql.types import StructType
 from loadbay import storage
 from loadbay.session import qualify
 from loadbay.sinks.commits import commit, last_commit
+from loadbay.sinks.replacing import move_files, set_aside
+from loadbay.sources.listing import list_files
+
+
+def _dated_files(spark: SparkSession, folder: str) -> DataFrame:
+    files = list_files(spark, folder, prefix="date_stamp=").where(F.col("object_name").endswith(".parquet"))
+    return files.withColumn("date", F.substring_index("object_name", "/", 1))
 
 
 def archive_by_date(rows: DataFrame, folder: str) -> None:
-    """Write each row to ``date_stamp=<its date>/run=<this run>`` below `folder`.
+    """Write each row to ``date_stamp=<its date>`` below `folder`, which any Parquet reader can then read.
 
-    One commit then makes this run the current one for all its dates. Rebalancing gives a quiet date a
-    single file and splits a busy one over many tasks.
+    Nothing changes until all new files are complete. Rebalancing gives a quiet date a single file and
+    splits a busy one over many tasks.
     """
-    folder = qualify(rows.sparkSession, folder)
-    run = uuid.uuid4().hex
-    balanced = rows.hint("rebalance", "date_stamp").withColumn("run", F.lit(run))
-    balanced.write.partitionBy("date_stamp", "run").parquet(folder, mode="append")
-
-    dates = (entry.base_name for entry in storage.entries(folder) if not entry.is_file)
-    written = {date: run for date in dates if storage.entries(f"{folder}/{date}/run={run}")}
-    runs = dict(live.split("/run=") for live in last_commit(folder).get("live", [])) | written
-    commit(folder, map("/run=".join, runs.items()), schema=rows.schema.jsonValue())
+    spark = rows.sparkSession
+    folder = qualify(spark, folder)
+    before = last_commit(folder)
+    with storage.fresh_folder(folder, storage.STAGING_PREFIX) as staging:
+        rows.hint("rebalance", "date_stamp").write.partitionBy("date_stamp").parquet(staging, mode="append")
+        commit(folder, before, schema=rows.schema.jsonValue())
+        new = _dated_files(spark, staging)
+        set_aside(_dated_files(spark, folder).join(new.select("date"), "date", "semi"), folder)
+        move_files(new, staging, folder)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The current rows of every date. A filter on `date_stamp` skips the other dates' files."""
+    """The archive under the schema with which it was written. A filter on `date_stamp` skips other dates."""
     folder = qualify(spark, folder)
     state = last_commit(folder)
     if not state:
         raise FileNotFoundError(f"there is no archive at {folder}")
     schema = StructType.fromJson(state["schema"])
-    current = [f"{folder}/{live}" for live in state["live"]]
-    return spark.read.schema(schema).option("basePath", folder).parquet(*current).select(*schema.names)
+    return spark.read.schema(schema).parquet(folder).select(*schema.names)

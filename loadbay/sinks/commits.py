@@ -1,32 +1,31 @@
 """Commit files, which say what in a folder is current.
 
 A writer puts its data in new subfolders and then adds one small numbered JSON file under ``_commits``.
-Readers follow the highest number, so they see a write whole or not at all. A folder has one writer at
-a time.
+Readers follow the highest number, so they see a write whole or not at all. Of two writers that start from
+the same commit, the second fails.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from loadbay import storage
 
 
-def _numbers(folder: str) -> list[int]:
-    names = (entry.base_name.removesuffix(".json") for entry in storage.entries(f"{folder}/_commits"))
-    return [int(name) for name in names if name.isdigit()]
-
-
 def last_commit(folder: str) -> dict:
-    """What was last committed in `folder`; empty if nothing was."""
-    numbers = _numbers(folder)
-    if not numbers:
+    """What was last committed in `folder`, with its `number`; empty if nothing was."""
+    names = (entry.base_name.removesuffix(".json") for entry in storage.entries(f"{folder}/_commits"))
+    number = max((int(name) for name in names if name.isdigit()), default=None)
+    if number is None:
         return {}
-    return json.loads(b"".join(storage.read_chunks(f"{folder}/_commits/{max(numbers):010d}.json")))
+    return {**json.loads(b"".join(storage.read_chunks(f"{folder}/_commits/{number:010d}.json"))), "number": number}
+
 
+def commit(folder: str, before: Mapping, **details: object) -> None:
+    """Record what readers of `folder` need to know, as the successor of the `last_commit` that was read `before`.
 
-def commit(folder: str, live: Iterable[str], **details: object) -> None:
-    """Make the subfolders in `live` the current data of `folder`, with whatever its readers need to know."""
-    record = {"live": sorted(live), **details}
-    name = f"{max(_numbers(folder), default=0) + 1:010d}.json"
-    with storage.fresh_folder(f"{folder}/_commits", ".incoming-") as staging:
-        storage.write_file(f"{folder}/_commits/{name}", [json.dumps(record, indent=1).encode()], staging)
+    Raises `FileExistsError` if another writer has committed since.
+    """
+    name = f"{before.get('number', 0) + 1:010d}.json"
+    with storage.fresh_folder(f"{folder}/_commits", storage.STAGING_PREFIX) as staging:
+        storage.write_file(f"{staging}/{name}", [json.dumps(details, indent=1).encode()], staging)
+        storage.claim(f"{staging}/{name}", f"{folder}/_commits/{name}")

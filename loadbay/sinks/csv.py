@@ -1,7 +1,7 @@
 """CSV exports that any RFC 4180 reader loads without loss.
 
 Files are UTF-8 with one header. Nothing is trimmed, quotes are doubled, null is an empty field and
-``''`` is a quoted one.
+``''`` is a quoted one. So in a table of one column, null is an empty line.
 """
 
 import csv
@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay import storage
@@ -19,6 +19,8 @@ from loadbay.schemas import quoted
 from loadbay.session import qualify, work_folder
 from loadbay.sinks import copying
 from loadbay.sinks.commits import commit, last_commit
+from loadbay.sinks.replacing import move_files, set_aside
+from loadbay.sources.listing import list_files
 
 _OPTIONS = {
     "escape": '"',
@@ -31,7 +33,7 @@ _OPTIONS = {
 }
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
+def _spelled(rows: DataFrame) -> DataFrame:
     """Left to itself, Spark would write decimals with exponents and cut times to milliseconds."""
     in_utc = "TIMESTAMP_NTZ '1970-01-01' + unix_micros({}) * INTERVAL '0.000001' SECOND"
     spellings = {
@@ -44,28 +46,45 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
         for field in rows.schema
         if field.dataType.typeName() in spellings
     }
-    return rows.withColumns(spelled).write.options(**_OPTIONS)
+    return rows.withColumns(spelled)
 
 
-def export_csv(rows: DataFrame, folder: str) -> str:
-    """Export `rows` as one file per task, and return the new subfolder of `folder` that holds the files.
+def _write_parts(rows: DataFrame, folder: str, header: bool = False, partition_by: Sequence[str] = ()) -> None:
+    """One file per task. Spark's CSV writer skips empty lines, so a single column is written as text."""
+    fields = rows.drop(*partition_by).columns
+    if len(fields) > 1:
+        _spelled(rows).write.options(**_OPTIONS).partitionBy(*partition_by).csv(folder, mode="append", header=header)
+        return
+    text = F.col(quoted(fields[0])).cast("string")
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    line = F.when(text.rlike(r'[",\r\n]|\A\z'), in_quotes).otherwise(F.coalesce(text, F.lit("")))
+    if header:
+        opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+        line = F.concat(F.when(opens_file, _header(fields).decode()).otherwise(""), line)
+    writer = _spelled(rows).select(*partition_by, line.alias("value")).write.partitionBy(*partition_by)
+    writer.options(maxRecordsPerFile=0, lineSep="\n", compression="none").mode("append").text(folder)
 
-    Once complete, it replaces the earlier export as a whole: `current_export` then leads to it.
-    """
-    folder = qualify(rows.sparkSession, folder)
-    with storage.fresh_folder(folder, "export-", keep=True) as export:
-        _writer(rows).csv(export, mode="append", header=True)
-    commit(folder, [posixpath.basename(export)])
-    return export
 
+def _part_files(spark: SparkSession, folder: str) -> DataFrame:
+    return list_files(spark, folder, "part-", recursive=False)
 
-def current_export(spark: SparkSession, folder: str) -> str:
-    """The subfolder with the files of the last complete `export_csv` to `folder`."""
+
+def export_csv(rows: DataFrame, folder: str) -> str:
+    """Export `rows` as one ``part-*.csv`` file per task, directly in `folder`, whose full URI is returned.
+
+    Only when all are complete do they take the place of the earlier export's files.
+    """
+    spark = rows.sparkSession
     folder = qualify(spark, folder)
-    state = last_commit(folder)
-    if not state:
-        raise FileNotFoundError(f"nothing has been exported to {folder}")
-    return f"{folder}/{state['live'][0]}"
+    with storage.fresh_folder(folder, storage.STAGING_PREFIX) as staging:
+        _write_parts(rows, staging, header=True)
+        parts = _part_files(spark, staging).where("n_bytes > 0")
+        if parts.isEmpty():
+            storage.write_file(f"{staging}/part-header", [_header(rows.columns)], staging)
+            parts = _part_files(spark, staging).where("n_bytes > 0")
+        set_aside(_part_files(spark, folder).where("endswith(object_name, '.csv')"), folder)
+        move_files(parts, staging, folder, ending=".csv" if len(rows.columns) == 1 else "")
+    return folder
 
 
 def _header(columns: Sequence[str]) -> bytes:
@@ -85,13 +104,13 @@ def _pieces(name: str, header: str, parts: str) -> Iterator[dict]:
 
 def _assemble(spark: SparkSession, parts_by_name: Mapping[str, str], columns: Sequence[str], folder: str) -> None:
     """Turn each folder of finished parts into one named file with a header in `folder`."""
-    with work_folder(spark) as work, storage.fresh_folder(folder, ".incoming-") as staging:
+    with work_folder(spark) as work, storage.fresh_folder(folder, storage.STAGING_PREFIX) as staging:
         storage.write_file(f"{work}/header", [_header(columns)], work)
         pieces = [piece for name, parts in parts_by_name.items() for piece in _pieces(name, f"{work}/header", parts)]
         n_tasks = len(parts_by_name) + sum(piece["n_bytes"] for piece in pieces) // copying.RANGE_BYTES
         copying.join_pieces(spark.createDataFrame(pa.Table.from_pylist(pieces)), staging, n_tasks)
-        for name in parts_by_name:
-            storage.move(f"{staging}/{name}", f"{folder}/{name}")
+        finished = list_files(spark, staging, recursive=False).where(F.col("object_name").isin(*parts_by_name))
+        move_files(finished, staging, folder)
 
 
 def export_csv_file(rows: DataFrame, path: str) -> None:
@@ -103,19 +122,20 @@ def export_csv_file(rows: DataFrame, path: str) -> None:
     spark = rows.sparkSession
     path = qualify(spark, path)
     with work_folder(spark) as parts:
-        _writer(rows).csv(parts, mode="append")
+        _write_parts(rows, parts)
         _assemble(spark, {posixpath.basename(path): parts}, rows.columns, storage.parent(path))
 
 
 def export_csv_files(rows: DataFrame, folder: str) -> str:
     """Export each row to the file that its `file_name` column names; only files with rows exist.
 
-    Like `export_csv`, this replaces the earlier export whole and returns the subfolder with the files.
+    Like `export_csv`, this replaces the earlier export whole and returns the URI of `folder`.
     """
     spark = rows.sparkSession
     folder = qualify(spark, folder)
-    with work_folder(spark) as parts, storage.fresh_folder(folder, "export-", keep=True) as export:
-        _writer(rows).partitionBy("file_name").csv(parts, mode="append")
+    before = last_commit(folder)
+    with work_folder(spark) as parts, storage.fresh_folder(folder, storage.STAGING_PREFIX) as export:
+        _write_parts(rows, parts, partition_by=["file_name"])
         parts_by_name = {
             unquote(entry.base_name.removeprefix("file_name=")): f"{parts}/{entry.base_name}"
             for entry in storage.entries(parts)
@@ -125,5 +145,8 @@ def export_csv_files(rows: DataFrame, folder: str) -> str:
             raise ValueError("a file name must not contain '/'")
         if parts_by_name:
             _assemble(spark, parts_by_name, rows.drop("file_name").columns, export)
-    commit(folder, [posixpath.basename(export)])
-    return export
+        own_names = sorted({*before.get("names", ()), *parts_by_name})
+        commit(folder, before, names=own_names)
+        set_aside(list_files(spark, folder, recursive=False).where(F.col("object_name").isin(own_names)), folder)
+        move_files(list_files(spark, export, recursive=False), export, folder)
+    return folder

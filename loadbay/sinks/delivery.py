@@ -1,7 +1,7 @@
 """Copying files, byte for byte, to a flat destination folder.
 
 Only names travel through Spark. Tasks stream the bytes from source to destination in bounded memory:
-small files several to a task, and large ones in ranges.
+small files several to a task, and large ones in ranges where the destination can take those.
 """
 
 import hashlib
@@ -10,9 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from loadbay import storage
-from loadbay.operators.tasks import flat_map, for_each
+from loadbay.operators.tasks import flat_map
 from loadbay.session import materialize, qualify
 from loadbay.sinks import copying
+from loadbay.sinks.replacing import move_files
 from loadbay.sources.listing import workload
 
 RECEIPTS = "file_name string, object_name string, n_bytes bigint, sha256 string"
@@ -27,54 +28,40 @@ def fingerprint(path: str, max_bytes: int | None = None) -> tuple[int, str]:
     return n_bytes, digest.hexdigest()
 
 
-def stage_file(staging: str, file_name: str, object_name: str, path: str | None, hashed: bool) -> list[tuple]:
-    """Copy one file into the folder `staging`, and make its receipt from the bytes that arrived there.
+def stage_file(staging: str, file_name: str, object_name: str, path: str | None) -> list[tuple]:
+    """Copy one file into the folder `staging`, and make its receipt. Its bytes are read only once.
 
-    A file without a `path` is there already.
+    A file without a `path` has been copied there in ranges, and is only hashed.
     """
     staged = f"{staging}/{file_name}"
-    if path is not None:
-        storage.write_file(staged, storage.read_chunks(path), staging)
-    n_bytes, sha256 = fingerprint(staged) if hashed else (storage.describe(staged).size, None)
-    return [(file_name, object_name, n_bytes, sha256)]
+    if path is None:
+        return [(file_name, object_name, *fingerprint(staged))]
+    digest = hashlib.sha256()
+    storage.write_file(staged, (digest.update(chunk) or chunk for chunk in storage.read_chunks(path)), staging)
+    return [(file_name, object_name, storage.describe(staged).size, digest.hexdigest())]
 
 
-def reveal_file(staging: str, file_name: str) -> None:
-    """Move a staged file up to its final name, unless an earlier attempt of the same task has done so."""
-    final = f"{storage.parent(staging)}/{file_name}"
-    try:
-        storage.move(f"{staging}/{file_name}", final)
-    except FileNotFoundError:
-        if not storage.describe(final).is_file:
-            raise
-
-
-def deliver(
-    files: DataFrame, destination: str, hash_large_files: bool = True, receipts_folder: str | None = None
-) -> DataFrame:
+def deliver(files: DataFrame, destination: str, receipts_folder: str | None = None) -> DataFrame:
     """Copy each file of a listing to `destination` under its `file_name`, which must be unique.
 
     All files are first copied to a hidden folder there, and only then given their final names. So no
     half-written file is ever visible, and a failed copy leaves the destination as it was.
 
-    Returns one receipt per file. They are kept in `receipts_folder` or the shared folder, so using them
-    copies nothing again. A SHA-256 can only be computed from start to end by one task, so
-    `hash_large_files` lets a caller do without it for large files.
+    Returns one receipt per file, with its SHA-256 whatever its size. Receipts are kept in `receipts_folder`
+    or the shared folder, so using them copies nothing again.
     """
     spark = files.sparkSession
-    plain_name = "if(contains(file_name, '/'), raise_error('not a plain file name: ' || file_name), true)"
-    files, is_large = files.where(plain_name), f"n_bytes > {copying.RANGE_BYTES}"
-    work = workload(files)
-    with storage.fresh_folder(qualify(spark, destination), ".incoming-") as staging:
-        if work.largest > copying.RANGE_BYTES:
-            pieces = files.where(is_large).selectExpr("file_name AS name", "0L AS offset", "path", "n_bytes")
+    destination = qualify(spark, destination)
+    files = files.where("if(contains(file_name, '/'), raise_error('not a plain file name: ' || file_name), true)")
+    work, in_ranges = workload(files), "false"
+    with storage.fresh_folder(destination, storage.STAGING_PREFIX) as staging:
+        if work.largest > copying.RANGE_BYTES and storage.is_mounted(destination):
+            in_ranges = f"n_bytes > {copying.RANGE_BYTES}"
+            pieces = files.where(in_ranges).selectExpr("file_name AS name", "0L AS offset", "path", "n_bytes")
             copying.join_pieces(pieces, staging, work.n_tasks(spark, copying.RANGE_BYTES))
         remaining = files.repartition(work.n_tasks(spark)).selectExpr(
-            "file_name",
-            "object_name",
-            f"if({is_large}, NULL, path) AS path",
-            f"if({is_large}, {hash_large_files}, true) AS hashed",
+            "file_name", "object_name", f"if({in_ranges}, NULL, path) AS path"
         )
         receipts = materialize(flat_map(remaining, partial(stage_file, staging), RECEIPTS), receipts_folder)
-        for_each(receipts.select("file_name"), partial(reveal_file, staging))
+        move_files(receipts.selectExpr("file_name AS object_name", "n_bytes"), staging, destination)
     return receipts

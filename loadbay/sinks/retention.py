@@ -4,7 +4,6 @@ The library deletes nothing that an earlier run wrote. These listings tell whoev
 what may expire. Take them while nothing is writing there, as an unfinished write looks obsolete too.
 """
 
-from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,21 +11,18 @@ from pyspark.sql import functions as F
 
 from loadbay.session import qualify
 from loadbay.sinks.commits import last_commit
+from loadbay.sinks.replacing import SUPERSEDED
 from loadbay.sinks.tables import VERSIONS_SUFFIX
 from loadbay.sources.listing import list_files
 
 
-def _files_outside(spark: SparkSession, folder: str, live: Sequence[str]) -> DataFrame:
-    holder = F.regexp_extract("object_name", "(?s)(.*)/", 1)
-    return list_files(spark, folder).where(~holder.isin("", "_commits", *live))
-
-
 def superseded_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of an export, an archive or `StoredTables` in `folder` that its last commit does not use."""
-    state = last_commit(qualify(spark, folder))
-    if not state:
-        raise FileNotFoundError(f"nothing has been committed in {folder}")
-    return _files_outside(spark, folder, state["live"])
+    """The files that an export, an archive or a delivery has set aside, or that `StoredTables` no longer use."""
+    live = last_commit(qualify(spark, folder)).get("live")
+    if live is None:
+        return list_files(spark, folder, f"{SUPERSEDED}/")
+    layer = F.regexp_extract("object_name", "^([^/]+/[^/]+)/", 1)
+    return list_files(spark, folder).where(~layer.isin("", *live))
 
 
 def superseded_table_files(spark: SparkSession, name: str) -> DataFrame:
@@ -36,4 +32,4 @@ def superseded_table_files(spark: SparkSession, name: str) -> DataFrame:
     versions, _, current = unquote(location).rpartition("/")
     if not versions.endswith(VERSIONS_SUFFIX):
         raise ValueError(f"{name} was not written by replace_table")
-    return _files_outside(spark, versions, [current]).where(~F.col("object_name").startswith(f"{current}/"))
+    return list_files(spark, versions, "version-").where(~F.col("object_name").startswith(f"{current}/"))

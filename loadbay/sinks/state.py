@@ -3,14 +3,15 @@
 This is the usual base-and-deltas pattern for a lake without a table format. A batch adds one folder
 (a layer) per table with just the rows that it changes, and one commit makes all of them current
 together. In a table with a key, the row in the newest layer counts. Layers are merged now and then, so
-that reading stays cheap.
+that reading stays cheap. A large layer is cut into parts by a hash of the first key column, so that a
+lookup reads only the parts that its keys fall into.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,9 @@ from loadbay.session import qualify
 from loadbay.sinks.commits import commit, last_commit
 
 MAX_LAYERS = 16
+PART_BYTES = 32 << 20
+# The number of parts is a power of two up to this, so a key's part here gives its part in every layer.
+MAX_PARTS = 1 << 17
 
 
 class Table(NamedTuple):
@@ -34,6 +38,7 @@ class _Layer(NamedTuple):
     number: int
     folder: str
     n_bytes: int
+    n_parts: int = 1
 
 
 class _Transaction(NamedTuple):
@@ -41,8 +46,13 @@ class _Transaction(NamedTuple):
     new_folders: ExitStack
 
 
+def _write_files(rows: DataFrame, folder: str) -> dict[str, int]:
+    rows.write.parquet(folder, mode="append")
+    return {entry.base_name: entry.size for entry in storage.entries(folder) if entry.extension == "parquet"}
+
+
 class StoredTables:
-    """A few tables in one folder that always change together. There is one writer at a time."""
+    """A few tables in one folder that always change together. Of two writers at a time, the second fails."""
 
     def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, Table]):
         self._spark = spark
@@ -76,10 +86,13 @@ class StoredTables:
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows that match `keys` in its columns, which must be part of the table's key.
 
-        Null matches null. Only the matching rows are shuffled, unless the keys are too many to broadcast.
+        Null matches null. If `keys` has the first key column, parts without any of them are not opened.
+        Only the matching rows are shuffled, unless the keys are too many to broadcast.
         """
-        layers = self._layers(name)
-        rows = self._scan(name, layers)
+        layers, parts = self._layers(name), None
+        if self._tables[name].key[0] in keys.columns and any(layer.n_parts > 1 for layer in layers):
+            parts = [row[0] for row in keys.select(self._part(name, MAX_PARTS)).distinct().collect()]
+        rows = self._scan(name, layers, parts)
         if layers:
             rows = skew_join(rows, broadcast_if_small(keys), keys.columns, "semi")
         return self._live(self._newest(name, rows, len(layers)))
@@ -87,7 +100,8 @@ class StoredTables:
     @contextmanager
     def transaction(self, batch_id: int | None = None) -> Iterator[None]:
         """Commit the writes of a block together. If it fails, the tables stay as they were."""
-        layers = {name: self._layers(name) for name in self._tables}
+        before = last_commit(self._folder)
+        layers = {name: self._committed_layers(before, name) for name in self._tables}
         with ExitStack() as new_folders:
             self._open = _Transaction(layers, new_folders)
             try:
@@ -96,8 +110,8 @@ class StoredTables:
                     layers[name] = self._merged_layers(name)
             finally:
                 self._open = None
-        live = (layer.folder for table in layers.values() for layer in table)
-        commit(self._folder, live, batch_id=batch_id, layers=layers)
+        live = [layer.folder for table in layers.values() for layer in table]
+        commit(self._folder, before, live=live, batch_id=batch_id, layers=layers)
 
     def write(self, name: str, rows: DataFrame, delete_if: str = "false") -> DataFrame:
         """Within a transaction, add `rows` to a table, and return them as read back from storage.
@@ -114,15 +128,39 @@ class StoredTables:
     def _layers(self, name: str) -> list[_Layer]:
         if self._open is not None:
             return self._open.layers[name]
-        return [_Layer(*layer) for layer in last_commit(self._folder).get("layers", {}).get(name, [])]
+        return self._committed_layers(last_commit(self._folder), name)
+
+    @staticmethod
+    def _committed_layers(state: Mapping, name: str) -> list[_Layer]:
+        return [_Layer(*layer) for layer in state.get("layers", {}).get(name, [])]
+
+    def _part(self, name: str, n_parts: int) -> Column:
+        column = self._tables[name].key[0]
+        return F.pmod(F.xxhash64(F.col(column).cast(self._schema(name)[column].dataType)), F.lit(n_parts))
 
     def _write_layer(self, name: str, rows: DataFrame) -> _Layer:
         number = max((layer.number for layer in self._layers(name)), default=0) + 1
         fresh = storage.fresh_folder(f"{self._folder}/{name}", f"{number:08d}-", keep=True)
         folder = self._open.new_folders.enter_context(fresh)
-        rows.withColumn("_layer", F.lit(number)).to(self._schema(name)).write.parquet(folder, mode="append")
-        n_bytes = sum(entry.size or 0 for entry in storage.entries(folder))
-        return _Layer(number, folder.removeprefix(f"{self._folder}/"), n_bytes)
+        rows = rows.withColumn("_layer", F.lit(number)).to(self._schema(name))
+        if self._tables[name].key:
+            n_bytes, n_parts = self._write_parts(name, rows, folder)
+        else:
+            n_bytes, n_parts = sum(_write_files(rows, folder).values()), 1
+        return _Layer(number, folder.removeprefix(f"{self._folder}/"), n_bytes, n_parts)
+
+    def _write_parts(self, name: str, rows: DataFrame, folder: str) -> tuple[int, int]:
+        """Write `rows` to learn their size, and cut them into parts if that calls for it; give both figures."""
+        with storage.fresh_folder(folder, "uncut-") as uncut:
+            files = _write_files(rows, uncut)
+            n_parts = min(1 << (sum(files.values()) // PART_BYTES).bit_length(), MAX_PARTS)
+            if n_parts == 1:
+                for file in files:
+                    storage.move(f"{uncut}/{file}", f"{folder}/{file}")
+            else:
+                cut = self._spark.read.parquet(uncut).withColumn("_part", self._part(name, n_parts))
+                cut.hint("rebalance", "_part").write.partitionBy("_part").parquet(folder, mode="append")
+        return sum(files.values()), n_parts
 
     def _merged_layers(self, name: str) -> list[_Layer]:
         """Once there are too many layers, merge the newest ones; a much larger old one is left alone."""
@@ -137,9 +175,17 @@ class StoredTables:
     def _schema(self, name: str) -> StructType:
         return StructType.fromDDL(f"{self._tables[name].schema}, _deleted boolean, _layer bigint")
 
-    def _scan(self, name: str, layers: Sequence[_Layer]) -> DataFrame:
-        folders = [f"{self._folder}/{layer.folder}" for layer in layers]
-        rows = self._spark.read.schema(self._schema(name)).parquet(*folders)
+    def _folders(self, layer: _Layer, parts: Sequence[int] | None) -> list[str]:
+        """The layer's folder, or just those of its parts that hold some of the `parts` of `MAX_PARTS`."""
+        folder = f"{self._folder}/{layer.folder}"
+        wanted = {f"_part={part % layer.n_parts}" for part in parts or ()}
+        if parts is None or len(wanted) == layer.n_parts:
+            return [folder]
+        return [f"{folder}/{entry.base_name}" for entry in storage.entries(folder) if entry.base_name in wanted]
+
+    def _scan(self, name: str, layers: Sequence[_Layer], parts: Sequence[int] | None = None) -> DataFrame:
+        folders = [folder for layer in layers for folder in self._folders(layer, parts)]
+        rows = self._spark.read.schema(self._schema(name)).parquet(*folders, recursiveFileLookup=True)
         return rows if folders else rows.limit(0)
 
     def _newest(self, name: str, rows: DataFrame, n_layers: int) -> DataFrame:

@@ -7,7 +7,7 @@ Only those counts are shuffled; records go straight from the task that cuts them
 splits and converts their fields.
 """
 
-import math
+import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,15 +20,18 @@ from pyspark.sql.types import StructType
 
 from loadbay import storage
 from loadbay.functions.text import BYTE_ORDER_MARK
+from loadbay.operators.joins import of_unknown_size
 from loadbay.operators.records import typed_records
 from loadbay.operators.tasks import flat_map
 from loadbay.session import qualify
-from loadbay.sources.listing import byte_ranges, list_files, workload
+from loadbay.sources.listing import byte_ranges, list_files, listing_of, workload
 
-MIN_RANGE_BYTES = 4 << 20
 MAX_RANGE_BYTES = 16 << 20
 LOOKAHEAD_BYTES = 64 << 10
+# No JVM string could hold much more. A longer record is a fault of its file, like any other.
 MAX_RECORD_BYTES = 1 << 30
+# A quote that is never closed makes the rest of the file one record, of which only this much is shown.
+MAX_UNCLOSED_BYTES = 1 << 20
 RECORDS_PER_BATCH = 10_000
 
 _QUOTE, _CR, _LF = b'"\r\n'
@@ -44,10 +47,10 @@ class _Block(NamedTuple):
     n_quotes: int  # within the range itself
     breaks: np.ndarray  # positions of all LFs
     parity: np.ndarray  # per LF: the quotes before it, modulo 2
-    leads_line: np.ndarray  # per LF: it lies within the range, and a line that is not empty follows
+    leads_line: np.ndarray  # per LF: it lies within the range, and a line that counts follows
 
 
-def _read_block(path: str, start: int, stop: int, lookahead: int) -> _Block:
+def _read_block(path: str, start: int, stop: int, lookahead: int, keep_empty: bool) -> _Block:
     with storage.open_file(path) as file:
         reaches_end = stop + lookahead >= file.size()
         raw = file.read_at(min(stop + lookahead, file.size()) - start, start)
@@ -59,41 +62,62 @@ def _read_block(path: str, start: int, stop: int, lookahead: int) -> _Block:
     data = np.frombuffer(raw + b"\n" if reaches_end else raw, np.uint8)
     quotes, breaks = np.flatnonzero(data == _QUOTE), np.flatnonzero(data == _LF)
     first, second = data.take(breaks + 1, mode="clip"), data.take(breaks + 2, mode="clip")
-    leads_line = (breaks < n_own) & (first != _LF) & ~((first == _CR) & (second == _LF))
+    is_filled = (first != _LF) & ~((first == _CR) & (second == _LF))
+    leads_line = (breaks < n_own) & (breaks < len(raw) - 1 if keep_empty else is_filled)
     parity = np.searchsorted(quotes, breaks) % 2
     return _Block(data, reaches_end, int(np.searchsorted(quotes, n_own)), breaks, parity, leads_line)
 
 
-def _count_range(file_path: str, path: str, start: int, stop: int, n_bytes: int) -> list[tuple]:
+def _count_range(keep_empty: bool, file_path: str, path: str, start: int, stop: int, n_bytes: int) -> list[tuple]:
     """Count a range's quotes, and the records that begin in it for either state it may start in."""
     if stop == n_bytes:
         return [(file_path, path, start, stop, 0, 0, 0)]  # no later range depends on it
-    block = _read_block(path, start, stop, LOOKAHEAD_BYTES)
+    block = _read_block(path, start, stop, LOOKAHEAD_BYTES, keep_empty)
     n_records = np.bincount(block.parity[block.leads_line], minlength=2).tolist()
     return [(file_path, path, start, stop, block.n_quotes, *n_records)]
 
 
-def _range_records(path: str, start: int, stop: int, inside: int) -> pa.Array:
+def _follow_record(path: str, position: int, inside: int) -> tuple[int, int]:
+    """Where the record that is under way at `position` ends, and whether that is the file's end inside quotes."""
+    for chunk in storage.read_chunks(path, position):
+        data = np.frombuffer(chunk, np.uint8)
+        quotes, breaks = np.flatnonzero(data == _QUOTE), np.flatnonzero(data == _LF)
+        line_ends = breaks[np.searchsorted(quotes, breaks) % 2 == inside]
+        if len(line_ends):
+            return position + int(line_ends[0]), 0
+        position, inside = position + len(chunk), (inside + len(quotes)) % 2
+    return position, inside
+
+
+def _block_records(block: _Block, inside: int) -> tuple[pa.Array, bool]:
+    """The records that begin in a block's own range, and whether the block holds all of the last one."""
+    line_ends = block.breaks[block.parity == inside]
+    begins = block.breaks[(block.parity == inside) & block.leads_line] + 1
+    if not len(begins):
+        return pa.array([], pa.binary()), True
+    ends = np.append(line_ends - (block.data[line_ends - 1] == _CR), len(block.data) - 1)
+    cuts = np.column_stack([begins, ends[np.searchsorted(line_ends, begins)]]).astype(np.int32)
+    records = pa.Array.from_buffers(pa.binary(), cuts.size - 1, [None, pa.py_buffer(cuts), pa.py_buffer(block.data)])
+    return records[::2], block.reaches_end or line_ends[-1] > begins[-1]
+
+
+def _range_records(path: str, start: int, stop: int, inside: int, keep_empty: bool) -> pa.Array:
     """The records that begin in a range, the last one followed to its end beyond the range."""
-    lookahead = LOOKAHEAD_BYTES
-    while lookahead <= MAX_RECORD_BYTES:
-        block = _read_block(path, start, stop, lookahead)
-        line_ends = block.breaks[block.parity == inside]
-        begins = block.breaks[(block.parity == inside) & block.leads_line] + 1
-        if not len(begins):
-            return pa.array([], pa.binary())
-        if block.reaches_end or line_ends[-1] > begins[-1]:
-            ends = np.append(line_ends - (block.data[line_ends - 1] == _CR), len(block.data) - 1)
-            cuts = np.column_stack([begins, ends[np.searchsorted(line_ends, begins)]]).astype(np.int32)
-            buffers = [None, pa.py_buffer(cuts), pa.py_buffer(block.data)]
-            return pa.Array.from_buffers(pa.binary(), cuts.size - 1, buffers)[::2]
-        lookahead *= 4
-    raise ValueError(f"{path}: a record near byte {stop} does not end; a quote is probably left open")
-
-
-def _cut_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block = _read_block(path, start, stop, LOOKAHEAD_BYTES, keep_empty)
+    records, is_whole = _block_records(block, inside)
+    if is_whole:
+        return records
+    end, is_unclosed = _follow_record(path, stop, (inside + block.n_quotes) % 2)
+    if end - stop <= (MAX_UNCLOSED_BYTES if is_unclosed else MAX_RECORD_BYTES):
+        return _block_records(_read_block(path, start, stop, end + 1 - stop, keep_empty), inside)[0]
+    beginning = records[-1].as_py()[:MAX_UNCLOSED_BYTES].decode(errors="ignore").encode()
+    stand_in = beginning + b'"' * (1 - beginning.count(b'"') % 2) if is_unclosed else None
+    return pa.concat_arrays([records[:-1], pa.array([stand_in], pa.binary())])
+
+
+def _cut_records(keep_empty: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in (row for batch in batches for row in batch.to_pylist()):
-        records = _range_records(piece["path"], piece["start"], piece["stop"], piece["inside"])
+        records = _range_records(piece["path"], piece["start"], piece["stop"], piece["inside"], keep_empty)
         for offset in range(0, len(records), RECORDS_PER_BATCH):
             some = records.slice(offset, RECORDS_PER_BATCH)
             numbers = np.arange(len(some)) + piece["n_before"] + offset
@@ -101,38 +125,38 @@ def _cut_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, names=["file_path", "record_no", "record"])
 
 
-def _with_start_state(ranges: DataFrame) -> DataFrame:
+def _with_start_state(ranges: DataFrame, keep_empty: bool) -> DataFrame:
     """Add whether each range starts `inside` quotes, and how many records of its file come before it."""
     earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     n_records = F.expr("if(inside = 1, n_if_inside, n_if_outside)")
     return (
-        flat_map(ranges, _count_range, f"{_RANGES}, {_COUNTS}")
+        flat_map(ranges, functools.partial(_count_range, keep_empty), f"{_RANGES}, {_COUNTS}")
         .withColumn("inside", F.zeroifnull(F.sum("n_quotes").over(earlier)) % 2)
         .withColumn("n_before", F.zeroifnull(F.sum(n_records).over(earlier)))
     )
 
 
-def scan_records(files: DataFrame, encoding: str = "UTF-8", range_bytes: int | None = None) -> DataFrame:
+def scan_records(
+    files: DataFrame, encoding: str = "UTF-8", range_bytes: int | None = None, keep_empty: bool = False
+) -> DataFrame:
     """The data records of a listing's files: `file_path`, `record_no` from 1, and the raw `record`.
 
-    LF and CRLF both end a record, empty lines are ignored, and each file's first record is its header.
-    `encoding` must spell quotes and line ends as ASCII does. `range_bytes` is by default chosen to
-    keep all cores busy.
+    LF and CRLF both end a record, and each file's first record is its header. Empty lines are ignored
+    unless `keep_empty` is set. `encoding` must spell quotes and line ends as ASCII does. `range_bytes`
+    is by default chosen to keep all cores busy.
     """
     spark = files.sparkSession
     work = workload(files)
-    if range_bytes is None:
-        even_share = math.ceil(work.n_bytes / spark.sparkContext.defaultParallelism)
-        range_bytes = min(max(even_share, MIN_RANGE_BYTES), MAX_RANGE_BYTES)
+    range_bytes = range_bytes or work.range_bytes(spark, MAX_RANGE_BYTES)
     n_tasks = work.n_tasks(spark, range_bytes)
 
     ranges = byte_ranges(files.selectExpr("object_name AS file_path", "path", "n_bytes"), range_bytes)
     if work.largest > range_bytes:
-        ranges = _with_start_state(ranges.repartition(n_tasks))
+        ranges = _with_start_state(ranges.repartition(n_tasks), keep_empty)
     else:
         ranges = ranges.selectExpr("*", "0 AS inside", "0 AS n_before")
-    records = ranges.repartition(n_tasks).mapInArrow(
-        _cut_records, "file_path string, record_no bigint, record binary"
+    records = of_unknown_size(ranges.repartition(n_tasks)).mapInArrow(
+        lambda batches: _cut_records(keep_empty, batches), "file_path string, record_no bigint, record binary"
     )
     text = F.col("record").cast("string") if encoding.upper() == "UTF-8" else F.decode("record", encoding)
     return records.where("record_no > 0").withColumn("record", text)
@@ -146,11 +170,7 @@ def csv_files(spark: SparkSession, path: str) -> DataFrame:
         return list_files(spark, path, recursive=False).where("object_name NOT RLIKE '^[._]'")
     if not found.is_file:
         raise FileNotFoundError(f"there is no CSV file at {path}")
-    return spark.range(1, numPartitions=1).select(
-        F.lit(found.base_name).alias("object_name"),
-        F.lit(path).alias("path"),
-        F.expr(f"{found.size}L AS n_bytes"),
-    )
+    return listing_of(spark, storage.parent(path), [(found.base_name, found.size)])
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
@@ -158,6 +178,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str =
 
     The header is skipped and fields bind by position, untrimmed. An empty field is null, or ``''`` if it
     is quoted. Any record that does not fit fails the job with its file, position and reason.
-    Store the rows before joining them: Spark knows only the size of the listing, and might broadcast them.
+    All that `loadbay.sinks.csv` writes is accepted; under a schema of one field, an empty line is a null.
     """
-    return typed_records(scan_records(csv_files(spark, path), encoding), schema)
+    records = scan_records(csv_files(spark, path), encoding, keep_empty=len(schema) == 1)
+    return typed_records(records, schema, exported=True)

@@ -1,91 +1,126 @@
-"""Text files as one row per line, in batch or as a stream.
+"""Text files as one row per line.
 
-Only LF ends a line, so a lone CR is data. A byte order mark at the start of a file is not part of its
-first line. As with all of Spark's readers, files named ``_*`` or ``.*`` are taken to be bookkeeping.
+Only LF ends a line, so a lone CR is data, and so is a byte order mark. Every file counts, whatever its name.
+Spark's text reader cannot give that: it passes over names that start with ``_`` or ``.``, strips the mark,
+and does not tell which line is a file's first. So files are cut into byte ranges, and tasks hand the lines
+of each range to the JVM as slices of one buffer. No Python code runs per line, and no line is shuffled.
 """
 
 import posixpath
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import drop_trailing_cr
-from loadbay.sources.listing import ANY_FILE_AGE
+from loadbay import storage
+from loadbay.operators.joins import of_unknown_size
+from loadbay.sources.listing import matching_files, workload
 
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+BLOCK_BYTES = 1 << 20
+MAX_RANGE_BYTES = 64 << 20
+# Compressed files are known by their endings. They cannot be cut, so one task streams each.
+CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
 
+_CR, _LF = b"\r\n"
 
-def literal_pattern(path: str) -> str:
-    """The pattern that matches `path` and nothing else."""
-    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
+def whole_lines(chunks: Iterable[bytes], start: int = 0, stop: float = np.inf) -> Iterator[bytes]:
+    """Blocks of the lines that begin from byte `start` up to `stop`, each with its LF.
 
-def _reader_options(pattern: str) -> dict[str, str]:
-    """A pattern selects files by name, not the contents of like-named folders; a folder is read whole."""
-    name = posixpath.basename(pattern)
-    selection = {"pathGlobFilter": name} if _GLOB_CHARACTER.search(name) else {"recursiveFileLookup": "true"}
-    return {"lineSep": "\n", **selection}
-
-
-def _differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    previous = None
-    for batch in batches:
-        values = batch.to_numpy()
-        differs = values != np.roll(values, 1)
-        if len(values):
-            differs[0], previous = values[0] != previous, values[-1]
-        yield pa.array(differs)
-
-
-def _without_headers(scan: DataFrame) -> DataFrame:
-    """Drop the first line of each file, in the same pass and without a shuffle.
-
-    The text reader numbers no lines, but a task reads its file splits one after another, each in
-    order. A header is therefore the line at which a task enters a split that starts at byte 0. Only
-    an eight-byte split key per line goes to Python to find those; the text stays in the JVM.
+    The `chunks` are the content from the byte before `start`, or from the beginning if there is none.
     """
-    enters_split = F.arrow_udf(_differs_from_previous, "boolean").asNondeterministic()
-    split_start = F.col("_metadata.file_block_start")
-    is_header = enters_split(F.xxhash64("_metadata.file_path", split_start)) & (split_start == 0)
-    return scan.select("value", is_header.alias("is_header")).where("NOT is_header")
+    position, pending, in_earlier_line = max(start - 1, 0), [], start > 0
+    for chunk in chunks:
+        first = chunk.find(b"\n") + 1 if in_earlier_line else 0
+        last = chunk.find(b"\n", int(min(max(stop - 1 - position, 0), len(chunk)))) + 1
+        position += len(chunk)
+        if in_earlier_line and not first:
+            if position >= stop:
+                return
+            continue
+        in_earlier_line = False
+        end = last or chunk.rfind(b"\n") + 1
+        if end > first:
+            yield b"".join([*pending, chunk[first:end]])
+            pending = []
+        if last:
+            return
+        pending.append(chunk[end:])
+    if any(pending):
+        yield b"".join([*pending, b"\n"])
+
+
+def range_blocks(path: str, start: int, stop: int) -> Iterator[bytes]:
+    """`whole_lines` for a byte range of a file that is not compressed."""
+    with storage.open_file(path) as file:
+        file.seek(max(start - 1, 0))
+        yield from whole_lines(iter(lambda: file.read(BLOCK_BYTES), b""), start, stop)
+
+
+def split_lines(block: bytes, keep_cr: bool = False) -> pa.Array:
+    """The lines of a block without their LF, and unless `keep_cr` is set without one CR before it."""
+    data = np.frombuffer(block, np.uint8)
+    breaks = np.flatnonzero(data == _LF)
+    cuts = np.zeros(2 * len(breaks) + 1, np.int32)
+    cuts[1::2], cuts[2::2] = breaks if keep_cr else breaks - (data[breaks - 1] == _CR), breaks + 1
+    lines_and_ends = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(block)])
+    return lines_and_ends.take(np.arange(0, len(lines_and_ends), 2))
+
+
+def line_ranges(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
+    """The files of a listing, or of a stream of listing rows, dealt out to tasks as ranges from `start` to `stop`."""
+    spark = files.sparkSession
+    if files.isStreaming:
+        range_bytes, n_tasks = range_bytes or MAX_RANGE_BYTES, spark.sparkContext.defaultParallelism
+    else:
+        work = workload(files)
+        range_bytes = range_bytes or work.range_bytes(spark, MAX_RANGE_BYTES)
+        n_tasks = work.n_tasks(spark, range_bytes)
+    is_packed = F.concat(F.lit("."), F.substring_index("path", ".", -1)).isin(*CODECS)
+    last_start = F.when(is_packed | (F.col("n_bytes") == 0), 0).otherwise(F.col("n_bytes") - 1)
+    starts = files.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(range_bytes))))
+    ranges = starts.withColumn("stop", F.col("start") + range_bytes).repartition(n_tasks)
+    return ranges if files.isStreaming else of_unknown_size(ranges)
+
+
+def _is_checksum(path: str) -> bool:
+    """Whether this is one of the binary side files that Hadoop keeps on a mounted filesystem."""
+    name = posixpath.basename(path)
+    return name.startswith(".") and name.endswith(".crc") and b"".join(storage.read_chunks(path, 0, 4)) == b"crc\0"
+
+
+def _blocks(path: str, start: int, stop: int) -> Iterator[bytes]:
+    if codec := CODECS.get("." + path.rpartition(".")[2]):
+        with pa.CompressedInputStream(storage.open_file(path), codec) as content:
+            yield from whole_lines(iter(lambda: content.read(BLOCK_BYTES), b""))
+    elif not _is_checksum(path):
+        yield from range_blocks(path, start, stop)
+
+
+def lines_of_files(
+    files: DataFrame, skip_header: bool = False, keep_cr: bool = False, range_bytes: int | None = None
+) -> DataFrame:
+    """The lines, as `value`, of the files of a listing or of a stream of listing rows.
 
+    Blank and repeated lines are kept. One trailing CR is dropped unless `keep_cr` is set.
+    `skip_header` drops the first line of every file, whatever it holds.
+    """
 
-def _lines(scan: DataFrame, skip_header: bool, keep_cr: bool) -> DataFrame:
-    lines = _without_headers(scan) if skip_header else scan
-    return lines.select("value" if keep_cr else drop_trailing_cr("value").alias("value"))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (row for batch in batches for row in batch.to_pylist()):
+            for number, block in enumerate(_blocks(**piece)):
+                has_header = skip_header and piece["start"] == number == 0
+                yield pa.record_batch({"value": split_lines(block, keep_cr)[has_header:]})
 
+    ranges = line_ranges(files, range_bytes).select("path", "start", "stop")
+    return ranges.mapInArrow(read, "value binary").selectExpr("string(value) AS value")
 
-def read_lines(
-    spark: SparkSession, pattern: str, skip_header: bool = False, keep_cr: bool = False
-) -> DataFrame:
-    """The lines, as `value`, of a file, a folder or the files that match a glob pattern.
 
-    Blank and repeated lines are kept. One trailing CR is dropped unless `keep_cr` is set.
-    `skip_header` drops the first line of every file, whatever it holds.
+def read_lines(spark: SparkSession, pattern: str, skip_header: bool = False, keep_cr: bool = False) -> DataFrame:
+    """`lines_of_files` for a file, a folder or the files that match a glob pattern.
 
     Raises `FileNotFoundError` if the file or folder does not exist, or no file matches the pattern.
     """
-    options = _reader_options(pattern)
-    try:
-        scan = spark.read.options(**options).text(pattern)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        scan = None
-    may_select_nothing = "pathGlobFilter" in options or posixpath.basename(pattern).startswith(("_", "."))
-    if scan is None or (may_select_nothing and scan.isEmpty() and not scan.inputFiles()):
-        raise FileNotFoundError(f"no data file matches {pattern}")
-    return _lines(scan, skip_header, keep_cr)
-
-
-def stream_lines(
-    spark: SparkSession, pattern: str, skip_header: bool = False, files_per_batch: int = 10_000
-) -> DataFrame:
-    """`read_lines` as a stream that picks up files as they arrive. Files must arrive whole."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _lines(reader.options(**_reader_options(pattern)).text(pattern), skip_header, keep_cr=False)
+    return lines_of_files(matching_files(spark, pattern), skip_header, keep_cr)

@@ -1,21 +1,25 @@
 """File listings as DataFrames of `object_name`, `path` and `n_bytes`.
 
 Spark's ``binaryFile`` source leaves out empty files and names that start with ``_`` or ``.``, and
-holds the whole listing in one process. Here tasks do the listing and every file counts.
+holds the whole listing in one process. Here every file counts, and tasks list all but small folders.
 """
 
+import itertools
 import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay import storage
+from loadbay.functions.text import matches
 from loadbay.operators.tasks import flat_map
 from loadbay.session import materialize, qualify
+from loadbay.sources.patterns import parse_pattern
 
 # Folders down to this depth are dealt out to tasks; deeper ones are walked by the task that finds them.
 FAN_OUT_DEPTH = 2
@@ -23,19 +27,23 @@ BYTES_PER_TASK = 128 << 20
 # Opening a file costs about as much as reading this many bytes.
 OPEN_COST_BYTES = 64 << 10
 MAX_TASKS = 200_000
-# By default a file stream ignores a file that arrives dated over a week before the newest one.
-ANY_FILE_AGE = "36500d"
+MIN_RANGE_BYTES = 4 << 20
+# A mounted folder with no more files than this is listed on the spot, which spares several jobs.
+FEW_FILES = 10_000
 
 _ENTRIES = "object_name string, n_bytes bigint"
+LISTING = f"{_ENTRIES}, path string"
+_OWN_STAGING = re.compile(re.escape(storage.STAGING_PREFIX) + "[0-9a-f]{32}")
 
 
 def _walk(root: str, folder: str, prefix: str, descend: bool) -> Iterator[tuple[str, int | None]]:
     """Yield the files in `folder` that match `prefix`, and with no size the folders that may hold more."""
-    for entry in storage.entries(f"{root}/{folder}".removesuffix("/")):
-        name = folder + entry.base_name
-        if entry.is_file and name.startswith(prefix):
-            yield name, entry.size
-        elif entry.type == FileType.Directory and (name.startswith(prefix) or prefix.startswith(f"{name}/")):
+    for base_name, n_bytes in storage.scan_folder(f"{root}/{folder}".removesuffix("/")):
+        name = folder + base_name
+        if n_bytes is not None:
+            if name.startswith(prefix):
+                yield name, n_bytes
+        elif (name.startswith(prefix) or prefix.startswith(f"{name}/")) and not _OWN_STAGING.fullmatch(base_name):
             yield from _walk(root, f"{name}/", prefix, descend) if descend else [(f"{name}/", None)]
 
 
@@ -59,6 +67,10 @@ def list_files(
     root = qualify(spark, root)
     if not missing_ok and storage.describe(root).type != FileType.Directory:
         raise FileNotFoundError(f"there is no folder at {root}")
+    if storage.is_mounted(root):
+        first = list(itertools.islice(_walk(root, "", prefix, descend=recursive), FEW_FILES + 1))
+        if len(first) <= FEW_FILES:
+            return listing_of(spark, root, [entry for entry in first if entry[1] is not None])
     top = spark.range(1, numPartitions=1).selectExpr("'' AS object_name", "bigint(NULL) AS n_bytes")
     entries = _open_folders(top, root, prefix, descend=False)
     for depth in range(1, FAN_OUT_DEPTH + 1) if recursive else ():
@@ -67,6 +79,33 @@ def list_files(
     return with_paths(materialize(entries.where("n_bytes IS NOT NULL")), root)
 
 
+def listing_of(spark: SparkSession, root: str, files: list[tuple[str, int]]) -> DataFrame:
+    """The listing of a few files below `root`, whose names and sizes are known."""
+    names, sizes = pa.array([name for name, _ in files], pa.string()), pa.array([n for _, n in files], pa.int64())
+    return with_paths(spark.createDataFrame(pa.table({"object_name": names, "n_bytes": sizes})), root)
+
+
+def matching_files(spark: SparkSession, pattern: str, missing_ok: bool = False) -> DataFrame:
+    """The listing of a file, of a folder at any depth, or of what a glob pattern matches.
+
+    A wildcard in the last segment selects files by name, not the contents of like-named folders. Raises
+    `FileNotFoundError` if the file or folder does not exist or nothing matches, unless `missing_ok` is set.
+    """
+    pattern = qualify(spark, pattern)
+    fixed, rest, names_files = parse_pattern(pattern)
+    root, _, prefix = fixed.rpartition("/")
+    if not rest:
+        found = storage.describe(fixed)
+        if found.is_file:
+            return listing_of(spark, root, [(prefix, found.size)])
+        return list_files(spark, fixed, missing_ok=missing_ok)
+    below = list_files(spark, root, prefix, recursive=pattern.count("/") > fixed.count("/"), missing_ok=True)
+    files = below.where(matches("object_name", f"(?s){re.escape(prefix)}{rest}{'' if names_files else '(?:/.*)?'}"))
+    if not missing_ok and files.isEmpty():
+        raise FileNotFoundError(f"no file matches {pattern}")
+    return files
+
+
 def with_paths(objects: DataFrame, root: str) -> DataFrame:
     """Add the `path` at which each `object_name` lies below `root`."""
     root = qualify(objects.sparkSession, root)
@@ -86,6 +125,10 @@ class Workload(NamedTuple):
     n_bytes: int
     largest: int
 
+    def range_bytes(self, spark: SparkSession, at_most: int) -> int:
+        """A size of byte range that keeps all cores busy."""
+        return min(max(math.ceil(self.n_bytes / spark.sparkContext.defaultParallelism), MIN_RANGE_BYTES), at_most)
+
     def n_tasks(self, spark: SparkSession, range_bytes: int | None = None) -> int:
         """How many tasks should share it, as whole files or cut into ranges of `range_bytes`."""
         n_pieces = self.n_files + (self.n_bytes // range_bytes if range_bytes else 0)
@@ -102,19 +145,3 @@ def byte_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
     """Cut each file of a listing into rows from byte `start` up to `stop`; an empty file gives none."""
     starts = files.where("n_bytes > 0").selectExpr("*", f"explode(sequence(0L, n_bytes - 1, {range_bytes})) AS start")
     return starts.selectExpr("*", f"least(start + {range_bytes}, n_bytes) AS stop")
-
-
-def watch_files(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """A stream of listing rows for the files that appear below `root`; no content is read.
-
-    This is Spark's file source, which passes over empty files and names that start with ``_`` or ``.``.
-    Where those matter, or the files are too many to list, apply `with_paths` to the bucket's own
-    notifications instead.
-    """
-    root = qualify(spark, root)
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema)
-    files = reader.load(root, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    spelled_by_spark = re.sub("^file:/+", "file:/", root)
-    object_name = F.substr("path", F.lit(len(spelled_by_spark) + 2)).alias("object_name")
-    return files.select(object_name, F.col("length").alias("n_bytes"), "path")

@@ -14,9 +14,11 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 
 from pyarrow import NativeFile
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 
 CHUNK_BYTES = 8 << 20
+# How the folders begin in which files wait until they are complete.
+STAGING_PREFIX = ".incoming-"
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]+):(?://(?P<authority>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "sftp": "fsspec+sftp"}
@@ -63,6 +65,21 @@ def entries(folder: str) -> list[FileInfo]:
     return filesystem.get_file_info(FileSelector(path, allow_not_found=True))
 
 
+def scan_folder(folder: str) -> Iterator[tuple[str, int | None]]:
+    """The name and size of each file directly in `folder`, and with no size of each subfolder.
+
+    A mounted folder is streamed, however many entries it has. Other filesystems list a folder whole.
+    """
+    if not is_mounted(folder):
+        yield from ((e.base_name, e.size) for e in entries(folder) if e.type in (FileType.File, FileType.Directory))
+        return
+    with suppress(FileNotFoundError, NotADirectoryError), os.scandir(locate(folder)[1] or "/") as scan:
+        for entry in scan:
+            with suppress(FileNotFoundError):
+                if entry.is_dir() or entry.is_file():
+                    yield entry.name, None if entry.is_dir() else entry.stat().st_size
+
+
 def open_file(uri: str) -> NativeFile:
     """Open a file for reading at any position. Its bytes are never decompressed."""
     filesystem, path = locate(uri)
@@ -89,6 +106,24 @@ def move(source: str, target: str) -> None:
     filesystem.move(path, locate(target)[1])
 
 
+def claim(source: str, target: str) -> None:
+    """Give a finished file the name `target`, or raise `FileExistsError` if that is taken.
+
+    That is one atomic step on a mounted filesystem. Elsewhere it is a check and then a rename.
+    """
+    if is_mounted(target):
+        os.link(locate(source)[1], locate(target)[1])
+    elif describe(target).type == FileType.NotFound:
+        move(source, target)
+    else:
+        raise FileExistsError(target)
+
+
+def renames_by_copy(uri: str) -> bool:
+    """Whether `uri` is on S3, where a rename is a copy within the store."""
+    return uri.startswith(("s3:", "s3a:", "s3n:"))
+
+
 def write_file(uri: str, chunks: Iterable[bytes], staging: str) -> None:
     """Write a file that appears under its name only when it is complete.
 

@@ -1,4 +1,8 @@
-"""Handling files as they arrive: publishing, loading and delivering them."""
+"""Handling files as they arrive: publishing, loading and delivering them.
+
+`arrivals` is a stream of listing rows that announces each file once. It comes from an `Inbox`, or from a
+bucket's own notifications by way of `with_paths`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,25 +11,25 @@ from pyspark.sql.types import StructType
 from loadbay.operators.lines import to_records
 from loadbay.operators.objects import select_csv_objects
 from loadbay.plans.text_files import NAMES_SCHEMA
-from loadbay.plans.uploads import REJECTED_FILES, accepted_rows, rejected_files
+from loadbay.plans.uploads import REJECTED_FILES, sorted_out
 from loadbay.schemas import conform, from_pairs
 from loadbay.session import work_folder
 from loadbay.sinks.delivery import RECEIPTS, deliver
 from loadbay.sinks.state import StoredTables, Table
 from loadbay.sinks.topics import publisher
-from loadbay.sources.lines import stream_lines
+from loadbay.sources.lines import lines_of_files
 from loadbay.streaming.runner import into_tables
 
 
-def publish_lines(spark: SparkSession, pattern: str, topic: str) -> DataStreamWriter:
-    """Publish every line of each new file that matches `pattern` as one message."""
-    return publisher(stream_lines(spark, pattern), topic)
+def publish_lines(arrivals: DataFrame, topic: str) -> DataStreamWriter:
+    """Publish every line of each arriving file as one message."""
+    return publisher(lines_of_files(arrivals), topic)
 
 
-def append_records(spark: SparkSession, pattern: str, folder: str, schema: str = NAMES_SCHEMA) -> DataStreamWriter:
-    """Append the records after the header of each new file to the Parquet table in `folder`."""
+def append_records(arrivals: DataFrame, folder: str, schema: str = NAMES_SCHEMA) -> DataStreamWriter:
+    """Append the records after the header of each arriving file to the Parquet table in `folder`."""
     declared = from_pairs(schema)
-    records = to_records(stream_lines(spark, pattern, skip_header=True), declared.names)
+    records = to_records(lines_of_files(arrivals, skip_header=True), declared.names)
     return conform(records, declared).writeStream.format("parquet").option("path", folder)
 
 
@@ -36,16 +40,13 @@ def upload_tables(spark: SparkSession, folder: str, schema: StructType) -> Store
 
 
 def load_uploads(arrivals: DataFrame, schema: StructType, folder: str) -> DataStreamWriter:
-    """Append each arriving CSV file to `upload_tables`, whole or not at all. A faulty file stops nothing.
-
-    `arrivals` is a stream of listing rows, from `watch_files` or from a bucket's notifications. It must
-    announce each file once.
-    """
+    """Append each arriving CSV file to `upload_tables`, whole or not at all. A faulty file stops nothing."""
     tables = upload_tables(arrivals.sparkSession, folder, schema)
 
     def load(files: DataFrame) -> None:
-        rejected = tables.write("rejected", rejected_files(files, schema))
-        tables.write("rows", accepted_rows(files, rejected, schema))
+        with sorted_out(files, schema) as (rows, rejected):
+            tables.write("rejected", rejected)
+            tables.write("rows", rows)
 
     return into_tables(arrivals, tables, load)
 

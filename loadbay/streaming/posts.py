@@ -1,14 +1,17 @@
 """Jobs over streams of answers and questions. Their results depend on neither order nor batching."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadbay.operators.columns import union_all
 from loadbay.operators.posts import typed_posts
-from loadbay.operators.sessions import merge_spans
+from loadbay.operators.sessions import merge_spans, spans_near
 from loadbay.reports.scores import STORED_REPORT, report_inputs, score_totals
-from loadbay.session import materialize, work_folder
+from loadbay.session import materialize, qualify, work_folder
+from loadbay.sinks.commits import commit, last_commit
 from loadbay.sinks.state import StoredTables, Table
 from loadbay.streaming.copies import first_arrivals
 from loadbay.streaming.runner import into_tables
@@ -31,9 +34,7 @@ def track_score_report(answers: DataFrame, questions: DataFrame, folder: str) ->
     return into_tables(totals, tables, lambda changed: tables.write("report", changed), mode="update")
 
 
-def fast_answers(
-    answers: DataFrame, questions: DataFrame, max_delay_seconds: int = 86_400, n_salts: int = 4
-) -> DataFrame:
+def fast_answers(answers: DataFrame, questions: DataFrame, n_salts: int, max_delay_seconds: int = 86_400) -> DataFrame:
     """Each distinct `questionid`, `answerid` and `delay_seconds` of an answer that came soon enough.
 
     Either side may arrive first, and every version of a post can match. The join key also holds the
@@ -58,9 +59,29 @@ def fast_answers(
     )
 
 
-def record_fast_answers(answers: DataFrame, questions: DataFrame, folder: str, n_salts: int = 4) -> DataStreamWriter:
-    """Append the answers given within a day of their question to the Parquet table in `folder`."""
-    return fast_answers(answers, questions, n_salts=n_salts).writeStream.format("parquet").option("path", folder)
+def salts_for(state_partitions: int) -> int:
+    """The salts that make the slowest state partition fastest if one thread has a third of all answers.
+
+    More salts divide that thread's answers, but multiply every question. With about three answers to a
+    question, the two costs balance at the square root of the number of partitions.
+    """
+    return max(math.isqrt(state_partitions), 4)
+
+
+def record_fast_answers(
+    answers: DataFrame, questions: DataFrame, folder: str, state_partitions: int | None = None
+) -> DataStreamWriter:
+    """Append the answers given within a day of their question to the Parquet table in `folder`.
+
+    Give the `state_partitions` with which the stream is first started. Its state depends on the salts,
+    so they are recorded in `folder` and stay the same on any later cluster.
+    """
+    spark = answers.sparkSession
+    folder = qualify(spark, folder)
+    if not last_commit(folder):
+        commit(folder, {}, n_salts=salts_for(state_partitions or spark.sparkContext.defaultParallelism))
+    matches = fast_answers(answers, questions, last_commit(folder)["n_salts"])
+    return matches.writeStream.format("parquet").option("path", folder)
 
 
 def session_tables(spark: SparkSession, folder: str) -> StoredTables:
@@ -80,7 +101,7 @@ def track_sessions(answers: DataFrame, folder: str, gap_seconds: int = 1800) ->
 
     Spark's session windows either drop late events or emit every session again in each batch. Here
     the stream only removes repeated events, and each batch merges its new ones with the stored
-    sessions of their users, so that a late event can still join two sessions.
+    sessions within reach of them, so that a late event can still join two sessions.
     """
     tables = session_tables(answers.sparkSession, folder)
 
@@ -88,7 +109,8 @@ def track_sessions(answers: DataFrame, folder: str, gap_seconds: int = 1800) ->
         spans = events.selectExpr("userid", "posted_at AS started_at", "posted_at AS ended_at", "1L AS n_events")
         with work_folder(events.sparkSession) as work:
             spans = materialize(spans, work)
-            before = tables.lookup("sessions", spans.select("userid").distinct())
+            stored = tables.lookup("sessions", spans.select("userid").distinct())
+            before = spans_near(stored, spans, ["userid"], gap_seconds)
             after = merge_spans(before.unionByName(spans), ["userid"], gap_seconds)
             tables.write("sessions", _session_changes(before, after), delete_if="n_events IS NULL")
 

@@ -2,9 +2,9 @@
 
 import csv
 import io
+import math
 from datetime import UTC, date, datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 
 from loadbay import storage
 from loadbay.operators.records import bad_records, check_records, records_of_texts
+from loadbay.plans.uploads import load_uploads
 from loadbay.schemas import from_fields, from_pairs
 from loadbay.sinks import copying
-from loadbay.sinks.csv import current_export, export_csv, export_csv_file, export_csv_files
+from loadbay.sinks.csv import export_csv, export_csv_file, export_csv_files
 from loadbay.sources import csv as csv_source
 from loadbay.sources.csv import csv_files, read_csv, scan_records
 from tests.brute_force import records_by_hand
@@ -95,6 +96,8 @@ def test_every_declared_type_survives_an_export(spark, tmp_path):
     values = [
         (-(2**63), 0.1 + 0.2, Decimal("1e-9"), True, date(2020, 2, 29), datetime(2018, 3, 11, 7, 30, tzinfo=UTC)),
         (0, 1e300, Decimal(0), None, None, None),
+        (1, -math.inf, None, False, None, datetime(2020, 1, 2, 3, 4, 5, 60, tzinfo=UTC)),
+        (2, math.nan, None, None, None, None),
     ]
     rows = frame_of(spark, values, schema.toDDL())
     assert_rows(read_csv(spark, export_csv(rows, tmp_path), schema), rows_of(rows))
@@ -104,8 +107,8 @@ def test_an_empty_export_has_a_header(spark, tmp_path):
     nothing = frame_of(spark, [], "id bigint, `a,b` string")
     export_csv_file(nothing, f"{tmp_path}/one.csv")
     assert (tmp_path / "one.csv").read_bytes() == b'id,"a,b"\n'
-    parts = Path(storage.locate(export_csv(nothing, tmp_path))[1]).glob("*.csv")
-    assert [part.read_bytes() for part in parts] == [b'id,"a,b"\n']
+    export_csv(nothing, tmp_path / "parts")
+    assert [part.read_bytes() for part in tmp_path.glob("parts/*")] == [b'id,"a,b"\n']
 
 
 def test_only_a_complete_export_replaces_the_earlier_one(spark, tmp_path):
@@ -113,11 +116,40 @@ def test_only_a_complete_export_replaces_the_earlier_one(spark, tmp_path):
     export_csv(spark.range(1), tmp_path)
     with pytest.raises(Exception, match="broken"):
         export_csv(spark.range(1).selectExpr("string(raise_error('broken')) AS id"), tmp_path)
-    assert_rows(read_csv(spark, current_export(spark, tmp_path), from_pairs("id:INTEGER")), [(0,)])
-    assert len(list(tmp_path.glob("export-*"))) == 2
+    assert_rows(read_csv(spark, tmp_path, from_pairs("id:INTEGER")), [(0,)])
+    for recursive in (False, True):
+        assert_rows(spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=recursive), [("0",)])
+    assert [path.parent for path in tmp_path.rglob("*.csv")] == [tmp_path]
+    assert len(list(tmp_path.glob("_superseded/*/*.csv.old"))) == 4
+
+
+def test_nulls_of_a_single_column_survive_an_export(spark, tmp_path):
+    rows = frame_of(spark, zip([None, *AWKWARD_TEXTS, None, None]), "note string").repartition(2)
+    export_csv_file(rows, f"{tmp_path}/one.csv")
+    for path in (export_csv(rows, tmp_path / "parts"), f"{tmp_path}/one.csv"):
+        assert_rows(read_csv(spark, path, rows.schema), rows_of(rows))
+    export_csv(rows.limit(0), tmp_path / "none")
+    assert [path.read_text() for path in tmp_path.glob("none/*.csv")] == ["note\n"]
+
+
+def test_an_endless_record_rejects_only_its_own_file_and_uploads_stay_strict(spark, tmp_path, database, monkeypatch):
+    limits = {"MAX_RANGE_BYTES": 100, "LOOKAHEAD_BYTES": 10, "MAX_UNCLOSED_BYTES": 50, "MAX_RECORD_BYTES": 1_000}
+    for name, limit in limits.items():
+        monkeypatch.setattr(csv_source, name, limit)
+    files = {
+        "open.csv": 'x,note\n1,a\n2,"' + "ñ,b\n" * 900,
+        "huge.csv": f'x,note\n1,"{"b" * 2_000}"\n2,c\n',
+        "infinite.csv": "x,note\nInfinity,a\n",
+        "sound.csv": f'x,note\n1,"{"b" * 900}"\n',
+    }
+    table = load_uploads(spark, write_files(tmp_path, files), from_pairs("x:FLOAT,note:STRING"), f"{database}.t")
+    assert_rows(table, [("sound.csv", 1.0, "b" * 900)])
+    reasons = [("open.csv", 1, 2, "open_quote"), ("huge.csv", 1, 1, "too_long"), ("infinite.csv", 1, 1, "bad_value")]
+    assert_rows(spark.table(f"{database}.t_rejected").drop("field_name"), reasons)
 
 
 def test_named_files_get_one_header_each(spark, tmp_path):
     rows = frame_of(spark, [(1, "a 100%.csv"), (1, "a 100%.csv"), (2, "b.csv")], "id int, file_name string")
-    export = Path(storage.locate(export_csv_files(rows.repartition(3), tmp_path))[1])
-    assert read_files(export) == {"a 100%.csv": b"id\n1\n1\n", "b.csv": b"id\n2\n"}
+    export_csv_files(rows.repartition(3), tmp_path)
+    exported = {name: content for name, content in read_files(tmp_path).items() if not name.startswith("_commits/")}
+    assert exported == {"a 100%.csv": b"id\n1\n1\n", "b.csv": b"id\n2\n"}

@@ -5,8 +5,9 @@ import pytest
 
 from loadbay import storage
 from loadbay.plans.delivery import audit_destination, deliver_csv_files, plan_delivery, resume_delivery
-from loadbay.sinks import copying
-from loadbay.sinks.delivery import deliver, fingerprint, reveal_file, stage_file
+from loadbay.sinks import copying, replacing
+from loadbay.sinks.delivery import deliver, fingerprint, stage_file
+from loadbay.sources import listing
 from loadbay.sources.listing import list_files
 from tests.odd_rows import BUCKET, REMOTE
 from tests.support import assert_rows, read_files, write_files
@@ -32,7 +33,9 @@ def root(tmp_path):
 
 
 @pytest.mark.parametrize("prefix", ["", "data", "data/archive/de", "nothing"])
-def test_a_listing_has_every_file_with_the_prefix(spark, root, prefix):
+@pytest.mark.parametrize("few_files", [0, listing.FEW_FILES])
+def test_a_listing_has_every_file_with_the_prefix(spark, root, prefix, few_files, monkeypatch):
+    monkeypatch.setattr(listing, "FEW_FILES", few_files)
     expected = [(name, len(content)) for name, content in BUCKET.items() if name.startswith(prefix)]
     assert_rows(list_files(spark, root, prefix).select("object_name", "n_bytes"), expected)
 
@@ -62,14 +65,30 @@ def test_files_arrive_byte_for_byte_and_nothing_else_is_left(spark, root, tmp_pa
     assert read_files(tmp_path / "bucket") == BUCKET
 
 
-@pytest.mark.parametrize("hashed", [True, False])
-def test_a_large_file_is_copied_in_ranges(spark, tmp_path, monkeypatch, hashed):
+@pytest.mark.parametrize("scheme", ["file", "local"])
+def test_a_large_file_gets_its_digest_with_or_without_a_mount(spark, tmp_path, monkeypatch, scheme):
+    """PyArrow's ``local:`` is reached like a remote filesystem, which takes no ranges."""
     monkeypatch.setattr(copying, "RANGE_BYTES", 1000)
     large = random.Random(8).randbytes(20_001)
     root = write_files(tmp_path / "in", {"data/large.csv": large, "data/small.csv": b"x"})
-    receipts = deliver_csv_files(spark, root, "data", tmp_path / "out", hash_large_files=hashed)
+    receipts = deliver_csv_files(spark, f"{scheme}://{root}", "data", f"{scheme}://{tmp_path}/out")
     assert read_files(tmp_path / "out") == {"large.csv": large, "small.csv": b"x"}
-    assert_rows(receipts.select("n_bytes", "sha256"), [measures(large) if hashed else (20_001, None), measures(b"x")])
+    assert_rows(receipts.select("n_bytes", "sha256"), [measures(large), measures(b"x")])
+
+
+def test_a_streamed_copy_reads_its_file_once(tmp_path, monkeypatch):
+    base, opened, open_file = "file://" + write_files(tmp_path, {"source": "x"}), [], storage.open_file
+    monkeypatch.setattr(storage, "open_file", lambda uri: opened.append(uri) or open_file(uri))
+    assert stage_file(base, "copy", "source", f"{base}/source") == [("copy", "source", *measures(b"x"))]
+    assert opened == [f"{base}/source"]
+
+
+def test_a_file_beyond_the_limit_of_a_simple_rename_is_put_in_place_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replacing, "MAX_SIMPLE_RENAME_BYTES", 3)
+    monkeypatch.setattr(storage, "renames_by_copy", lambda uri: True)
+    root = write_files(tmp_path / "in", {"data/huge 1%.csv": "12345", "data/small.csv": "x"})
+    deliver_csv_files(spark, root, "data", write_files(tmp_path / "out", {"huge 1%.csv": "old"}))
+    assert read_files(tmp_path / "out") == {"huge 1%.csv": b"12345", "small.csv": b"x"}
 
 
 def test_a_failed_copy_leaves_the_destination_as_it_was(spark, tmp_path):
@@ -83,12 +102,12 @@ def test_a_failed_copy_leaves_the_destination_as_it_was(spark, tmp_path):
 
 def test_both_steps_of_a_copy_can_be_retried(tmp_path):
     base = "file://" + write_files(tmp_path, {"source": "x", "out/staging/attempt-of-a-lost-task": ""})
-    receipts = [stage_file(f"{base}/out/staging", "a.csv", "source", f"{base}/source", hashed=True) for _ in range(2)]
+    receipts = [stage_file(f"{base}/out/staging", "a.csv", "source", f"{base}/source") for _ in range(2)]
     for _ in range(2):
-        reveal_file(f"{base}/out/staging", "a.csv")
+        replacing.move_file(f"{base}/out/staging", f"{base}/out", "", "a.csv")
     assert receipts[0] == receipts[1] and (tmp_path / "out" / "a.csv").read_text() == "x"
     with pytest.raises(FileNotFoundError):
-        reveal_file(f"{base}/out/staging", "never staged.csv")
+        replacing.move_file(f"{base}/out/staging", f"{base}/out", "", "never staged.csv")
 
 
 def test_a_resumed_delivery_writes_only_what_is_due(spark, root, tmp_path):

@@ -12,7 +12,7 @@ from loadbay.reports.scores import REPORT_SCHEMA, score_report
 from loadbay.schemas import manifest_from_json
 from loadbay.sources.csv import read_csv
 from loadbay.sources.datasets import SCHEMAS
-from tests.support import answer, assert_rows, frame_of, read_files, table_names, write_files
+from tests.support import answer, assert_rows, frame_of, read_files, table_names, write_datasets, write_files
 
 FIELDS = [{"name": name, "type": "STRING"} for name in ("OwnerUserId", "CreationDate", "Score", "Body")]
 MANIFEST_JSON = json.dumps({"Answers": FIELDS, "Questions": FIELDS})
@@ -85,12 +85,22 @@ def test_a_missing_dump_is_refused_before_any_load(spark, root, database):
     assert table_names(spark, database) == []
 
 
-def test_a_rerun_replaces_the_yearly_files(spark, tmp_path):
-    for mean in (1.0, 2.0):
-        report = frame_of(spark, [("2019", mean), (None, mean)], "year string, mean double")
+def test_a_rerun_replaces_the_yearly_files_and_retires_a_vanished_year(spark, tmp_path):
+    write_files(tmp_path / "out", {"scores_of_others.csv": "foreign"})
+    for rows in ([("2018", 1.0), ("2019", 1.0), (None, 1.0)], [("2019", 2.0), (None, 2.0)]):
+        report = frame_of(spark, rows, "year string, mean double")
         report_run.deliver_by_year(report, tmp_path / "export", tmp_path / "out")
     expected = {"scores_2019.csv": b"year,mean\n2019,2.0\n", "scores_other.csv": b"year,mean\n,2.0\n"}
-    assert read_files(tmp_path / "out") == expected
+    visible = {name: content for name, content in read_files(tmp_path / "out").items() if name.endswith(".csv")}
+    assert visible == expected | {"scores_of_others.csv": b"foreign"}
+    assert [path.name for path in tmp_path.glob("out/_superseded/*/*")] == ["scores_2018.csv.old"]
+
+
+def test_an_infinite_mean_comes_back_and_an_earlier_year_does_not(spark, tmp_path):
+    destination = write_files(tmp_path / "out", {"scores_2011.csv": "h\nu,2011,1,1\n", "notes.csv": "h\nx\n"})
+    data_dir = write_datasets(tmp_path / "in", answers=[answer(1, score="1e999")])
+    delivered = report_run.report_files_by_year(spark, data_dir, destination)
+    assert_rows(delivered, [("scores_2019.csv", "u", "2019", float("inf"), None)])
 
 
 def test_a_strict_report_skips_placeholders_but_not_misspelled_numbers(spark):

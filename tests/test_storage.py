@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from loadbay import storage
+from loadbay import session, storage
 from loadbay.session import materialize, shared_folder
 
 
@@ -31,7 +31,9 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+@pytest.mark.parametrize("settings", [{}, {"spark.checkpoint.dir": "/scratch/of/one/machine"}])
+def test_a_cluster_never_falls_back_to_a_local_folder(settings, monkeypatch):
+    monkeypatch.setattr(session, "qualify", lambda spark, path: f"file://{path}")
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf=settings))

@@ -9,13 +9,15 @@ from pathlib import Path
 
 import pytest
 
+from loadbay.functions.text import BYTE_ORDER_MARK
+from loadbay.operators.sessions import spans_near
 from loadbay.reports.scores import REPORT_COLUMNS
 from loadbay.schemas import from_pairs
 from loadbay.sinks.topics import read_topic
 from loadbay.sources.datasets import SCHEMAS
-from loadbay.sources.listing import watch_files
+from loadbay.sources.inbox import Inbox
 from loadbay.streaming import files, messages, posts
-from loadbay.streaming.runner import catch_up
+from loadbay.streaming.runner import catch_up, start
 from tests.support import answer, assert_rows, frame_of, question, read_files, write_files
 
 
@@ -29,6 +31,9 @@ class Rig:
     def stream(self, dataset):
         return self.spark.readStream.schema(SCHEMAS[dataset]).parquet(write_files(self.folder / dataset, {}))
 
+    def arrivals(self, pattern=""):
+        return Inbox(self.spark, f"{self.inbox}/{pattern}", f"{self.folder}/announced").arrivals()
+
     def arrive(self, job, new_files=None, **datasets):
         write_files(self.folder / "in box", new_files or {})
         for name, rows in datasets.items():
@@ -50,19 +55,32 @@ def rig(spark, tmp_path):
 
 def test_lines_are_published_exactly_once(spark, rig):
     def job():
-        return files.publish_lines(spark, f"{rig.inbox}/*.csv", rig.out)
+        return files.publish_lines(rig.arrivals("*.csv"), rig.out)
 
     rig.arrive(job, {"1.csv": "h\r\n\na\n", "1.txt": "x\n"})
     rig.crash_before_last_commit()
     os.utime(write_files(Path(rig.inbox), {"dated long ago.csv": "h\nb"}) + "/dated long ago.csv", (0, 0))
+    rig.arrive(job, {"_2.csv": f"{BYTE_ORDER_MARK}c", ".3.csv": "d", "empty.csv": ""})
     rig.arrive(job)
-    rig.arrive(job)
-    assert_rows(read_topic(spark, rig.out), zip(["h", "", "a", "h", "b"]))
+    assert_rows(read_topic(spark, rig.out), zip(["h", "", "a", "h", "b", f"{BYTE_ORDER_MARK}c", "d"]))
+
+
+def test_a_running_stream_gets_the_files_of_later_polls(spark, rig):
+    inbox = Inbox(spark, rig.inbox, f"{rig.folder}/announced")
+    query = start(spark, files.publish_lines(inbox.arrivals(), rig.out), f"{rig.folder}/checkpoint")
+    try:
+        write_files(Path(rig.inbox), {"_dir/later.csv": "a\n"})
+        inbox.poll()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    inbox.feed(query)
+    assert_rows(read_topic(spark, rig.out), [("a",)])
 
 
 def test_records_are_appended_without_their_headers(spark, rig):
     def job():
-        return files.append_records(spark, f"{rig.inbox}/*.csv", rig.out, "a:STRING,b:STRING")
+        return files.append_records(rig.arrivals("*.csv"), rig.out, "a:STRING,b:STRING")
 
     rig.arrive(job, {"1.csv": 'h\n"x",y,z\nh\n', "2.csv": "h\n"})
     rig.crash_before_last_commit()
@@ -74,7 +92,7 @@ def test_a_faulty_upload_is_set_aside_and_the_stream_goes_on(spark, rig):
     schema = from_pairs("id:INTEGER")
 
     def job():
-        return files.load_uploads(watch_files(spark, rig.inbox), schema, rig.out)
+        return files.load_uploads(rig.arrivals(), schema, rig.out)
 
     rig.arrive(job, {"a/ñ 1.csv": "id\n1\n", "faulty.csv": "id\n2\nx\n"})
     rig.crash_before_last_commit()
@@ -88,16 +106,16 @@ def test_the_greatest_object_wins_whichever_arrives_first(spark, rig):
     destination = rig.folder / "destination"
 
     def job():
-        return files.deliver_arrivals(watch_files(spark, rig.inbox), "data", str(destination), rig.out)
+        return files.deliver_arrivals(rig.arrivals(), "data", str(destination), rig.out)
 
     rig.arrive(job, {"data2/a.csv": "wins", "data/b.csv": "loses"})
     first_copy = (destination / "a.csv").stat().st_mtime_ns
     rig.crash_before_last_commit()
-    rig.arrive(job, {"data/a.csv": "loses", "data2/b.csv": "wins", "data/c.txt": "stays"})
-    assert read_files(destination) == {"a.csv": b"wins", "b.csv": b"wins"}
+    rig.arrive(job, {"data/a.csv": "loses", "data2/b.csv": "wins", "data/c.txt": "stays", "data/_e.csv": ""})
+    assert read_files(destination) == {"a.csv": b"wins", "b.csv": b"wins", "_e.csv": b""}
     assert (destination / "a.csv").stat().st_mtime_ns == first_copy
     receipts = files.receipt_tables(spark, rig.out).read("receipts")
-    assert_rows(receipts.select("object_name"), [("data2/a.csv",), ("data2/b.csv",)])
+    assert_rows(receipts.select("object_name"), [("data2/a.csv",), ("data2/b.csv",), ("data/_e.csv",)])
 
 
 EARLY = (1, datetime(2020, 3, 8, 2, 59, 59), "a,b,c,d,ñ")
@@ -138,9 +156,12 @@ def test_the_report_follows_both_streams(spark, rig):
     assert_rows(report, [("u", "2019", 1.5, 4.0), (None, "2019", 7.0, None), (None, "2019", None, 9.0)])
 
 
-def test_an_answer_may_arrive_before_its_question(spark, rig):
+def test_an_answer_may_arrive_before_its_question_and_on_another_cluster(spark, rig):
+    sizes = [2, 400]
+    assert list(map(posts.salts_for, sizes)) == [4, 20]
+
     def job():
-        return posts.record_fast_answers(rig.stream("answers"), rig.stream("questions"), rig.out)
+        return posts.record_fast_answers(rig.stream("answers"), rig.stream("questions"), rig.out, sizes.pop())
 
     times = ["2019-01-01T11:59:59Z", "2019-01-01T12:00:00Z", "2019-01-02T12:00:00Z", "2019-01-02T12:00:01Z", "NA"]
     answers = [answer(id, date=time, parent=7) for id, time in enumerate(times)]
@@ -165,3 +186,13 @@ def test_a_late_answer_joins_two_sessions(spark, rig):
     rig.arrive(job, answers=at("02:20:00", "02:50:00"))
     sessions = posts.session_tables(spark, rig.out).read("sessions")
     assert_rows(sessions, [session("01:50:00", "02:50:00", 3), session("03:20:01", "03:20:01", 1)])
+
+
+def test_only_sessions_within_reach_of_a_new_event_are_merged_again(spark):
+    def spans(*hours):
+        return [("u", datetime(2020, 1, 1, start), datetime(2020, 1, 1, end)) for start, end in hours]
+
+    schema = "userid string, started_at timestamp_ntz, ended_at timestamp_ntz"
+    stored, events = spans((0, 1), (4, 12), (15, 16), (20, 21)), spans((8, 8), (19, 19))
+    near = spans_near(frame_of(spark, stored, schema), frame_of(spark, events, schema), ["userid"], 3_600)
+    assert_rows(near, spans((4, 12), (20, 21)))

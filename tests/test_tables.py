@@ -72,12 +72,14 @@ def test_an_archive_rerun_replaces_only_its_own_dates(spark, tmp_path):
     archive_by_date(frame_of(spark, [("old", "20200101"), ("old", "20200102"), ("old", "20200102")], schema), tmp_path)
     archive_by_date(frame_of(spark, [("new", "20200102"), ("new", "20200103")], schema), tmp_path)
     assert_rows(read_archive(spark, tmp_path), [("old", "20200101"), ("new", "20200102"), ("new", "20200103")])
-    assert len(list(tmp_path.glob("date_stamp=*"))) == 3
+    assert_rows(spark.read.parquet(str(tmp_path)), [("old", 20200101), ("new", 20200102), ("new", 20200103)])
+    assert len(list(tmp_path.glob("date_stamp=*"))) == len(list(tmp_path.rglob("*.parquet"))) == 3
 
 
 def test_only_replaced_files_are_listed_as_superseded(spark, tmp_path, database):
     def data_files(paths):
-        return {path.rpartition("/")[2] for path in paths if path.endswith(".parquet")}
+        names = (path.rpartition("/")[2].removesuffix(".old") for path in paths)
+        return {name for name in names if name.endswith(".parquet")}
 
     rows, table = spark.range(1).selectExpr("id", "'20200101' AS date_stamp"), f"{database}.t"
     old_table = replace_table(rows, table, partition_by=["date_stamp"]).inputFiles()
@@ -107,15 +109,16 @@ def test_every_uploaded_record_is_either_loaded_or_quarantined(spark, odd_dir, d
 def test_loading_by_header_rescues_only_what_the_header_settles(spark, tmp_path, database):
     texts = {
         "swapped.csv": '\ufeff"TAG",questionid\r\n"a,""b",1\r\n"",2\r\nshort\r\n',
-        "wider.csv": "QuestionId,Note,Tag\n3,dropped,\n",
-        "renamed.csv": "QuestionId,Label\n4,by position\n",
+        "wider.csv": "QuestionId,Note,Tag\n3,dropped,\n3,a note\n",
+        "renamed.csv": "Rank,QuestionId\n1,4\n",
         "ambiguous.csv": "Tag,Tag,QuestionId\na,b,5\n",
     }
     uploads = [(name, "Tags", text) for name, text in texts.items()]
     data_dir = write_datasets(tmp_path, csv_uploads=uploads, load_manifest=ODD_ROWS["load_manifest"])
-    quarantined = [("swapped.csv", 3, "too_few_fields", None), ("ambiguous.csv", 1, "too_many_fields", None)]
+    quarantined = [("swapped.csv", 3, "too_few_fields", None), ("wider.csv", 2, "too_few_fields", None)]
+    quarantined += [("renamed.csv", 1, "bad_header", "Tag"), ("ambiguous.csv", 1, "bad_header", "Tag")]
     assert_rows(csv_load_by_header(spark, data_dir, database), quarantined)
-    loaded = [(1, 'a,"b'), (2, ""), (3, None), (4, "by position")]
+    loaded = [(1, 'a,"b'), (2, ""), (3, None)]
     assert_rows(spark.table(f"{database}.tags").drop("file_path"), loaded)
 
 
