@@ -58,18 +58,19 @@ def post_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_type_suggestions(spark: SparkSession, data_dir: str, min_share: float = 0.95) -> DataFrame:
     """A manifest type and mode for each text column, and how many values would have to be cleaned for it.
 
-    The type is the narrowest that fits at least `min_share` of the values, placeholders aside. The mode
-    is REQUIRED if every row has a value.
+    The type is the narrowest that fits at least `min_share` of the values, placeholders aside. `n_unfit`
+    counts every value that a load under that type would reject, so ``NA`` and ``''`` too. The mode is
+    REQUIRED if every row has a value.
     """
     value = F.col("value")
     n_values = F.count_if(is_given(value))
 
     def verdict(type_name: str, n_fit: Column) -> Column:
-        return F.struct(F.lit(type_name).alias("type"), (n_values - n_fit).alias("n_unfit"))
+        return F.struct(F.lit(type_name).alias("type"), (F.count(value) - n_fit).alias("n_unfit"))
 
     fits = {name: F.count(parse(value, TYPES[name])) for name in SUGGESTED_TYPES}
     convincing = (F.when((n > 0) & (n >= min_share * n_values), verdict(name, n)) for name, n in fits.items())
-    best = F.coalesce(*convincing, verdict("STRING", n_values))
+    best = F.coalesce(*convincing, verdict("STRING", F.count(value)))
     columns = _dumped_cells(spark, data_dir).groupBy("source", "column_name")
     return columns.agg(F.sum("n").alias("n_rows"), n_values.alias("n_values"), best.alias("best")).selectExpr(
         "source",
@@ -103,11 +104,11 @@ WITH trials AS (
     SELECT *, cells.source AS cell, unnest({list(SUGGESTED_TYPES)}) AS type, unnest(range(5)) AS preference
     FROM {_CELLS}),
 counts AS (
-    SELECT source, column_name, type, preference, count(cell) AS n_rows,
+    SELECT source, column_name, type, preference, count(cell) AS n_rows, count(content) AS n_written,
            count(*) FILTER (content NOT IN ('', 'NA')) AS n_values, count(*) FILTER ({sql.FITS_TYPE}) AS n_fit
     FROM trials GROUP BY ALL)
 SELECT source, column_name, if(n_fit > 0 AND n_fit >= 0.95 * n_values, type, 'STRING') AS suggested_type,
        if(n_values = n_rows, 'REQUIRED', 'NULLABLE') AS suggested_mode, n_values,
-       if(suggested_type = 'STRING', 0, n_values - n_fit) AS n_unfit
+       if(suggested_type = 'STRING', 0, n_written - n_fit) AS n_unfit
 FROM counts
 QUALIFY row_number() OVER (PARTITION BY source, column_name ORDER BY suggested_type = 'STRING', preference) = 1"""
