@@ -33,39 +33,35 @@ _LINE = ("file_name", "line_no")
 _PIECE_AND_COMMA = r'((?:"[^"]*+"|[^,])*+),'
 
 
-def best_columns(fits: Sequence[Sequence[float]]) -> list[int]:
-    """The column of each piece that gives the best total, where ``fits[piece][column]`` is a log score.
+def _best_placement(width: int) -> Column:
+    """For each column and then the surplus, how many `pieces` lie in or before it when their `fits` add up best.
 
-    Columns never go backwards. One that repeats joins two pieces, and the one after the last is surplus.
+    This is the Viterbi search as a fold over the pieces, which keeps the best path into each column. Columns
+    never go backwards. One that repeats joins two pieces, and the one after the last is surplus.
     """
-    surplus = len(fits[0])
-
-    def step(previous: int, column: int, fit: Sequence[float]) -> float:
-        skipped = max(column - previous - 1, 0) * SKIPPED_COLUMN
-        if column == surplus:
-            return skipped + SURPLUS_PIECE
-        return COMMA_IN_VALUE + max(fit[column], WORST_CONTINUATION) if column == previous else skipped + fit[column]
-
-    trellis = [{-1: (0.0, None)}]
-    for fit in fits:
-        reached = trellis[-1].items()
-        trellis.append(
-            {
-                column: max((total + step(last, column, fit), last) for last, (total, _) in reached if last <= column)
-                for column in range(surplus + 1)
-            }
-        )
-    columns = [max(trellis[-1], key=trellis[-1].get)]
-    for choices in reversed(trellis[2:]):
-        columns.append(choices[columns[-1]][1])
-    return columns[::-1]
-
-
-def _place(pieces: list[str], fits: list[list[float]]) -> list[str | None]:
-    placed = [[] for _ in range(len(fits[0]) + 1)]
-    for piece, column in zip(pieces, best_columns(fits)):
-        placed[column].append(piece)
-    return [",".join(parts) if parts else None for parts in placed]
+    gain = f"""
+        greatest(place - path.last - 1, 0) * {SKIPPED_COLUMN!r}D + CASE place
+            WHEN {width} THEN {SURPLUS_PIECE!r}D
+            WHEN path.last THEN {COMMA_IN_VALUE!r}D + greatest(fits[place], {WORST_CONTINUATION!r}D)
+            ELSE fits[place] END"""
+    ways_in = f"transform(filter(paths, path -> path.last <= place), path -> (path.total + ({gain}) AS total, path))"
+    return F.expr(f"""
+        aggregate(
+            pieces.fits,
+            array((0D AS total, -1 AS last, array_repeat(0, {width + 1}) AS ends)),
+            (paths, fits) -> transform(
+                transform(sequence(0, {width}), place -> array_max({ways_in})),
+                (best, place) -> (
+                    best.total AS total, place AS last, transform(best.path.ends, (n, i) -> n + int(i >= place)) AS ends
+                )),
+            paths -> array_max(transform(paths, path -> (path.total, -path.last, path.ends AS ends))).ends)""")
+
+
+def _placed_fields() -> Column:
+    """The `pieces` joined into fields at their `ends`; null for a field without any."""
+    first = "nvl(get(ends, i - 1), 0)"
+    joined = f"array_join(slice(pieces.piece, {first} + 1, n - {first}), ',')"
+    return F.expr(f"transform(ends, (n, i) -> if(n > {first}, {joined}, NULL))")
 
 
 def _shape(piece: str) -> Column:
@@ -124,8 +120,7 @@ def repair_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     sound, damaged = (_pieces(diagnosed.where(f"damage IS {test}")) for test in ("NULL", "NOT NULL"))
     scored = _score_pieces(damaged, sound, len(names)).groupBy(*_LINE, "damage")
     regrouped = scored.agg(F.expr("sort_array(collect_list((position, piece, fits))) AS pieces"))
-    place = F.udf(_place, "array<string>", useArrow=True)
-    placed = regrouped.withColumn("fields", place("pieces.piece", "pieces.fits"))
+    placed = regrouped.withColumn("ends", _best_placement(len(names))).withColumn("fields", _placed_fields())
     return placed.select(*_LINE, "damage", *bind_fields("fields", [*names, "surplus"]))
 
 

@@ -1,21 +1,15 @@
 """Suggesting tags for new questions from the words of tagged ones.
 
 A tag starts from its share of the training questions, and each word that goes with it more often than
-chance adds the difference it makes to that share. Spark counts and tests the words. Tasks then rank
-the tags for their questions with NumPy, which spares a shuffle of one row per question, word and tag.
+chance adds the difference it makes to that share. Few words pass that test, so the model is a sparse table,
+and scoring is a join on the word whose results each task adds up before the shuffle.
 """
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.columns import union_all
-from loadbay.operators.joins import skew_join
+from loadbay.operators.joins import broadcast_if_small, skew_join
 from loadbay.operators.posts import first_seen_questions, normal_tags
 from loadbay.operators.ranking import top_per_group
 from loadbay.session import materialize
@@ -25,9 +19,6 @@ from loadbay.sources.datasets import read_dataset
 SIGNIFICANCE = 3.0
 # Imagined further questions with the word and no tendency, which damp the evidence of rare words.
 SMOOTHING = 10
-# A larger model is sent to the tasks in several parts, each with some of the tags.
-MAX_MODEL_ROWS = 2_000_000
-MAX_SCORES_AT_ONCE = 1 << 20
 
 
 def learn_tags(training: DataFrame, tags: DataFrame) -> DataFrame:
@@ -47,44 +38,19 @@ def learn_tags(training: DataFrame, tags: DataFrame) -> DataFrame:
     return materialize(union_all([gains, shares.withColumnRenamed("share", "gain")]))
 
 
-def _best_tags(model: pa.Table, questions: DataFrame, k: int) -> DataFrame:
-    """Each question's `k` best tags of `model`, whose words are hashed and sorted, with their `score`."""
-    tags = pc.unique(model["tag"]).sort()
-    model_words, gains = model["word"].to_numpy(), model["gain"].to_numpy()
-    tag_numbers = pc.index_in(model["tag"], tags).to_numpy()
-    step = max(1, MAX_SCORES_AT_ONCE // max(len(tags), 1))
-
-    def score(words: pa.ListArray) -> np.ndarray:
-        first, stop = (np.searchsorted(model_words, words.flatten().to_numpy(), side) for side in ("left", "right"))
-        lengths = stop - first
-        rows = np.arange(lengths.sum()) + np.repeat(stop - lengths.cumsum(), lengths)
-        owners = np.repeat(np.arange(len(words)), pc.list_value_length(words).to_numpy()).repeat(lengths)
-        totals = np.bincount(owners * len(tags) + tag_numbers[rows], gains[rows], len(words) * len(tags))
-        return totals.reshape(len(words), len(tags))
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-            scores = score(some["words"])
-            for _ in range(min(k, len(tags))):
-                best = np.arange(len(some)), scores.argmax(axis=1)
-                yield pa.record_batch({"id": some["id"], "tag": tags.take(best[1]), "score": scores[best]})
-                scores[best] = -np.inf
-
-    hashed = questions.selectExpr("id", "transform(array_append(words, NULL), word -> xxhash64(word)) AS words")
-    return hashed.mapInArrow(rank, "id bigint, tag string, score double")
+def suggest_tags(model: DataFrame, questions: DataFrame, k: int = 3) -> DataFrame:
+    """The `k` likeliest of all the tags in `model`, by `place`, for each of the `questions` (`id`, `words`).
 
-
-def suggest_tags(model: DataFrame, questions: DataFrame, k: int = 3, max_model_rows: int = MAX_MODEL_ROWS) -> DataFrame:
-    """The `k` likeliest of all the tags in `model`, by `place`, for each of the `questions` (`id`, `words`)."""
-    n_parts = max(1, math.ceil(model.count() / max_model_rows))
-
-    def best_of(part: int) -> DataFrame:
-        rows = model.where(f"pmod(hash(tag), {n_parts}) = {part}").withColumn("word", F.xxhash64("word"))
-        best = _best_tags(rows.toArrow().sort_by("word"), questions, k)
-        return materialize(best) if n_parts > 1 else best
-
-    candidates = union_all(map(best_of, range(n_parts)))
-    return top_per_group(candidates, ["id"], [F.desc("score"), "tag"], k).select("id", "place", "tag")
+    Gains are positive. So a tag for which none of a question's words speaks can be among its best only if
+    it is among the `k` commonest, and no other such tag is scored.
+    """
+    shares = model.where("word IS NULL").selectExpr("tag", "gain AS share")
+    commonest = shares.orderBy(F.desc("share"), "tag").limit(k).selectExpr("tag", "0D AS gain")
+    gains = union_all([model.where("word IS NOT NULL"), commonest])
+    words = questions.selectExpr("id", "explode(array_append(words, NULL)) AS word")
+    evidence = skew_join(words, broadcast_if_small(skew_join(gains, shares, ["tag"])), ["word"])
+    scores = evidence.groupBy("id", "tag").agg(F.expr("sum(gain) + max(share) AS score"))
+    return top_per_group(scores, ["id"], [F.desc("score"), "tag"], k).select("id", "place", "tag")
 
 
 def question_tag_suggestions(spark: SparkSession, data_dir: str, cutoff: str = "2019-01-01") -> DataFrame:

@@ -23,9 +23,8 @@ from loadbay.sources.datasets import read_dataset
 N_FEATURES = 1 << 16
 # The share of a question's words that is put down to common wording. It also smooths rare words.
 COMMON_SHARE = 0.5
-# Fitting ends when a pass moves less than this share of all word counts between themes.
+# Fitting goes on until a pass moves less than this share of all word counts between themes.
 SETTLED = 0.01
-MAX_PASSES = 20
 # Every question is counted once under this extra feature, which thereby gives the size of each theme.
 _QUESTION = N_FEATURES
 
@@ -79,7 +78,7 @@ def assign_themes(questions: DataFrame, n_themes: int, seed: int = 1) -> DataFra
 
     features, uses = (column.to_numpy() for column in usage.sort_by("feature").columns)
     counts = uses[:, None] * np.random.default_rng(seed).dirichlet(np.ones(n_themes), len(features))
-    for _ in range(MAX_PASSES):
+    while True:
         before, counts = counts, _recount(questions, _themes(features, counts))
         if np.abs(counts - before).sum() / 2 < SETTLED * uses.sum():
             break

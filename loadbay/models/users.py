@@ -11,31 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import skew_join
-from loadbay.operators.linear import fixed_point
+from loadbay.operators.linear import conjugate_gradients, linear_step
 from loadbay.operators.posts import all_posts, current_posts
-from loadbay.session import materialize, run_concurrently
+from loadbay.session import materialize
 from loadbay.sources.datasets import read_dataset, read_posts
 
-SWEEPS_PER_PASS = 2
 # A score counts as an outlier beyond this many standard deviations on a logarithmic scale.
 OUTLIER_DEVIATIONS = 2.5
+UNTIL_SETTLED = 2**31 - 1
 SEGMENT_FEATURES = ("n_answers", "n_questions", "mean_answer_score", "mean_question_score")
 
 
-def _effect_terms(cells: DataFrame, target: str, other: str, penalty: float) -> DataFrame:
-    """The linear step that gives each `target` its best effect, given the effects of the `other` side."""
-    sizes = cells.groupBy(target).agg((F.sum("n") + penalty).alias("size"))
-    terms = skew_join(cells, sizes, [target]).selectExpr(
-        f"{other} AS node", f"{target} AS target", "-n / size AS weight", "excess / size AS offset"
-    )
-    return materialize(terms)
-
-
 def user_adjusted_scores(spark: SparkSession, data_dir: str, penalty: float = 5.0) -> DataFrame:
     """Each user's mean answer score, and that score corrected for how generous their threads were.
 
     Scores are fitted as overall mean + user effect + thread effect by least squares, with `penalty` times
-    the squared effects added. The two kinds of effect are updated in turn until they agree.
+    the squared effects added. A thread's effect follows from those of its users, which leaves one
+    equation per user, and conjugate gradients solve those.
     """
     answers = current_posts(read_dataset(spark, data_dir, "answers")).dropna(subset=["userid", "parentid", "score"])
     cells = materialize(
@@ -43,13 +35,21 @@ def user_adjusted_scores(spark: SparkSession, data_dir: str, penalty: float = 5.
     )
     mean = cells.selectExpr("sum(total) / sum(n)").first()[0] or 0.0
     cells = cells.withColumn("excess", F.col("total") - F.col("n") * mean)
-    sweep = run_concurrently(
-        spark, lambda sides: _effect_terms(cells, *sides, penalty), [("parentid", "userid"), ("userid", "parentid")]
+    threads = cells.groupBy("parentid").agg((F.sum("n") + penalty).alias("size"), F.sum("excess").alias("surplus"))
+    cells = materialize(skew_join(cells, threads, ["parentid"]).withColumn("share", F.expr("n / size")))
+    users = cells.groupBy(F.col("userid").alias("node")).agg(
+        F.expr("sum(n) AS n_answers"),
+        F.expr("sum(total) / sum(n) AS mean_score"),
+        (F.sum("n") + penalty).alias("own"),
+        (F.expr("sum(n * (1 - share))") + penalty).alias("diagonal"),
+        F.expr("sum(excess - share * surplus) AS given"),
     )
-    users = cells.groupBy("userid").agg(F.expr("sum(n) AS n_answers"), F.expr("sum(total) / sum(n) AS mean_score"))
-    effects = fixed_point(sweep * SWEEPS_PER_PASS, users.selectExpr("userid AS node", "0D AS value"))
-    adjusted = effects.select(F.col("node").alias("userid"), (F.col("value") + mean).alias("adjusted_score"))
-    return users.join(adjusted, "userid")
+    to_threads = cells.selectExpr("userid AS node", "parentid AS target", "share AS weight", "0D AS offset")
+    to_users = cells.selectExpr("parentid AS node", "userid AS target", "n AS weight", "0D AS offset")
+    with linear_step(to_threads) as spread, linear_step(to_users) as gather:
+        effects = conjugate_gradients(users, lambda effect: gather(spread(effect)))
+    adjusted = (F.col("value") + mean).alias("adjusted_score")
+    return users.join(effects, "node").select(F.col("node").alias("userid"), "n_answers", "mean_score", adjusted)
 
 
 def _signed_log(column: str) -> str:
@@ -117,5 +117,5 @@ def user_segments(spark: SparkSession, data_dir: str, n_segments: int = 5, seed:
         return users.withColumn("segment", F.lit(0))
     point = F.array(*(F.expr(_signed_log(name)) for name in SEGMENT_FEATURES))
     points = users.withColumn("features", array_to_vector(point))
-    model = KMeans(k=n_segments, predictionCol="segment", seed=seed, maxIter=100, tol=5e-3).fit(points)
+    model = KMeans(k=n_segments, predictionCol="segment", seed=seed, maxIter=UNTIL_SETTLED, tol=5e-3).fit(points)
     return model.transform(points).drop("features")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import skew_join
-from loadbay.operators.linear import fixed_point
+from loadbay.operators.linear import fixed_point, linear_step
 from loadbay.session import materialize, work_folder
 
 STEPS_PER_PASS = 4
@@ -30,7 +30,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     nodes = _both_ways(edges).select("node").distinct()
     terms = materialize(inflows.union(nodes.selectExpr("node", "node", "0D", "1D")))
     start = terms.where("offset = 1").selectExpr("node", "1D AS value")
-    solution = fixed_point([terms] * STEPS_PER_PASS, start)
+    with linear_step(terms) as step:
+        solution = fixed_point([step] * STEPS_PER_PASS, start)
     total = solution.agg(F.sum("value")).first()[0] or 1.0
     return solution.select("node", (F.col("value") / total).alias("rank"))
 

@@ -65,9 +65,11 @@ def salted_join(
     `lookup` rows are repeated. Null keys match nothing, and are spread as well.
     """
     max_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = frequent_values(all_keys.toDF(key), key, HOT_KEY_SHARE).selectExpr(
+    sketched = frequent_values(all_keys.toDF(key), key, HOT_KEY_SHARE).selectExpr(
         f"value AS {key}", f"least(ceil(approx_rows / {MIN_ROWS_PER_SALT}), {max_salts}) AS _n_salts"
     )
+    # The sketch is approximate, so it is taken once; otherwise the two sides might disagree on the salts.
+    hot = facts.sparkSession.createDataFrame(sketched.toArrow(), sketched.schema)
 
     def with_salt(rows: DataFrame, salt: str) -> DataFrame:
         return rows.join(F.broadcast(hot), key, "left").withColumn("_salt", F.expr(salt)).drop("_n_salts")

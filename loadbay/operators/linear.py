@@ -4,25 +4,86 @@ A vector is a DataFrame of `node` and `value`. A linear step is a DataFrame of t
 ``offset + weight * value(node)`` to the new value of its `target`.
 """
 
-from collections.abc import Sequence
+import itertools
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import skew_join
 from loadbay.session import materialize, work_folder
 
 HISTORY = 8
-MAX_PASSES = 500
 # Changes this small are floating-point noise, which no further pass can reduce.
 NOISE = 1e-13
 
+Step = Callable[[DataFrame], DataFrame]
 
-def apply_terms(terms: DataFrame, vector: DataFrame) -> DataFrame:
-    """The vector that one linear step makes of `vector`."""
-    products = skew_join(terms, vector, ["node"]).selectExpr("target AS node", "offset + weight * value AS term")
-    return products.groupBy("node").agg(F.sum("term").alias("value"))
+
+@contextmanager
+def linear_step(terms: DataFrame) -> Iterator[Step]:
+    """For the length of a block, the function that applies the stored `terms` to a vector.
+
+    The terms are partitioned by node once and cached, so that only vectors and partial sums are shuffled
+    afterwards. A node with more than a partition's share of them is dealt out to all partitions; there
+    are fewer such nodes than partitions.
+    """
+    n_partitions = int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = terms.groupBy("node").count().where(F.col("count") > terms.count() / n_partitions)
+    n_salts = F.when(F.col("node").isin([row.node for row in crowded.collect()]), n_partitions).otherwise(1)
+    salted = terms.withColumn("salt", F.pmod(F.hash("target"), n_salts))
+    placed = salted.repartition(n_partitions, "node", "salt").persist()
+
+    def apply(vector: DataFrame) -> DataFrame:
+        copies = vector.select("node", "value", F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt"))
+        products = placed.join(copies.hint("shuffle_hash"), ["node", "salt"])
+        return products.groupBy(F.col("target").alias("node")).agg(F.expr("sum(offset + weight * value) AS value"))
+
+    try:
+        yield apply
+    finally:
+        placed.unpersist()
+
+
+def _require_finite(*figures: float) -> None:
+    if not all(map(math.isfinite, figures)):
+        raise ArithmeticError("the system holds values that are not finite")
+
+
+def conjugate_gradients(system: DataFrame, coupling: Step, tolerance: float = 1e-9) -> DataFrame:
+    """The vector with ``own * value - coupling(value) = given`` at each `node` of a positive definite `system`.
+
+    `diagonal` is the left side's weight on a node's own value. Dividing by it (Jacobi preconditioning) keeps
+    busy nodes from slowing the solution. The recurrence is arranged so that a pass applies `coupling` once
+    and needs one set of inner products. It ends when no value moves by more than `tolerance`, relative
+    to values beyond 1, however many passes that takes.
+    """
+    start = dict.fromkeys(["solution", "way", "pull"], F.lit(0.0))
+    state = system.selectExpr("node", "own", "diagonal", "given AS residual").withColumns(start)
+    length = last_square = None
+    with work_folder(system.sparkSession) as folder:
+        while True:
+            state = state.withColumn("value", F.expr("residual / diagonal"))
+            coupled = state.join(coupling(state).toDF("node", "inflow"), "node")
+            state = materialize(coupled.withColumn("image", F.expr("own * value - inflow")).drop("inflow"), folder)
+            last_move = f"greatest(abs(value), abs({length or 0.0!r}D * way)) / greatest(1, abs(solution))"
+            figures = state.selectExpr("sum(residual * value)", "sum(image * value)", f"max({last_move})")
+            square, curvature, move = figures.fillna(0.0).first()
+            _require_finite(square, curvature, move)
+            if move <= tolerance or square == 0:
+                return materialize(state.selectExpr("node", "solution AS value"))
+            carry = square / last_square if length else 0.0
+            length, last_square = square / (curvature - (carry * square / length if length else 0.0)), square
+            state = state.withColumns(
+                {"way": F.col("value") + carry * F.col("way"), "pull": F.col("image") + carry * F.col("pull")}
+            ).withColumns(
+                {
+                    "solution": F.col("solution") + length * F.col("way"),
+                    "residual": F.col("residual") - length * F.col("pull"),
+                }
+            )
 
 
 def _measure_changes(history: DataFrame, size: int) -> tuple[float, np.ndarray]:
@@ -43,11 +104,11 @@ def _best_mix(products: np.ndarray) -> Column:
     return F.expr(" + ".join(f"{w!r}D * results[{i}]" for i, w in enumerate((weights / weights.sum()).tolist())))
 
 
-def _one_pass(steps: Sequence[DataFrame], history: DataFrame) -> DataFrame:
+def _one_pass(steps: Sequence[Step], history: DataFrame) -> DataFrame:
     """Apply the steps to each node's `value`, and put the result and the change in front of its history."""
-    vector = history.select("node", "value")
-    for terms in steps:
-        vector = apply_terms(terms, vector)
+    vector = history
+    for step in steps:
+        vector = step(vector)
     return history.join(vector.toDF("node", "result"), "node").selectExpr(
         "node",
         f"slice(array(result) || results, 1, {HISTORY}) AS results",
@@ -55,28 +116,24 @@ def _one_pass(steps: Sequence[DataFrame], history: DataFrame) -> DataFrame:
     )
 
 
-def fixed_point(steps: Sequence[DataFrame], start: DataFrame, tolerance: float = 1e-8) -> DataFrame:
+def fixed_point(steps: Sequence[Step], start: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     """The vector that the `steps`, applied in order, leave unchanged. They must be a contraction.
 
     Plain repetition crawls when the data has closed circles or giant groups. So each pass starts from
     the best mix of the latest results (Anderson acceleration), which cancels such slow directions.
     Only a few inner products per pass leave the executors. The loop ends when neither the steps nor the
-    mixing move any value by more than `tolerance`, relative to values beyond 1. It fails rather than
-    return an unfinished result.
+    mixing move any value by more than `tolerance`, relative to values beyond 1.
     """
     history = start.selectExpr("node", "value", "array() AS results", "array() AS changes")
     still_moving = f"abs(value - results[0]) > {tolerance!r}D * greatest(1, abs(results[0]))"
     with work_folder(start.sparkSession) as folder:
-        for n_passes in range(1, MAX_PASSES + 1):
+        for n_passes in itertools.count(1):
             history = materialize(_one_pass(steps, history), folder)
             greatest_change, products = _measure_changes(history, min(n_passes, HISTORY))
-            if not np.isfinite(greatest_change):
-                raise ArithmeticError("the system holds values that are not finite")
+            _require_finite(greatest_change)
             if greatest_change <= NOISE:
                 break
             history = history.withColumn("value", _best_mix(products))
             if greatest_change <= tolerance and history.where(still_moving).isEmpty():
                 break
-        else:
-            raise ArithmeticError(f"no convergence in {MAX_PASSES} passes")
         return materialize(history.selectExpr("node", "results[0] AS value"))

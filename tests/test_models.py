@@ -15,18 +15,18 @@ from tests.brute_force import exact_page_rank
 from tests.support import answer, assert_rows, data_folder, frame_of, question, rows_of, run_sql, write_datasets
 
 
-def test_adjusted_scores_equal_the_least_squares_solution(spark, tmp_path):
+def test_adjusted_scores_equal_the_least_squares_solution_despite_many_hot_pairs(spark, tmp_path):
     generator = random.Random(6)
-    fitted = [(generator.randrange(6), generator.randrange(8), generator.randint(-5, 30)) for _ in range(60)]
-    fitted += [(0, 0, 50)] * 2000
+    fitted = [(generator.randrange(36), generator.randrange(40), generator.randint(-5, 30)) for _ in range(400)]
+    fitted += [(hot, hot, 50 - 3 * hot) for hot in range(30) for _ in range(int(1.37**hot))]
     ignored = [answer(-1, "NA", parent=0), answer(-2, "1", parent=None), answer(-3, "1", score="NA", parent=0)]
     answers = [answer(i, str(user), score=str(score), parent=thread) for i, (user, thread, score) in enumerate(fitted)]
 
     who, where, scores = map(np.array, zip(*fitted))
-    design = np.hstack([np.eye(6)[who], np.eye(8)[where]])
-    effects = np.linalg.solve(design.T @ design + 5 * np.eye(14), design.T @ (scores - scores.mean()))
+    design = np.hstack([np.eye(36)[who], np.eye(40)[where]])
+    effects = np.linalg.solve(design.T @ design + 5 * np.eye(76), design.T @ (scores - scores.mean()))
     rows = rows_of(users.user_adjusted_scores(spark, write_datasets(tmp_path, answers=answers + ignored)))
-    assert len(rows) == 6
+    assert len(rows) == 36
     for user, *figures in rows:
         own = scores[who == int(user)]
         assert figures == pytest.approx([len(own), own.mean(), scores.mean() + effects[int(user)]], rel=1e-7)
@@ -95,12 +95,12 @@ def test_only_training_tags_are_suggested_even_for_a_question_without_text(spark
     assert_rows(tagging.question_tag_suggestions(spark, data_dir), [(2, 1, "x"), (2, 2, "y")])
 
 
-def test_a_tag_model_that_is_sent_in_parts_ranks_all_tags_exactly(spark):
+def test_the_sparse_join_ranks_all_tags_exactly(spark):
     gains = [(None, tag, 0.01 * number) for number, tag in enumerate("abcdef")] + [("x", "a", 0.5), ("y", "b", 0.035)]
     model = frame_of(spark, gains, "word string, tag string, gain double")
     questions = frame_of(spark, [(1, ["y", "unknown", "x"]), (2, [])], "id bigint, words array<string>")
     expected = [(id, *ranked) for id, tags in [(1, "afb"), (2, "fed")] for ranked in enumerate(tags, 1)]
-    assert_rows(tagging.suggest_tags(model, questions, max_model_rows=3), expected)
+    assert_rows(tagging.suggest_tags(model, questions), expected)
 
 
 def test_planted_themes_are_recovered(spark, tmp_path):

@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import broadcast_if_small, salted_join, skew_join
+from loadbay.operators.linear import linear_step
 from loadbay.plans import text_steps
 from loadbay.reports import scores, users
+from loadbay.schemas import from_pairs
 from loadbay.session import using_settings
+from loadbay.sources.csv import read_csv
 from loadbay.sources.lines import read_lines
 from tests.support import assert_rows, data_folder, final_plan, rows_of, write_files
 
@@ -35,9 +38,26 @@ def test_lines_are_parsed_in_the_jvm_without_a_shuffle(spark, query):
     assert plan.count("split(") == 1
 
 
-def test_headers_are_skipped_in_one_scan_without_a_shuffle(spark, tmp_path):
+def test_headers_are_skipped_in_the_scan_and_no_line_is_shuffled(spark, tmp_path):
     plan = final_plan(read_lines(spark, write_files(tmp_path, {"a.csv": "h\nx\n"}), skip_header=True))
-    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    after_the_scan, _ = plan.split("MapInArrow")
+    assert "Exchange" not in after_the_scan and "Python" not in after_the_scan
+
+
+def test_the_contents_of_a_short_listing_are_not_taken_to_be_small(spark, tmp_path):
+    path = write_files(tmp_path, {"a.csv": "id\n" + "".join(f"{i}\n" for i in range(20_000))}) + "/a.csv"
+    others = spark.range(100_000).selectExpr("string(id) AS value")
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        for contents in (read_lines(spark, path), read_csv(spark, path, from_pairs("value:STRING"))):
+            assert "Broadcast" not in final_plan(contents.join(others, "value"))
+
+
+def test_the_terms_of_a_linear_step_are_spread_once_and_not_shuffled_again(spark):
+    terms = spark.range(3_000).selectExpr("if(id % 3 = 0, 0, id) AS node", "id AS target", "2D weight", "1D offset")
+    with linear_step(terms) as step:
+        result = step(spark.range(3_000).selectExpr("id AS node", "double(id) AS value"))
+        assert_rows(result, [(id, 2.0 * id + 1 if id % 3 else 1.0) for id in range(3_000)])
+        assert final_plan(result).count("ENSURE_REQUIREMENTS") <= 2
 
 
 def test_a_hot_key_is_split_where_a_plain_join_would_leave_it_whole(spark):
