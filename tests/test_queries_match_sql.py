@@ -2,7 +2,17 @@
 
 import pytest
 
-from loadbay.plans import conversions, incremental, report_run, report_steps, tables, text_steps, uploads
+from loadbay.plans import (
+    conversions,
+    history,
+    incremental,
+    report_run,
+    report_steps,
+    tables,
+    text_steps,
+    thread_documents,
+    uploads,
+)
 from loadbay.quality import columns as column_checks
 from loadbay.quality import lines as line_checks
 from loadbay.quality import posts as post_checks
@@ -50,6 +60,8 @@ STATED_RESULTS = {
     conversions.map_lines_udf: conversions.MAP_LINES_UDF_SQL,
     incremental.answers_upsert: incremental.ANSWERS_UPSERT_SQL,
     incremental.user_year_scores_incremental: incremental.USER_YEAR_SCORES_INCREMENTAL_SQL,
+    history.post_history_table: history.POST_HISTORY_SQL,
+    thread_documents.thread_documents_to_topic: thread_documents.THREAD_DOCUMENTS_SQL,
     report_run.report_files_by_year: report_run.REPORT_FILES_BY_YEAR_SQL,
     tables.query_to_table: tables.TAG_ACTIVITY_SQL,
     uploads.csv_bad_record_quarantine: uploads.CSV_BAD_RECORD_QUARANTINE_SQL,

@@ -1,16 +1,21 @@
 """All inputs, the broken ones too, are made up for the tests."""
 
 import gzip
+import itertools
 from datetime import UTC, datetime
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from loadbay.functions.text import BYTE_ORDER_MARK
 from loadbay.operators.lines import map_lines, to_json_lines, to_records
 from loadbay.plans import text_files
-from loadbay.session import using_settings
+from loadbay.plans.compressed_files import load_people_files
 from loadbay.sinks.topics import read_topic
 from loadbay.sources.datasets import NAME_FIELDS, PEOPLE_FIELDS
-from loadbay.sources.lines import read_lines
+from loadbay.sources.lines import lines_of_files, read_lines, split_lines, whole_lines
+from loadbay.sources.listing import list_files
 from tests.support import assert_rows, frame_of, write_files
 
 FILES = {
@@ -58,20 +63,59 @@ def test_an_error_in_caller_code_fails_the_job(spark):
         map_lines(lines_of(spark, ["x"]), lambda line: (int(line),), "n int").collect()
 
 
-@pytest.mark.parametrize(("split_bytes", "open_cost"), [(400, 1), (1 << 20, 0)])
-def test_one_header_is_skipped_per_file_however_files_are_split_or_packed(spark, tmp_path, split_bytes, open_cost):
+@given(st.lists(st.sampled_from([b"a", b"bc", b"\n", b"\r"])).map(b"".join), st.integers(1, 9), st.integers(1, 9))
+def test_lines_do_not_depend_on_where_a_file_is_cut(content, range_bytes, chunk_bytes):
+    lines = []
+    for start in range(0, len(content), range_bytes):
+        chunks = map(bytes, itertools.batched(content[max(start - 1, 0) :], chunk_bytes))
+        blocks = whole_lines(chunks, start, start + range_bytes)
+        lines += [line for block in blocks for line in split_lines(block).to_pylist()]
+    expected = content.removesuffix(b"\n").split(b"\n") if content else []
+    assert lines == [line.removesuffix(b"\r") for line in expected]
+
+
+@pytest.mark.parametrize("range_bytes", [1, 400, None])
+def test_one_header_is_skipped_per_file_however_files_are_split_or_packed(spark, tmp_path, range_bytes):
     bodies = {f"{size}.csv": ["h" if i % 7 == 0 else f"{size}-{i}" for i in range(size)] for size in (0, 1, 2, 9, 300)}
     write_files(tmp_path, {name: "\n".join(["h", *body, ""]) for name, body in bodies.items()})
-    settings = {
-        "spark.sql.files.maxPartitionBytes": str(split_bytes),
-        "spark.sql.files.openCostInBytes": str(open_cost),
-        "spark.sql.files.minPartitionNum": "1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
-    }
-    with using_settings(spark, settings):
-        lines = read_lines(spark, str(tmp_path), skip_header=True)
-        assert_rows(lines, [(line,) for body in bodies.values() for line in body])
-        assert_rows(lines.where("value LIKE '2-%'"), [("2-1",)])
+    lines = lines_of_files(list_files(spark, tmp_path), skip_header=True, range_bytes=range_bytes)
+    assert_rows(lines, [(line,) for body in bodies.values() for line in body])
+    assert_rows(lines.where("value LIKE '2-%'"), [("2-1",)])
+
+
+@pytest.mark.parametrize(
+    ("pattern", "numbers"),
+    [("", "012345"), ("*.csv", "012"), ("_x.csv", "1"), ("_dir", "3"), ("*/x.csv", "34"), ("[_.]?.{csv,txt}", "125")],
+)
+def test_every_file_counts_whatever_its_name_and_keeps_its_byte_order_mark(spark, tmp_path, pattern, numbers):
+    names = ["x.csv", "_x.csv", ".x.csv", "_dir/x.csv", "a b/x.csv/part", "_y.txt"]
+    root = write_files(tmp_path, {name: f"{BYTE_ORDER_MARK}{number}\n" for number, name in enumerate(names)})
+    assert_rows(read_lines(spark, f"{root}/{pattern}"), [(BYTE_ORDER_MARK + number,) for number in numbers])
+
+
+def test_checksum_files_beside_spark_output_are_no_text(spark, tmp_path):
+    lines_of(spark, ["a"]).write.text(f"{tmp_path}/out")
+    assert_rows(read_lines(spark, f"{tmp_path}/out"), [("a",)])
+
+
+def test_a_found_file_may_have_a_name_that_spark_hides(spark, tmp_path):
+    root = write_files(tmp_path, {"_Quay.csv": "first\n", "aQuay.csv": "second\n"})
+    assert_rows(text_files.read_found_file(spark, root, "Quay"), [("first",)])
+
+
+@pytest.mark.parametrize("range_bytes", [4, None])
+def test_packed_and_plain_people_files_load_together(spark, tmp_path, database, range_bytes):
+    utf8, latin1 = 'h\r\nñ,"a,b\r\n\nx,,2,3,4,5'.encode(), "h\nñ\n".encode() + b"\xf1\n"
+    files = {"_a.csv": utf8, "x/.a.csv.gz": gzip.compress(utf8[:4]) + gzip.compress(utf8[4:]), "l.csv": latin1}
+    files |= {"cut.csv.gz": gzip.compress(utf8)[:-3], "plain.csv.gz": utf8, "none.csv.gz": b""}
+    root = write_files(tmp_path, files | {"none.csv": b"", "a.CSV": utf8, "a.csv.bak": utf8})
+
+    records = [(2, "ñ", '"a', "b", None, None), (3, "", None, None, None, None), (4, "x", "", "2", "3", "4")]
+    expected = [(name, *record) for name in ("_a.csv", "x/.a.csv.gz") for record in records]
+    expected += [("l.csv", 2, "Ã±", None, None, None, None), ("l.csv", 3, "ñ", None, None, None, None)]
+    assert_rows(load_people_files(spark, root, f"{database}.people", range_bytes), expected)
+    rejected = [("cut.csv.gz", "cut_short"), ("none.csv.gz", "cut_short"), ("plain.csv.gz", "not_gzip")]
+    assert_rows(spark.table(f"{database}.people_rejected"), rejected)
 
 
 def test_compressed_files_are_read_too(spark, tmp_path):
@@ -86,7 +130,7 @@ def test_publishing_appends_every_line(spark, tmp_path):
     assert_rows(read_topic(spark, topic), zip(["h", "a", "", "h", "h", "b\rc"] * 2))
 
 
-@pytest.mark.parametrize("pattern", ["missing-*.csv", "file-3.*", "missing.csv", "_log.csv"])
+@pytest.mark.parametrize("pattern", ["missing-*.csv", "file-3.*", "missing.csv", "*.CSV"])
 def test_a_pattern_must_match_a_file(spark, tmp_path, pattern):
     with pytest.raises(FileNotFoundError):
         text_files.text_to_topic(spark, f"{write_files(tmp_path, FILES)}/{pattern}", f"{tmp_path}/topic")
