@@ -1,6 +1,6 @@
 """Loading a bucket's people files, gzip or plain and UTF-8 or Latin-1, into one table.
 
-Whether a file is sound, its charset and its line numbers all depend on the whole file. So tasks first survey
+Whether a file is sound, its charset and its line numbers all depend on the whole file. So tasks first inspect
 byte ranges, a window over those few rows settles each file, and tasks then read the ranges again. No line is
 shuffled, and a large plain file is shared by many tasks. Gzip can only be read from its start, by one.
 """
@@ -24,7 +24,7 @@ from loadbay.sources.datasets import PEOPLE_FIELDS
 from loadbay.sources.lines import BLOCK_BYTES, MAX_RANGE_BYTES, line_ranges, range_blocks, split_lines, whole_lines
 from loadbay.sources.listing import list_files, workload
 
-_SURVEY = "object_name string, path string, start bigint, stop bigint, n_lines bigint, is_utf8 boolean, reason string"
+_FINDINGS = "object_name string, path string, start bigint, stop bigint, n_lines bigint, is_utf8 boolean, reason string"
 
 
 def _blocks(path: str, start: int, stop: int) -> Iterator[bytes]:
@@ -45,7 +45,7 @@ def _is_utf8(block: bytes) -> bool:
     return True
 
 
-def _survey(object_name: str, path: str, start: int, stop: int) -> list[tuple]:
+def _inspect(object_name: str, path: str, start: int, stop: int) -> list[tuple]:
     n_lines, is_utf8, reason = 0, True, None
     try:
         for block in _blocks(path, start, stop):
@@ -79,8 +79,8 @@ def load_people_files(spark: SparkSession, root: str, table: str, range_bytes: i
     range_bytes = range_bytes or work.range_bytes(spark, MAX_RANGE_BYTES)
     whole_file = Window.partitionBy("object_name")
     with work_folder(spark) as folder:
-        surveyed = materialize(flat_map(line_ranges(files, range_bytes).drop("n_bytes"), _survey, _SURVEY), folder)
-        settled = surveyed.where("reason IS NULL AND n_lines > 0").withColumns(
+        inspected = materialize(flat_map(line_ranges(files, range_bytes).drop("n_bytes"), _inspect, _FINDINGS), folder)
+        settled = inspected.where("reason IS NULL AND n_lines > 0").withColumns(
             {
                 "n_before": F.sum("n_lines").over(whole_file.orderBy("start")) - F.col("n_lines"),
                 "is_utf8": F.every("is_utf8").over(whole_file),
@@ -89,5 +89,5 @@ def load_people_files(spark: SparkSession, root: str, table: str, range_bytes: i
         ranges = of_unknown_size(settled.repartition(work.n_tasks(spark, range_bytes)))
         lines = ranges.mapInArrow(_numbered_lines, "object_name string, line_no bigint, value string")
         stored = replace_table(to_records(lines.where("line_no > 1"), PEOPLE_FIELDS, strip_quotes=False), table)
-        replace_table(surveyed.where("reason IS NOT NULL").select("object_name", "reason"), f"{table}_rejected")
+        replace_table(inspected.where("reason IS NOT NULL").select("object_name", "reason"), f"{table}_rejected")
     return stored

@@ -49,6 +49,7 @@ WITH replies AS (
     FROM (FROM answers QUALIFY {_IS_LATEST}) GROUP BY ALL),
 tags AS (SELECT questionid, string_agg(to_json(tag), ',' ORDER BY tag) AS tag_list FROM {sql.TAGS} GROUP BY ALL)
 SELECT id AS questionid,
-       concat({_object_sql(QUESTION_KEYS[:-2])}, ',"tags":[', tag_list, '],"answers":[', answer_list, ']}}') AS json_text
+       concat({_object_sql(QUESTION_KEYS[:-2])}, ',"tags":[', tag_list, '],"answers":[', answer_list, ']}}')
+           AS json_text
 FROM (FROM questions QUALIFY {_IS_LATEST})
 LEFT JOIN tags ON tags.questionid = id LEFT JOIN replies ON replies.questionid = id"""
