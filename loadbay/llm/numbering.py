@@ -2,45 +2,60 @@
 
 import itertools
 import json
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES_PER_PARTITION = 8
+RANGES_PER_PARTITION = 16
 MAX_RANGES = 100_000
 
+_SMALLEST_LONG = -(2**63)
 
-def _constant_array(values: Sequence[float], element_type: str) -> Column:
+
+def _constant_array(values: Sequence[int], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
-def _range_number(key: Column, cuts: Sequence[int]) -> Column:
-    """How many of the sorted `cuts` lie below `key`, by binary search; none for a null key."""
+def _count_cuts(cuts: Sequence[int], compare: Callable[[Column, Column], Column], key: Column) -> Column:
+    """How many of the sorted `cuts` come before `key` by `compare`, found by binary search."""
     steps = [1 << power for power in reversed(range(len(cuts).bit_length()))]
     cut_at = _constant_array(cuts, "long")
     return F.aggregate(
         _constant_array(steps, "int"),
         F.lit(0),
-        lambda below, step: F.when(F.get(cut_at, below + step - 1) < key, below + step).otherwise(below),
+        lambda passed, step: F.when(compare(F.get(cut_at, passed + step - 1), key), passed + step).otherwise(passed),
     )
 
 
-def total_before(rows: DataFrame, key: str, weight: Column, ties: Sequence[Column] = ()) -> tuple[Column, int]:
-    """A column for `rows` with the `weight` of all earlier rows, and the weight of the whole table.
+def _ranges(rows: DataFrame, key: Column, tie: Column) -> tuple[Column, int]:
+    """Each row's range in the order of `key` and `tie`, and the number of ranges.
 
-    Rows are ordered by the integer `key`, nulls first, and then by `ties`. A sketch of the keys cuts them
-    into at most `MAX_RANGES` ranges. Only each range's total is collected; a window per range does the
-    rest. The sketch decides how the work is shared, never the result. `rows` are read three times, twice
-    for just the key and the weight, so they must be the same each time.
+    The cuts are randomly drawn keys. A key that is drawn several times is hot, and is divided by `tie`.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = min(RANGES_PER_PARTITION * partitions, MAX_RANGES)
-    shares = _constant_array([number / n_ranges for number in range(1, n_ranges)], "double")
-    cuts = sorted(set(rows.agg(F.percentile_approx(key, shares, 4 * n_ranges)).first()[0] or ()))
+    share = min(RANGES_PER_PARTITION * partitions, MAX_RANGES / 2) / max(rows.count(), 1)
+    drawn = rows.select(key).sample(min(share, 1.0), seed=0)
+    cuts = [row[0] for row in drawn.sort(drawn.columns).limit(MAX_RANGES - 1).collect()]
+    number = _count_cuts(cuts, operator.lt, key)
+    if len(set(cuts)) < len(cuts):
+        n_own_ranges = _count_cuts(cuts, operator.le, key) - number + 1
+        number += F.shiftright((F.shiftright(tie, 32) + 2**31) * n_own_ranges, 32).cast("int")
+    return number, len(cuts) + 1
+
 
-    key_range = _range_number(F.col(key), cuts)
+def total_before(rows: DataFrame, key: str, weight: Column, tie: Column | None = None) -> tuple[Column, int]:
+    """A column for `rows` with the `weight` of all earlier rows, and the weight of the whole table.
+
+    Rows are ordered by the integer `key`, with null as the smallest, and then by the 64-bit hash `tie`.
+    That order is cut into at most `MAX_RANGES` ranges. Only each range's total is collected; a window per
+    range does the rest. The cuts decide how the work is shared, never the result. `rows` are read several
+    times, mostly for just the key and the weight, so they must be the same each time.
+    """
+    order = F.coalesce(key, F.lit(_SMALLEST_LONG)), F.lit(0).cast("long") if tie is None else tie
+    key_range, n_ranges = _ranges(rows, *order)
     totals = dict(rows.groupBy(key_range).agg(F.sum(weight)).collect())
-    offsets = [0, *itertools.accumulate(totals.get(number, 0) for number in range(len(cuts) + 1))]
-    so_far = Window.partitionBy(key_range).orderBy(key, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    offsets = [0, *itertools.accumulate(totals.get(number, 0) for number in range(n_ranges))]
+    so_far = Window.partitionBy(key_range).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.get(_constant_array(offsets, "long"), key_range) + F.sum(weight).over(so_far) - weight, offsets[-1]

@@ -87,7 +87,7 @@ def assign_shards(rows: DataFrame, n_shards: int = N_SHARDS, seed: int = SEED, k
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     content = F.xxhash64(*(F.col(quoted(name)).cast("string") for name in rows.columns))
-    number, n_rows = total_before(rows, key, F.lit(1), [content])
+    number, n_rows = total_before(rows, key, F.lit(1), content)
     placed = rows.withColumn("slot", number).withColumn("slot", Permutation(n_rows, seed).forward(F.col("slot")))
     shard, slot = (F.col("slot") % n_shards).cast("int"), _quotient(F.col("slot"), n_shards)
     return placed.select(*map(quoted, rows.drop("shard", "slot").columns), shard.alias("shard"), slot.alias("slot"))

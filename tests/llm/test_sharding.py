@@ -1,6 +1,7 @@
 import itertools
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -30,7 +31,7 @@ def test_the_permutation_holds_for_trillions_of_rows(spark):
 
 
 def test_running_totals_span_all_key_ranges(spark):
-    keys = [None, -(2**63), *range(0, 900, 3), 2**63 - 2, 2**63 - 1]
+    keys = [None, 1 - 2**63, *range(0, 900, 3), 2**63 - 2, 2**63 - 1]
     rows = frame_of(spark, [(key, number % 5) for number, key in enumerate(keys)], "key long, weight long")
     before, total = total_before(rows, "key", F.col("weight"))
     *expected, expected_total = itertools.accumulate((number % 5 for number in range(len(keys))), initial=0)
@@ -38,6 +39,14 @@ def test_running_totals_span_all_key_ranges(spark):
     assert total == expected_total
 
 
+def test_a_key_with_a_third_of_the_rows_is_numbered_by_many_tasks(spark):
+    rows = spark.range(30_000).selectExpr("decode(id % 3, 0, 7L, 1, NULL, id) AS doc_id", "string(id) AS text")
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        doc_ids, _, shards, slots, tasks = zip(*rows_of(assign_shards(rows).withColumn("task", F.spark_partition_id())))
+    assert sorted(zip(slots, shards)) == [divmod(position, 16) for position in range(30_000)]
+    assert max(Counter(zip(doc_ids, tasks)).values()) < 4_000
+
+
 def test_the_shuffle_depends_on_the_seed_and_not_on_the_layout(spark):
     rows = spark.range(3_000).toDF("doc_id")
     assigned = assign_shards(rows, 7)
