@@ -18,7 +18,9 @@ N_PAIRS = 8
 FEATURE_CYCLES = 40
 PAIR_CYCLES = 40
 LEARNING_RATE = 0.1
-LEAF_PENALTY = 1.0
+LEAF_PENALTY = 0.02
+# In log-odds. Without it, one wrong label in an otherwise certain leaf would cause a huge Newton step.
+MAX_STEP = 4.0
 
 Term = tuple[int, ...]
 
@@ -87,8 +89,8 @@ def _shallow_tree(
         _leaf_sums(np.bincount(cells, weights, np.prod(shape)).reshape(shape))
         for weights in (labels - predicted, predicted * (1 - predicted))
     )
-    steps = gradient / (curvature + LEAF_PENALTY)
-    gains = (steps * gradient).sum(axis=0)
+    steps = (gradient / (curvature + LEAF_PENALTY)).clip(-MAX_STEP, MAX_STEP)
+    gains = (steps * gradient - steps**2 * (curvature + LEAF_PENALTY) / 2).sum(axis=0)
     cuts = np.unravel_index(gains.argmax(), shape)
     sides = [(np.arange(size) > cut).astype(int) for size, cut in zip(shape, cuts)]
     return steps[:, *cuts].reshape([2] * len(shape))[np.ix_(*sides)], gains[cuts]

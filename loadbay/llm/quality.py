@@ -95,7 +95,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
     nothing to learn from, the model scores every text one half. Other columns of both tables are ignored.
     """
     usable = labels.where(F.col("quality").isNotNull() & ~is_held_out()).select("doc_id", "quality")
-    sample = usable.orderBy(F.xxhash64("doc_id"), "quality").limit(max_rows)
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    sample = usable.where(draw <= 2 * max_rows / max(usable.count(), 1)).orderBy(draw, "quality").limit(max_rows)
     features = _from_features(list, "array<double>")
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("features", features)
     examples = labelled.groupBy("doc_id").agg(F.min("features").alias("features"), F.min("quality").alias("quality"))

@@ -40,6 +40,15 @@ def test_a_feature_table_learns_a_shape_that_is_not_monotone():
     assert model.probability(np.array([[-0.9, 0], [0, 0], [0.9, 0], [50, 50]])).round().tolist() == [0, 1, 0, 0]
 
 
+def test_wrong_labels_leave_the_model_accurate_and_calibrated():
+    draw = np.random.default_rng(3)
+    features = draw.normal(size=(12_000, 5))
+    truth = features[:, 0] + features[:, 1] ** 2 > 1
+    labels = (truth ^ (draw.random(12_000) < 0.1)).astype(float)
+    predicted = fit_additive_model(features[:9_000], labels[:9_000]).probability(features[9_000:])
+    assert ((predicted > 0.5) == truth[9_000:]).mean() > 0.94 and abs(predicted.mean() - labels.mean()) < 0.02
+
+
 def test_held_out_accuracy_on_the_corpus(spark):
     data_dir = data_folder("sf0.1")
     scores = quality.quality_scores(spark, data_dir)
