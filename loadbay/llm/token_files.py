@@ -115,11 +115,11 @@ def write_token_files(
     first. Rows that share one are all stored, in order of their texts. An empty table gives an empty
     manifest. Other columns are ignored.
     """
-    folder = qualify(docs.sparkSession, folder)
+    folder, shared = qualify(docs.sparkSession, folder), tokenizer.broadcast()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = (
-            _Documents(batch["doc_id"][part].to_numpy(), *tokenizer.encode(batch["text"][part], end_id))
+            _Documents(batch["doc_id"][part].to_numpy(), *shared.value.encode(batch["text"][part], end_id))
             for batch in batches
             for part in text_ranges(batch["text"])
         )

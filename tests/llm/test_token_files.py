@@ -9,14 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from loadbay.llm import pfor
+from loadbay.llm import pfor, tokens
 from loadbay.llm.token_files import TokenFile, read_token_files, stored_token_digests, write_token_files
 from loadbay.llm.tokens import BYTE_LEVEL, WORD_LEVEL, Tokenizer
 from loadbay.session import using_settings
 from tests.llm.corpus import ODD_TEXTS, documents_of, id_bytes, library_ids, prose, vocabulary_path
 from tests.support import assert_rows, rows_of
 
-TRICKY_PIECES = [*" \n\t\r\x0b\x1f\x85\u00a0\u1680\u2003\u2028\u3000aZ9.'é\u0301Σ東🙂", "'s", "<|endoftext|>", "  "]
+WHITE_SPACE = list(map(chr, [0x09, 0x0A, 0x0B, 0x0D, 0x1F, 0x20, 0x20, 0x85, 0xA0, 0x1680, 0x2003, 0x2028, 0x3000]))
+TRICKY_PIECES = [*WHITE_SPACE, *"aZ9.,^'éΣ東🙂", chr(0x301), "'s", " ^", " a", "<|endoftext|>", "  "]
 
 
 def split_ids(ids, offsets):
@@ -31,6 +32,13 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(byte_tokenizer, word_
         assert split_ids(*encoded) == [library_ids(name, text) + [2] for text in texts]
 
 
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED_BYTES", 2_000)
+    tokenizer = Tokenizer(vocabulary_path(BYTE_LEVEL))
+    for text in (prose(3_000, seed) for seed in range(3)):
+        assert split_ids(*tokenizer.encode(pa.array([text]))) == [library_ids(BYTE_LEVEL, text)]
+
+
 def test_a_vocabulary_that_looks_across_words_is_given_whole_texts(tmp_path):
     definition = json.loads(vocabulary_path(BYTE_LEVEL).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
