@@ -156,10 +156,10 @@ def pack(examples: DataFrame, limits: Limits = Limits(), max_gap: int | None = N
 
     n_pools = max(math.ceil(examples.count() / POOL_EXAMPLES), 1)
     draw = F.xxhash64(F.lit(seed), "doc_id", "ids", "loss_mask")
-    pooled = examples.select(
-        F.pmod(draw, F.lit(n_pools)).alias("pool"), "doc_id", F.coalesce("ids", F.lit(b"")).alias("ids"), "loss_mask"
-    )
-    return pooled.repartition("pool").sortWithinPartitions("pool", draw).mapInArrow(pack_pools, _PIECES)
+    pool, ids = F.pmod(draw, F.lit(n_pools)).cast("int"), F.coalesce("ids", F.lit(b""))
+    n_tasks = min(n_pools, int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pooled = examples.select(pool.alias("pool"), "doc_id", ids.alias("ids"), "loss_mask")
+    return pooled.repartitionById(n_tasks, "pool").sortWithinPartitions("pool", draw).mapInArrow(pack_pools, _PIECES)
 
 
 def document_examples(docs: DataFrame, tokenizer: Tokenizer, end_id: int = END_ID) -> DataFrame:
