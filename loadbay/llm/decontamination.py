@@ -6,12 +6,11 @@
    holds each block of each item window with all such variations.
 3. The item-sized span around a candidate window is compared with the item exactly, by weighted word shingles.
 
-The first two steps run inside the scan against a broadcast index, so only candidates are ever shuffled.
+All three run inside the scan against broadcast tables of a bounded size, so only matches are ever shuffled.
 Words are runs of letters and digits in lower case; punctuation and layout play no part.
 """
 
 import itertools
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -19,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.corpus import read_table, row_key, unused_name
-from loadbay.operators.columns import union_all
+from loadbay.llm.numbering import total_before
+from loadbay.operators.columns import compute_once, union_all
 from loadbay.operators.joins import skew_join
 from loadbay.session import materialize
 
@@ -30,28 +30,36 @@ BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
 # Words per window and the stride at which it slides. An item takes the largest window of which, wherever the
 # item stands in a document, at least one lies wholly inside it. The index holds the item's windows at every
-# offset, so a verbatim copy is always a candidate. Sizes are odd, so that no bit's vote is tied.
-WINDOW_STRIDES = {1: 1, 3: 1, 5: 1, 7: 2, 11: 4, 15: 5, 19: 5, 23: 6, 31: 6, 39: 8}
+# offset, so a verbatim copy is always a candidate. Sizes are odd, so that no bit's vote is tied. The JVM
+# would not compile the code for a still larger window, so a longer item is looked for through all its
+# windows of the largest size. Verification always takes the whole item.
+WINDOW_STRIDES = {1: 1, 3: 1, 5: 1, 7: 2, 11: 4, 15: 5, 19: 5, 23: 6, 31: 6, 39: 8, 47: 8, 55: 8, 63: 10}
 # What one pass over the documents may broadcast. A larger benchmark takes several passes.
 MAX_INDEX_ENTRIES = 16_000_000
 
+_WIDE_LAYER = 30
+
 
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _shingles(shingle_words: int) -> Column:
-    """The distinct shingles of `words`. Fewer words than a shingle has are one shingle."""
-    starts = f"sequence(1, greatest(size(words) - {shingle_words:d} + 1, 1))"
-    return F.expr(f"array_distinct(transform({starts}, i -> concat_ws(' ', slice(words, i, {shingle_words:d}))))")
+def _shingle_starts(shingle_words: int) -> Column:
+    """Where the shingles of `words` begin, from 1. Fewer words than a shingle has are one shingle."""
+    return F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
+
+
+def _shingle_at(start: Column, shingle_words: int) -> Column:
+    return F.array_join(F.slice("words", start, shingle_words), " ")
 
 
 def _with_majority(rows: DataFrame, kept: Sequence[str], votes: Sequence[str]) -> DataFrame:
     """The `kept` columns, and a `fingerprint` with the bits that are set in most of an odd number of `votes`.
 
     Carry-save adders count all 64 bit positions at once. Constant votes lift the threshold to a power of
-    two, so that the majority is the count's top digit. Each layer of adders is one projection, and
-    all of them compile into a few hundred machine operations per row.
+    two, so that the majority is the count's top digit. Each layer of adders is one projection, and all of
+    them come to a few hundred machine operations per row. A generator after each wide layer makes Spark start
+    a new method there, since the JVM only interprets a method beyond 8,000 bytes.
     """
     top = (len(votes) // 2).bit_length()
     head_start = (1 << top) - (len(votes) // 2 + 1)
@@ -61,6 +69,8 @@ def _with_majority(rows: DataFrame, kept: Sequence[str], votes: Sequence[str]) -
         for number, (digit, _) in enumerate(terms):
             columns[digit].append(f"bits_{layer}_{number}")
         rows = rows.selectExpr(*kept, *(f"{term} AS bits_{layer}_{number}" for number, (_, term) in enumerate(terms)))
+        if len(terms) > _WIDE_LAYER:
+            rows = compute_once(rows, "new_method", F.lit(0))
         if min(columns) == top:
             return rows.selectExpr(*kept, f"{' | '.join(columns[top])} AS fingerprint")
         terms = [(top, name) for name in columns.pop(top, ())]
@@ -92,11 +102,15 @@ def window_fingerprints(windows: DataFrame, largest: int) -> DataFrame:
     return _with_majority(filled, kept, [f"coalesce(get(votes, {place}), 0L)" for place in range(largest)])
 
 
+def _block_bits(value: str, block: str | int) -> str:
+    return f"shiftrightunsigned({value}, {block} * {BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1}"
+
+
 def _block_keys(rows: DataFrame) -> DataFrame:
     """A row for each block of each `fingerprint`, with a `key` made of window size, block number and bits."""
-    bits = f"shiftrightunsigned(fingerprint, block * {BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1}"
+    bits = _block_bits("fingerprint", "block")
     blocks = rows.withColumn("block", F.explode(F.lit(list(range(BLOCKS)))))
-    return blocks.selectExpr(*rows.columns, f"shiftleft(size * {BLOCKS} + block, {BLOCK_BITS}) | ({bits}) AS key")
+    return blocks.withColumn("key", F.expr(f"shiftleft(size * {BLOCKS} + block, {BLOCK_BITS}) | ({bits})"))
 
 
 def _variations(radius: int) -> list[int]:
@@ -105,16 +119,20 @@ def _variations(radius: int) -> list[int]:
 
 
 def within_radius(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
-    """Each probe with every `neighbour` among the `indexed` fingerprints of its `size`, once per block that finds it.
+    """Each probe with every `neighbour` among the `indexed` fingerprints of its `size`.
 
-    The index is broadcast, so the caller must have bounded it.
+    A pair is reported by the first block that finds it. The index is broadcast, so the caller must bound it.
     """
     entries = _block_keys(indexed.select("size", "fingerprint"))
     varied = entries.withColumn("flips", F.explode(F.lit(_variations(radius))))
     index = varied.groupBy(F.expr("key ^ flips AS key")).agg(F.collect_set("fingerprint").alias("neighbours"))
     found = _block_keys(probes).join(F.broadcast(index), "key")
-    pairs = found.select(*probes.columns, F.explode("neighbours").alias("neighbour"))
-    return pairs.where(f"bit_count(fingerprint ^ neighbour) <= {radius:d}")
+    pairs = found.withColumn("neighbour", F.explode("neighbours"))
+    near = pairs.where(f"bit_count(fingerprint ^ neighbour) <= {radius:d}")
+    for earlier in range(BLOCKS - 1):
+        differences = _block_bits("fingerprint ^ neighbour", earlier)
+        near = near.where(f"block <= {earlier} OR bit_count({differences}) > {radius // BLOCKS}")
+    return near.select(*probes.columns, "neighbour")
 
 
 def _prepared_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
@@ -125,7 +143,8 @@ def _prepared_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """
     texts = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0").distinct()
     items = texts.withColumn("item", F.xxhash64("item_id", "words"))
-    shingles = items.select("item", F.explode(_shingles(shingle_words)).alias("shingle"))
+    own_shingles = F.transform(_shingle_starts(shingle_words), lambda start: _shingle_at(start, shingle_words))
+    shingles = items.select("item", F.explode(F.array_distinct(own_shingles)).alias("shingle"))
     rarity = F.ceil(1000 * F.log1p(benchmark.count() / F.count("*")))
     weighted = skew_join(shingles, shingles.groupBy("shingle").agg(rarity.alias("weight")), ["shingle"])
     weights = weighted.groupBy("item").agg(
@@ -135,12 +154,22 @@ def _prepared_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return items.join(weights, "item").withColumn("size", F.greatest(*sizes))
 
 
+def _portions(items: DataFrame, max_words: int) -> list[DataFrame]:
+    """The items in portions of at most `max_words` and one item more. Like sizes go together, to share windows."""
+    if (items.agg(F.sum(F.size("words"))).first()[0] or 0) <= max_words:
+        return [items]
+    words_before, n_words = total_before(items, "size", F.size("words"), F.col("item"))
+    placed = materialize(items.withColumn("start", words_before))
+    return [placed.where(F.col("start").between(at, at + max_words - 1)) for at in range(0, n_words, max_words)]
+
+
 def _with_hashes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hashes", F.expr("transform(words, word -> xxhash64(word))"))
 
 
-def _candidate_spans(docs: DataFrame, items: DataFrame, sizes: Sequence[int], radius: int) -> DataFrame:
+def _candidate_spans(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """For each window near one of an `item`, the `words` from `first_word` that the item would cover there."""
+    sizes = items.agg(F.sort_array(F.collect_set("size"))).first()[0] or [1]
     item_windows = _with_hashes(items).selectExpr(
         "item", "size(words) AS n_words", "hashes", "size", "explode(sequence(0, size(words) - size)) AS at"
     )
@@ -155,14 +184,17 @@ def _candidate_spans(docs: DataFrame, items: DataFrame, sizes: Sequence[int], ra
     places = indexed.withColumnsRenamed({"fingerprint": "neighbour", "at": "item_at"})
     aligned = near.join(F.broadcast(places), ["size", "neighbour"])
     covered = "slice(words, greatest(at - item_at, 0) + 1, n_words + least(at - item_at, 0)) AS words"
-    return aligned.selectExpr("row", "item", "at - item_at AS first_word", covered).distinct()
+    return aligned.selectExpr("row", "item", "at - item_at AS first_word", covered)
 
 
 def _similarities(spans: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
+    """Compare the spans with their items inside the scan, so that only the shingles which they share are shuffled."""
     weights = items.select("item", "item_id", "item_weight", F.inline("shingles"))
-    shingles = spans.select("row", "item", "first_word", F.explode(_shingles(shingle_words)).alias("shingle"))
-    shared = shingles.join(F.broadcast(weights), ["item", "shingle"]).groupBy("row", "item", "item_id", "first_word")
-    return shared.agg((F.sum("weight") / F.max("item_weight")).alias("similarity")).drop("item")
+    starts = spans.withColumn("i", F.explode(_shingle_starts(shingle_words)))
+    shingles = starts.select("row", "item", "first_word", _shingle_at(F.col("i"), shingle_words).alias("shingle"))
+    shared = shingles.join(F.broadcast(weights), ["item", "shingle"]).distinct()
+    similarity = (F.sum("weight") / F.max("item_weight")).alias("similarity")
+    return shared.groupBy("row", "item", "item_id", "first_word").agg(similarity).drop("item")
 
 
 def find_leaks(
@@ -185,13 +217,9 @@ def find_leaks(
     side gives no rows, and other columns are ignored.
     """
     items = materialize(_prepared_items(benchmark, shingle_words))
-    n_words, sizes = items.agg(F.sum(F.size("words")), F.collect_set("size")).first()
-    n_passes = max(math.ceil((n_words or 0) * BLOCKS * len(_variations(radius)) / max_index_entries), 1)
     leaks = []
-    for number in range(n_passes):
-        chosen = items.where(f"pmod(item, {n_passes}) = {number}")
-        spans = _candidate_spans(docs, chosen, sorted(sizes) or [1], radius)
-        compared = _similarities(spans, chosen, shingle_words)
+    for portion in _portions(items, max(max_index_entries // (BLOCKS * len(_variations(radius))), 1)):
+        compared = _similarities(_candidate_spans(docs, portion, radius), portion, shingle_words)
         leaks.append(materialize(compared.where(F.col("similarity") >= min_similarity)))
     return union_all(leaks)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from loadbay.llm import decontamination
 from loadbay.llm.decontamination import WINDOW_STRIDES, contamination_report, decontaminate, find_leaks
+from loadbay.session import materialize, using_settings
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, words
 from tests.support import assert_rows, data_folder, frame_of, rows_of
 
@@ -19,8 +20,8 @@ def signed(bits):
 @pytest.mark.parametrize("largest", WINDOW_STRIDES)
 def test_window_fingerprints_are_the_majority_of_each_bit(spark, largest):
     draw = random.Random(largest)
-    hashes = [signed(draw.getrandbits(64)) for _ in range(60)]
-    windows = [(size, at) for size in WINDOW_STRIDES if size <= largest for at in range(0, 61 - size, 3)]
+    hashes = [signed(draw.getrandbits(64)) for _ in range(70)]
+    windows = [(size, at) for size in WINDOW_STRIDES if size <= largest for at in range(0, 71 - size, 3)]
 
     def majority(votes):
         return signed(sum(1 << bit for bit in range(64) if 2 * sum(vote >> bit & 1 for vote in votes) > len(votes)))
@@ -34,17 +35,17 @@ def test_window_fingerprints_are_the_majority_of_each_bit(spark, largest):
 def test_the_multi_index_finds_all_fingerprints_within_the_radius(spark, radius):
     draw = random.Random(radius)
     indexed = [draw.getrandbits(64) for _ in range(20)]
-    probes = [code ^ sum(1 << bit for bit in draw.sample(range(64), n % 12)) for code in indexed for n in range(60)]
+    probes = {code ^ sum(1 << bit for bit in draw.sample(range(64), n % 12)) for code in indexed for n in range(60)}
     schema = "size int, fingerprint long"
     frames = (frame_of(spark, [(5, signed(code)) for code in codes], schema) for codes in (probes, indexed))
     expected = {(5, signed(a), signed(b)) for a in probes for b in indexed if (a ^ b).bit_count() <= radius}
-    assert_rows(decontamination.within_radius(*frames, radius).distinct(), expected)
+    assert_rows(decontamination.within_radius(*frames, radius), expected)
 
 
-@pytest.mark.parametrize("max_index_entries", [decontamination.MAX_INDEX_ENTRIES, 100_000])
+@pytest.mark.parametrize("max_index_entries", [decontamination.MAX_INDEX_ENTRIES, 120_000])
 def test_a_copy_of_any_length_is_found_at_any_offset(spark, max_index_entries):
-    items = {n_words: [f"q{n_words}", *words(n_words - 1, n_words)] for n_words in [*range(1, 62), 400]}
-    places = [(n_words, before) for n_words in items for before in range(9)]
+    items = {n_words: [f"q{n_words}", *words(n_words - 1, n_words)] for n_words in [*range(1, 74), 400]}
+    places = [(n_words, before) for n_words in items for before in range(11)]
     texts = [
         (doc_id, " ".join([*words(before, -doc_id), ",\n".join(items[n_words]).upper(), *words(before % 3, doc_id)]))
         for doc_id, (n_words, before) in enumerate(places)
@@ -95,6 +96,20 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     assert_rows(contamination_report(docs, leaks), clean + flagged)
 
 
+def test_the_scan_is_native_and_short_enough_for_the_jvm_to_compile(spark, odd_corpus, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain("codegen")
+        return materialize(rows)
+
+    monkeypatch.setattr(decontamination, "materialize", explained)
+    benchmark = frame_of(spark, [(n_words, prose(n_words, 1)) for n_words in range(1, 80)], BENCHMARK)
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        find_leaks(spark.read.parquet(f"{odd_corpus}/documents.parquet").where("doc_id <> 6"), benchmark)
+    code = capsys.readouterr().out
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+    assert not re.search("Python|InArrow|Cartesian|NestedLoop", code)
+
+
 def test_empty_tables(spark, odd_corpus, empty_corpus):
     assert rows_of(decontamination.benchmark_contamination(spark, empty_corpus)) == []
     assert decontamination.benchmark_contamination(spark, odd_corpus).where("contaminated").isEmpty()
