@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from loadbay.llm.corpus import read_table, row_key
 from loadbay.llm.license_templates import TEMPLATES, Template
 
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listing the separators one by one lets the JVM look each up in a table, which is far faster than testing ranges.
+WORD_PATTERN = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]++"
 GRAM_WORDS = 3
 MIN_SCORE = 0.8
 # Diagonals are neighbours up to this share of the template's length apart.
