@@ -23,7 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadbay.llm.corpus import read_table, whole_text
-from loadbay.llm.tokens import END_ID, ID_BYTES, WORD_LEVEL, Tokenizer, id_count
+from loadbay.llm.tokens import END_ID, WORD_LEVEL, Tokenizer, id_count
+from loadbay.llm.word_encoder import ID_BYTES
 
 POOL_EXAMPLES = 2_048
 WINDOW_EXAMPLES = 4_096

@@ -26,7 +26,8 @@ from loadbay.llm import pfor
 from loadbay.llm.arrays import binary_array, bounded_ranges, text_ranges
 from loadbay.llm.corpus import read_table, whole_text
 from loadbay.llm.numbering import total_before
-from loadbay.llm.tokens import BYTE_LEVEL, END_ID, ID_BYTES, ID_TYPE, Tokenizer, id_count
+from loadbay.llm.tokens import BYTE_LEVEL, END_ID, Tokenizer, id_count
+from loadbay.llm.word_encoder import ID_BYTES, ID_TYPE
 from loadbay.operators.joins import of_unknown_size
 from loadbay.session import qualify, scratch_folder
 
@@ -115,11 +116,11 @@ def write_token_files(
     first. Rows that share one are all stored, in order of their texts. An empty table gives an empty
     manifest. Other columns are ignored.
     """
-    folder, shared = qualify(docs.sparkSession, folder), tokenizer.broadcast()
+    folder, encoder = qualify(docs.sparkSession, folder), tokenizer.for_tasks()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = (
-            _Documents(batch["doc_id"][part].to_numpy(), *shared.value.encode(batch["text"][part], end_id))
+            _Documents(batch["doc_id"][part].to_numpy(), *encoder().encode(batch["text"][part], end_id))
             for batch in batches
             for part in text_ranges(batch["text"])
         )

@@ -6,145 +6,62 @@ checksum them without Python.
 
 import hashlib
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import tokenizers
-from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.llm.arrays import binary_array, bounded_ranges, flatten, map_texts
+from loadbay.llm.arrays import binary_array, map_texts
+from loadbay.llm.word_encoder import ID_BYTES, WordEncoder
 
-ID_TYPE = np.dtype("<u4")
-ID_BYTES = ID_TYPE.itemsize
 END_ID = 2
 BYTE_LEVEL = "byte_bpe_50k.json"
 WORD_LEVEL = "word_bpe_49k.json"
 
-# What a worker remembers of the words that it has encoded. Beyond this, it keeps the half that came first.
-MAX_REMEMBERED_BYTES = 16 << 20
-BYTES_PER_CALL = 4_096
-# Shows whether a vocabulary lets a token, or the choice of tokens, reach across the end of a word.
-_PROBE = "One of the  words.\n\nIt's 12 345 (in the end) \n  and\tso on,\nnaïve 東京 . ! e.g., example.com"
-# Stands after each of the words that the library is asked about in one text.
-_SEPARATOR = " ^"
-
-
-def _word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """Where to cut UTF-8 bytes into words.
-
-    That is between texts, at a space or line feed after a visible character, and at a full stop or comma
-    after an ASCII letter.
-    """
-    gaps, marks = np.flatnonzero((data == 0x20) | (data == 0x0A)), np.flatnonzero((data == 0x2E) | (data == 0x2C))
-    is_start = np.zeros(len(data) + 1, bool)
-    is_start[gaps] = _ends_visibly(data, gaps)
-    is_start[marks] = (data[marks - 1] | 0x20) - np.uint8(ord("a")) < 26
-    is_start[text_starts] = True
-    return np.flatnonzero(is_start)
-
-
-def _ends_visibly(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Whether the character before each end is surely no white space, which beyond ASCII starts with C2 or E1 to E3."""
-    last, second_last, third_last = (data.take(ends - back, mode="clip") for back in (1, 2, 3))
-    return (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
-
 
 class Tokenizer:
     """A vocabulary file, read once where the job is submitted; executors need no copy of it.
 
-    Most vocabularies encode each word on its own. For those, a worker asks the library only once for each
-    distinct word, which gives the same ids many times faster. Any other vocabulary is given whole texts.
+    Its `version` is the file's name and a digest of its content.
     """
 
     def __init__(self, file: str | os.PathLike, folder: str | os.PathLike | None = None):
         """A relative `file` lies in `folder`, by default the one that TOKENIZER_DIR names."""
         path = Path(folder or os.environ.get("TOKENIZER_DIR", "")) / file
-        self._definition = path.read_text(encoding="utf-8")
-        self.version = f"{path.stem}@{hashlib.sha256(self._definition.encode()).hexdigest()[:8]}"
-        self._model: tokenizers.Tokenizer | None = None
-        self._by_word, self._separator_id = False, -1
-        self._words = self._word_ids = pa.array([], pa.binary())
+        self.definition = path.read_text(encoding="utf-8")
+        self.version = f"{path.stem}@{hashlib.sha256(self.definition.encode()).hexdigest()[:8]}"
+
+    def for_tasks(self) -> Callable[[], WordEncoder]:
+        """A function that gives a task the encoder of its Python worker, which keeps it from task to task.
+
+        What is broadcast is just the vocabulary file.
+        """
+        shared = SparkSession.active().sparkContext.broadcast({"definition": self.definition})
 
-    def __getstate__(self) -> dict:
-        return {**vars(self), "_model": None}
+        def encoder() -> WordEncoder:
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = WordEncoder(shared.value["definition"])
+            return shared.value["encoder"]
 
-    def broadcast(self) -> Broadcast:
-        """This tokenizer as each Python worker keeps it from task to task. What is sent is just the vocabulary file."""
-        return SparkSession.active().sparkContext.broadcast(self)
+        return encoder
 
     def ids(self, text: Column, end_id: int | None = END_ID) -> Column:
         """The ids of a text that is not null, followed by `end_id` if there is one. No other id is added."""
-        shared = self.broadcast()
-        return map_texts(text, lambda texts: shared.value._packed_ids(texts, end_id), "binary")
+        encoder = self.for_tasks()
+
+        def packed_ids(texts: pa.Array) -> pa.Array:
+            ids, offsets = encoder().encode(texts, end_id)
+            return binary_array(ids, offsets * ID_BYTES)
+
+        return map_texts(text, packed_ids, "binary")
 
     def count(self, text: Column) -> Column:
         """The number of tokens in a text that is not null."""
-        shared = self.broadcast()
-        return map_texts(text, lambda texts: pa.array(np.diff(shared.value.encode(texts)[1])), "long")
-
-    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Inside a task: the ids of all `texts` in a row, and the offset of each text in them and of their end."""
-        if self._model is None:
-            self._load()
-        data, offsets = flatten(self._word_by_word(texts) if self._by_word else self._each_alone(texts))
-        ids, offsets = data.view(ID_TYPE), offsets // ID_BYTES
-        if end_id is None:
-            return ids, offsets
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-    def _packed_ids(self, texts: pa.Array, end_id: int | None) -> pa.Array:
-        ids, offsets = self.encode(texts, end_id)
-        return binary_array(ids, offsets * ID_BYTES)
-
-    def _load(self) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._model = tokenizers.Tokenizer.from_str(self._definition)
-        self._model.no_truncation()
-        self._model.no_padding()
-        probe, separator = pa.array([_PROBE]), self._ask_model(_SEPARATOR)
-        self._separator_id = int(separator[0]) if len(separator) == 1 else -1
-        self._by_word = self._word_by_word(probe) == self._each_alone(probe)
-
-    def _ask_model(self, text: str | bytes) -> np.ndarray:
-        text = text if isinstance(text, str) else text.decode()
-        return np.array(self._model.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-    def _each_alone(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self._ask_model(text).tobytes() for text in texts.to_pylist()], pa.binary())
-
-    def _all_together(self, words: pa.Array, joined: np.ndarray) -> pa.Array:
-        """The ids of `words` from one call on their `joined` text. If the separator fails to part them, each alone."""
-        ids = self._ask_model(joined.tobytes())
-        ends = np.flatnonzero(ids == self._separator_id)
-        if len(ends) != len(words):
-            return self._each_alone(words)
-        return binary_array(np.delete(ids, ends), ID_BYTES * np.append(0, ends - np.arange(len(ends))))
-
-    def _new_word_ids(self, words: pa.Array) -> pa.Array:
-        data, offsets = flatten(words)
-        fits_in_row = np.isin(data[offsets[:-1]], (0x20, 0x0A)) & _ends_visibly(data, offsets[1:])
-        in_row = words.filter(fits_in_row)
-        joined, starts = flatten(pc.binary_join_element_wise(in_row, _SEPARATOR.encode(), b""))
-        rows = bounded_ranges(np.diff(starts), BYTES_PER_CALL)
-        together = (self._all_together(in_row[row], joined[starts[row.start] : starts[row.stop]]) for row in rows)
-        ids = pa.concat_arrays([self._each_alone(words.filter(~fits_in_row)), *together])
-        return ids.take(np.argsort(np.argsort(fits_in_row, kind="stable")))
-
-    def _word_by_word(self, texts: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._word_ids.nbytes > MAX_REMEMBERED_BYTES:
-            self._words, self._word_ids = (known[: len(known) // 2] for known in (self._words, self._word_ids))
-        data, text_starts = flatten(texts)
-        word_starts, n_known = _word_starts(data, text_starts), len(self._words)
-        numbered = pa.concat_arrays([self._words, binary_array(data, word_starts)]).dictionary_encode()
-        self._word_ids = pa.concat_arrays([self._word_ids, self._new_word_ids(numbered.dictionary[n_known:])])
-        self._words = numbered.dictionary
-        ids, offsets = flatten(self._word_ids.take(numbered.indices[n_known:]))
-        return binary_array(ids, offsets[np.searchsorted(word_starts, text_starts)])
+        encoder = self.for_tasks()
+        return map_texts(text, lambda texts: pa.array(np.diff(encoder().encode(texts)[1])), "long")
 
 
 def id_count(ids: Column | str) -> Column:

@@ -1,5 +1,4 @@
 import itertools
-import json
 import zlib
 
 import numpy as np
@@ -9,43 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from loadbay.llm import pfor, tokens
+from loadbay.llm import pfor
 from loadbay.llm.token_files import TokenFile, read_token_files, stored_token_digests, write_token_files
-from loadbay.llm.tokens import BYTE_LEVEL, WORD_LEVEL, Tokenizer
+from loadbay.llm.tokens import BYTE_LEVEL
 from loadbay.session import using_settings
-from tests.llm.corpus import ODD_TEXTS, documents_of, id_bytes, library_ids, prose, vocabulary_path
+from tests.llm.corpus import ODD_TEXTS, documents_of, id_bytes, library_ids, prose
 from tests.support import assert_rows, rows_of
 
-WHITE_SPACE = list(map(chr, [0x09, 0x0A, 0x0B, 0x0D, 0x1F, 0x20, 0x20, 0x85, 0xA0, 0x1680, 0x2003, 0x2028, 0x3000]))
-TRICKY_PIECES = [*WHITE_SPACE, *"aZ9.,^'éΣ東🙂", chr(0x301), "'s", " ^", " a", "<|endoftext|>", "  "]
-
-
-def split_ids(ids, offsets):
-    return [ids[start:stop].tolist() for start, stop in itertools.pairwise(offsets)]
-
-
-@settings(max_examples=400, deadline=None)
-@given(texts=st.lists(st.lists(st.sampled_from(TRICKY_PIECES), max_size=12).map("".join), min_size=1, max_size=6))
-def test_encoding_word_by_word_equals_encoding_whole_texts(byte_tokenizer, word_tokenizer, texts):
-    for name, tokenizer in ((BYTE_LEVEL, byte_tokenizer), (WORD_LEVEL, word_tokenizer)):
-        encoded = tokenizer.encode(pa.array(["skipped", *texts])[1:], end_id=2)
-        assert split_ids(*encoded) == [library_ids(name, text) + [2] for text in texts]
-
-
-def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_REMEMBERED_BYTES", 2_000)
-    tokenizer = Tokenizer(vocabulary_path(BYTE_LEVEL))
-    for text in (prose(3_000, seed) for seed in range(3)):
-        assert split_ids(*tokenizer.encode(pa.array([text]))) == [library_ids(BYTE_LEVEL, text)]
-
-
-def test_a_vocabulary_that_looks_across_words_is_given_whole_texts(tmp_path):
-    definition = json.loads(vocabulary_path(BYTE_LEVEL).read_text())
-    definition["pre_tokenizer"]["add_prefix_space"] = True
-    (tmp_path / "prefixed.json").write_text(json.dumps(definition))
-    encoded = Tokenizer("prefixed.json", tmp_path).encode(pa.array(["one\ntwo three"]))
-    assert split_ids(*encoded) == [library_ids(BYTE_LEVEL, " one\ntwo three")]
-
 
 @settings(deadline=None)
 @given(
