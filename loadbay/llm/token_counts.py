@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.corpus import whole_text
-from loadbay.llm.tokens import Tokenizer
+from loadbay.llm.tokens import Tokenizer, token_counts
 from loadbay.operators.joins import skew_join
 from loadbay.session import materialize, work_folder
 from loadbay.sinks.state import StoredTables, Table
@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:
     included, are versions of one document, of which the longest counts; a tie goes to the greater source and
     language. So a repeated row counts once. An empty table gives no rows, and other columns are ignored.
     """
-    counts = F.array(*(tokenizer.count(whole_text()) for tokenizer in tokenizers)).alias("counts")
+    counts = token_counts(whole_text(), tokenizers).alias("counts")
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes")
     versions = docs.select("doc_id", F.struct(n_bytes, "source", "lang", counts).alias("doc"))
     longest = versions.groupBy("doc_id").agg(F.max("doc").alias("doc"))

@@ -6,7 +6,7 @@ checksum them without Python.
 
 import hashlib
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -58,10 +58,15 @@ class Tokenizer:
 
         return map_texts(text, packed_ids, "binary")
 
-    def count(self, text: Column) -> Column:
-        """The number of tokens in a text that is not null."""
-        encoder = self.for_tasks()
-        return map_texts(text, lambda texts: pa.array(np.diff(encoder().encode(texts)[1])), "long")
+
+def token_counts(text: Column, tokenizers: Sequence[Tokenizer]) -> Column:
+    """The number of tokens in a text that is not null, under each tokenizer. One Python worker serves all of them."""
+    encoders = [tokenizer.for_tasks() for tokenizer in tokenizers]
+
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(list(np.column_stack([np.diff(encoder().encode(texts)[1]) for encoder in encoders])))
+
+    return map_texts(text, count, "array<long>")
 
 
 def id_count(ids: Column | str) -> Column:

@@ -57,8 +57,9 @@ ODD_TEXTS = [
 ]
 
 
-def document(doc_id, text, lang="en", source="web") -> tuple:
-    return doc_id, text, lang, source, None if text is None else len(text)
+def document(doc_id, text) -> tuple:
+    """A row of documents. Without a text, all other columns but the id are null too."""
+    return (doc_id, None, None, None, None) if text is None else (doc_id, text, "en", "web", len(text))
 
 
 def documents_of(spark, texts, clashing=()):

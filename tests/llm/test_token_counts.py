@@ -23,8 +23,13 @@ def test_odd_documents_are_counted_once_per_id_and_tokenizer(spark, byte_tokeniz
     docs = documents_of(spark, ODD_TEXTS, clashing=["tokenizer", "n_tokens", "doc"])
     tokenizers = {BYTE_LEVEL: byte_tokenizer, WORD_LEVEL: word_tokenizer}
     longest = dict(sorted(((doc_id, text or "") for doc_id, text in ODD_TEXTS), key=lambda pair: len(pair[1].encode())))
+    origins = {1: (None, None)}
+
+    def measures(name, text):
+        return 1, len(text.encode()), len(library_ids(name, text))
+
     expected = [
-        (doc_id, "web", "en", tokenizer.version, 1, len(text.encode()), len(library_ids(name, text)))
+        (doc_id, *origins.get(doc_id, ("web", "en")), tokenizer.version, *measures(name, text))
         for doc_id, text in longest.items()
         for name, tokenizer in tokenizers.items()
     ]
