@@ -20,6 +20,7 @@ from loadbay.schemas import quoted
 N_SHARDS = 16
 SEED = 1
 FEISTEL_STEPS = 8
+SLOTS_PER_FILE = 50_000
 
 
 def _quotient(value: Column, divisor: int) -> Column:
@@ -93,13 +94,15 @@ def assign_shards(rows: DataFrame, n_shards: int = N_SHARDS, seed: int = SEED, k
     return placed.select(*map(quoted, rows.drop("shard", "slot").columns), shard.alias("shard"), slot.alias("slot"))
 
 
-def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Store the result of `assign_shards` in a new folder, with one subfolder per shard.
+def write_shards(assigned: DataFrame, folder: str, slots_per_file: int = SLOTS_PER_FILE) -> None:
+    """Store the result of `assign_shards` in a new folder, as Parquet files in ``shard=<n>/block=<n>``.
 
-    Many tasks share a shard. Its files, read in order of their names, give its rows in slot order.
+    A slot is row ``slot mod slots_per_file`` of block ``slot div slots_per_file``. So many tasks share a shard,
+    and a reader finds any slot without a search. A column already named `block` is replaced.
     """
-    ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+    blocks = assigned.withColumn("block", _quotient(F.col("slot"), slots_per_file))
+    ordered = blocks.repartition("shard", "block").sortWithinPartitions("shard", "block", "slot")
+    ordered.write.partitionBy("shard", "block").parquet(folder)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

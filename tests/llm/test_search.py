@@ -63,6 +63,11 @@ def test_large_scores_are_exact_until_they_saturate(spark):
     assert_rows(search.top_k(query, candidates, 4), expected)
 
 
+def test_huge_components_are_quantized_to_the_ends_of_a_long(spark):
+    embeddings = frame_of(spark, [([3e38, -3e38, -0.001, 0.5],)], "embedding array<float>")
+    assert_rows(embeddings.select(search.quantize("embedding")), [([2**63 - 1, -(2**63), -1, 128],)])
+
+
 def test_nearest_embeddings_match_their_sql(spark, tmp_path, empty_corpus):
     odd = [(0, [0.5, -0.001]), (50, [math.nan, 1.0]), (100, None), (1, [math.inf, 0.0]), (2, [None, 1.0])]
     odd += [(3, [-math.inf, 0.0]), (4, [1.0, 1.0]), (150, [1.0, 1.0]), (5, [1.0, 1.0])]

@@ -76,9 +76,8 @@ def test_other_columns_are_kept(spark):
     assert_rows(assigned.select("slot", "shard"), [divmod(position, 4) for position in range(len(ODD_TEXTS))])
 
 
-def test_shard_files_are_in_slot_order(spark, tmp_path):
-    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_shards(assign_shards(spark.range(301).toDF("doc_id"), 3), str(tmp_path / "shards"))
-    for shard, n_rows in enumerate([101, 100, 100]):
-        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
-        assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(n_rows))
+def test_every_slot_lies_at_a_computable_place_in_the_files(spark, tmp_path):
+    write_shards(assign_shards(spark.range(301).toDF("doc_id"), 3), str(tmp_path / "shards"), slots_per_file=30)
+    for (shard, n_rows), block in itertools.product(enumerate([101, 100, 100]), range(4)):
+        (file,) = tmp_path.glob(f"shards/shard={shard}/block={block}/*.parquet")
+        assert pq.ParquetFile(file).read()["slot"].to_pylist() == list(range(n_rows))[30 * block : 30 * block + 30]
