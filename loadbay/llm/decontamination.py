@@ -14,7 +14,7 @@ import itertools
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.llm.corpus import read_table, row_key, unused_name
@@ -59,7 +59,7 @@ def _with_majority(rows: DataFrame, kept: Sequence[str], votes: Sequence[str]) -
     Carry-save adders count all 64 bit positions at once. Constant votes lift the threshold to a power of
     two, so that the majority is the count's top digit. Each layer of adders is one projection, and all of
     them come to a few hundred machine operations per row. A generator after each wide layer makes Spark start
-    a new method there, since the JVM only interprets a method beyond 8,000 bytes.
+    a new method there, since the JVM does not compile one of more than 8,000 bytes.
     """
     top = (len(votes) // 2).bit_length()
     head_start = (1 << top) - (len(votes) // 2 + 1)
@@ -194,7 +194,13 @@ def _similarities(spans: DataFrame, items: DataFrame, shingle_words: int) -> Dat
     shingles = starts.select("row", "item", "first_word", _shingle_at(F.col("i"), shingle_words).alias("shingle"))
     shared = shingles.join(F.broadcast(weights), ["item", "shingle"]).distinct()
     similarity = (F.sum("weight") / F.max("item_weight")).alias("similarity")
-    return shared.groupBy("row", "item", "item_id", "first_word").agg(similarity).drop("item")
+    return shared.groupBy("row", "item", "item_id", "first_word").agg(similarity)
+
+
+def _best_alignments(spans: DataFrame, reach: int) -> DataFrame:
+    """A copy still resembles its item when shifted by a few words. Of such spans, keep the most similar."""
+    nearby = Window.partitionBy("row", "item").orderBy("first_word").rangeBetween(-reach, reach)
+    return spans.withColumn("best", F.max("similarity").over(nearby)).where("similarity = best").drop("item", "best")
 
 
 def find_leaks(
@@ -220,7 +226,8 @@ def find_leaks(
     leaks = []
     for portion in _portions(items, max(max_index_entries // (BLOCKS * len(_variations(radius))), 1)):
         compared = _similarities(_candidate_spans(docs, portion, radius), portion, shingle_words)
-        leaks.append(materialize(compared.where(F.col("similarity") >= min_similarity)))
+        verified = compared.where(F.col("similarity") >= min_similarity)
+        leaks.append(materialize(_best_alignments(verified, max(WINDOW_STRIDES.values()))))
     return union_all(leaks)
 
 

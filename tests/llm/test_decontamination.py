@@ -47,13 +47,13 @@ def test_a_copy_of_any_length_is_found_at_any_offset(spark, max_index_entries):
     items = {n_words: [f"q{n_words}", *words(n_words - 1, n_words)] for n_words in [*range(1, 74), 400]}
     places = [(n_words, before) for n_words in items for before in range(11)]
     texts = [
-        (doc_id, " ".join([*words(before, -doc_id), ",\n".join(items[n_words]).upper(), *words(before % 3, doc_id)]))
-        for doc_id, (n_words, before) in enumerate(places)
+        (doc_id, " ".join([*words(before, doc_id), ",\n".join(items[n_words]).upper(), *words(before % 3, doc_id)]))
+        for doc_id, (n_words, before) in enumerate(places, 1_000)
     ]
     benchmark = frame_of(spark, [(n_words, " ".join(item)) for n_words, item in items.items()], BENCHMARK)
     leaks = find_leaks(documents_of(spark, texts), benchmark, max_index_entries=max_index_entries)
-    exact = leaks.where("similarity = 1").select("row.doc_id", "item_id", "first_word")
-    assert_rows(exact, [(doc_id, *place) for doc_id, place in enumerate(places)])
+    found = leaks.select("row.doc_id", "item_id", "first_word", "similarity")
+    assert_rows(found, [(doc_id, *place, 1.0) for doc_id, place in enumerate(places, 1_000)])
 
 
 def test_edited_copies_are_found_but_shuffled_ones_and_fragments_are_not(spark):
