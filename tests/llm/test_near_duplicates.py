@@ -7,8 +7,9 @@ import xxhash
 
 from loadbay.llm import near_duplicates
 from loadbay.llm.gray_index import GrayForest, gray_rank
+from loadbay.session import materialize, using_settings
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, write_corpus
-from tests.support import assert_rows, frame_of, rows_of
+from tests.support import assert_rows, final_plan, frame_of, rows_of
 
 
 def plain_simhash(text):
@@ -86,7 +87,10 @@ def test_components_of_odd_documents_and_near_copies(spark, tmp_path):
 def test_one_row_of_each_group_stays(spark):
     docs = documents_of(spark, [*ODD_TEXTS, (None, "one")], clashing=["fingerprint", "row", "component", "_work_0"])
     dropped = [(2, ""), ODD_TEXTS[2], (8, prose(80, 7)), (None, "one")]
-    assert_rows(near_duplicates.drop_near_duplicates(docs), {row for row in rows_of(docs) if row[:2] not in dropped})
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = near_duplicates.drop_near_duplicates(materialize(docs))
+        assert_rows(kept, {row for row in rows_of(docs) if row[:2] not in dropped})
+        assert "Exchange" not in final_plan(kept).partition("Join")[0]
 
 
 def test_empty_corpus(spark, empty_corpus):
