@@ -48,5 +48,7 @@ def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type
         for texts in batches:
             for part in text_ranges(texts):
                 yield compute(texts[part])
+        # The worker outlives the task, and would otherwise keep its peak memory through all later stages.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result_type)(text)
