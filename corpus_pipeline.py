@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm import decontamination, near_duplicates, packing, pii, quality
-from loadbay.llm.corpus import read_table
+from loadbay.llm.corpus import read_table, unused_name
 from loadbay.llm.tokens import WORD_LEVEL, Tokenizer
 from loadbay.session import materialize
 
@@ -39,15 +39,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``, and bring `n_chars` up to date if there is such a column.
+    """Replace personal data by marks such as ``[EMAIL]``. Where a text changes, so does its `n_chars`, if any.
 
-    Every row stays, repeats included, and null and empty texts stay as they are.
+    Every row stays, repeats included. Rows without personal data, as with null and empty texts, stay as they are.
     """
-    masked = pii.mask_pii(docs, pii.fit_pii_model(docs))
+    model = pii.fit_pii_model(docs)
     if "n_chars" not in docs.columns:
-        return masked
-    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return masked.withColumn("n_chars", F.coalesce(n_chars, "n_chars"))
+        return pii.mask_pii(docs, model)
+    before = unused_name(docs)
+    masked = pii.mask_pii(docs.withColumn(before, F.xxhash64("text")), model)
+    new_length = F.when(F.xxhash64("text") != F.col(before), F.length("text").cast(docs.schema["n_chars"].dataType))
+    return masked.withColumn("n_chars", F.coalesce(new_length, "n_chars")).drop(before)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from loadbay.llm.tokens import WORD_LEVEL
 from loadbay.session import materialize
 from tests.llm.corpus import ODD_TEXTS, documents_of, id_bytes, library_ids, prose, write_corpus
 from tests.llm.test_quality import LABELS, TEXTS
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, final_plan, frame_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("word_tokenizer")
 
@@ -39,5 +39,13 @@ def test_stages_keep_the_columns_of_odd_documents(spark, odd_corpus):
     assert corpus_pipeline.pack_sequences(spark, docs, odd_corpus).where("start = 0").count() == len(kept)
 
 
+def test_masking_leaves_clean_rows_exactly_as_they_are(spark, empty_corpus):
+    rows = [(1, "Clean.", None), (2, "Clean.", 99), (3, "Made up: ann@example.org", 99)]
+    docs = frame_of(spark, rows, "doc_id long, text string, n_chars long")
+    masked = corpus_pipeline.mask_personal_data(spark, docs, empty_corpus)
+    assert_rows(masked, [*rows[:2], (3, "Made up: [EMAIL]", 16)])
+    assert final_plan(masked).count("ArrowEvalPython") == 1
+
+
 def test_empty_corpus(spark, empty_corpus):
     assert rows_of(corpus_pipeline.run(spark, empty_corpus)) == []
