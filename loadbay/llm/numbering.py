@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES_PER_PARTITION = 16
+RANGES_PER_PARTITION = 128
 MAX_RANGES = 100_000
 
 _SMALLEST_LONG = -(2**63)
