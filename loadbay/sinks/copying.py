@@ -1,21 +1,51 @@
 """Putting named files together from other files, with many tasks per file where that is possible."""
 
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay import storage
 from loadbay.operators.tasks import for_each
+from loadbay.sinks import connectors
 from loadbay.sources.listing import byte_ranges
 
 RANGE_BYTES = 64 << 20
 
 
-def _copy_range(staging: str, name: str, offset: int, path: str, n_bytes: int, start: int, stop: int) -> None:
+def takes_ranges(spark: SparkSession, folder: str) -> bool:
+    """Whether many tasks can share the writing of one file in `folder`."""
+    return storage.is_mounted(folder) or connectors.can_concatenate(spark, folder)
+
+
+def _read_range(path: str, n_bytes: int, start: int, stop: int) -> Iterator[bytes]:
     if storage.describe(path).size != n_bytes:
         raise OSError(f"{path} has changed since it was listed")
-    storage.write_at(f"{staging}/{name}", offset + start, storage.read_chunks(path, start, stop))
+    return storage.read_chunks(path, start, stop)
+
+
+def _copy_in_place(staging: str, name: str, position: int, **source) -> None:
+    storage.write_at(f"{staging}/{name}", position, _read_range(**source))
+
+
+def _copy_to_part(parts: str, name: str, position: int, **source) -> None:
+    folder = f"{parts}/{name}"
+    storage.make_folder(folder)
+    storage.write_file(f"{folder}/{position}", _read_range(**source), folder)
+
+
+def _copy_and_concatenate(ranges: DataFrame, staging: str) -> None:
+    """Tasks write each range as a file of its own, and the store joins them."""
+    # Hadoop refuses some characters that a file name may have, so the folders of the parts are named by a digest.
+    named = ranges.withColumns({"file_name": F.col("name"), "name": F.sha2("name", 256)})
+    with storage.fresh_folder(staging, storage.STAGING_PREFIX) as parts:
+        for_each(named.drop("file_name"), partial(_copy_to_part, parts))
+        files = named.groupBy("file_name", "name").agg(F.sort_array(F.collect_list("position")))
+        for file_name, name, positions in files.toLocalIterator():
+            folder = f"{parts}/{name}"
+            connectors.concatenate(ranges.sparkSession, [f"{folder}/{at}" for at in positions], f"{folder}/whole")
+            storage.move(f"{folder}/whole", f"{staging}/{file_name}")
 
 
 def _copy_in_sequence(staging: str, name: str, paths: list[str]) -> None:
@@ -25,13 +55,16 @@ def _copy_in_sequence(staging: str, name: str, paths: list[str]) -> None:
 def join_pieces(pieces: DataFrame, staging: str, n_tasks: int) -> None:
     """Make the files in `staging`: each piece of `n_bytes` at `path` goes to `offset` in the file `name`.
 
-    On a mounted filesystem, tasks write byte ranges side by side, and a retried task just writes the
-    same bytes again. Other filesystems can write a file only from start to end, so there each file is
-    streamed by one task.
+    Tasks write byte ranges side by side: in place on a mounted filesystem, and as parts where the store can
+    concatenate them. A retried task just writes the same bytes again. Other stores can write a file only
+    from start to end, so there each file is streamed by one task.
     """
     pieces = pieces.select("name", "offset", "path", "n_bytes")
+    ranges = byte_ranges(pieces, RANGE_BYTES).withColumn("position", F.expr("offset + start")).drop("offset")
     if storage.is_mounted(staging):
-        for_each(byte_ranges(pieces, RANGE_BYTES).repartition(n_tasks), partial(_copy_range, staging))
+        for_each(ranges.repartition(n_tasks), partial(_copy_in_place, staging))
+    elif connectors.can_concatenate(pieces.sparkSession, staging):
+        _copy_and_concatenate(ranges.repartition(n_tasks), staging)
     else:
         files = pieces.groupBy("name").agg(F.expr("sort_array(collect_list((offset, path))).path AS paths"))
         for_each(files.repartition(n_tasks), partial(_copy_in_sequence, staging))

@@ -55,7 +55,7 @@ def deliver(files: DataFrame, destination: str, receipts_folder: str | None = No
     files = files.where("if(contains(file_name, '/'), raise_error('not a plain file name: ' || file_name), true)")
     work, in_ranges = workload(files), "false"
     with storage.fresh_folder(destination, storage.STAGING_PREFIX) as staging:
-        if work.largest > copying.RANGE_BYTES and storage.is_mounted(destination):
+        if work.largest > copying.RANGE_BYTES and copying.takes_ranges(spark, destination):
             in_ranges = f"n_bytes > {copying.RANGE_BYTES}"
             pieces = files.where(in_ranges).selectExpr("file_name AS name", "0L AS offset", "path", "n_bytes")
             copying.join_pieces(pieces, staging, work.n_tasks(spark, copying.RANGE_BYTES))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from loadbay import storage
 from loadbay.operators.tasks import for_each
 from loadbay.session import run_concurrently
+from loadbay.sinks import connectors
 
 SUPERSEDED = "_superseded"
 # On S3, PyArrow renames by a single copy request, which may cover no more than this.
@@ -33,14 +34,10 @@ def move_file(source: str, target: str, ending: str, object_name: str) -> None:
 def _move_huge_files(files: DataFrame, source: str, target: str, ending: str) -> None:
     """Rename through Hadoop's connector, which has the store copy a file in parts. No byte passes through here."""
     spark = files.sparkSession
-    hadoop, configuration = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
-    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    overwrite[0] = hadoop.Options.Rename.OVERWRITE
 
     def move(name: str) -> None:
         storage.make_folder(storage.parent(f"{target}/{name}"))
-        old, new = hadoop.Path(f"{source}/{name}"), hadoop.Path(f"{target}/{name}{ending}")
-        hadoop.FileContext.getFileContext(old.toUri(), configuration).rename(old, new, overwrite)
+        connectors.rename(spark, f"{source}/{name}", f"{target}/{name}{ending}")
 
     run_concurrently(spark, move, [row.object_name for row in files.select("object_name").collect()])
 

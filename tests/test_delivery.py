@@ -5,7 +5,8 @@ import pytest
 
 from loadbay import storage
 from loadbay.plans.delivery import audit_destination, deliver_csv_files, plan_delivery, resume_delivery
-from loadbay.sinks import copying, replacing
+from loadbay.sinks import connectors, copying, replacing
+from loadbay.sinks.csv import export_csv_file
 from loadbay.sinks.delivery import deliver, fingerprint, stage_file
 from loadbay.sources import listing
 from loadbay.sources.listing import list_files
@@ -76,6 +77,38 @@ def test_a_large_file_gets_its_digest_with_or_without_a_mount(spark, tmp_path, m
     assert_rows(receipts.select("n_bytes", "sha256"), [measures(large), measures(b"x")])
 
 
+@pytest.fixture
+def concatenated(spark, monkeypatch):
+    """Make ``local:`` a store that concatenates, through Hadoop's raw local filesystem. Gives the parts per file."""
+    n_parts, path_of, concatenate = [], connectors.path_of, connectors.concatenate
+    raw = connectors.filesystem_of(spark, "file:///").getRawFileSystem()
+
+    def counted(spark, parts, target):
+        n_parts.append(len(parts))
+        concatenate(spark, parts, target)
+
+    monkeypatch.setattr(copying, "RANGE_BYTES", 1000)
+    monkeypatch.setattr(connectors, "path_of", lambda spark, uri: path_of(spark, uri.replace("local:", "file:", 1)))
+    monkeypatch.setattr(connectors, "filesystem_of", lambda spark, uri: raw)
+    monkeypatch.setattr(connectors, "concatenate", counted)
+    return n_parts
+
+
+def test_a_store_that_concatenates_gets_large_files_in_parts(spark, tmp_path, concatenated):
+    draw = random.Random(9)
+    files = {"12:00 año 1%.csv": draw.randbytes(20_001), "_even.csv": draw.randbytes(2_000), "small.csv": b"x"}
+    root = write_files(tmp_path / "in", {f"data/{name}": content for name, content in files.items()})
+    receipts = deliver_csv_files(spark, root, "data", f"local://{tmp_path}/out")
+    assert read_files(tmp_path / "out") == files and sorted(concatenated) == [2, 21]
+    assert_rows(receipts.select("n_bytes", "sha256"), map(measures, files.values()))
+
+
+def test_a_store_that_concatenates_puts_an_export_together(spark, tmp_path, concatenated):
+    export_csv_file(spark.range(1_000, numPartitions=3).selectExpr("id", "-id AS minus"), f"local://{tmp_path}/a.csv")
+    lines = ["id,minus", *(f"{number},{-number}" for number in range(1_000)), ""]
+    assert read_files(tmp_path) == {"a.csv": "\n".join(lines).encode()} and concatenated[0] > 4
+
+
 def test_a_streamed_copy_reads_its_file_once(tmp_path, monkeypatch):
     base, opened, open_file = "file://" + write_files(tmp_path, {"source": "x"}), [], storage.open_file
     monkeypatch.setattr(storage, "open_file", lambda uri: opened.append(uri) or open_file(uri))
