@@ -2,10 +2,11 @@
 
 Only distinct fingerprints are indexed, so any number of exact copies costs one entry. They are filed in
 several tables, each under another choice of bit blocks, such that two within the radius share a bucket in
-at least one. Spark sorts every bucket by Gray rank and cuts it into bounded runs. The runs are the upper
-nodes of the index: each has the masked pattern that its fingerprints share, and two runs of a bucket meet
-only if their patterns are within the radius. A hot bucket is thus shared by many tasks, with no pair lost.
-Tasks descend into the runs (see `gray_index`) and return a spanning forest instead of all pairs.
+at least one. Spark sorts every bucket by Gray rank and cuts it into bounded runs. Above the runs of a bucket
+stands a tree, in which each node has the masked pattern that all fingerprints below it share. Joins descend
+it level by level and pass over two nodes, with all that is below them, once their patterns differ by more than
+the radius. A hot bucket is thus shared by many tasks, with no pair lost. Tasks descend further into the runs
+that meet (see `gray_index`) and return a spanning forest instead of all pairs.
 """
 
 import functools
@@ -32,6 +33,7 @@ HASH_SEED = 42
 BUCKET_FINGERPRINTS = 4_096
 MAX_KEY_BLOCKS = 4
 RUN_FINGERPRINTS = 16_384
+NODE_CHILDREN = 16
 FINGERPRINTS_AT_ONCE = 1 << 16
 
 
@@ -87,16 +89,51 @@ def _gray_runs(fingerprints: DataFrame, masks: list[int], run_fingerprints: int)
     )
 
 
-def _meetings(runs: DataFrame, max_bits: int) -> DataFrame:
-    """The `runs` to search together: each by itself, and two of a bucket unless their patterns rule it out."""
-    later = runs.selectExpr("bucket", "run AS other", "ones AS other_ones", "zeros AS other_zeros")
-    pairs = runs.drop("members").join(later, "bucket").where("run < other")
-    near = pairs.where(f"bit_count((ones & other_zeros) | (zeros & other_ones)) <= {max_bits:d}")
-    filled = near.join(runs.select("bucket", "run", "members"), ["bucket", "run"]).join(
-        runs.selectExpr("bucket", "run AS other", "members AS other_members"), ["bucket", "other"]
-    )
+def _upper_levels(runs: DataFrame, folder: str) -> list[DataFrame]:
+    """The trees over the buckets that have several `runs`, roots first. A node is named after its first `run`."""
+    in_bucket = Window.partitionBy("bucket")
+    places = {"place": F.row_number().over(in_bucket.orderBy("run")) - 1, "n_runs": F.count("*").over(in_bucket)}
+    nodes = materialize(runs.drop("members").withColumns(places).where("n_runs > 1"), folder)
+    most_runs, levels = nodes.agg(F.max("n_runs")).first()[0] or 0, []
+    while not levels or NODE_CHILDREN ** len(levels) < most_runs:
+        nodes = nodes.groupBy("bucket", F.expr(f"place div {NODE_CHILDREN} AS place")).agg(
+            F.collect_list(F.struct("run", "ones", "zeros")).alias("children"),
+            F.min("run").alias("run"),
+            F.bit_and("ones").alias("ones"),
+            F.bit_and("zeros").alias("zeros"),
+        )
+        levels.insert(0, nodes)
+    return levels
+
+
+def _on_both_sides(pairs: DataFrame, nodes: DataFrame, content: Column) -> DataFrame:
+    """Replace the names of the `earlier` and the `later` node of each pair by their `content`."""
+    for side in ("earlier", "later"):
+        lookup = nodes.select("bucket", F.col("run").alias(side), content.alias("content"))
+        pairs = pairs.join(lookup, ["bucket", side]).drop(side).withColumnRenamed("content", side)
+    return pairs
+
+
+def near_runs(runs: DataFrame, max_bits: int, folder: str) -> DataFrame:
+    """Every `earlier` and `later` run of a `bucket` whose patterns differ in at most `max_bits`.
+
+    Only the children of nodes that are as near are ever compared. The result reads from the work `folder`.
+    """
+    levels = _upper_levels(runs, folder)
+    pairs = levels[0].selectExpr("bucket", "run AS earlier", "run AS later")
+    differences = "bit_count((earlier.ones & later.zeros) | (earlier.zeros & later.ones))"
+    for nodes in levels:
+        children = _on_both_sides(pairs, nodes, F.explode("children"))
+        near = children.where(f"earlier.run <= later.run AND {differences} <= {max_bits:d}")
+        pairs = near.selectExpr("bucket", "earlier.run AS earlier", "later.run AS later")
+    return pairs.where("earlier < later")
+
+
+def _meetings(runs: DataFrame, max_bits: int, folder: str) -> DataFrame:
+    """The `runs` to search together: each by itself, and the `near_runs` two by two."""
+    pairs = _on_both_sides(near_runs(runs, max_bits, folder), runs, F.col("members"))
     alone = runs.where("size(members) > 1").selectExpr("array(members) AS runs")
-    return alone.union(filled.selectExpr("array(members, other_members)"))
+    return alone.union(pairs.selectExpr("array(earlier, later)"))
 
 
 def _spanning_links(meetings: pa.ListArray, max_bits: int) -> pa.RecordBatch:
@@ -123,7 +160,7 @@ def fingerprint_components(
     masks = table_masks(rows.count(), max_bits)
     with work_folder(rows.sparkSession) as folder:
         runs = materialize(_gray_runs(rows.select("fingerprint").distinct(), masks, run_fingerprints), folder)
-        meetings = _meetings(runs, max_bits).withColumn("size", F.size(F.flatten("runs")))
+        meetings = _meetings(runs, max_bits, folder).withColumn("size", F.size(F.flatten("runs")))
         links = meetings.mapInArrow(link, "node long, target long")
         return connected_components(links).toDF("fingerprint", "component")
 

@@ -1,3 +1,4 @@
+import itertools
 import random
 import re
 
@@ -54,6 +55,19 @@ def test_near_fingerprints_share_a_key_at_every_size(n_fingerprints, n_tables):
     assert all(any(not mask & flips for mask in masks) for flips in (flipped(0, 4, draw) for _ in range(5_000)))
 
 
+@pytest.mark.parametrize("n_runs", [1, 16, 17, 300])
+def test_descending_the_upper_nodes_gives_exactly_the_near_runs(spark, tmp_path, n_runs):
+    codes = [rank ^ rank >> 1 for rank in range(0, 13 * n_runs, 13)]
+    runs = [(0, 7 * place, code, ~code & 0xFFF) for place, code in enumerate(codes)] + [(1, 0, 0, 0)]
+    frame = frame_of(spark, runs, "bucket long, run long, ones long, zeros long")
+    expected = [
+        (0, 7 * earlier, 7 * later)
+        for earlier, later in itertools.combinations(range(n_runs), 2)
+        if (codes[earlier] ^ codes[later]).bit_count() <= 2
+    ]
+    assert_rows(near_duplicates.near_runs(frame, 2, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize("run_fingerprints", [16, near_duplicates.RUN_FINGERPRINTS])
 def test_chains_and_hot_buckets_lose_no_link(spark, run_fingerprints):
     draw = random.Random(3)
