@@ -113,8 +113,8 @@ def write_token_files(
     and the manifest only when all are, so a task that is run again does no harm.
 
     A null or empty text is stored as just the end id, and a very long one whole. Rows without `doc_id` come
-    first. Rows that share one are all stored, in order of their texts. An empty table gives an empty
-    manifest. Other columns are ignored.
+    first. Rows that share one are all stored, in order of a hash of their texts, which divides a hot id
+    among tasks. An empty table gives an empty manifest. Other columns are ignored.
     """
     folder, encoder = qualify(docs.sparkSession, folder), tokenizer.for_tasks()
 
@@ -135,7 +135,8 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([{"place": task << 32 | number, "file": name, **totals}])
 
     texts = docs.select(F.coalesce("doc_id", F.lit(_NO_DOC_ID)).alias("doc_id"), whole_text().alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = "doc_id", F.xxhash64("text")
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     with storage.fresh_folder(folder, ".incoming-") as staging:
         ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
 

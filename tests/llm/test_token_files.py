@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
@@ -36,9 +37,13 @@ def test_a_block_subtracts_its_minimum_and_patches_outliers():
     assert len(pfor.encode(np.full(128, 7, "<u4"))[0]) == 2
 
 
+def text_hash(text):
+    return int.from_bytes(xxhash.xxh64_digest((text or "").encode(), 42), signed=True)
+
+
 def stream_of(texts):
     """Each document with its start and ids, in the order of the stream."""
-    ordered = sorted(texts, key=lambda pair: (pair[0] is not None, pair[0] or 0, (pair[1] or "").encode()))
+    ordered = sorted(texts, key=lambda pair: (pair[0] is not None, pair[0] or 0, text_hash(pair[1])))
     ids = [library_ids(BYTE_LEVEL, text) + [2] for _, text in ordered]
     return list(zip((doc_id for doc_id, _ in ordered), itertools.accumulate(map(len, ids), initial=0), ids))
 
@@ -70,5 +75,13 @@ def test_many_files_form_one_stream_with_random_access(spark, byte_tokenizer, tm
         write_token_files(docs, str(tmp_path), byte_tokenizer)
 
 
+def test_the_rows_of_one_hot_id_are_written_by_many_tasks(spark, byte_tokenizer, tmp_path):
+    texts = [(None, f"{prose(20, 0)} {prose(5, seed)}") for seed in range(200)]
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(documents_of(spark, texts), str(tmp_path), byte_tokenizer)
+    assert max(n for n, in rows_of(spark.read.parquet(f"{tmp_path}/manifest").select("n_documents"))) < 50
+    assert_rows(read_token_files(spark, str(tmp_path)), [(None, at, id_bytes(ids)) for _, at, ids in stream_of(texts)])
+
+
 def test_empty_corpus(spark, byte_tokenizer, empty_corpus):
     assert rows_of(stored_token_digests(spark, empty_corpus)) == []
