@@ -188,15 +188,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """One row, with all its columns, of each of the `near_duplicate_classes`.
 
     That is the row with the smallest `doc_id`. Null ids come last, and a hash of the text settles ties.
-    The texts are shuffled once.
+    The texts are shuffled once, and each task first drops its own repeats of a row.
     """
     key = unused_name(docs)
     first = F.expr("min_by(row, struct(row.doc_id IS NULL, row))").alias(key)
     keepers = _classified(docs, shingle_words, max_bits).groupBy("component").agg(first).select(key)
-    # With keys of exactly the same type, the window can use the join's partitioning.
-    kept = docs.withColumn(key, row_key().cast(keepers.schema[key].dataType)).join(keepers, key)
-    repeat = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    return kept.withColumn(key, repeat).where(F.col(key) == 1).drop(key)
+    # With keys of exactly the same type, the join can use the window's partitioning.
+    keyed = docs.withColumn(key, row_key().cast(keepers.schema[key].dataType))
+    repeat = unused_name(keyed)
+    numbered = keyed.withColumn(repeat, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where(F.col(repeat) == 1).join(keepers, key).drop(key, repeat)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

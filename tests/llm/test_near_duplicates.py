@@ -107,5 +107,14 @@ def test_one_row_of_each_group_stays(spark):
         assert "Exchange" not in final_plan(kept).partition("Join")[0]
 
 
+def test_a_flood_of_one_row_is_thinned_before_the_texts_are_shuffled(spark):
+    docs = materialize(documents_of(spark, [(None, prose(30, 1))] * 3_000 + [(1, prose(30, 2))]))
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = near_duplicates.drop_near_duplicates(docs)
+        way_of_texts = re.findall(r"Exchange|Partial\b", final_plan(kept).partition("FileScan")[0])
+    assert_rows(kept, set(rows_of(docs)))
+    assert way_of_texts == ["Exchange", "Partial"]
+
+
 def test_empty_corpus(spark, empty_corpus):
     assert rows_of(near_duplicates.simhash_components(spark, empty_corpus)) == []
