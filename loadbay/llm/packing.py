@@ -7,7 +7,8 @@ demands have the largest dot product with the room left: one rich in loss when l
 so on. The scarcer a resource is among the waiting examples, the more it weighs.
 
 Examples are dealt by hash into pools, which tasks pack independently and a bounded window at a time. That
-mixes sources and copies, takes one shuffle, and gives the same sequences on any cluster.
+mixes sources and copies, shuffles the ids once, and gives the same sequences on any cluster. The exception is
+a `doc_id` with more rows than a pool should hold: those may all be alike, so their input partition deals them too.
 """
 
 import itertools
@@ -17,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +28,8 @@ from loadbay.llm.tokens import END_ID, WORD_LEVEL, Tokenizer, id_count
 from loadbay.llm.word_encoder import ID_BYTES
 
 POOL_EXAMPLES = 2_048
+# A hot id holds more than this share of all rows, which fewer than 1,000 ids can do.
+HOT_ID_SHARE = 0.001
 WINDOW_EXAMPLES = 4_096
 WINDOW_TOKENS = 1 << 22
 # Running text is cut to fill any gap larger than this, which keeps padding under one percent.
@@ -131,6 +134,17 @@ def _piece_rows(sequence: list[_Piece], sequence_id: int) -> Iterator[tuple]:
         offset += length
 
 
+def _pools(examples: DataFrame, draw: Column) -> tuple[Column, int]:
+    """Each example's pool by its `draw`, and the number of pools. Only the `doc_id` column is read for it."""
+    n_examples, owner = examples.count(), F.xxhash64("doc_id")
+    n_pools = max(math.ceil(n_examples / POOL_EXAMPLES), 1)
+    hot = examples.groupBy(owner).count().where(F.col("count") > max(HOT_ID_SHARE * n_examples, POOL_EXAMPLES))
+    pool = F.pmod(draw, F.lit(n_pools))
+    if hot_owners := [row[0] for row in hot.collect()]:
+        pool = (pool + F.when(owner.isin(hot_owners), F.spark_partition_id()).otherwise(0)) % n_pools
+    return pool.cast("int"), n_pools
+
+
 def pack(examples: DataFrame, limits: Limits = Limits(), max_gap: int | None = None, seed: int = 0) -> DataFrame:
     """Pack `examples`: `doc_id`, `ids` and a `loss_mask` of one byte per id, 0 for no loss (null: all bear loss).
 
@@ -155,9 +169,8 @@ def pack(examples: DataFrame, limits: Limits = Limits(), max_gap: int | None = N
                 pieces = itertools.chain.from_iterable(itertools.starmap(_piece_rows, numbered))
                 yield pa.record_batch([list(column) for column in zip(*pieces)], schema=schema)
 
-    n_pools = max(math.ceil(examples.count() / POOL_EXAMPLES), 1)
-    draw = F.xxhash64(F.lit(seed), "doc_id", "ids", "loss_mask")
-    pool, ids = F.pmod(draw, F.lit(n_pools)).cast("int"), F.coalesce("ids", F.lit(b""))
+    draw, ids = F.xxhash64(F.lit(seed), "doc_id", "ids", "loss_mask"), F.coalesce("ids", F.lit(b""))
+    pool, n_pools = _pools(examples, draw)
     n_tasks = min(n_pools, int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     pooled = examples.select(pool.alias("pool"), "doc_id", ids.alias("ids"), "loss_mask")
     return pooled.repartitionById(n_tasks, "pool").sortWithinPartitions("pool", draw).mapInArrow(pack_pools, _PIECES)

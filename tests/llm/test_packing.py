@@ -90,5 +90,15 @@ def test_copies_of_an_awkward_length_leave_little_padding(spark, word_tokenizer,
     assert sum(piece.length for piece in pieces) > 0.99 * 4_096 * len(checked_sequences(pieces, Limits()))
 
 
+@pytest.mark.parametrize("doc_id", ["7L", "bigint(NULL)"])
+def test_a_flood_of_one_row_is_shared_by_all_pools(spark, doc_id):
+    n_rows = 4 * packing.POOL_EXAMPLES
+    examples = spark.range(n_rows, numPartitions=4).selectExpr(
+        f"{doc_id} AS doc_id", "X'05000000' AS ids", "binary(NULL) AS loss_mask"
+    )
+    pools = packing.pack(examples).selectExpr("shiftright(sequence_id, 32) AS pool").groupBy("pool").count()
+    assert_rows(pools, [(pool, packing.POOL_EXAMPLES) for pool in range(4)])
+
+
 def test_empty_corpus(spark, word_tokenizer, empty_corpus):
     assert rows_of(packing.packed_document_pieces(spark, empty_corpus)) == []
