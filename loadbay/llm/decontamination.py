@@ -1,10 +1,11 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
-1. Windows about the size of the items slide over every document, and each gets a 64-bit SimHash of its words.
+1. Windows slide over every document, and each gets a 64-bit SimHash of its words. An item's windows are so
+   small that every span which is similar enough to it holds one of them unchanged.
 2. A multi-index finds every item window within `radius` bits. Fingerprints are cut into `BLOCKS` blocks; two
    that differ in at most `radius` bits differ in at most ``radius // BLOCKS`` in some block, and the index
    holds each block of each item window with all such variations.
-3. The item-sized span around a candidate window is compared with the item exactly, by weighted word shingles.
+3. Every item-sized span around a candidate window is compared with the item exactly, by weighted word shingles.
 
 All three run inside the scan against broadcast tables of a bounded size, so only matches are ever shuffled.
 Words are runs of letters and digits in lower case; punctuation and layout play no part.
@@ -28,11 +29,10 @@ MIN_SIMILARITY = 0.8
 RADIUS = 7
 BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
-# Words per window and the stride at which it slides. An item takes the largest window of which, wherever the
-# item stands in a document, at least one lies wholly inside it. The index holds the item's windows at every
-# offset, so a verbatim copy is always a candidate. Sizes are odd, so that no bit's vote is tied. The JVM
-# would not compile the code for a still larger window, so a longer item is looked for through all its
-# windows of the largest size. Verification always takes the whole item.
+# Words per window and the stride at which it slides. An item takes the largest window of which, wherever a copy
+# stands in a document, at least one lies wholly inside its `_intact_words`. The index holds the item's windows at
+# every offset, so such a copy is always a candidate. Sizes are odd, so that no bit's vote is tied. The JVM
+# would not compile the code for a still larger window. Verification always takes the whole item.
 WINDOW_STRIDES = {1: 1, 3: 1, 5: 1, 7: 2, 11: 4, 15: 5, 19: 5, 23: 6, 31: 6, 39: 8, 47: 8, 55: 8, 63: 10}
 # What one pass over the documents may broadcast. A larger benchmark takes several passes.
 MAX_INDEX_ENTRIES = 16_000_000
@@ -44,15 +44,19 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _shingle_starts(shingle_words: int) -> Column:
+def _shingle_starts(shingle_words: Column | int) -> Column:
     """Where the shingles of `words` begin, from 1. Fewer words than a shingle has are one shingle."""
     return F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
 
 
-def _shingle_at(start: Column, shingle_words: int) -> Column:
+def _shingle_at(start: Column, shingle_words: Column | int) -> Column:
     return F.array_join(F.slice("words", start, shingle_words), " ")
 
 
+def _shingles(shingle_words: int) -> Column:
+    return F.transform(_shingle_starts(shingle_words), lambda start: _shingle_at(start, shingle_words))
+
+
 def _with_majority(rows: DataFrame, kept: Sequence[str], votes: Sequence[str]) -> DataFrame:
     """The `kept` columns, and a `fingerprint` with the bits that are set in most of an odd number of `votes`.
 
@@ -135,23 +139,46 @@ def within_radius(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFra
     return near.select(*probes.columns, "neighbour")
 
 
-def _prepared_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each item with its `words`, its window `size` and its weighted `shingles`.
+def _intact_words(shingle_words: int, min_similarity: float) -> Column:
+    """How many words in a row every span that reaches `min_similarity` has in common with the item, at least.
+
+    The span has as many places for shingles as the item. Even with the heaviest `shingles`, it must fill `needed`
+    of them, and only the rest can part its unbroken runs. A break takes one place less than a shingle has words,
+    or fewer if the runs can overlap in a phrase that the item repeats. That bounds the number of runs, and the
+    longest is no shorter than their mean.
+    """
+
+    def take(taken: Column, weight: Column) -> Column:
+        more = F.struct((taken.weight + weight).alias("weight"), (taken.n + 1).alias("n"))
+        return F.when(taken.weight / F.col("item_weight") < min_similarity, more).otherwise(taken)
+
+    nothing = F.expr("(0L AS weight, 0 AS n)")
+    needed = F.aggregate(F.sort_array("shingles.weight", asc=False), nothing, take, lambda taken: taken.n)
+    phrases = map(_shingles, range(1, shingle_words))
+    break_places = sum(((F.array_distinct(phrase) == phrase).cast("int") for phrase in phrases), F.lit(0))
+    n_runs = F.floor(F.try_divide(F.size("words") - F.col("width") + 1 - needed, break_places)) + 1
+    return F.greatest(F.ceil(needed / n_runs), F.lit(1)) + F.col("width") - 1
+
+
+def _prepared_items(benchmark: DataFrame, shingle_words: int, min_similarity: float) -> DataFrame:
+    """Each item with its `words`, its window `size` and its weighted `shingles` of `width` words.
 
     A shingle weighs less the more items have it, so that a shared instruction says little. Weights are
     whole numbers, which add up alike in any order.
     """
     texts = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0").distinct()
-    items = texts.withColumn("item", F.xxhash64("item_id", "words"))
-    own_shingles = F.transform(_shingle_starts(shingle_words), lambda start: _shingle_at(start, shingle_words))
-    shingles = items.select("item", F.explode(F.array_distinct(own_shingles)).alias("shingle"))
+    width = F.least(F.size("words"), F.lit(shingle_words))
+    items = texts.withColumns({"item": F.xxhash64("item_id", "words"), "width": width})
+    placed = items.select("item", F.posexplode(_shingles(shingle_words)).alias("item_at", "shingle"))
+    shingles = placed.groupBy("item", "shingle").agg(F.min("item_at").alias("item_at"))
     rarity = F.ceil(1000 * F.log1p(benchmark.count() / F.count("*")))
     weighted = skew_join(shingles, shingles.groupBy("shingle").agg(rarity.alias("weight")), ["shingle"])
     weights = weighted.groupBy("item").agg(
-        F.collect_list(F.struct("shingle", "weight")).alias("shingles"), F.sum("weight").alias("item_weight")
+        F.collect_list(F.struct("shingle", "item_at", "weight")).alias("shingles"), F.sum("weight").alias("item_weight")
     )
-    sizes = (F.when(F.size("words") >= size + stride - 1, size) for size, stride in WINDOW_STRIDES.items())
-    return items.join(weights, "item").withColumn("size", F.greatest(*sizes))
+    weighed = compute_once(items.join(weights, "item"), "intact", _intact_words(shingle_words, min_similarity))
+    sizes = (F.when(F.col("intact") >= size + stride - 1, size) for size, stride in WINDOW_STRIDES.items())
+    return weighed.withColumn("size", F.greatest(*sizes)).drop("intact")
 
 
 def _portions(items: DataFrame, max_words: int) -> list[DataFrame]:
@@ -167,11 +194,17 @@ def _with_hashes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hashes", F.expr("transform(words, word -> xxhash64(word))"))
 
 
-def _candidate_spans(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """For each window near one of an `item`, the `words` from `first_word` that the item would cover there."""
+def _candidate_passages(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+    """For each window near one of an `item`, the `words` from `start` of all item-sized spans that hold it.
+
+    Common words bring many windows near by chance. Those that open with other words than the item's window are
+    passed over, which never happens to the unchanged window that every leak holds.
+    """
     sizes = items.agg(F.sort_array(F.collect_set("size"))).first()[0] or [1]
-    item_windows = _with_hashes(items).selectExpr(
-        "item", "size(words) AS n_words", "hashes", "size", "explode(sequence(0, size(words) - size)) AS at"
+    opening = "xxhash64(slice(words, at + 1, least(size, width)))"
+    item_starts = _with_hashes(items).selectExpr("*", "explode(sequence(0, size(words) - size)) AS at")
+    item_windows = item_starts.selectExpr(
+        "item", "size(words) AS n_words", "width", f"{opening} AS opening", "hashes", "size", "at"
     )
     indexed = materialize(window_fingerprints(item_windows, max(sizes)))
 
@@ -181,20 +214,44 @@ def _candidate_spans(docs: DataFrame, items: DataFrame, radius: int) -> DataFram
     windows = texts.selectExpr("*", f"inline(array({shapes}))").selectExpr("row", "words", "hashes", "size", starts)
     near = within_radius(window_fingerprints(windows, max(sizes)), indexed, radius)
 
-    places = indexed.withColumnsRenamed({"fingerprint": "neighbour", "at": "item_at"})
-    aligned = near.join(F.broadcast(places), ["size", "neighbour"])
-    covered = "slice(words, greatest(at - item_at, 0) + 1, n_words + least(at - item_at, 0)) AS words"
-    return aligned.selectExpr("row", "item", "at - item_at AS first_word", covered)
+    owners = indexed.selectExpr("size", "fingerprint AS neighbour", "item", "n_words", "width", "opening").distinct()
+    found = near.join(F.broadcast(owners), ["size", "neighbour"]).where(f"opening = {opening}")
+    passages = found.withColumn("start", F.expr("greatest(at + size - n_words, 0)"))
+    covered = "slice(words, start + 1, at + n_words - start) AS words"
+    return passages.selectExpr("row", "item", "width", "start", covered)
+
 
+def _shared_shingles(passages: DataFrame, items: DataFrame) -> DataFrame:
+    """Each place `at` which a passage has a shingle of its item. They are found in the scan, and only they move."""
+    n_places = (F.size("words") - F.col("width") + 1).alias("n_places")
+    weights = items.select("item", "item_id", "item_weight", n_places, F.inline("shingles"))
+    starts = passages.withColumn("i", F.explode(_shingle_starts(F.col("width"))))
+    shingle = _shingle_at(F.col("i"), F.col("width")).alias("shingle")
+    shingles = starts.select("row", "item", F.expr("start + i - 1 AS at"), shingle)
+    return shingles.join(F.broadcast(weights), ["item", "shingle"]).drop("shingle").distinct()
 
-def _similarities(spans: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """Compare the spans with their items inside the scan, so that only the shingles which they share are shuffled."""
-    weights = items.select("item", "item_id", "item_weight", F.inline("shingles"))
-    starts = spans.withColumn("i", F.explode(_shingle_starts(shingle_words)))
-    shingles = starts.select("row", "item", "first_word", _shingle_at(F.col("i"), shingle_words).alias("shingle"))
-    shared = shingles.join(F.broadcast(weights), ["item", "shingle"]).distinct()
-    similarity = (F.sum("weight") / F.max("item_weight")).alias("similarity")
-    return shared.groupBy("row", "item", "item_id", "first_word").agg(similarity)
+
+def _similarities(shared: DataFrame) -> DataFrame:
+    """Slide an item-sized span over the `shared` shingles, and give each `first_word` where its `similarity` peaks.
+
+    A shingle's weight counts from when it enters the span, or its previous occurrence leaves, until it leaves
+    itself. Of equally similar spans in a row, the one with most shingles at their place in the item is given.
+    """
+    pair = ("row", "item", "item_id", "item_weight")
+    previous = F.lag("at").over(Window.partitionBy(*pair, "item_at").orderBy("at"))
+    entering = shared.withColumn("enters", F.greatest(F.col("at") - F.col("n_places"), previous) + 1)
+    events = "stack(3, enters, weight, 0, at + 1, -weight, 0, at - item_at, 0L, 1) AS (first_word, change, in_place)"
+    sums = (F.sum(name).alias(name) for name in ("change", "in_place"))
+    steps = entering.selectExpr(*pair, events).groupBy(*pair, "first_word").agg(*sums)
+
+    along = Window.partitionBy(*pair).orderBy("first_word")
+    similarity = F.sum("change").over(along) / F.col("item_weight")
+    spans = steps.withColumns({"similarity": similarity, "level": F.count_if(F.col("change") != 0).over(along)})
+    best_placed = F.expr("min_by(first_word, (-in_place, first_word)) AS first_word")
+    levels = spans.groupBy(*pair, "level", "similarity").agg(best_placed)
+    beside = F.greatest(F.lag("similarity").over(along), F.lead("similarity").over(along))
+    peaks = levels.withColumn("beside", beside).where("similarity > beside")
+    return peaks.select("row", "item", "item_id", "first_word", "similarity")
 
 
 def _best_alignments(spans: DataFrame, reach: int) -> DataFrame:
@@ -215,17 +272,17 @@ def find_leaks(
 
     The result is stored, and has the document's `row` key, the `item_id`, the span's `first_word` (from 0;
     negative if the text begins inside the item) and its `similarity`: the share of the item's shingle weight
-    that the span holds too. A copy that differs only in case, punctuation or layout is always found. An edited
-    one is found if one of its windows stays within `radius`.
+    that the span holds too. A copy that reaches `min_similarity` is always found, wherever it stands and however
+    it was edited or shortened.
 
     Null and empty texts, on either side, match nothing; very long ones are searched whole. An item shorter
     than a shingle must occur exactly. Null ids are kept, repeated rows count once, an empty table on either
     side gives no rows, and other columns are ignored.
     """
-    items = materialize(_prepared_items(benchmark, shingle_words))
+    items = materialize(_prepared_items(benchmark, shingle_words, min_similarity))
     leaks = []
     for portion in _portions(items, max(max_index_entries // (BLOCKS * len(_variations(radius))), 1)):
-        compared = _similarities(_candidate_spans(docs, portion, radius), portion, shingle_words)
+        compared = _similarities(_shared_shingles(_candidate_passages(docs, portion, radius), portion))
         verified = compared.where(F.col("similarity") >= min_similarity)
         leaks.append(materialize(_best_alignments(verified, max(WINDOW_STRIDES.values()))))
     return union_all(leaks)

@@ -1,5 +1,7 @@
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +77,59 @@ def test_edited_copies_are_found_but_shuffled_ones_and_fragments_are_not(spark):
     assert max(found) < 300 and len(found) >= 0.95 * 120
 
 
+def best_similarities(texts, items, width):
+    """The similarity of the best item-sized span of each text to each item, by trying every span."""
+
+    def shingles(text):
+        return [tuple(text[at : at + width]) for at in range(len(text) - width + 1)]
+
+    n_items = Counter(shingle for item in items for shingle in set(shingles(item)))
+    shingled = list(map(shingles, texts))
+    for item_id, own in enumerate(map(shingles, items)):
+        weights = {shingle: math.ceil(1000 * math.log1p(len(items) / n_items[shingle])) for shingle in own}
+        for doc_id, held in enumerate(shingled):
+            if not weights.keys().isdisjoint(held):
+                spans = (held[max(end - len(own), 0) : end] for end in range(len(held) + 1))
+                best = max(sum(map(weights.get, weights.keys() & span)) for span in spans)
+                yield doc_id, item_id, best / sum(weights.values())
+
+
+def changed_copies(item, draw):
+    middle, cut = len(item) // 2, (len(item) - 4) // 5
+    yield from (item[cut:], item[:-cut], item[cut + 1 :], item[-20:], item[:middle] * 2)
+    yield [*item[:middle], "other", *item[middle + 1 :]]
+    yield ["other" if at % 26 == 25 else word for at, word in enumerate(item)]
+    for n_edits in (1, 1, 2, 3):
+        copy = list(item)
+        for at in draw.sample(range(len(item)), n_edits):
+            copy[at : at + draw.randint(0, 2)] = ["extra"] * draw.randint(0, 2)
+        yield copy
+
+
+@pytest.mark.parametrize(("min_similarity", "shingle_words"), [(0.8, 5), (0.5, 4)])
+def test_edited_and_shortened_copies_at_any_offset_equal_a_search_of_all_spans(spark, min_similarity, shingle_words):
+    draw = random.Random(3)
+    items = [words(n_words, n_words) for n_words in [*range(15, 61, 3), 150]]
+    items += [words(40, 1) + words(12, seed) for seed in range(200, 206)]
+    items += [words(6, 2) * 5, draw.choices(["yes", "no"], k=30)]
+    copies = [copy for item in items for copy in changed_copies(item, draw)]
+    texts = [[*words(before, 300), *copy, *words(before % 3 * 7, 301)] for copy in copies for before in range(10)]
+
+    docs = documents_of(spark, enumerate(map(" ".join, texts)))
+    benchmark = frame_of(spark, enumerate(map(" ".join, items)), BENCHMARK)
+    leaks = find_leaks(docs, benchmark, min_similarity, shingle_words)
+    expected = [pair for pair in best_similarities(texts, items, shingle_words) if pair[2] >= min_similarity]
+    assert_rows(leaks.groupBy("row.doc_id", "item_id").agg(F.max("similarity")), expected)
+
+
+def test_a_shortened_copy_is_reported_once_and_where_its_item_would_begin(spark):
+    item = words(100, 1)
+    texts = [item[15:], words(30, 2) + item[:85] + words(30, 3), item[:90] + words(20, 4) + item[10:], item * 2]
+    docs = documents_of(spark, enumerate(map(" ".join, texts)))
+    leaks = find_leaks(docs, frame_of(spark, [(1, " ".join(item))], BENCHMARK))
+    assert_rows(leaks.select("row.doc_id", "first_word"), [(0, -15), (1, 30), (2, 0), (2, 100), (3, 0), (3, 100)])
+
+
 def test_an_instruction_that_all_items_share_weighs_little(spark):
     instruction = " ".join(words(50, 1))
     benchmark = frame_of(spark, [(n, f"{instruction} {' '.join(words(8, n))}") for n in range(2, 42)], BENCHMARK)
@@ -96,7 +151,8 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     assert_rows(contamination_report(docs, leaks), clean + flagged)
 
 
-def test_the_scan_is_native_and_short_enough_for_the_jvm_to_compile(spark, odd_corpus, monkeypatch, capsys):
+@pytest.mark.parametrize("threshold", [decontamination.MIN_SIMILARITY, 1.0])
+def test_the_scan_is_native_and_short_enough_for_the_jvm_to_compile(spark, odd_corpus, monkeypatch, capsys, threshold):
     def explained(rows):
         rows.explain("codegen")
         return materialize(rows)
@@ -104,7 +160,7 @@ def test_the_scan_is_native_and_short_enough_for_the_jvm_to_compile(spark, odd_c
     monkeypatch.setattr(decontamination, "materialize", explained)
     benchmark = frame_of(spark, [(n_words, prose(n_words, 1)) for n_words in range(1, 80)], BENCHMARK)
     with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        find_leaks(spark.read.parquet(f"{odd_corpus}/documents.parquet").where("doc_id <> 6"), benchmark)
+        find_leaks(spark.read.parquet(f"{odd_corpus}/documents.parquet").where("doc_id <> 6"), benchmark, threshold)
     code = capsys.readouterr().out
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", code)
