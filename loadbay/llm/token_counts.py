@@ -1,6 +1,6 @@
 """Token totals by source, language and tokenizer version, kept current by signed deltas.
 
-A batch withdraws (-1) the stored count of every document that it deletes or revises, and adds (+1) every count
+A batch withdraws (-1) all stored counts of every id that it deletes or revises, and adds (+1) every count
 that it brings. The totals are whole-number sums, so they absorb these deltas exactly, and no text is counted
 twice. Counts, totals and the batch's name are committed together; a batch whose name is known is skipped.
 """
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.llm.corpus import whole_text
+from loadbay.llm.corpus import row_key, whole_text
 from loadbay.llm.tokens import Tokenizer, token_counts
 from loadbay.operators.joins import skew_join
 from loadbay.session import materialize, work_folder
@@ -19,7 +19,7 @@ from loadbay.sinks.state import StoredTables, Table
 GROUP = ("source", "lang", "tokenizer")
 MEASURES = ("n_docs", "n_bytes", "n_tokens")
 
-_COUNT_KEY = ("doc_id", "tokenizer")
+_COUNT_KEY = ("doc_id", *GROUP)
 _GROUP_AND_MEASURES = "source string, lang string, tokenizer string, n_docs long, n_bytes long, n_tokens long"
 _TABLES = {
     "counts": Table(f"doc_id long, {_GROUP_AND_MEASURES}", _COUNT_KEY),
@@ -29,19 +29,18 @@ _TABLES = {
 
 
 def count_tokens(docs: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:
-    """One row per `doc_id` and `tokenizer` version, with the document's `source`, `lang` and `MEASURES`.
+    """One row per `doc_id`, `source`, `lang` and `tokenizer` version, with the `MEASURES` of its documents.
 
     A null or empty text has no tokens, and a very long one is counted whole. Rows that share an id, null
-    included, are versions of one document, of which the longest counts; a tie goes to the greater source and
-    language. So a repeated row counts once. An empty table gives no rows, and other columns are ignored.
+    included, all count if they differ in text, source or language; a repeated row counts once. An empty
+    table gives no rows, and other columns are ignored.
     """
     counts = token_counts(whole_text(), tokenizers).alias("counts")
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes")
-    versions = docs.select("doc_id", F.struct(n_bytes, "source", "lang", counts).alias("doc"))
-    longest = versions.groupBy("doc_id").agg(F.max("doc").alias("doc"))
-    by_tokenizer = F.map_from_arrays(F.lit([tokenizer.version for tokenizer in tokenizers]), F.col("doc.counts"))
-    counted = longest.select("doc_id", "doc.*", F.explode(by_tokenizer).alias("tokenizer", "n_tokens"))
-    return counted.selectExpr("doc_id", *GROUP, "1L AS n_docs", "n_bytes", "n_tokens")
+    distinct = docs.select(row_key().alias("row"), "source", "lang", n_bytes, counts).distinct()
+    by_tokenizer = F.map_from_arrays(F.lit([tokenizer.version for tokenizer in tokenizers]), F.col("counts"))
+    counted = distinct.select("*", F.lit(1).alias("n_docs"), F.explode(by_tokenizer).alias("tokenizer", "n_tokens"))
+    return counted.groupBy("row.doc_id", *GROUP).agg(*(F.sum(measure).alias(measure) for measure in MEASURES))
 
 
 class TokenLedger:
@@ -55,8 +54,9 @@ class TokenLedger:
         """Commit a batch whole or not at all, and say whether it was new; one applied before changes nothing.
 
         First every `doc_id` in `deleted` is removed under all tokenizers; unknown and repeated ids do no
-        harm. Then each of the `counts`, as `count_tokens` gives them, is inserted or replaces the stored
-        one, which may move a document to another source or language. Null is a value like any other.
+        harm. Then the `counts`, as `count_tokens` gives them, replace all that is stored for their id and
+        tokenizer, which may move a document to another source or language. So a batch must bring all the
+        documents of an id together. Null is a value like any other.
         """
         name = self._spark.range(1).select(F.lit(batch).alias("batch"))
         if not self._store.lookup("batches", name).isEmpty():
@@ -77,11 +77,11 @@ class TokenLedger:
         return self._store.read("totals")
 
     def counts(self) -> DataFrame:
-        """The current count of every document under every tokenizer version."""
+        """The current counts of every id, by source and language, under every tokenizer version."""
         return self._store.read("counts")
 
     def _withdrawn(self, added: DataFrame, deleted: DataFrame) -> DataFrame:
-        revised = self._store.lookup("counts", added.select(*_COUNT_KEY))
+        revised = self._store.lookup("counts", added.select("doc_id", "tokenizer"))
         return revised.union(self._store.lookup("counts", deleted.select("doc_id").distinct())).distinct()
 
     def _moved_totals(self, signed: DataFrame) -> DataFrame:

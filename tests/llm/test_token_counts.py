@@ -19,18 +19,20 @@ def totals_of(counts):
     return [(*group, *map(sum, zip(*measures))) for group, measures in groups.items()]
 
 
-def test_odd_documents_are_counted_once_per_id_and_tokenizer(spark, byte_tokenizer, word_tokenizer):
+def test_every_distinct_odd_document_is_counted_once_per_tokenizer(spark, byte_tokenizer, word_tokenizer):
     docs = documents_of(spark, ODD_TEXTS, clashing=["tokenizer", "n_tokens", "doc"])
     tokenizers = {BYTE_LEVEL: byte_tokenizer, WORD_LEVEL: word_tokenizer}
-    longest = dict(sorted(((doc_id, text or "") for doc_id, text in ODD_TEXTS), key=lambda pair: len(pair[1].encode())))
+    texts_by_id = defaultdict(set)
+    for doc_id, text in ODD_TEXTS:
+        texts_by_id[doc_id].add(text or "")
     origins = {1: (None, None)}
 
-    def measures(name, text):
-        return 1, len(text.encode()), len(library_ids(name, text))
+    def measures(name, texts):
+        return len(texts), len("".join(texts).encode()), sum(len(library_ids(name, text)) for text in texts)
 
     expected = [
-        (doc_id, *origins.get(doc_id, ("web", "en")), tokenizer.version, *measures(name, text))
-        for doc_id, text in longest.items()
+        (doc_id, *origins.get(doc_id, ("web", "en")), tokenizer.version, *measures(name, texts))
+        for doc_id, texts in texts_by_id.items()
         for name, tokenizer in tokenizers.items()
     ]
     assert_rows(count_tokens(docs, list(tokenizers.values())), expected)
@@ -59,6 +61,29 @@ def test_totals_follow_inserts_revisions_and_deletes_and_ignore_replays(spark, t
     assert ledger.apply("nothing") and rows_of(ledger.totals()) == rows_of(ledger.counts()) == []
 
 
+def test_all_documents_of_a_shared_or_null_id_are_added_and_withdrawn(spark, tmp_path, word_tokenizer):
+    def counted(docs):
+        return count_tokens(frame_of(spark, docs, "doc_id long, source string, lang string, text string"), tokenizers)
+
+    def expected(docs):
+        version = word_tokenizer.version
+        return totals_of((*doc, version, 1, len(text), len(library_ids(WORD_LEVEL, text))) for *doc, text in docs)
+
+    ledger, tokenizers = TokenLedger(spark, str(tmp_path)), [word_tokenizer]
+    texts = [("a", "en", "one"), ("a", "en", "two"), ("b", "en", "one"), (None, None, "three more words")]
+    unnamed, shared = ([(doc_id, *text) for text in texts] for doc_id in (None, 7))
+    ledger.apply("load", counted(unnamed + shared * 2))
+    assert_rows(ledger.totals(), expected(unnamed + shared))
+
+    revised = [(7, "a", "en", "four"), (7, "c", "de", "vier")]
+    ledger.apply("revise", counted(revised))
+    assert_rows(ledger.totals(), expected(unnamed + revised))
+
+    ledger.apply("delete", deleted=frame_of(spark, [(None,)], "doc_id long"))
+    assert_rows(ledger.totals(), expected(revised))
+    assert_rows(ledger.counts(), [(7, *total) for total in expected(revised)])
+
+
 def test_a_failed_batch_changes_nothing_and_can_be_tried_again(spark, tmp_path):
     ledger, counts = TokenLedger(spark, str(tmp_path)), frame_of(spark, [(1, "a", "en", "v1", 1, 10, 3)], COUNTS)
     with pytest.raises(Exception, match="lost"):
