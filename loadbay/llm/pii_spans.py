@@ -34,7 +34,7 @@ class Span(NamedTuple):
 class _Proposer(NamedTuple):
     """Proposes the text from the start of the group `value` to the end of the last group, for each match.
 
-    To save time, it is tried only on texts that hold one of its `clues`, and a digit if it `needs_digit`.
+    To save time, it is tried only on texts that hold one of its `clues` in any case, and a digit if it `needs_digit`.
     """
 
     kind: str
@@ -131,11 +131,11 @@ def base_spans(text: str) -> list[Span]:
 
 def proposed_spans(text: str, base: Sequence[Span]) -> list[Span]:
     """Spans outside the `base` ones that have the rough form of personal data. Most are not; labelers decide."""
-    has_digit = _has_digit(text)
+    has_digit, lowered = _has_digit(text), text.lower()
     proposed = {
         Span(kind, match.start("value"), match.end(match.lastindex))
         for kind, pattern, clues, needs_digit in _PROPOSERS
-        if (has_digit or not needs_digit) and any(clue in text for clue in clues)
+        if (has_digit or not needs_digit) and any(clue in lowered for clue in clues)
         for match in re.finditer(pattern, text)
     }
     starts, reach = [span.start for span in base], [0, *itertools.accumulate((span.end for span in base), max)]

@@ -96,6 +96,13 @@ def test_personal_data_is_masked_and_the_rest_left_alone(spark):
     assert model.reliabilities["canonical_form"] > PRIOR_RELIABILITY
 
 
+def test_a_spelled_out_address_is_masked_in_any_case(spark):
+    addresses = ["jane at gmail dot com", "jane AT gmail DOT com", "Jane At Gmail Dot Com", "JANE AT GMAIL DOT COM"]
+    docs = documents_of(spark, enumerate(f"Reach {address} today." for address in addresses))
+    masked = pii.mask_pii(docs, pii.fit_pii_model(docs))
+    assert_rows(masked.select("text"), [("Reach [MAILBOX] today.",)] * len(addresses))
+
+
 def test_the_report_counts_base_spans_and_lists_all(spark, tmp_path):
     texts = ODD_TEXTS + list(enumerate([*MASKED, *HARMLESS, prose(50_000, 1) + " z@example.org"], 100))
     report = pii.personal_data_report(spark, write_corpus(tmp_path, texts))
