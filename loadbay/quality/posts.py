@@ -57,7 +57,9 @@ def orphan_post_check(spark: SparkSession, data_dir: str) -> DataFrame:
         join_threads(answers, asked, "left").selectExpr(problem, "id", "questionid").where("problem IS NOT NULL")
     )
     tagged = read_dataset(spark, data_dir, "question_tags").select("questionid").distinct()
-    stray_tags = tagged.join(asked, "questionid", "anti")
+    # The branches of a union share one stage's tasks by compressed size, so bare ids would all meet in one task.
+    # With shuffles before and after it, their join has a stage to itself, which holds no grouping's hash table.
+    stray_tags = skew_join(tagged, asked.select("questionid").dropna(), ["questionid"], "anti").hint("rebalance")
     return stray_answers.union(stray_tags.selectExpr("'unknown_tagged_question'", "questionid", "questionid"))
 
 

@@ -1,5 +1,6 @@
 """Properties of the plans that decide whether a job scales."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from loadbay.operators.joins import broadcast_if_small, salted_join, skew_join
 from loadbay.operators.linear import linear_step
 from loadbay.plans import text_steps
+from loadbay.quality.posts import orphan_post_check
 from loadbay.reports import scores, users
 from loadbay.schemas import from_pairs
 from loadbay.session import using_settings
 from loadbay.sources.csv import read_csv
 from loadbay.sources.lines import read_lines
-from tests.support import assert_rows, data_folder, final_plan, rows_of, write_files
+from tests.support import answer, assert_rows, data_folder, final_plan, question, rows_of, write_datasets, write_files
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -89,3 +91,19 @@ def test_a_side_is_broadcast_only_below_its_measured_limit(spark):
         small, large = (spark.range(9).join(broadcast_if_small(spark.range(n), 1000), "id") for n in (10, 100))
         assert "BroadcastHashJoin" in final_plan(small)
         assert "BroadcastHashJoin" not in final_plan(large)
+
+
+def test_tagged_ids_are_checked_in_a_stage_of_their_own(spark, tmp_path):
+    data_dir = write_datasets(
+        tmp_path,
+        answers=[answer(10, parent=1), answer(11, parent=3)],
+        questions=[question(1), question(1), question(2), question(None)],
+        question_tags=[(1, "a"), (4, "a"), (4, "b"), (None, "a")],
+    )
+    with using_settings(spark, NO_AUTOMATIC_BROADCAST):
+        problems = orphan_post_check(spark, data_dir)
+        stray_tags = [("unknown_tagged_question", id, id) for id in (4, None)]
+        assert_rows(problems, [("unknown_parent", 11, 3), *stray_tags])
+        steps = re.findall("Union|Exchange|Aggregate|FileScan|LeftAnti", final_plan(problems))
+    join = steps.index("LeftAnti")
+    assert steps[join - 1 : join + 2] == ["Exchange", "LeftAnti", "Exchange"]
