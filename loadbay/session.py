@@ -53,20 +53,36 @@ def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     return default.rstrip("/") + path.rstrip("/")
 
 
+@functools.lru_cache(maxsize=8)
+def _is_shared(spark: SparkSession, folder: str) -> bool:
+    """Whether tasks see what this process puts into `folder`. A mounted one could be each machine's own."""
+    if not storage.is_mounted(folder):
+        return True
+    context = spark.sparkContext
+    with storage.fresh_folder(folder, ".probe-") as probe:
+        paths = context.parallelize([storage.locate(probe)[1]] * context.defaultParallelism)
+        return all(paths.map(os.path.isdir).collect())
+
+
+def _shared_warehouse(spark: SparkSession) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse is None or not _is_shared(spark, qualify(spark, warehouse)):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return warehouse
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the folder named by ``spark.checkpoint.dir``, which outlives executors.
 
-    Only a local session may leave that unset; it then gets a temporary folder. On a cluster, all machines must
-    reach the folder, as for Spark's own checkpoints. A plain path is on the default filesystem.
+    All machines must reach the folder, as for Spark's own checkpoints. A plain path is on the default filesystem.
+    If none is named, a local session gets a temporary folder, and a cluster uses its warehouse if tasks reach it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    if folder is None and context.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="loadbay-")
         context.setCheckpointDir(folder)
-    return f"{qualify(spark, folder)}/loadbay-{context.applicationId}"
+    return f"{qualify(spark, folder or _shared_warehouse(spark))}/loadbay-{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -40,6 +40,14 @@ def run_side_by_side(request, spark: SparkSession, test: Callable, check: Callab
         }
 
 
+def hide_checkpoint_folder(spark: SparkSession, patch: pytest.MonkeyPatch, warehouse: str | None = None) -> None:
+    """Make the session look as if it had been started without ``spark.checkpoint.dir``, and with `warehouse`."""
+    get = spark.conf.get
+    settings = {"spark.checkpoint.dir": None, "spark.sql.warehouse.dir": warehouse or get("spark.sql.warehouse.dir")}
+    patch.setattr(spark.conf, "get", lambda key, *default: settings[key] if key in settings else get(key, *default))
+    patch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+
+
 def _connection(data_dir: str):
     return _database(data_dir).cursor()
 

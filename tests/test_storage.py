@@ -4,6 +4,7 @@ import pytest
 
 from loadbay import session, storage
 from loadbay.session import materialize, shared_folder
+from tests.support import assert_rows, hide_checkpoint_folder
 
 
 @pytest.fixture(params=["file", "mock"])
@@ -41,3 +42,20 @@ def test_a_cluster_never_falls_back_to_a_local_folder(settings, monkeypatch):
     else:
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             shared_folder(cluster)
+
+
+def test_a_cluster_without_a_checkpoint_folder_uses_its_warehouse(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    hide_checkpoint_folder(spark, monkeypatch, f"file:{tmp_path}")
+    assert_rows(materialize(spark.range(3)), [(0,), (1,), (2,)])
+    assert [path.name for path in tmp_path.iterdir()] == [f"loadbay-{spark.sparkContext.applicationId}"]
+
+
+def test_a_warehouse_that_tasks_do_not_see_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    # This path leads each process into its own working folder, as a local path leads each machine to its own disk.
+    hide_checkpoint_folder(spark, monkeypatch, "file:/proc/self/cwd/warehouse")
+    monkeypatch.chdir(tmp_path)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(spark)
+    assert list((tmp_path / "warehouse").iterdir()) == []
