@@ -33,14 +33,22 @@ def filesystem_of(spark: SparkSession, uri: str) -> JavaObject:
     return path_of(spark, uri).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def can_concatenate(spark: SparkSession, folder: str) -> bool:
-    """Whether the store of `folder` has a connector that offers `concatenate`, as that of HDFS does."""
+def has_connector(spark: SparkSession, uri: str) -> bool:
+    """Whether a connector to the store of `uri` is installed."""
     try:
-        return filesystem_of(spark, folder).hasPathCapability(path_of(spark, folder), "fs.capability.paths.concat")
+        filesystem_of(spark, uri)
     except Py4JJavaError as error:
         if any(name in error.java_exception.toString() for name in _NO_CONNECTOR):
             return False
         raise
+    return True
+
+
+def can_concatenate(spark: SparkSession, folder: str) -> bool:
+    """Whether the store of `folder` has a connector that offers `concatenate`, as that of HDFS does."""
+    if not has_connector(spark, folder):
+        return False
+    return filesystem_of(spark, folder).hasPathCapability(path_of(spark, folder), "fs.capability.paths.concat")
 
 
 def concatenate(spark: SparkSession, parts: Sequence[str], target: str) -> None:
@@ -55,3 +63,10 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     hadoop, old, new = _hadoop(spark), path_of(spark, source), path_of(spark, target)
     overwrite = _array(spark, hadoop.Options.Rename, [hadoop.Options.Rename.OVERWRITE])
     hadoop.FileContext.getFileContext(old.toUri(), spark._jsc.hadoopConfiguration()).rename(old, new, overwrite)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """`rename` for any connector, also one without a FileContext. Only some stores do it in one step."""
+    hadoop = _hadoop(spark)
+    overwrite = _array(spark, hadoop.Options.Rename, [hadoop.Options.Rename.OVERWRITE])
+    hadoop.FileUtil.rename(filesystem_of(spark, source), path_of(spark, source), path_of(spark, target), overwrite)

@@ -1,7 +1,8 @@
 """Byte-level file access, for the steps that Spark's own readers and writers do not cover.
 
 Locations are URIs spelled the way Spark spells them (``s3a://bucket/a b.csv``, not percent-encoded).
-`loadbay.session.qualify` makes one from a plain path. Everything here also works inside tasks.
+`loadbay.session.qualify` makes one from a plain path. Everything here also works inside tasks, on any store
+that PyArrow opens. The submitting process reaches the other stores through Spark's Hadoop connectors.
 Credentials come from the environment of the process and are never passed as arguments.
 ``sftp://`` locations need the optional packages fsspec and paramiko.
 """
@@ -13,9 +14,11 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 
-from pyarrow import NativeFile
+from pyarrow import ArrowException, NativeFile
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 
+from loadbay.hadoop_store import HadoopStore
+
 CHUNK_BYTES = 8 << 20
 # How the folders begin in which files wait until they are complete.
 STAGING_PREFIX = ".incoming-"
@@ -24,7 +27,7 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]+):(?://(?P<authority>[^/]*))?(?P
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "sftp": "fsspec+sftp"}
 
 
-class _Connections(dict[str, tuple[FileSystem, str]]):
+class _Connections(dict[str, tuple[FileSystem | HadoopStore, str]]):
     """Open filesystems by service. When this module travels with a task, they stay behind."""
 
     def __reduce__(self):
@@ -39,16 +42,28 @@ def is_uri(path: str) -> bool:
     return _URI.fullmatch(path) is not None
 
 
-def locate(uri: str) -> tuple[FileSystem, str]:
+def _connect(scheme: str, authority: str) -> tuple[FileSystem | HadoopStore, str]:
+    try:
+        return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    except (ArrowException, OSError) as error:
+        root = f"{scheme}://{authority}/"
+        if store := HadoopStore.connect(root):
+            return store, root
+        error.add_note(f"Tasks that handle files need a store that PyArrow opens, and it cannot open {root}")
+        raise
+
+
+def locate(uri: str) -> tuple[FileSystem | HadoopStore, str]:
     """The filesystem that holds `uri`, connected once and reused, and the path within it."""
     parts = _URI.fullmatch(uri)
     if parts is None:
         raise ValueError(f"not a full URI: {uri!r}")
     if parts["scheme"] == "file":
         return LocalFileSystem(), parts["path"]
-    service = f"{_ARROW_SCHEMES.get(parts['scheme'], parts['scheme'])}://{parts['authority'] or ''}/"
+    scheme, authority = parts["scheme"], parts["authority"] or ""
+    service = f"{scheme}://{authority}/"
     if service not in _connections:
-        _connections[service] = FileSystem.from_uri(service)
+        _connections[service] = _connect(scheme, authority)
     filesystem, base = _connections[service]
     return filesystem, base.rstrip("/") + parts["path"]
 

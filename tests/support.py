@@ -5,6 +5,7 @@ import functools
 import io
 import math
 import os
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -48,6 +49,21 @@ def hide_checkpoint_folder(spark: SparkSession, patch: pytest.MonkeyPatch, wareh
     patch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
 
 
+def hadoop_only_folder(spark: SparkSession, folder: Path, scheme: str = "lake") -> str:
+    """A name for the local `folder` that only Hadoop resolves: under ``viewfs``, or the made-up scheme ``lake``."""
+    table, settings = f"store{uuid.uuid4().hex}", spark._jsc.hadoopConfiguration()
+    settings.set("fs.lake.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    settings.set(f"fs.viewfs.mounttable.{table}.link./shared", folder.as_uri())
+    return f"{scheme}://{table}/shared"
+
+
+def share_folders(spark: SparkSession, patch: pytest.MonkeyPatch, checkpoints: str, warehouse: str) -> None:
+    """Make the session look as if it had been started with these shared folders."""
+    get = spark.conf.get
+    settings = {"spark.checkpoint.dir": checkpoints, "spark.sql.warehouse.dir": warehouse}
+    patch.setattr(spark.conf, "get", lambda key, *default: settings[key] if key in settings else get(key, *default))
+
+
 def _connection(data_dir: str):
     return _database(data_dir).cursor()
 

@@ -3,8 +3,9 @@ from types import SimpleNamespace
 import pytest
 
 from loadbay import session, storage
-from loadbay.session import materialize, shared_folder
-from tests.support import assert_rows, hide_checkpoint_folder
+from loadbay.session import materialize, shared_folder, work_folder
+from loadbay.sinks.commits import commit, last_commit
+from tests.support import assert_rows, hadoop_only_folder, hide_checkpoint_folder, share_folders
 
 
 @pytest.fixture(params=["file", "mock"])
@@ -59,3 +60,36 @@ def test_a_warehouse_that_tasks_do_not_see_is_refused(spark, tmp_path, monkeypat
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(spark)
     assert list((tmp_path / "warehouse").iterdir()) == []
+
+
+def test_files_are_written_read_and_listed_on_a_store_that_only_hadoop_opens(spark, tmp_path):
+    folder = f"{hadoop_only_folder(spark, tmp_path)}/a b%20"
+    assert storage.entries(folder) == [] and not storage.describe(f"{folder}/x.gz").is_file
+    with storage.fresh_folder(folder, ".incoming-") as staging:
+        storage.write_file(f"{folder}/x.gz", [b"first"], staging)
+        storage.write_file(f"{folder}/x.gz", [b"second ", b"\xff\0version"], staging)
+    assert (tmp_path / "a b%20" / "x.gz").read_bytes() == b"second \xff\0version"
+    assert b"".join(storage.read_chunks(f"{folder}/x.gz", 7, 10)) == b"\xff\0v"
+    assert list(storage.scan_folder(folder)) == [("x.gz", 16)]
+    with pytest.raises(FileNotFoundError):
+        storage.open_file(f"{folder}/missing")
+    with pytest.raises(FileNotFoundError):
+        storage.move(f"{folder}/missing", f"{folder}/x.gz")
+    assert storage.describe(f"{folder}/x.gz").size == 16
+
+
+def test_the_second_writer_fails_on_a_store_that_only_hadoop_opens(spark, tmp_path):
+    folder = hadoop_only_folder(spark, tmp_path)
+    commit(folder, last_commit(folder), writer="first")
+    with pytest.raises(FileExistsError):
+        commit(folder, {}, writer="second")
+    assert last_commit(folder) == {"writer": "first", "number": 1}
+
+
+def test_a_work_folder_comes_and_goes_on_a_store_that_only_hadoop_opens(spark, tmp_path, monkeypatch):
+    store = hadoop_only_folder(spark, tmp_path)
+    share_folders(spark, monkeypatch, store, store)
+    with work_folder(spark) as work:
+        assert work.startswith(store)
+        assert_rows(materialize(spark.range(2), work), [(0,), (1,)])
+    assert [path.name for path in tmp_path.rglob("*")] == [f"loadbay-{spark.sparkContext.applicationId}"]
