@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay import storage
+from loadbay.sinks import connectors
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,9 +41,7 @@ def _default_filesystem(spark: SparkSession) -> str:
     return spark.sql("SET fs.defaultFS").first().value
 
 
-def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
-    """The full URI of `path`, so that Spark and Python tasks agree on where it is."""
-    path = os.fspath(path)
+def _full_uri(spark: SparkSession, path: str) -> str:
     if storage.is_uri(path):
         return path.rstrip("/")
     default = _default_filesystem(spark)
@@ -53,6 +52,17 @@ def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     return default.rstrip("/") + path.rstrip("/")
 
 
+def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
+    """The full URI of `path`, so that Spark and Python tasks agree on where it is.
+
+    A ``viewfs`` path that tasks could not open is followed to the store behind it.
+    """
+    uri = _full_uri(spark, os.fspath(path))
+    if uri.startswith("viewfs:") and not storage.opens_in_tasks(uri):
+        return connectors.mount_target(spark, uri)
+    return uri
+
+
 @functools.lru_cache(maxsize=8)
 def _is_shared(spark: SparkSession, folder: str) -> bool:
     """Whether tasks see what this process puts into `folder`. A mounted one could be each machine's own."""

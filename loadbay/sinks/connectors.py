@@ -44,6 +44,15 @@ def has_connector(spark: SparkSession, uri: str) -> bool:
     return True
 
 
+def mount_target(spark: SparkSession, uri: str) -> str:
+    """Where a mount table sends `uri`. Its last segments need not exist, and may be a pattern."""
+    path = path_of(spark, uri)
+    filesystem, rest = filesystem_of(spark, uri), ""
+    while not path.isRoot() and not filesystem.exists(path):
+        path, rest = path.getParent(), f"/{path.getName()}{rest}"
+    return filesystem.resolvePath(path).toString().rstrip("/") + rest
+
+
 def can_concatenate(spark: SparkSession, folder: str) -> bool:
     """Whether the store of `folder` has a connector that offers `concatenate`, as that of HDFS does."""
     if not has_connector(spark, folder):

@@ -68,6 +68,11 @@ def locate(uri: str) -> tuple[FileSystem | HadoopStore, str]:
     return filesystem, base.rstrip("/") + parts["path"]
 
 
+def opens_in_tasks(uri: str) -> bool:
+    """Whether PyArrow opens the store of `uri`, as it must for a task to handle the files there."""
+    return not isinstance(locate(uri)[0], HadoopStore)
+
+
 def describe(uri: str) -> FileInfo:
     """Kind and size of what lies at `uri`."""
     filesystem, path = locate(uri)

@@ -5,7 +5,8 @@ import pytest
 from loadbay import session, storage
 from loadbay.session import materialize, shared_folder, work_folder
 from loadbay.sinks.commits import commit, last_commit
-from tests.support import assert_rows, hadoop_only_folder, hide_checkpoint_folder, share_folders
+from loadbay.sources.listing import matching_files
+from tests.support import assert_rows, hadoop_only_folder, hide_checkpoint_folder, share_folders, write_files
 
 
 @pytest.fixture(params=["file", "mock"])
@@ -93,3 +94,9 @@ def test_a_work_folder_comes_and_goes_on_a_store_that_only_hadoop_opens(spark, t
         assert work.startswith(store)
         assert_rows(materialize(spark.range(2), work), [(0,), (1,)])
     assert [path.name for path in tmp_path.rglob("*")] == [f"loadbay-{spark.sparkContext.applicationId}"]
+
+
+def test_files_behind_a_mount_table_are_listed_under_paths_that_tasks_open(spark, tmp_path):
+    write_files(tmp_path, {"a b%20/names-1.csv": "one", "a b%20/other.csv": "two"})
+    (found,) = matching_files(spark, f"{hadoop_only_folder(spark, tmp_path, 'viewfs')}/a b%20/names-*.csv").collect()
+    assert spark.sparkContext.parallelize([found.path], 1).flatMap(storage.read_chunks).collect() == [b"one"]
