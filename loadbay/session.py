@@ -74,11 +74,10 @@ def _is_shared(spark: SparkSession, folder: str) -> bool:
         return all(paths.map(os.path.isdir).collect())
 
 
-def _shared_warehouse(spark: SparkSession) -> str:
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if warehouse is None or not _is_shared(spark, qualify(spark, warehouse)):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return warehouse
+def _shared_warehouse(spark: SparkSession) -> str | None:
+    named = spark.conf.get("spark.sql.warehouse.dir", None)
+    warehouse = named and qualify(spark, named)
+    return warehouse if warehouse and _is_shared(spark, warehouse) else None
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -86,13 +85,21 @@ def shared_folder(spark: SparkSession) -> str:
 
     All machines must reach the folder, as for Spark's own checkpoints. A plain path is on the default filesystem.
     If none is named, a local session gets a temporary folder, and a cluster uses its warehouse if tasks reach it.
+    The warehouse also stands in if tasks can open files there and not in the named folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None and context.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="loadbay-")
         context.setCheckpointDir(folder)
-    return f"{qualify(spark, folder or _shared_warehouse(spark))}/loadbay-{context.applicationId}"
+    folder = qualify(spark, folder) if folder else _shared_warehouse(spark)
+    if folder is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    if not storage.opens_in_tasks(folder):
+        warehouse = _shared_warehouse(spark)
+        if warehouse and storage.opens_in_tasks(warehouse):
+            folder = warehouse
+    return f"{folder}/loadbay-{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -100,3 +100,15 @@ def test_files_behind_a_mount_table_are_listed_under_paths_that_tasks_open(spark
     write_files(tmp_path, {"a b%20/names-1.csv": "one", "a b%20/other.csv": "two"})
     (found,) = matching_files(spark, f"{hadoop_only_folder(spark, tmp_path, 'viewfs')}/a b%20/names-*.csv").collect()
     assert spark.sparkContext.parallelize([found.path], 1).flatMap(storage.read_chunks).collect() == [b"one"]
+
+
+def test_the_warehouse_stands_in_for_a_checkpoint_folder_that_tasks_cannot_open(spark, tmp_path, monkeypatch):
+    share_folders(spark, monkeypatch, hadoop_only_folder(spark, tmp_path), f"file:{tmp_path}/warehouse")
+    assert shared_folder(spark) == f"file:{tmp_path}/warehouse/loadbay-{spark.sparkContext.applicationId}"
+
+
+def test_a_warehouse_that_tasks_do_not_see_never_stands_in(spark, tmp_path, monkeypatch):
+    store = hadoop_only_folder(spark, tmp_path)
+    share_folders(spark, monkeypatch, store, "file:/proc/self/cwd/own-warehouse")
+    monkeypatch.chdir(tmp_path)
+    assert shared_folder(spark) == f"{store}/loadbay-{spark.sparkContext.applicationId}"
