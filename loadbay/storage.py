@@ -7,17 +7,22 @@ Credentials come from the environment of the process and are never passed as arg
 ``sftp://`` locations need the optional packages fsspec and paramiko.
 """
 
+from __future__ import annotations
+
 import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
+from typing import TYPE_CHECKING
 
 from pyarrow import ArrowException, NativeFile
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark import TaskContext
 
-from loadbay.hadoop_store import HadoopStore
+if TYPE_CHECKING:
+    from loadbay.hadoop_store import HadoopStore
 
 CHUNK_BYTES = 8 << 20
 # How the folders begin in which files wait until they are complete.
@@ -27,7 +32,7 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]+):(?://(?P<authority>[^/]*))?(?P
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "sftp": "fsspec+sftp"}
 
 
-class _Connections(dict[str, tuple[FileSystem | HadoopStore, str]]):
+class _Connections(dict[str, tuple["FileSystem | HadoopStore", str]]):
     """Open filesystems by service. When this module travels with a task, they stay behind."""
 
     def __reduce__(self):
@@ -47,8 +52,12 @@ def _connect(scheme: str, authority: str) -> tuple[FileSystem | HadoopStore, str
         return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
     except (ArrowException, OSError) as error:
         root = f"{scheme}://{authority}/"
-        if store := HadoopStore.connect(root):
-            return store, root
+        if TaskContext.get() is None:
+            # Imported here, because all that this module holds travels with its tasks.
+            from loadbay.hadoop_store import HadoopStore
+
+            if store := HadoopStore.connect(root):
+                return store, root
         error.add_note(f"Tasks that handle files need a store that PyArrow opens, and it cannot open {root}")
         raise
 
@@ -70,7 +79,7 @@ def locate(uri: str) -> tuple[FileSystem | HadoopStore, str]:
 
 def opens_in_tasks(uri: str) -> bool:
     """Whether PyArrow opens the store of `uri`, as it must for a task to handle the files there."""
-    return not isinstance(locate(uri)[0], HadoopStore)
+    return isinstance(locate(uri)[0], FileSystem)
 
 
 def describe(uri: str) -> FileInfo:
