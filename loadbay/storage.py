@@ -9,6 +9,7 @@ Credentials come from the environment of the process and are never passed as arg
 
 from __future__ import annotations
 
+import errno
 import os
 import posixpath
 import re
@@ -30,6 +31,7 @@ STAGING_PREFIX = ".incoming-"
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]+):(?://(?P<authority>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "sftp": "fsspec+sftp"}
+_NO_HARD_LINKS = {errno.EPERM, errno.ENOSYS, errno.ENOTSUP, errno.EOPNOTSUPP}
 
 
 class _Connections(dict[str, tuple["FileSystem | HadoopStore", str]]):
@@ -135,17 +137,27 @@ def move(source: str, target: str) -> None:
     filesystem.move(path, locate(target)[1])
 
 
+def _link(source: str, target: str) -> bool:
+    """Give a mounted file a second name, and say whether its mount can. Many shares and mounted buckets cannot."""
+    try:
+        os.link(locate(source)[1], locate(target)[1])
+    except OSError as error:
+        if error.errno in _NO_HARD_LINKS:
+            return False
+        raise
+    return True
+
+
 def claim(source: str, target: str) -> None:
     """Give a finished file the name `target`, or raise `FileExistsError` if that is taken.
 
-    That is one atomic step on a mounted filesystem. Elsewhere it is a check and then a rename.
+    That is one atomic step on a mounted filesystem with hard links. Elsewhere it is a check and then a rename.
     """
-    if is_mounted(target):
-        os.link(locate(source)[1], locate(target)[1])
-    elif describe(target).type == FileType.NotFound:
-        move(source, target)
-    else:
+    if is_mounted(target) and _link(source, target):
+        return
+    if describe(target).type != FileType.NotFound:
         raise FileExistsError(target)
+    move(source, target)
 
 
 def renames_by_copy(uri: str) -> bool:

@@ -1,6 +1,7 @@
 """Helpers for comparing results and for building small datasets."""
 
 import contextlib
+import errno
 import functools
 import io
 import math
@@ -64,6 +65,18 @@ def share_folders(spark: SparkSession, patch: pytest.MonkeyPatch, checkpoints: s
     patch.setattr(spark.conf, "get", lambda key, *default: settings[key] if key in settings else get(key, *default))
 
 
+def _refusal(code: int) -> Callable:
+    def refuse(*arguments):
+        raise OSError(code, os.strerror(code))
+
+    return refuse
+
+
+def refuse_hard_links(patch: pytest.MonkeyPatch, code: int = errno.ENOTSUP) -> None:
+    """Make local folders behave like a mount on which a hard link fails with the error `code`."""
+    patch.setattr(os, "link", _refusal(code))
+
+
 def _connection(data_dir: str):
     return _database(data_dir).cursor()
 

@@ -1,3 +1,4 @@
+import errno
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +7,14 @@ from loadbay import session, storage
 from loadbay.session import materialize, shared_folder, work_folder
 from loadbay.sinks.commits import commit, last_commit
 from loadbay.sources.listing import matching_files
-from tests.support import assert_rows, hadoop_only_folder, hide_checkpoint_folder, share_folders, write_files
+from tests.support import (
+    assert_rows,
+    hadoop_only_folder,
+    hide_checkpoint_folder,
+    refuse_hard_links,
+    share_folders,
+    write_files,
+)
 
 
 @pytest.fixture(params=["file", "mock"])
@@ -112,3 +120,21 @@ def test_a_warehouse_that_tasks_do_not_see_never_stands_in(spark, tmp_path, monk
     share_folders(spark, monkeypatch, store, "file:/proc/self/cwd/own-warehouse")
     monkeypatch.chdir(tmp_path)
     assert shared_folder(spark) == f"{store}/loadbay-{spark.sparkContext.applicationId}"
+
+
+@pytest.mark.parametrize("code", [errno.EPERM, errno.ENOTSUP, errno.ENOSYS])
+def test_only_the_first_writer_commits_on_a_mount_without_hard_links(tmp_path, monkeypatch, code):
+    refuse_hard_links(monkeypatch, code)
+    folder = f"file://{tmp_path}"
+    commit(folder, {}, writer="first")
+    with pytest.raises(FileExistsError):
+        commit(folder, {}, writer="second")
+    assert last_commit(folder) == {"writer": "first", "number": 1}
+    assert [path.name for path in (tmp_path / "_commits").iterdir()] == ["0000000001.json"]
+
+
+def test_a_fault_of_the_mount_fails_the_commit(tmp_path, monkeypatch):
+    refuse_hard_links(monkeypatch, errno.EIO)
+    with pytest.raises(OSError) as raised:
+        commit(f"file://{tmp_path}", {}, writer="first")
+    assert raised.value.errno == errno.EIO and last_commit(f"file://{tmp_path}") == {}
