@@ -16,7 +16,9 @@ RANGE_BYTES = 64 << 20
 
 def takes_ranges(spark: SparkSession, folder: str) -> bool:
     """Whether many tasks can share the writing of one file in `folder`."""
-    return storage.is_mounted(folder) or connectors.can_concatenate(spark, folder)
+    if storage.is_mounted(folder):
+        return storage.writes_in_place(folder)
+    return connectors.can_concatenate(spark, folder)
 
 
 def _read_range(path: str, n_bytes: int, start: int, stop: int) -> Iterator[bytes]:
@@ -55,16 +57,16 @@ def _copy_in_sequence(staging: str, name: str, paths: list[str]) -> None:
 def join_pieces(pieces: DataFrame, staging: str, n_tasks: int) -> None:
     """Make the files in `staging`: each piece of `n_bytes` at `path` goes to `offset` in the file `name`.
 
-    Tasks write byte ranges side by side: in place on a mounted filesystem, and as parts where the store can
-    concatenate them. A retried task just writes the same bytes again. Other stores can write a file only
-    from start to end, so there each file is streamed by one task.
+    Tasks write byte ranges side by side: in place on a mount that allows it, and as parts where the store can
+    concatenate them. A retried task just writes the same bytes again. Other stores and mounts can write a file
+    only from start to end, so there each file is streamed by one task.
     """
     pieces = pieces.select("name", "offset", "path", "n_bytes")
     ranges = byte_ranges(pieces, RANGE_BYTES).withColumn("position", F.expr("offset + start")).drop("offset")
-    if storage.is_mounted(staging):
-        for_each(ranges.repartition(n_tasks), partial(_copy_in_place, staging))
-    elif connectors.can_concatenate(pieces.sparkSession, staging):
-        _copy_and_concatenate(ranges.repartition(n_tasks), staging)
-    else:
+    if not takes_ranges(pieces.sparkSession, staging):
         files = pieces.groupBy("name").agg(F.expr("sort_array(collect_list((offset, path))).path AS paths"))
         for_each(files.repartition(n_tasks), partial(_copy_in_sequence, staging))
+    elif storage.is_mounted(staging):
+        for_each(ranges.repartition(n_tasks), partial(_copy_in_place, staging))
+    else:
+        _copy_and_concatenate(ranges.repartition(n_tasks), staging)

@@ -191,6 +191,18 @@ def write_at(uri: str, position: int, chunks: Iterable[bytes]) -> None:
         output.writelines(chunks)
 
 
+def writes_in_place(folder: str) -> bool:
+    """Whether `write_at` works in the mounted `folder`. Some mounts take a file only once, from start to end."""
+    with fresh_folder(folder, STAGING_PREFIX) as probe:
+        try:
+            write_at(f"{probe}/file", 1, [b"b"])
+            write_at(f"{probe}/file", 0, [b"a"])
+        except OSError:
+            # Mounts refuse with many different codes. A real fault shows again in the write that follows.
+            return False
+        return b"".join(read_chunks(f"{probe}/file")) == b"ab"
+
+
 def parent(uri: str) -> str:
     """The folder that holds `uri`."""
     return posixpath.dirname(uri)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loadbay import storage
 from loadbay.sources.datasets import SCHEMAS
 
 
@@ -77,6 +78,11 @@ def refuse_hard_links(patch: pytest.MonkeyPatch, code: int = errno.ENOTSUP) -> N
     patch.setattr(os, "link", _refusal(code))
 
 
+def refuse_writes_in_place(patch: pytest.MonkeyPatch) -> None:
+    """Make local folders behave, in tasks too, like a mount that takes a file only from start to end."""
+    patch.setattr(storage, "write_at", _refusal(errno.ENOTSUP))
+
+
 def _connection(data_dir: str):
     return _database(data_dir).cursor()
 

@@ -11,7 +11,7 @@ from loadbay.sinks.delivery import deliver, fingerprint, stage_file
 from loadbay.sources import listing
 from loadbay.sources.listing import list_files
 from tests.odd_rows import BUCKET, REMOTE
-from tests.support import assert_rows, read_files, write_files
+from tests.support import assert_rows, read_files, refuse_writes_in_place, write_files
 
 WINNERS = {
     "a.csv": "data2/a.csv",
@@ -109,6 +109,28 @@ def test_a_store_that_concatenates_puts_an_export_together(spark, tmp_path, conc
     assert read_files(tmp_path) == {"a.csv": "\n".join(lines).encode()} and concatenated[0] > 4
 
 
+def test_a_mount_without_writes_in_place_gets_a_whole_export(spark, tmp_path, monkeypatch):
+    refuse_writes_in_place(monkeypatch)
+    export_csv_file(spark.range(1_000, numPartitions=3).selectExpr("id", "-id AS minus"), f"{tmp_path}/a.csv")
+    lines = ["id,minus", *(f"{number},{-number}" for number in range(1_000)), ""]
+    assert read_files(tmp_path) == {"a.csv": "\n".join(lines).encode()}
+
+
+def test_a_mount_without_writes_in_place_gets_large_files_whole(spark, tmp_path, monkeypatch):
+    refuse_writes_in_place(monkeypatch)
+    monkeypatch.setattr(copying, "RANGE_BYTES", 1000)
+    files = {"large.csv": random.Random(10).randbytes(20_001), "small.csv": b"x"}
+    root = write_files(tmp_path / "in", {f"data/{name}": content for name, content in files.items()})
+    receipts = deliver_csv_files(spark, root, "data", tmp_path / "out")
+    assert {path.name: path.read_bytes() for path in (tmp_path / "out").iterdir()} == files
+    assert_rows(receipts.select("n_bytes", "sha256"), map(measures, files.values()))
+
+
+def test_an_ordinary_mount_takes_ranges_and_asking_leaves_nothing(spark, tmp_path):
+    assert copying.takes_ranges(spark, f"file://{tmp_path}")
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_streamed_copy_reads_its_file_once(tmp_path, monkeypatch):
     base, opened, open_file = "file://" + write_files(tmp_path, {"source": "x"}), [], storage.open_file
     monkeypatch.setattr(storage, "open_file", lambda uri: opened.append(uri) or open_file(uri))
