@@ -1,6 +1,6 @@
 """Stores that Spark's Hadoop connectors open and PyArrow does not, such as HDFS on a machine without libhdfs.
 
-Only the submitting process can call a connector. That serves for folders and commit files, not for data.
+Only the submitting process can call a connector. That serves for folders, file names and commit files, not for data.
 """
 
 import io

@@ -4,6 +4,7 @@ The earlier files are first set aside in ``_superseded`` under the ending ``.old
 looks, and the new ones are then moved in. A reader may briefly see a part of either, but never both.
 """
 
+import itertools
 import uuid
 from functools import partial
 
@@ -17,6 +18,7 @@ from loadbay.sinks import connectors
 SUPERSEDED = "_superseded"
 # On S3, PyArrow renames by a single copy request, which may cover no more than this.
 MAX_SIMPLE_RENAME_BYTES = 5_000_000_000
+NAMES_PER_PORTION = 1_000
 
 
 def move_file(source: str, target: str, ending: str, object_name: str) -> None:
@@ -42,9 +44,19 @@ def _move_huge_files(files: DataFrame, source: str, target: str, ending: str) ->
     run_concurrently(spark, move, [row.object_name for row in files.select("object_name").collect()])
 
 
+def _move_by_connector(files: DataFrame, source: str, target: str, ending: str) -> None:
+    """Rename from this process, on a store that tasks cannot open. Only names pass through here, in portions."""
+    names = (row.object_name for row in files.select("object_name").toLocalIterator())
+    for portion in itertools.batched(names, NAMES_PER_PORTION):
+        run_concurrently(files.sparkSession, partial(move_file, source, target, ending), portion)
+
+
 def move_files(files: DataFrame, source: str, target: str, ending: str = "") -> None:
     """Move each `object_name` (of `n_bytes`) from the folder `source` to `target`, on the same filesystem."""
     storage.make_folder(target)
+    if not storage.opens_in_tasks(target):
+        _move_by_connector(files, source, target, ending)
+        return
     if storage.renames_by_copy(target):
         _move_huge_files(files.where(f"n_bytes > {MAX_SIMPLE_RENAME_BYTES}"), source, target, ending)
         files = files.where(f"n_bytes <= {MAX_SIMPLE_RENAME_BYTES}")

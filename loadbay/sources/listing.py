@@ -2,6 +2,7 @@
 
 Spark's ``binaryFile`` source leaves out empty files and names that start with ``_`` or ``.``, and
 holds the whole listing in one process. Here every file counts, and tasks list all but small folders.
+Only a store that tasks cannot open is listed by the submitting process, through its Hadoop connector.
 """
 
 import itertools
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from loadbay import storage
 from loadbay.functions.text import matches
 from loadbay.operators.tasks import flat_map
-from loadbay.session import materialize, qualify
+from loadbay.session import materialize, qualify, scratch_folder
 from loadbay.sources.patterns import parse_pattern
 
 # Folders down to this depth are dealt out to tasks; deeper ones are walked by the task that finds them.
@@ -54,6 +55,16 @@ def _open_folders(entries: DataFrame, root: str, prefix: str, descend: bool) ->
     return flat_map(entries, expand, _ENTRIES)
 
 
+def _list_by_connector(spark: SparkSession, root: str, prefix: str, recursive: bool) -> DataFrame:
+    """Walk `root` folder by folder in this process, and store the names in portions so that they do not pile up."""
+    files = (entry for entry in _walk(root, "", prefix, descend=recursive) if entry[1] is not None)
+    stored = scratch_folder(spark, "listing")
+    storage.make_folder(stored)
+    for portion in itertools.batched(files, FEW_FILES):
+        listing_of(spark, root, list(portion)).write.parquet(stored, mode="append")
+    return spark.read.schema(LISTING).parquet(stored)
+
+
 def list_files(
     spark: SparkSession, root: str, prefix: str = "", recursive: bool = True, missing_ok: bool = False
 ) -> DataFrame:
@@ -67,6 +78,8 @@ def list_files(
     root = qualify(spark, root)
     if not missing_ok and storage.describe(root).type != FileType.Directory:
         raise FileNotFoundError(f"there is no folder at {root}")
+    if not storage.opens_in_tasks(root):
+        return _list_by_connector(spark, root, prefix, recursive)
     if storage.is_mounted(root):
         first = list(itertools.islice(_walk(root, "", prefix, descend=recursive), FEW_FILES + 1))
         if len(first) <= FEW_FILES:

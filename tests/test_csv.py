@@ -20,7 +20,7 @@ from loadbay.sources import csv as csv_source
 from loadbay.sources.csv import csv_files, read_csv, scan_records
 from tests.brute_force import records_by_hand
 from tests.odd_rows import AWKWARD_TEXTS
-from tests.support import assert_rows, frame_of, read_files, rows_of, write_files
+from tests.support import assert_rows, frame_of, hadoop_only_folder, read_files, rows_of, write_files
 
 NOTES = from_fields([{"name": "id", "type": "INTEGER", "mode": "REQUIRED"}, {"name": "note", "type": "STRING"}])
 
@@ -123,6 +123,16 @@ def test_only_a_complete_export_replaces_the_earlier_one(spark, tmp_path):
     assert len(list(tmp_path.glob("_superseded/*/*.csv.old"))) == 4
 
 
+def test_an_export_replaces_the_earlier_one_on_a_store_that_only_hadoop_opens(spark, tmp_path):
+    folder, local = f"{hadoop_only_folder(spark, tmp_path)}/a b%20", tmp_path / "a b%20"
+    rows = spark.range(1, 4, numPartitions=3).selectExpr("id", "-id AS minus")
+    export_csv(rows, folder)
+    assert sorted(path.read_text() for path in local.glob("part-*")) == [f"id,minus\n{n},-{n}\n" for n in (1, 2, 3)]
+    export_csv(rows.select("id").limit(0), folder)
+    assert [path.read_text() for path in local.glob("part-*")] == ["id\n"]
+    assert len(list(local.glob("_superseded/*/*.csv.old"))) == 3
+
+
 def test_nulls_of_a_single_column_survive_an_export(spark, tmp_path):
     rows = frame_of(spark, zip([None, *AWKWARD_TEXTS, None, None]), "note string").repartition(2)
     export_csv_file(rows, f"{tmp_path}/one.csv")

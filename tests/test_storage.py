@@ -5,12 +5,15 @@ import pytest
 
 from loadbay import session, storage
 from loadbay.session import materialize, shared_folder, work_folder
+from loadbay.sinks import replacing
 from loadbay.sinks.commits import commit, last_commit
-from loadbay.sources.listing import matching_files
+from loadbay.sources import listing
+from loadbay.sources.listing import list_files, matching_files
 from tests.support import (
     assert_rows,
     hadoop_only_folder,
     hide_checkpoint_folder,
+    read_files,
     refuse_hard_links,
     share_folders,
     write_files,
@@ -104,6 +107,20 @@ def test_a_work_folder_comes_and_goes_on_a_store_that_only_hadoop_opens(spark, t
     assert [path.name for path in tmp_path.rglob("*")] == [f"loadbay-{spark.sparkContext.applicationId}"]
 
 
+def test_every_portion_of_files_is_listed_and_moved_on_a_store_that_only_hadoop_opens(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "FEW_FILES", 2)
+    monkeypatch.setattr(replacing, "NAMES_PER_PORTION", 2)
+    files = {"data_x": b"1", "data/_a": b"22", "data/.b": b"", "data/c d%20": b"333", "data/e/f/g/h": b"4444"}
+    write_files(tmp_path / "in", {**files, "other/x": b"stays"})
+    store = hadoop_only_folder(spark, tmp_path)
+    assert_rows(list_files(spark, f"{store}/missing", missing_ok=True), [])
+    assert_rows(list_files(spark, f"{store}/in", recursive=False), [("data_x", 1, f"{store}/in/data_x")])
+    listed = list_files(spark, f"{store}/in", "data")
+    replacing.move_files(listed, f"{store}/in", f"{store}/out")
+    assert read_files(tmp_path / "out") == files and read_files(tmp_path / "in") == {"other/x": b"stays"}
+    assert_rows(listed, [(name, len(content), f"{store}/in/{name}") for name, content in files.items()])
+
+
 def test_files_behind_a_mount_table_are_listed_under_paths_that_tasks_open(spark, tmp_path):
     write_files(tmp_path, {"a b%20/names-1.csv": "one", "a b%20/other.csv": "two"})
     (found,) = matching_files(spark, f"{hadoop_only_folder(spark, tmp_path, 'viewfs')}/a b%20/names-*.csv").collect()
