@@ -10,7 +10,7 @@ from loadbay.sinks.archive import archive_by_date, read_archive
 from loadbay.sinks.retention import superseded_files, superseded_table_files
 from loadbay.sinks.tables import replace_table, staged, store_query
 from tests.odd_rows import ODD_ROWS
-from tests.support import assert_rows, frame_of, run_sql, table_names, write_datasets, write_files
+from tests.support import assert_rows, frame_of, hadoop_only_folder, run_sql, table_names, write_datasets, write_files
 
 REQUIRED_ID = from_fields([{"name": "id", "type": "INTEGER", "mode": "REQUIRED"}])
 
@@ -76,6 +76,14 @@ def test_an_archive_rerun_replaces_only_its_own_dates(spark, tmp_path):
     assert len(list(tmp_path.glob("date_stamp=*"))) == len(list(tmp_path.rglob("*.parquet"))) == 3
 
 
+def test_an_archive_date_is_replaced_on_a_store_that_only_hadoop_opens(spark, tmp_path):
+    folder, schema = f"{hadoop_only_folder(spark, tmp_path)}/archive", "note string, date_stamp string"
+    archive_by_date(frame_of(spark, [("old", "20200101"), ("old", "20200102")], schema), folder)
+    archive_by_date(frame_of(spark, [("new", "20200102"), ("new", None)], schema), folder)
+    assert_rows(read_archive(spark, folder), [("old", "20200101"), ("new", "20200102"), ("new", None)])
+    assert [path.parent.name for path in tmp_path.rglob("*.parquet.old")] == ["date_stamp=20200102"]
+
+
 def test_only_replaced_files_are_listed_as_superseded(spark, tmp_path, database):
     def data_files(paths):
         names = (path.rpartition("/")[2].removesuffix(".old") for path in paths)
